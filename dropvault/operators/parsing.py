@@ -1,0 +1,57 @@
+"""From lines of CSV text to typed rows."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from dropvault.functions.csv_fields import field_text, split_fields, typed_value
+from dropvault.functions.text import quoted
+from dropvault.model import Entity
+
+RECORD_SOURCE_PREFIX = "CSV:"
+
+
+def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    """Add the entity's typed columns to rows with a ``line``, taking the fields by position.
+
+    A bad line is kept and gets a ``reason``: 'quoting', 'field_count' or 'type', the first that applies. For
+    'type', ``column_name`` is the leftmost column at fault. Each line is judged alone.
+    """
+    columns = entity.columns
+    texts = [f"{field_text(f'get(_fields, {position})')} AS `_{name}`" for position, name in enumerate(columns)]
+    values = [f"{typed_value(f'`_{name}`', data_type)} AS `{name}`" for name, data_type in columns.items()]
+    mistyped = [
+        f"IF(`_{name}` IS NOT NULL AND `{name}` IS NULL, '{name}', NULL)"
+        for name, data_type in columns.items()
+        if data_type != "string"
+    ]
+    column_name = f"IF(size(_fields) = {len(columns)}, coalesce({', '.join([*mistyped, 'string(NULL)'])}), NULL)"
+    reason = f"""CASE
+        WHEN _fields IS NULL THEN 'quoting'
+        WHEN size(_fields) <> {len(columns)} THEN 'field_count'
+        WHEN column_name IS NOT NULL THEN 'type'
+    END"""
+    return (
+        lines.selectExpr("*", f"{split_fields('line')} AS _fields")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{column_name} AS column_name")
+        # Spark would push a later filter down into a copy of the whole parse for each column that it uses.
+        # No filter passes a generator, so every line is split once.
+        .selectExpr(*lines.columns, f"inline(array(struct({quoted(columns)}, {reason} AS reason, column_name)))")
+    )
+
+
+def landing_rows(parsed: DataFrame, entity: Entity, landed_at: datetime) -> DataFrame:
+    """Parsed data lines as rows of the landing table, with their technical columns."""
+    return parsed.selectExpr(
+        *(f"`{name}`" for name in entity.columns),
+        "load_id",
+        f"TIMESTAMP_NTZ '{landed_at.isoformat(' ')}' AS load_dts",
+        f"concat('{RECORD_SOURCE_PREFIX}', load_id) AS record_source",
+        "file_name AS source_file",
+        "line_no - 1 AS source_row",
+        "load_row",
+    )

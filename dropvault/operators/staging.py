@@ -1,0 +1,22 @@
+"""Staging: landed rows with their business date and hashes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dropvault.functions.calendar import load_month
+from dropvault.functions.hashing import hash_key, hashdiff
+from dropvault.model import Entity
+
+
+def stage(landed: DataFrame, entity: Entity) -> DataFrame:
+    """Add ``effective_from``, the entity's hash keys and its hashdiff to every row.
+
+    Nothing is stored or shuffled, and a reader pays only for the hashes that it selects.
+    """
+    return landed.selectExpr(
+        "*",
+        f"{load_month()} AS effective_from",
+        *(f"{hash_key(entity.typed(columns))} AS {name}" for name, columns in entity.hash_keys.items()),
+        f"{hashdiff(entity.typed(entity.compared_attributes))} AS {entity.hashdiff}",
+    )

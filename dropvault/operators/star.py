@@ -1,0 +1,204 @@
+"""The star schema, computed from vault tables given by name.
+
+Column prefixes: id_ own key, fk_ dimension key, co_ code, ds_ description, qt_ quantity, vl_ value, dt_ date
+or time, fl_ flag.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dropvault.functions.calendar import date_key
+from dropvault.functions.measures import CHARGE, NET_REVENUE, total
+from dropvault.operators.history import ARRIVAL_ORDER, last_rows, numbered
+from dropvault.operators.joins import lookup
+
+Tables = Mapping[str, DataFrame]
+
+_ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
+
+
+def dim_customer(vault: Tables) -> DataFrame:
+    """One row per customer version, with its validity times. All versions show the customer's present nation."""
+    customers = _with_geography(vault, "customer", "c_custkey")
+    versions = numbered(vault["sat_customer"], ["hk_customer"], ARRIVAL_ORDER)
+    return lookup(versions, customers, "hk_customer", "inner").selectExpr(
+        "hk_customer AS id_customer",
+        "CAST(sequence_no AS int) AS qt_version",
+        "c_custkey AS co_customer",
+        "c_name AS ds_customer_name",
+        "c_address AS ds_customer_address",
+        "c_phone AS co_customer_phone",
+        "c_acctbal AS vl_account_balance",
+        "c_mktsegment AS co_market_segment",
+        "ds_nation",
+        "ds_region",
+        "load_dts AS dt_valid_from",
+        "next_load AS dt_valid_to",
+        "next_load IS NULL AS fl_is_current",
+    )
+
+
+def dim_supplier(vault: Tables) -> DataFrame:
+    """One row per supplier ever delivered, in its last version, with nation and region."""
+    suppliers = _with_geography(vault, "supplier", "s_suppkey")
+    return suppliers.join(_latest(vault["sat_supplier"], "hk_supplier"), "hk_supplier").selectExpr(
+        "hk_supplier AS id_supplier",
+        "s_suppkey AS co_supplier",
+        "s_name AS ds_supplier_name",
+        "s_address AS ds_supplier_address",
+        "s_phone AS co_supplier_phone",
+        "s_acctbal AS vl_account_balance",
+        "ds_nation",
+        "ds_region",
+    )
+
+
+def dim_part(vault: Tables) -> DataFrame:
+    """One row per article ever delivered, in its last version."""
+    articles = vault["hub_part"].select("hk_part", "p_partkey")
+    return articles.join(_latest(vault["sat_part"], "hk_part"), "hk_part").selectExpr(
+        "hk_part AS id_part",
+        "p_partkey AS co_part",
+        "p_name AS ds_part_name",
+        "p_mfgr AS ds_manufacturer",
+        "p_brand AS ds_brand",
+        "p_type AS ds_part_type",
+        "p_size AS qt_part_size",
+        "p_container AS co_container",
+        "p_retailprice AS vl_retail_price",
+    )
+
+
+def dim_date(vault: Tables) -> DataFrame:
+    """One row per day that occurs as an order, ship, commit or receipt date in any version."""
+    order_days = vault["sat_order"].selectExpr("o_orderdate AS day")
+    line_days = vault["sat_lineitem"].selectExpr("explode(array(l_shipdate, l_commitdate, l_receiptdate)) AS day")
+    days = order_days.unionByName(line_days).where("day IS NOT NULL").distinct()
+    return days.selectExpr(
+        f"{date_key('day')} AS id_date",
+        "day AS dt_full_date",
+        "year(day) AS qt_year",
+        "quarter(day) AS qt_quarter",
+        "month(day) AS qt_month",
+        "day(day) AS qt_day",
+        "monthname(day) AS ds_month_name",
+        "dayname(day) AS ds_day_name",
+        "weekday(day) >= 5 AS fl_is_weekend",
+    )
+
+
+def fct_order_line(vault: Tables) -> DataFrame:
+    """One row per line version and per customer ever given for its order, with the order's last header."""
+    orders = (
+        vault["hub_order"]
+        .select("hk_order", "o_orderkey")
+        .join(_latest(vault["sat_order"], "hk_order").select("hk_order", *_ORDER_HEADER), "hk_order")
+    )
+    customers = vault["lnk_order_customer"].select("hk_order", "hk_customer")
+    orders = lookup(orders, customers, "hk_order")
+    return _fact_columns(lookup(_line_versions(vault), orders, "hk_order"))
+
+
+def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
+    """As ``fct_order_line``, but a line version sees only what was known of its order in its own load.
+
+    These are the rows that appending month by month gives, however many months are appended at once.
+    """
+    in_force = "known_from <= load_id AND (known_until IS NULL OR load_id < known_until)"
+    return _fact_columns(lookup(_line_versions(vault), _order_periods(vault), "hk_order", where=in_force))
+
+
+def revenue_by_nation_month(star: Tables) -> DataFrame:
+    """Order lines and net revenue by the customer's nation and the order's month, sorted."""
+    customers = star["dim_customer"].where("fl_is_current").select("id_customer", "ds_nation")
+    days = star["dim_date"].select("id_date", "qt_year", "qt_month")
+    facts = lookup(star["fct_order_line"], customers, {"fk_customer": "id_customer"}, "inner")
+    return (
+        lookup(facts, days, {"fk_order_date": "id_date"}, "inner")
+        .groupBy("ds_nation", "qt_year", "qt_month")
+        .agg(
+            F.expr("count(DISTINCT id_order_line) AS qt_order_lines"),
+            F.expr(f"{total('vl_net_revenue')} AS vl_total_net_revenue"),
+        )
+        .orderBy("ds_nation", "qt_year", "qt_month")
+    )
+
+
+def _latest(rows: DataFrame, hash_key: str) -> DataFrame:
+    return last_rows(rows, [hash_key], ARRIVAL_ORDER)
+
+
+def _with_geography(vault: Tables, subject: str, business_key: str) -> DataFrame:
+    """A hub's keys with the names of their nation and region.
+
+    Links are insert-only, so the present partner is taken to be the one that was first seen latest.
+    """
+    hash_key = f"hk_{subject}"
+    regions = _latest(vault["sat_region"], "hk_region").selectExpr("hk_region", "r_name AS ds_region")
+    nations = (
+        _latest(vault["sat_nation"], "hk_nation")
+        .selectExpr("hk_nation", "n_name AS ds_nation")
+        .join(_latest(vault["lnk_nation_region"], "hk_nation").select("hk_nation", "hk_region"), "hk_nation", "left")
+    )
+    placed = (
+        vault[f"hub_{subject}"]
+        .select(hash_key, business_key)
+        .join(_latest(vault[f"lnk_{subject}_nation"], hash_key).select(hash_key, "hk_nation"), hash_key, "left")
+    )
+    geography = lookup(nations, regions, "hk_region")
+    return lookup(placed, geography, "hk_nation").select(hash_key, business_key, "ds_nation", "ds_region")
+
+
+def _line_versions(vault: Tables) -> DataFrame:
+    keys = vault["lnk_lineitem"].select("hk_lineitem", "hk_order", "hk_part", "hk_supplier", "l_linenumber")
+    return lookup(vault["sat_lineitem"], keys, "hk_lineitem", "inner")
+
+
+def _order_periods(vault: Tables) -> DataFrame:
+    """Each order's header and customers from one load in which either changed until the next such load."""
+    customers = vault["lnk_order_customer"].selectExpr("hk_order", "hk_customer", "load_id AS linked_from")
+    headers = vault["sat_order"].selectExpr(
+        "hk_order", "load_id AS known_from", *ARRIVAL_ORDER, f"struct({', '.join(_ORDER_HEADER)}) AS header"
+    )
+    events = headers.unionByName(customers.selectExpr("hk_order", "linked_from AS known_from"), allowMissingColumns=True)
+    by_load = "OVER (PARTITION BY hk_order ORDER BY known_from)"
+    periods = (
+        last_rows(events, ["hk_order", "known_from"], ARRIVAL_ORDER)
+        .selectExpr(
+            "hk_order",
+            "known_from",
+            f"lead(known_from) {by_load} AS known_until",
+            f"last(header) IGNORE NULLS {by_load} AS header",
+        )
+        .join(vault["hub_order"].select("hk_order", "o_orderkey"), "hk_order")
+        .select("hk_order", "o_orderkey", "known_from", "known_until", "header.*")
+    )
+    return lookup(periods, customers, "hk_order", where="linked_from <= known_from")
+
+
+def _fact_columns(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "hk_lineitem AS id_order_line",
+        "hk_customer AS fk_customer",
+        "hk_supplier AS fk_supplier",
+        "hk_part AS fk_part",
+        f"{date_key('o_orderdate')} AS fk_order_date",
+        f"{date_key('l_shipdate')} AS fk_ship_date",
+        "o_orderkey AS co_order",
+        "l_linenumber AS qt_line_number",
+        "o_orderstatus AS co_order_status",
+        "o_orderpriority AS co_order_priority",
+        "l_quantity AS qt_quantity",
+        "l_extendedprice AS vl_extended_price",
+        "l_discount AS vl_discount",
+        "l_tax AS vl_tax",
+        f"{NET_REVENUE} AS vl_net_revenue",
+        f"{CHARGE} AS vl_charge",
+        "l_returnflag AS co_return_flag",
+        "l_linestatus AS co_line_status",
+        "load_dts",
+    )

@@ -1,0 +1,49 @@
+"""What landed rows add to a hub, link or satellite.
+
+The rows may be part of a load, one load or a whole archive, and the stored table may be empty or may already
+hold them: the table ends up the same.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dropvault.functions.hashing import has_key
+from dropvault.model import VaultTable
+from dropvault.model.vault_tables import SATELLITE
+from dropvault.operators.history import ARRIVAL_ORDER, changes, first_rows
+from dropvault.operators.joins import lookup
+from dropvault.operators.staging import stage
+
+
+def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to append to ``stored`` so that it covers ``landed``."""
+    staged = stage(landed.where(_is_storable(table)), table.entity).select(*table.columns)
+    if table.kind == SATELLITE:
+        return new_versions(staged, stored, table.hash_key, table.entity.hashdiff)
+    return new_keys(staged, stored, table.hash_key)
+
+
+def new_keys(staged: DataFrame, stored: DataFrame, hash_key: str) -> DataFrame:
+    """For a hub or link: the first staged row of each key that isn't stored yet."""
+    return first_rows(staged, [hash_key], ARRIVAL_ORDER).join(stored.select(hash_key), hash_key, "left_anti")
+
+
+def new_versions(staged: DataFrame, stored: DataFrame, hash_key: str, hashdiff: str) -> DataFrame:
+    """For a satellite: the staged rows whose hashdiff differs from that of the key's previous row.
+
+    The stored versions of the staged keys, without their attributes, are merged into the same timeline. A row
+    that was stored before then comes right after its own copy and is no change, so a repeated load adds
+    nothing, even where it contradicts itself.
+    """
+    known = lookup(stored.select(hash_key, hashdiff, *ARRIVAL_ORDER), staged.select(hash_key).distinct(), hash_key, "semi")
+    timeline = staged.selectExpr("*", "true AS _is_new").unionByName(
+        known.selectExpr("*", "false AS _is_new"), allowMissingColumns=True
+    )
+    return changes(timeline, [hash_key], hashdiff, (*ARRIVAL_ORDER, "_is_new")).where("_is_new").drop("_is_new")
+
+
+def _is_storable(table: VaultTable) -> str:
+    """Whether a landed row will have all required columns, told from business columns so the scan can filter."""
+    entity = table.entity
+    return " AND ".join(has_key(entity.typed(entity.hash_keys.get(name, (name,)))) for name in table.required)

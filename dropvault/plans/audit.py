@@ -1,0 +1,73 @@
+"""The load audit: one row per attempt to land a delivery, and the gate that a run must pass."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dropvault.sources.warehouse import AUDIT_COLUMNS, Warehouse
+
+INGEST = "INGEST"
+SUCCESS, FAILED = "SUCCESS", "FAILED"
+MANUAL_RUN = "manual"
+
+ATTEMPT_COLUMNS = {name: data_type for name, data_type in AUDIT_COLUMNS.items() if name != "audit_id"}
+
+
+class AuditGateFailed(RuntimeError):
+    """A run left entities without an outcome, or with one that isn't a success."""
+
+    def __init__(self, load_id: str, run_id: str, missing: list[str], failed: list[str]):
+        super().__init__(f"run '{run_id}' of load {load_id} has not passed: missing {missing}, failed {failed}")
+        self.missing = missing
+        self.failed = failed
+
+
+def utc_now() -> datetime:
+    """The current time as the warehouse stores it: UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def record(warehouse: Warehouse, attempts: DataFrame, part: str | None = None) -> None:
+    """Append attempts to the audit in the order given, numbering them on from the stored ones."""
+    last_id = warehouse.audit.read().agg(F.max("audit_id")).first()[0] or 0
+    numbered = attempts.coalesce(1).selectExpr(f"monotonically_increasing_id() + {last_id + 1} AS audit_id", "*")
+    warehouse.audit.append(numbered.select(*AUDIT_COLUMNS), part)
+
+
+def summarize(audit: DataFrame) -> DataFrame:
+    """Attempts and loaded rows by load, layer and status."""
+    return audit.groupBy("load_id", "layer", "status").agg(
+        F.expr("count(*) AS attempts"), F.expr("sum(rows_loaded) AS total_rows_loaded")
+    )
+
+
+def run_verdicts(audit: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """For each run, the ``missing`` and the ``failed`` entities as sorted arrays, and whether it ``passed``.
+
+    An entity's outcome is the status of its latest ingest attempt in the run, so a retry makes up for a failure.
+    """
+    outcomes = audit.groupBy("load_id", "run_id", F.expr(f"IF(layer = '{INGEST}', entity, NULL) AS entity")).agg(
+        F.expr("max_by(status, struct(start_ts, audit_id)) AS outcome")
+    )
+    return (
+        outcomes.groupBy("load_id", "run_id")
+        .agg(
+            F.array_except(F.lit(sorted(expected)).cast("array<string>"), F.collect_set("entity")).alias("missing"),
+            F.expr(f"array_sort(collect_set(IF(outcome <> '{SUCCESS}', entity, NULL))) AS failed"),
+        )
+        .selectExpr("*", "size(missing) + size(failed) = 0 AS passed")
+    )
+
+
+def require_passed(audit: DataFrame, expected: Sequence[str], load_id: str, run_id: str) -> None:
+    """Raise ``AuditGateFailed`` unless the run ingested every expected entity and nothing in it failed."""
+    run = audit.where((F.col("load_id") == load_id) & (F.col("run_id") == run_id))
+    verdict = run_verdicts(run, expected).first()
+    if verdict is None:
+        raise AuditGateFailed(load_id, run_id, sorted(expected), [])
+    if not verdict.passed:
+        raise AuditGateFailed(load_id, run_id, verdict.missing, verdict.failed)

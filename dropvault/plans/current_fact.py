@@ -1,0 +1,66 @@
+"""A fact with exactly one row per order line, kept current by merging in each load."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dropvault.functions.measures import CHARGE, NET_REVENUE
+from dropvault.functions.text import none_null
+from dropvault.operators.history import last_rows
+from dropvault.operators.joins import lookup
+from dropvault.sources.tables import Table
+from dropvault.sources.warehouse import Warehouse
+
+LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
+
+_LINE = (*LINE_KEY, "l_quantity", "vl_net_revenue", "vl_charge", "line_load_id", "line_load_row")
+_ORDER = ("o_orderkey", "o_custkey", "o_orderstatus", "o_orderdate", "order_load_id", "order_load_row")
+
+
+def current_fact(warehouse: Warehouse) -> Table:
+    return warehouse.mart("fct_order_line_current")
+
+
+def merge_load(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> None:
+    """Merge landed orders and lines into the current fact. The row of the later load wins; nothing is deleted.
+
+    A late or corrected order updates lines that were stored before it, and order headers are kept in a table of
+    their own for lines that come after them. The fact is stored in parts by the load of each line's last row,
+    and only the parts that hold a line of an order that this load mentions are rewritten. Merging a load twice
+    changes nothing, so a merge that stopped is finished by running it again.
+    """
+    new_orders = orders.where("o_orderkey IS NOT NULL").selectExpr(
+        *_ORDER[:4], "load_id AS order_load_id", "load_row AS order_load_row"
+    )
+    new_lines = lines.where(none_null(LINE_KEY)).selectExpr(
+        *LINE_KEY,
+        "l_quantity",
+        f"{NET_REVENUE} AS vl_net_revenue",
+        f"{CHARGE} AS vl_charge",
+        "load_id AS line_load_id",
+        "load_row AS line_load_row",
+    )
+    headers, fact = warehouse.business_vault("order_headers"), current_fact(warehouse)
+    headers.append(new_orders)
+    if not fact.exists():
+        fact.replace_parts(_current_rows(new_lines, headers.read()), "line_load_id")
+        return
+
+    mentioned = new_orders.selectExpr("o_orderkey AS l_orderkey").union(new_lines.select("l_orderkey")).distinct()
+    affected = lookup(fact.read(), mentioned, "l_orderkey", "semi")
+    loads = affected.select("line_load_id").union(new_lines.select("line_load_id")).distinct()
+    parts = [row.line_load_id for row in loads.collect()]
+    stored = fact.read(parts)
+    merged = _current_rows(
+        lookup(stored, mentioned, "l_orderkey", "semi").select(*_LINE).unionByName(new_lines),
+        lookup(headers.read(), mentioned, {"o_orderkey": "l_orderkey"}, "semi"),
+    )
+    fact.replace_parts(lookup(stored, mentioned, "l_orderkey", "anti").unionByName(merged), "line_load_id", drop=parts)
+
+
+def _current_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(
+        last_rows(lines, LINE_KEY, ["line_load_id", "line_load_row"]),
+        last_rows(orders, ["o_orderkey"], ["order_load_id", "order_load_row"]),
+        {"l_orderkey": "o_orderkey"},
+    )

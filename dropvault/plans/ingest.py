@@ -1,0 +1,178 @@
+"""Ingest: from a drop of CSV files to the landing tables."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from dropvault.model import Entity
+from dropvault.operators.parsing import landing_rows, parse_lines
+from dropvault.plans import audit
+from dropvault.session import concurrently, small_table
+from dropvault.sources.csv_drops import DropFolder
+from dropvault.sources.tables import Contents
+from dropvault.sources.warehouse import QUARANTINE_COLUMNS, Warehouse
+
+log = logging.getLogger(__name__)
+
+
+class BadDelivery(ValueError):
+    """A delivery has lines that break the CSV format or the declared types."""
+
+
+@dataclass
+class Attempt:
+    """One attempt to land a delivery. Its fields are those of its audit row, and the ``error`` if it failed."""
+
+    load_id: str
+    entity: str
+    run_id: str
+    layer: str = audit.INGEST
+    status: str = audit.FAILED
+    rows_loaded: int = 0
+    rows_rejected: int = 0
+    file_name: str = ""
+    start_ts: datetime = field(default_factory=audit.utc_now)
+    end_ts: datetime | None = None
+    error: Exception | None = None
+
+
+class IngestFailed(RuntimeError):
+    """Some deliveries were not landed. ``attempts`` tells about all of them, the landed ones too."""
+
+    def __init__(self, attempts: Sequence[Attempt]):
+        super().__init__("; ".join(f"{a.entity} {a.load_id}: {a.error}" for a in attempts if a.error))
+        self.attempts = list(attempts)
+
+
+@dataclass(frozen=True)
+class _Delivery:
+    """A delivery that has been checked and written, but isn't visible yet."""
+
+    landing: Contents
+    quarantine: Contents | None
+    rows_loaded: int
+    rows_rejected: int
+    first_file: str
+
+
+def ingest(
+    warehouse: Warehouse,
+    drops: DropFolder,
+    load_id: str,
+    entities: Iterable[str] | None = None,
+    run_id: str = audit.MANUAL_RUN,
+    quarantine: bool = False,
+) -> list[Attempt]:
+    """Land one load of the enabled or the named entities, each all or nothing, and audit every attempt.
+
+    A full entity's delivery replaces its whole landing table, an append entity's only the rows of the same
+    load, so ingesting again doubles nothing. One bad line fails its delivery, unless ``quarantine`` is set:
+    then bad lines are set aside. A failure doesn't stop other entities; ``IngestFailed`` is raised at the end.
+
+    All deliveries are read and written at once, and then made visible one by one, parents before dependents.
+    """
+    selected = warehouse.model.entities(entities)
+    attempts = [Attempt(load_id, entity.name, run_id) for entity in selected]
+
+    def write(attempt: Attempt) -> _Delivery | None:
+        try:
+            return _write(warehouse, drops, warehouse.model[attempt.entity], attempt, quarantine)
+        except Exception as error:
+            attempt.error = error
+            return None
+
+    for attempt, delivery in zip(attempts, concurrently(warehouse.spark, write, attempts)):
+        if delivery:
+            _commit(warehouse, attempt, delivery)
+        attempt.end_ts = audit.utc_now()
+        if attempt.error:
+            log.error("%s %s failed: %s", attempt.entity, load_id, attempt.error)
+        else:
+            log.info("%s %s landed %d rows", attempt.entity, load_id, attempt.rows_loaded)
+
+    rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in attempts]
+    audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
+    if any(attempt.error for attempt in attempts):
+        raise IngestFailed(attempts)
+    return attempts
+
+
+def catch_up(
+    warehouse: Warehouse,
+    drops: DropFolder,
+    load_ids: Iterable[str],
+    entities: Iterable[str] | None = None,
+    run_id: str = audit.MANUAL_RUN,
+    quarantine: bool = False,
+) -> list[Attempt]:
+    """Ingest, oldest load first, whatever the audit doesn't show as landed; safe to start again after any stop.
+
+    A full entity is never set back to an older load than the one that it holds. A failed delivery doesn't stop
+    the series; ``IngestFailed`` is raised at the end.
+    """
+    selected = warehouse.model.entities(entities)
+    successes = warehouse.audit.read().where(f"layer = '{audit.INGEST}' AND status = '{audit.SUCCESS}'")
+    landed = dict(successes.groupBy("entity").agg(F.collect_set("load_id")).collect())
+
+    def is_due(entity: Entity, load_id: str) -> bool:
+        done = landed.get(entity.name, [])
+        return load_id > max(done, default="") if entity.load_type == "full" else load_id not in done
+
+    attempts: list[Attempt] = []
+    for load_id in sorted(load_ids):
+        due = [entity.name for entity in selected if is_due(entity, load_id)]
+        try:
+            attempts += ingest(warehouse, drops, load_id, due, run_id, quarantine) if due else []
+        except IngestFailed as failure:
+            attempts += failure.attempts
+    if any(attempt.error for attempt in attempts):
+        raise IngestFailed(attempts)
+    return attempts
+
+
+def landed_load(warehouse: Warehouse, load_id: str, entities: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """The landing rows of one load by entity. Only that load's files are read; an unknown load has no rows."""
+    return {entity.name: warehouse.landing(entity).read([load_id]) for entity in warehouse.model.entities(entities)}
+
+
+def _write(warehouse: Warehouse, drops: DropFolder, entity: Entity, attempt: Attempt, quarantine: bool) -> _Delivery:
+    """Parse, count and write a delivery in one pass over its files."""
+    parsed = parse_lines(drops.lines(entity, attempt.load_id), entity)
+    is_good, is_bad = "line_no > 1 AND reason IS NULL", "line_no > 1 AND reason IS NOT NULL"
+    tally = Observation()
+    counted = parsed.observe(
+        tally,
+        F.expr(f"count_if({is_good}) AS good"),
+        F.expr(f"count_if({is_bad}) AS bad"),
+        F.expr(f"min(IF({is_bad}, concat(file_name, ' line ', line_no, ' (', reason, ')'), NULL)) AS example"),
+        F.expr("min(file_name) AS first_file"),
+    )
+    rows = landing_rows(counted.where(is_good), entity, attempt.start_ts)
+    landing = warehouse.landing(entity).draft(rows, attempt.load_id)
+    counts = tally.get
+    if counts["bad"] and not quarantine:
+        raise BadDelivery(f"{counts['bad']} bad lines, such as {counts['example']}")
+    bad_lines = parsed.where(is_bad).select(*QUARANTINE_COLUMNS)
+    set_aside = warehouse.quarantine(entity).draft(bad_lines, attempt.load_id) if counts["bad"] else None
+    return _Delivery(landing, set_aside, counts["good"], counts["bad"], counts["first_file"] or "")
+
+
+def _commit(warehouse: Warehouse, attempt: Attempt, delivery: _Delivery) -> None:
+    entity = warehouse.model[attempt.entity]
+    landing, quarantine = warehouse.landing(entity), warehouse.quarantine(entity)
+    try:
+        if delivery.quarantine or attempt.load_id in quarantine.parts():
+            quarantine.commit(delivery.quarantine or Contents(QUARANTINE_COLUMNS, {}), drop=[attempt.load_id])
+        landing.commit(delivery.landing, drop=landing.parts() if entity.load_type == "full" else ())
+    except Exception as error:
+        attempt.error = error
+        return
+    attempt.status = audit.SUCCESS
+    attempt.rows_loaded, attempt.rows_rejected = delivery.rows_loaded, delivery.rows_rejected
+    attempt.file_name = delivery.first_file

@@ -1,0 +1,63 @@
+"""Publishing the star schema from the stored vault."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable
+
+from pyspark.sql import functions as F
+
+from dropvault.operators import star
+from dropvault.session import concurrently
+from dropvault.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+FACT = "fct_order_line"
+
+_GEOGRAPHY = ("sat_nation", "lnk_nation_region", "sat_region")
+
+# The vault tables that each star table reads.
+STAR_INPUTS = {
+    FACT: ("lnk_lineitem", "sat_lineitem", "hub_order", "sat_order", "lnk_order_customer"),
+    "dim_customer": ("hub_customer", "sat_customer", "lnk_customer_nation", *_GEOGRAPHY),
+    "dim_supplier": ("hub_supplier", "sat_supplier", "lnk_supplier_nation", *_GEOGRAPHY),
+    "dim_part": ("hub_part", "sat_part"),
+    "dim_date": ("sat_order", "sat_lineitem"),
+}
+
+_BUILDERS = {
+    FACT: star.fct_order_line,
+    "dim_customer": star.dim_customer,
+    "dim_supplier": star.dim_supplier,
+    "dim_part": star.dim_part,
+    "dim_date": star.dim_date,
+}
+
+
+def inputs_of(tables: Iterable[str]) -> list[str]:
+    """The vault tables that the given star tables read."""
+    return sorted({name for table in tables for name in STAR_INPUTS[table]})
+
+
+def publish_star(warehouse: Warehouse, tables: Iterable[str] = STAR_INPUTS, full_refresh: bool = False) -> None:
+    """Replace the dimensions and append to the fact; with ``full_refresh`` the fact is rebuilt as well."""
+
+    def publish(name: str) -> None:
+        if name == FACT and not full_refresh:
+            append_to_fact(warehouse)
+        else:
+            warehouse.mart(name).replace(_BUILDERS[name](warehouse.read_vault(STAR_INPUTS[name])))
+        log.info("%s published", name)
+
+    concurrently(warehouse.spark, publish, tables)
+
+
+def append_to_fact(warehouse: Warehouse) -> None:
+    """Append the line versions that were landed after the fact's newest row. Stored rows are never refreshed."""
+    fact, vault = warehouse.mart(FACT), warehouse.read_vault(STAR_INPUTS[FACT])
+    newest = fact.read().agg(F.max("load_dts").cast("string")).first()[0] if fact.exists() else None
+    if newest:
+        # As a literal, the mark reaches the Parquet scan, which then skips the files of earlier loads.
+        vault["sat_lineitem"] = vault["sat_lineitem"].where(f"load_dts > TIMESTAMP_NTZ '{newest}'")
+    fact.append(star.fct_order_line_as_loaded(vault))

@@ -1,0 +1,54 @@
+"""Loading the vault."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dropvault.model import VaultTable
+from dropvault.operators.joins import union_all
+from dropvault.operators.vault import new_rows
+from dropvault.session import concurrently, no_rows
+from dropvault.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def load_vault(
+    warehouse: Warehouse,
+    landed: Mapping[str, DataFrame],
+    tables: Iterable[str] | None = None,
+    full_refresh: bool = False,
+) -> None:
+    """Append what is new in ``landed`` (rows by entity name) to all vault tables that it feeds, or the named ones.
+
+    Each table is compared only with itself and committed on its own, so the tables load side by side, and a run
+    that stopped half way is finished by running it again. Any number of loads may be given at once; the history
+    is the same as month by month. ``full_refresh`` replaces the tables instead, ignoring what they held.
+    """
+    model = warehouse.model
+    targets = model.vault_tables(landed) if tables is None else [model.vault_table(name) for name in tables]
+
+    def load(target: VaultTable) -> None:
+        table, rows = warehouse.vault(target.name), landed[target.entity.name]
+        if full_refresh:
+            table.replace(new_rows(target, rows, no_rows(warehouse.spark, target.columns)))
+        else:
+            table.append(new_rows(target, rows, table.read()))
+        log.info("%s loaded", target.name)
+
+    # Dependents are the largest entities and satellites their widest tables, so those start first.
+    concurrently(warehouse.spark, load, reversed(targets))
+
+
+def rows_by_load(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For vault tables by name, the ``rows_added`` by each load and the ``rows_total`` after it."""
+    loads = union_all([rows.selectExpr(f"'{name}' AS table_name", "load_id") for name, rows in tables.items()])
+    return (
+        loads.groupBy("table_name", "load_id")
+        .agg(F.expr("count(*) AS rows_added"))
+        .selectExpr("*", "sum(rows_added) OVER (PARTITION BY table_name ORDER BY load_id) AS rows_total")
+    )

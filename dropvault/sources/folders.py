@@ -1,0 +1,71 @@
+"""Folders on any file system that Spark can reach (HDFS, object stores, local disk)."""
+
+from __future__ import annotations
+
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path with the few metadata operations that the DataFrame API lacks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder is absent."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small new file appear whole or not at all. An existing one is never replaced."""
+        pending, target = self._path(f"pending-{uuid.uuid4().hex}"), self._path(name)
+        stream = self._file_system.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._file_system.exists(target) or not self._file_system.rename(pending, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must not exist yet, and have it removed when the application ends."""
+        path = self._path(".")
+        if self._file_system.exists(path):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(path)
+        self._file_system.deleteOnExit(path)
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._path(pattern)) or []
+
+    def _path(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _file_system(self):
+        return self._path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())

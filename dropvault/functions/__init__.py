@@ -1,5 +1 @@
-"""Column expressions, all made of Spark's built-in functions.
-
-They take and return Spark SQL text, for use in ``selectExpr``, ``where`` and ``F.expr``. A hashdiff or a typed
-CSV row has hundreds of nodes; as text it reaches the JVM in one call instead of one call per node.
-"""
+"""Column expressions, all made of Spark's built-in functions."""

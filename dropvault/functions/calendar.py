@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 
-def load_month(load_id: str = "load_id") -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def load_month(load_id: Column | str = "load_id") -> Column:
     """The first day of the month that a load id (YYYYMM) names: the business date of its rows."""
-    return f"make_date(CAST(left({load_id}, 4) AS int), CAST(substring({load_id}, 5, 2) AS int), 1)"
+    year, month = F.substring(load_id, 1, 4), F.substring(load_id, 5, 2)
+    return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
 
 
-def month_start(date: str) -> str:
-    return f"trunc({date}, 'month')"
+def month_start(date: Column | str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(date, "month")
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """The calendar months from one date to another, whatever their days."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def date_key(date: str) -> str:
+def date_key(date: Column | str) -> Column:
     """A date as the number yyyymmdd."""
-    return f"(year({date}) * 10000 + month({date}) * 100 + day({date}))"
+    return F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
+
+
+def timestamp(time: datetime) -> Column:
+    """A time as a literal without a zone, whatever the zones of the machine and the session."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

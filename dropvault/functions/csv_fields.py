@@ -6,6 +6,9 @@ delivery must fail on all of these, so lines are split and typed with the expres
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A field is either enclosed in quotes, with inner quotes doubled, or has neither quote nor comma.
 # The quantifiers are possessive, so a line of any length is matched without backtracking.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -16,28 +19,23 @@ _SPELLINGS = {
     "decimal": "-?[0-9]++(?:[.][0-9]++)?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
-_NULLS = "'', 'NULL', '\"\"', '\"NULL\"'"
+_NULLS = ["", "NULL", '""', '"NULL"']
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """A line's fields as written, quotes included; null if its quoting is broken."""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'\\A{_FIELD}(?:,{_FIELD})*+\\z'
-            THEN regexp_extract_all(concat(',', {line}), ',({_FIELD})', 1)
-    END"""
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
 
 
-def field_text(field: str) -> str:
+def field_text(field: Column) -> Column:
     """The text that a field stands for, without its enclosing quotes; null for an empty field or NULL."""
-    return f"""CASE
-        WHEN {field} IN ({_NULLS}) THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
-    END"""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin(_NULLS), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def typed_value(text: str, data_type: str) -> str:
+def typed_value(text: Column, data_type: str) -> Column:
     """A field's text as its declared type; null if it is misspelled or doesn't fit.
 
     Decimals are rounded half away from zero to their declared scale.
@@ -45,4 +43,4 @@ def typed_value(text: str, data_type: str) -> str:
     if data_type == "string":
         return text
     spelling = _SPELLINGS[data_type.partition("(")[0]]
-    return f"CASE WHEN {text} RLIKE r'\\A{spelling}\\z' THEN try_cast({text} AS {data_type}) END"
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))

@@ -1,4 +1,4 @@
-"""Hash keys and hashdiffs.
+"""Hash keys and hashdiffs. Each function takes column names with their declared types.
 
 Values are typed before they are hashed, so 7.5 and 7.50 hash alike, and text is normalized, so case and outer
 spaces don't matter. A key hashes the same in every entity, so links are loaded without looking up their hubs.
@@ -7,38 +7,50 @@ spaces don't matter. A key hashes the same in every entity, so links are loaded
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from dropvault.functions.text import normalized
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dropvault.functions.text import comparable, normalized
 
 # The text form of hashed values: what stands between two values, and what stands for a null or blank one.
 SEPARATOR = "||"
 NULL_TOKEN = "^^"
 
 
-def key_text(columns: Mapping[str, str]) -> str:
-    """The columns' values as one text, in the given order. ``columns`` maps names to types."""
-    values = (
-        normalized(f"`{name}`") if data_type == "string" else f"CAST(`{name}` AS string)"
-        for name, data_type in columns.items()
-    )
-    tokens = "".join(f", coalesce({value}, '{NULL_TOKEN}')" for value in values)
-    return f"concat_ws('{SEPARATOR}'{tokens})"
+def key_text(columns: Mapping[str, str]) -> Column:
+    """The columns' values as one text, in the given order."""
+    return F.concat_ws(SEPARATOR, *(_token(name, data_type) for name, data_type in columns.items()))
 
 
-def hash_key(columns: Mapping[str, str]) -> str:
+def hash_key(columns: Mapping[str, str]) -> Column:
     """The hex MD5 of a key, whose column order matters; null if every part of the key is null or blank."""
-    return f"CASE WHEN {has_key(columns)} THEN md5({key_text(columns)}) END"
+    return F.when(has_key(columns), F.md5(key_text(columns)))
 
 
-def has_key(columns: Mapping[str, str]) -> str:
+def has_key(columns: Mapping[str, str]) -> Column:
     """Whether ``hash_key`` is not null, told without hashing, so that a scan can skip rows without a key."""
     present = (
-        f"upper(trim(`{name}`)) NOT IN ('', '{NULL_TOKEN}')" if data_type == "string" else f"`{name}` IS NOT NULL"
+        _token(name, data_type) != NULL_TOKEN if data_type == "string" else F.isnotnull(name)
         for name, data_type in columns.items()
     )
-    return f"({' OR '.join(present)})"
+    return reduce(or_, present)
 
 
-def hashdiff(columns: Mapping[str, str]) -> str:
+def hashdiff(columns: Mapping[str, str]) -> Column:
     """The hex MD5 of a row's attributes, never null. They are taken by name, so reordering a file changes nothing."""
-    return f"md5({key_text(dict(sorted(columns.items())))})"
+    return F.md5(key_text(dict(sorted(columns.items()))))
+
+
+def fingerprint(columns: Mapping[str, str]) -> Column:
+    """A 64-bit digest that tells the rows of one key apart. It is far cheaper than a hashdiff, and is never stored."""
+    values = [comparable(F.col(name), data_type) for name, data_type in columns.items()]
+    # The hash function passes over nulls, so their places are hashed as well.
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def _token(name: str, data_type: str) -> Column:
+    text = normalized(name) if data_type == "string" else F.col(name).cast("string")
+    return F.coalesce(text, F.lit(NULL_TOKEN))

@@ -1,15 +1,26 @@
-"""Money measures of an order line. They are exact decimals, never rounded, and null if an input is."""
+"""Money measures of an order line. They are exact decimals, and null if an input is."""
 
 from __future__ import annotations
 
-NET_REVENUE = "(l_extendedprice * (1 - l_discount))"
-CHARGE = f"({NET_REVENUE} * (1 + l_tax))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def total(amount: str, scale: int = 4) -> str:
+def net_revenue() -> Column:
+    """A line's price after discount."""
+    return F.col("l_extendedprice") * (1 - F.col("l_discount"))
+
+
+def charge() -> Column:
+    """A line's price after discount and tax."""
+    return net_revenue() * (1 + F.col("l_tax"))
+
+
+def total(amount: Column | str, scale: int = 4) -> Column:
     """The sum of an amount as the widest decimal; null if there is nothing to add."""
-    return f"CAST(sum({amount}) AS decimal(38,{scale}))"
+    return F.sum(amount).cast(f"decimal(38,{scale})")
 
 
-def total_or_zero(amount: str, scale: int = 4) -> str:
-    return f"CAST(coalesce(sum({amount}), 0) AS decimal(38,{scale}))"
+def total_or_zero(amount: Column | str, scale: int = 4) -> Column:
+    """As ``total``, with nulls counting as 0."""
+    return F.zeroifnull(total(amount, scale))

@@ -1,34 +1,30 @@
-"""When two values mean the same."""
+"""When two values mean the same, and when a key is there."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def normalized(text: str) -> str:
+
+def normalized(text: Column | str) -> Column:
     """Text without outer spaces, in upper case, and null if nothing is left. Tabs and accents stay."""
-    return f"nullif(upper(trim({text})), '')"
+    return F.upper(F.nullif(F.trim(text), F.lit("")))
 
 
-def comparable(value: str, data_type: str) -> str:
+def comparable(value: Column, data_type: str) -> Column:
     """A value in the form in which it is compared: text normalized, anything else as it is."""
     return normalized(value) if data_type == "string" else value
 
 
-def comparable_row(columns: Mapping[str, str]) -> str:
-    """A struct that is equal for two rows if they agree in all ``columns``, nulls included."""
-    fields = (f"{comparable(f'`{name}`', data_type)} AS `{name}`" for name, data_type in columns.items())
-    return f"struct({', '.join(fields)})"
-
-
-def quoted(columns: Iterable[str]) -> str:
-    """Column names as a comma-separated SQL list."""
-    return ", ".join(f"`{name}`" for name in columns)
-
-
-def none_null(columns: Iterable[str]) -> str:
-    return "(" + " AND ".join(f"`{name}` IS NOT NULL" for name in columns) + ")"
+def comparable_row(columns: Mapping[str, str]) -> Column:
+    """A struct that is equal for two rows if they agree in all ``columns`` (names with types), nulls included."""
+    return F.struct(*(comparable(F.col(name), data_type).alias(name) for name, data_type in columns.items()))
 
 
-def any_not_null(columns: Iterable[str]) -> str:
-    return "(" + " OR ".join(f"`{name}` IS NOT NULL" for name in columns) + ")"
+def none_null(columns: Iterable[str]) -> Column:
+    """Whether all of the columns have a value, in a form that reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))

@@ -32,16 +32,16 @@ def utc_now() -> datetime:
 
 
 def record(warehouse: Warehouse, attempts: DataFrame, part: str | None = None) -> None:
-    """Append attempts to the audit in the order given, numbering them on from the stored ones."""
+    """Append the attempts of one ingest to the audit in the order given, numbering them on from the stored ones."""
     last_id = warehouse.audit.read().agg(F.max("audit_id")).first()[0] or 0
-    numbered = attempts.coalesce(1).selectExpr(f"monotonically_increasing_id() + {last_id + 1} AS audit_id", "*")
+    numbered = attempts.coalesce(1).withColumn("audit_id", F.monotonically_increasing_id() + last_id + 1)
     warehouse.audit.append(numbered.select(*AUDIT_COLUMNS), part)
 
 
 def summarize(audit: DataFrame) -> DataFrame:
     """Attempts and loaded rows by load, layer and status."""
     return audit.groupBy("load_id", "layer", "status").agg(
-        F.expr("count(*) AS attempts"), F.expr("sum(rows_loaded) AS total_rows_loaded")
+        F.count("*").alias("attempts"), F.sum("rows_loaded").alias("total_rows_loaded")
     )
 
 
@@ -50,16 +50,16 @@ def run_verdicts(audit: DataFrame, expected: Sequence[str]) -> DataFrame:
 
     An entity's outcome is the status of its latest ingest attempt in the run, so a retry makes up for a failure.
     """
-    outcomes = audit.groupBy("load_id", "run_id", F.expr(f"IF(layer = '{INGEST}', entity, NULL) AS entity")).agg(
-        F.expr("max_by(status, struct(start_ts, audit_id)) AS outcome")
+    ingested = F.when(F.col("layer") == INGEST, F.col("entity")).alias("entity")
+    outcomes = audit.groupBy("load_id", "run_id", ingested).agg(
+        F.max_by("status", F.struct("start_ts", "audit_id")).alias("outcome")
     )
+    missing = F.array_except(F.lit(sorted(expected)).cast("array<string>"), F.collect_set("entity"))
+    failed = F.array_sort(F.collect_set(F.when(F.col("outcome") != SUCCESS, F.col("entity"))))
     return (
         outcomes.groupBy("load_id", "run_id")
-        .agg(
-            F.array_except(F.lit(sorted(expected)).cast("array<string>"), F.collect_set("entity")).alias("missing"),
-            F.expr(f"array_sort(collect_set(IF(outcome <> '{SUCCESS}', entity, NULL))) AS failed"),
-        )
-        .selectExpr("*", "size(missing) + size(failed) = 0 AS passed")
+        .agg(missing.alias("missing"), failed.alias("failed"))
+        .withColumn("passed", F.size("missing") + F.size("failed") == 0)
     )
 
 

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dropvault.landing import audit
+from dropvault.landing.parsing import is_bad, is_good, landing_rows, parse_lines
 from dropvault.model import Entity
-from dropvault.operators.parsing import landing_rows, parse_lines
-from dropvault.plans import audit
 from dropvault.session import concurrently, small_table
 from dropvault.sources.csv_drops import DropFolder
 from dropvault.sources.tables import Contents
@@ -136,30 +136,26 @@ def catch_up(
     return attempts
 
 
-def landed_load(warehouse: Warehouse, load_id: str, entities: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """The landing rows of one load by entity. Only that load's files are read; an unknown load has no rows."""
-    return {entity.name: warehouse.landing(entity).read([load_id]) for entity in warehouse.model.entities(entities)}
-
-
 def _write(warehouse: Warehouse, drops: DropFolder, entity: Entity, attempt: Attempt, quarantine: bool) -> _Delivery:
-    """Parse, count and write a delivery in one pass over its files."""
+    """Parse, count and write a delivery in one pass over its lines."""
     parsed = parse_lines(drops.lines(entity, attempt.load_id), entity)
-    is_good, is_bad = "line_no > 1 AND reason IS NULL", "line_no > 1 AND reason IS NOT NULL"
+    fault = F.when(is_bad(), F.format_string("%s line %d (%s)", "file_name", "line_no", "reason"))
     tally = Observation()
     counted = parsed.observe(
         tally,
-        F.expr(f"count_if({is_good}) AS good"),
-        F.expr(f"count_if({is_bad}) AS bad"),
-        F.expr(f"min(IF({is_bad}, concat(file_name, ' line ', line_no, ' (', reason, ')'), NULL)) AS example"),
-        F.expr("min(file_name) AS first_file"),
+        F.count_if(is_good()).alias("good"),
+        F.count_if(is_bad()).alias("bad"),
+        F.min(fault).alias("example"),
+        F.min("file_name").alias("first_file"),
     )
-    rows = landing_rows(counted.where(is_good), entity, attempt.start_ts)
-    landing = warehouse.landing(entity).draft(rows, attempt.load_id)
+    landing = warehouse.landing(entity).draft(landing_rows(counted, entity, attempt.start_ts), attempt.load_id)
     counts = tally.get
-    if counts["bad"] and not quarantine:
-        raise BadDelivery(f"{counts['bad']} bad lines, such as {counts['example']}")
-    bad_lines = parsed.where(is_bad).select(*QUARANTINE_COLUMNS)
-    set_aside = warehouse.quarantine(entity).draft(bad_lines, attempt.load_id) if counts["bad"] else None
+    set_aside = None
+    if counts["bad"]:
+        if not quarantine:
+            raise BadDelivery(f"{counts['bad']} bad lines, such as {counts['example']}")
+        bad_lines = parsed.where(is_bad()).select(*QUARANTINE_COLUMNS)
+        set_aside = warehouse.quarantine(entity).draft(bad_lines, attempt.load_id)
     return _Delivery(landing, set_aside, counts["good"], counts["bad"], counts["first_file"] or "")
 
 
@@ -169,7 +165,7 @@ def _commit(warehouse: Warehouse, attempt: Attempt, delivery: _Delivery) -> None
     try:
         if delivery.quarantine or attempt.load_id in quarantine.parts():
             quarantine.commit(delivery.quarantine or Contents(QUARANTINE_COLUMNS, {}), drop=[attempt.load_id])
-        landing.commit(delivery.landing, drop=landing.parts() if entity.load_type == "full" else ())
+        landing.commit(delivery.landing, drop=landing.parts("" if entity.load_type == "full" else attempt.load_id))
     except Exception as error:
         attempt.error = error
         return

@@ -48,8 +48,13 @@ class Model:
         return self._hub_owners[hub]
 
     def vault_table(self, name: str) -> VaultTable:
+        """A hub, link or satellite by name."""
         return self._tables[name]
 
+    def feeding(self, tables: Iterable[str]) -> set[str]:
+        """The names of the entities that the given vault tables are loaded from."""
+        return {self._tables[name].entity.name for name in tables}
+
     def vault_tables(self, entities: Iterable[str] | None = None, kind: str | None = None) -> list[VaultTable]:
         """The tables fed by the enabled or the named entities, optionally of one kind."""
         feeding = {entity.name for entity in self.entities(entities)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,12 +21,14 @@ TECHNICAL_COLUMNS = {
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
-_RESERVED = re.compile("|".join([*TECHNICAL_COLUMNS, "effective_from", "hk_.*", "hd_.*"]))
+_WORKING_COLUMNS = ("file_name", "line_no", "line", "reason", "column_name", "effective_from", "position", "previous")
+_RESERVED = re.compile("|".join([*TECHNICAL_COLUMNS, *_WORKING_COLUMNS, "hk_.*", "hd_.*"]))
 _REQUIRED = ("name", "load_type", "columns", "key")
 _SETTINGS = {
     "name": str,
     "enabled": bool,
     "files": str,
+    "record_source": str,
     "load_type": str,
     "hub": str,
     "link": str,
@@ -45,7 +47,7 @@ class DeclarationError(ValueError):
         self.faults = faults
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Entity:
     """A kind of record that is delivered every month. ``parse_entity`` builds a validated one.
 
@@ -63,6 +65,7 @@ class Entity:
     references: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     hashdiff_exclude: tuple[str, ...] = ()
     files: str | None = None
+    record_source: str = "CSV"
     enabled: bool = True
 
     @property
@@ -111,7 +114,7 @@ class Entity:
         """The glob of the entity's files in a drop; by default ``orders.csv``, ``orders_001.csv.gz`` and the like."""
         return self.files or self.name + "{,_[0-9]*}.csv{,.gz}"
 
-    def typed(self, names: tuple[str, ...]) -> dict[str, str]:
+    def typed(self, names: Iterable[str]) -> dict[str, str]:
         """The given business columns with their types."""
         return {name: self.columns[name] for name in names}
 
@@ -143,7 +146,7 @@ def _setting_faults(declaration: Mapping[str, Any]) -> Iterator[str]:
             yield f"{name} '{value}' must be a lower-case identifier"
         elif name == "load_type" and value not in LOAD_TYPES:
             yield f"load_type '{value}' must be one of {', '.join(LOAD_TYPES)}"
-        elif name in ("columns", "key", "files") and not value:
+        elif name in ("columns", "key", "files", "record_source") and not value:
             yield f"'{name}' must not be empty"
 
 

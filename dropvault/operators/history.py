@@ -1,89 +1,140 @@
-"""Operators over the rows of a key in delivery order.
-
-A plain window over a key sends all rows of that key to one task, and a placeholder key can hold a large share
-of a drop. These operators cut a key's history into stretches of consecutive rows of one load, work on the
-stretches in parallel, and bring together only one row per stretch.
-"""
+"""Operators over the rows of a key in delivery order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropvault.functions.text import quoted
-
 # An order starts with a column that tells the load and one that numbers the rows within it.
 # LOAD_ORDER goes by business month. ARRIVAL_ORDER goes by landing time, which differs only if a month is
 # landed again after later ones.
 LOAD_ORDER = ("load_id", "load_row")
 ARRIVAL_ORDER = ("load_dts", "load_row")
 
-STRETCH_ROWS = 100_000
+STRETCH_ROWS = 50_000
+
+# Keys are counted in this many hash slots. A slot is crowded if it has this many times its share of the rows.
+_SLOTS = 16_384
+_CROWDED = 8
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Each key's first row."""
-    return _top_row(rows, key, quoted(order))
+    return top_rows(rows, key, order, 1).drop("position")
 
 
 def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Each key's last row."""
-    return _top_row(rows, key, ", ".join(f"`{column}` DESC" for column in order))
-
+    return top_rows(rows, key, [F.desc(column) for column in order], 1).drop("position")
 
-def _top_row(rows: DataFrame, key: Sequence[str], ordering: str) -> DataFrame:
-    # Spark plans this as a group limit ahead of the shuffle: each task sends one row per key, however many it read.
-    rank = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {ordering}) AS _rank"
-    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
+def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``position`` from 1.
 
-def with_previous(rows: DataFrame, key: Sequence[str], value: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Add ``previous``: the expression ``value``, which must not be null, in the key's previous row.
-
-    It is null in a key's first row. Rows find their predecessor within their stretch; only the first row of
-    each stretch has to look at the stretch before.
+    Spark plans this as a group limit ahead of the shuffle: a task sends at most ``count`` rows of a key, however
+    many it read, so a heavy key is reduced where it lies.
     """
-    within = f"PARTITION BY {quoted(key)}, `{order[0]}`, {_stretch(order)} ORDER BY {quoted(order)}"
-    in_stretches = rows.selectExpr(
-        "*",
-        f"lag({value}) OVER ({within}) AS _before",
-        f"last({value}) OVER ({within} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _closing",
-    )
-    # Rows that already have their answer are spread by their row number instead of gathered by key.
-    across = f"PARTITION BY {quoted(key)}, IF(_before IS NULL, NULL, `{order[1]}`) ORDER BY {quoted(order)}"
-    previous = F.expr(f"coalesce(_before, lag(_closing) OVER ({across}))")
-    return in_stretches.withColumn("previous", previous).drop("_before", "_closing")
-
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
-def changes(rows: DataFrame, key: Sequence[str], value: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Each key's first row, and every row whose ``value`` differs from the previous row's: A, A, B, A gives A, B, A."""
-    return with_previous(rows, key, value, order).where(f"NOT (previous <=> {value})").drop("previous")
 
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in delivery order by key, for comparing each with its neighbours. ``Timeline.of`` makes one.
 
-def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Add ``sequence_no``, counting each key's rows from 1, and ``next_load``, the load of the key's next row.
+    A window over a key sends all rows of that key to one task, and a placeholder key can hold a large share of a
+    drop. So the history of a heavy key is cut into stretches of consecutive rows, which are worked on in parallel
+    and tell each other only one row's worth. Other keys stay whole. Either way the rows are shuffled once.
+    """
 
-    ``next_load`` is a value of the first order column, and null in a key's last row.
+    rows: DataFrame
+    key: Sequence[str]
+    order: Sequence[str]
+    stretch: Column | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER, stretch_rows: int = STRETCH_ROWS
+    ) -> Timeline:
+        """Look for heavy keys, which takes one pass over the key columns."""
+        is_heavy = _heavy_keys(rows, key, stretch_rows)
+        if is_heavy is None:
+            return cls(rows, key, order, None)
+        load, row_number = order[:2]
+        place = F.struct(load, F.floor(F.col(row_number) / stretch_rows).alias("block"))
+        return cls(rows, key, order, F.struct(F.struct(*key).alias("key"), F.when(is_heavy, place).alias("place")))
+
+    def where(self, condition: Column) -> Timeline:
+        """The timeline of some of the rows."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def changes(self, value: Column) -> Timeline:
+        """Each key's first row, and every row whose ``value`` isn't the previous row's: A, A, B, A gives A, B, A."""
+        compared = replace(self, rows=self.rows.withColumn("_value", value)).with_previous(F.col("_value"))
+        changed = compared.where(~F.equal_null("_value", "previous"))
+        return replace(self, rows=changed.drop("_value", "previous"))
+
+    def with_previous(self, value: Column) -> DataFrame:
+        """Add ``previous``: the ``value``, which must not be null, of the key's previous row; null in its first."""
+        if self.stretch is None:
+            return self.rows.withColumn("previous", F.lag(value).over(self._within(*self.key)))
+        rows = self.rows.withColumn("_stretch", self.stretch)
+        carried = (
+            rows.where(F.isnotnull("_stretch.place"))
+            .groupBy("_stretch")
+            .agg(F.max_by(value, F.struct(*self.order)).alias("closing"))
+            .select("_stretch", F.lag("closing").over(_across_stretches()).alias("_carried"))
+        )
+        previous = F.coalesce(F.lag(value).over(self._within("_stretch")), "_carried")
+        return rows.join(carried, "_stretch", "left").withColumn("previous", previous).drop("_stretch", "_carried")
+
+    def numbered(self) -> DataFrame:
+        """Add ``sequence_no``, counting each key's rows from 1, and ``next_load``, the load of the key's next row.
+
+        ``next_load`` is a value of the first order column, and null in a key's last row.
+        """
+        load = self.order[0]
+        if self.stretch is None:
+            within = self._within(*self.key)
+            return self.rows.withColumns(
+                {"sequence_no": F.row_number().over(within).cast("bigint"), "next_load": F.lead(load).over(within)}
+            )
+        rows, within, across = self.rows.withColumn("_stretch", self.stretch), self._within("_stretch"), _across_stretches()
+        carried = (
+            rows.where(F.isnotnull("_stretch.place"))
+            .groupBy("_stretch")
+            .count()
+            .select(
+                "_stretch",
+                (F.sum("count").over(across) - F.col("count")).alias("_before"),
+                F.lead(f"_stretch.place.{load}").over(across).alias("_following"),
+            )
+        )
+        numbering = {
+            "sequence_no": F.zeroifnull("_before") + F.row_number().over(within),
+            "next_load": F.coalesce(F.lead(load).over(within), "_following"),
+        }
+        return rows.join(carried, "_stretch", "left").withColumns(numbering).drop("_stretch", "_before", "_following")
+
+    def _within(self, *group: str):
+        return Window.partitionBy(*group).orderBy(*self.order)
+
+
+def _across_stretches():
+    return Window.partitionBy("_stretch.key").orderBy("_stretch.place")
+
+
+def _heavy_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column | None:
+    """A condition that holds for every key with an outsized share of the rows; None if there is no such key.
+
+    Counting by hash slot instead of by key keeps both the shuffle and the answer at a fixed size. The few light
+    keys that share a crowded slot are treated as heavy, which does no harm.
     """
-    load = order[0]
-    stretch = [*key, load, "_stretch"]
-    rows = rows.selectExpr("*", f"{_stretch(order)} AS _stretch")
-    across = f"PARTITION BY {quoted(key)} ORDER BY `{load}`, _stretch"
-    stretches = (
-        rows.groupBy(*stretch)
-        .agg(F.expr("count(*) AS _size"))
-        .selectExpr("*", f"sum(_size) OVER ({across}) - _size AS _offset", f"lead(`{load}`) OVER ({across}) AS _next")
-    )
-    position = f"row_number() OVER (PARTITION BY {quoted(stretch)} ORDER BY {quoted(order)}) AS _position"
-    return (
-        rows.join(stretches, stretch)
-        .selectExpr("*", position)
-        .selectExpr("*", "_offset + _position AS sequence_no", f"IF(_position < _size, `{load}`, _next) AS next_load")
-        .drop("_stretch", "_size", "_offset", "_next", "_position")
-    )
-
-
-def _stretch(order: Sequence[str]) -> str:
-    return f"`{order[1]}` DIV {STRETCH_ROWS}"
+    slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
+    counts = dict(rows.groupBy(slot).count().where(F.col("count") > min_rows).collect())
+    limit = _CROWDED * sum(counts.values()) / _SLOTS
+    crowded = [number for number, count in counts.items() if count > limit]
+    return slot.isin(crowded) if crowded else None

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropvault.functions.text import none_null, quoted
+from dropvault.functions.text import none_null
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 250_000
 
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: JoinKey, how: str = "left", where: str | None = None) -> DataFrame:
+def lookup(rows: DataFrame, other: DataFrame, on: JoinKey, how: str = "left", where: Column | None = None) -> DataFrame:
     """Equi-join ``other`` to ``rows`` so that adaptive execution can split a heavy key over many tasks.
 
     ``on`` names the shared key columns, or maps those of ``rows`` to those of ``other``, whose key columns
@@ -26,11 +26,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: JoinKey, how: str = "left", wh
     """
     pairs = _key_pairs(on)
     hidden = {right: f"_lookup_{right}" for right in pairs.values()}
-    conditions = [f"`{left}` <=> `{hidden[right]}`" for left, right in pairs.items()]
-    if where:
-        conditions.append(f"({where})")
+    conditions = [F.col(left).eqNullSafe(F.col(hidden[right])) for left, right in pairs.items()]
+    if where is not None:
+        conditions.append(where)
     keyed = other.where(none_null(hidden)).withColumnsRenamed(hidden)
-    return rows.join(keyed, F.expr(" AND ".join(conditions)), how).drop(*hidden.values())
+    return rows.join(keyed, conditions, how).drop(*hidden.values())
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: JoinKey, at: str, since: str) -> DataFrame:
@@ -38,9 +38,14 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: JoinKey, at: str, sin
 
     ``versions`` has at most one row per key and load, which bounds the candidates that each row is tried against.
     """
-    window = f"PARTITION BY {quoted(_key_pairs(on).values())} ORDER BY `{since}`"
-    periods = versions.selectExpr("*", f"lead(`{since}`) OVER ({window}) AS _until")
-    return lookup(rows, periods, on, where=f"`{since}` <= {at} AND (_until IS NULL OR {at} < _until)").drop("_until")
+    by_key = Window.partitionBy(*_key_pairs(on).values()).orderBy(since)
+    periods = versions.withColumn("_until", F.lead(since).over(by_key))
+    return lookup(rows, periods, on, where=in_period(at, since, "_until")).drop("_until")
+
+
+def in_period(at: str, since: str, until: str) -> Column:
+    """Whether ``at`` lies from ``since`` up to but excluding ``until``, which is null for an open period."""
+    return (F.col(since) <= F.col(at)) & (F.isnull(until) | (F.col(at) < F.col(until)))
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -55,14 +60,20 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Halving keeps the plan shallow, which Spark analyzes much faster than a long chain."""
-    if len(tables) == 1:
+    tables = list(tables)
+    if len(tables) < 2:
         return tables[0]
     middle = len(tables) // 2
     return union_all(tables[:middle]).unionByName(union_all(tables[middle:]))
 
 
+def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Union tables of the same columns, with each one's name in a first column called ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def _key_pairs(on: JoinKey) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)

@@ -1 +1 @@
-"""The batch jobs that keep a warehouse: ingest, vault, checks, star and the monthly run around them."""
+"""End-to-end jobs that take a load through several layers of the warehouse."""

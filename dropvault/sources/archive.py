@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropvault.functions.text import none_null
 from dropvault.model import Model, sales_model
 from dropvault.operators.history import last_rows
 from dropvault.session import Columns, ddl
+from dropvault.sources.csv_drops import RestoredDrops
 from dropvault.sources.warehouse import AUDIT_COLUMNS
 
+# The month that jobs over an archive treat as the new one, unless they are given another.
+DEFAULT_LOAD = "202601"
+
 CSV_LINE_COLUMNS = {
     "file_name": "string",
     "line_no": "bigint",
@@ -22,7 +27,9 @@ CSV_LINE_COLUMNS = {
 
 
 class Archive:
-    """The folder holds ``<entity>_drop.parquet`` with every load that was landed, typed but not cleaned;
+    """The tables of an archive.
+
+    The folder holds ``<entity>_drop.parquet`` with every load that was landed, typed but not cleaned;
     ``csv_lines.parquet`` with delivered files line by line; and ``load_audit.parquet``.
     """
 
@@ -34,11 +41,12 @@ class Archive:
     def landed(self, entity: str) -> DataFrame:
         """An entity's rows in all loads. The archive numbers rows through a whole load, whatever their file."""
         columns = {name: kind for name, kind in self.model[entity].landing_columns.items() if name != "load_row"}
-        return self._table(f"{entity}_drop", columns).selectExpr("*", "source_row AS load_row")
+        return self._table(f"{entity}_drop", columns).withColumn("load_row", F.col("source_row"))
 
-    def landed_by_entity(self, entities: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """``landed`` for the enabled or the named entities."""
-        return {entity.name: self.landed(entity.name) for entity in self.model.entities(entities)}
+    def landing(self, entities: Iterable[str] | None = None, where: Column | None = None) -> dict[str, DataFrame]:
+        """``landed`` by name for the enabled or the named entities, optionally only the rows meeting a condition."""
+        tables = {entity.name: self.landed(entity.name) for entity in self.model.entities(entities)}
+        return tables if where is None else {name: rows.where(where) for name, rows in tables.items()}
 
     def keyed(self, entity: str) -> DataFrame:
         """An entity's rows that have all of their key."""
@@ -48,14 +56,22 @@ class Archive:
         """The last delivered row of each of an entity's keys."""
         return last_rows(self.keyed(entity), self.model[entity].key)
 
-    def month_end(self, entity: str) -> DataFrame:
+    def snapshots(self, entity: str) -> DataFrame:
         """The last row of each of an entity's keys in each load."""
         return last_rows(self.keyed(entity), [*self.model[entity].key, "load_id"], ["load_row"])
 
-    def csv_lines(self) -> DataFrame:
-        return self._table("csv_lines", CSV_LINE_COLUMNS)
+    def csv_lines(self, entities: Iterable[str] | None = None) -> DataFrame:
+        """The lines of all delivered files, or of those of the named entities."""
+        lines = self._table("csv_lines", CSV_LINE_COLUMNS)
+        return lines if entities is None else lines.where(F.col("entity").isin(list(entities)))
+
+    def restored_drops(self, entities: Iterable[str] | None = None) -> RestoredDrops:
+        """The delivered files of the enabled or the named entities, back on storage until the application ends."""
+        names = [entity.name for entity in self.model.entities(entities)]
+        return RestoredDrops.scratch(self.spark).restore(self.csv_lines(names))
 
     def load_audit(self) -> DataFrame:
+        """One row per attempt to load an entity."""
         return self._table("load_audit", AUDIT_COLUMNS)
 
     def _table(self, name: str, columns: Columns) -> DataFrame:

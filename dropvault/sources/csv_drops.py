@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
+from dropvault.session import scratch_folder
 
 PIECE_LINES = 200_000
 
 _LOAD_ID = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
+_ANY_LOAD = "[0-9]" * 6
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -24,70 +26,97 @@ class MissingDelivery(FileNotFoundError):
 class DropFolder:
     """Drops as they are delivered: a folder per load, holding one or more files per entity.
 
-    ``location`` is the folder above the loads, or a path with ``{load_id}`` in it, such as ``in/{load_id}_sample``.
+    ``location`` is the folder above the loads, or a path with ``{load_id}`` in it, such as ``in/sales_{load_id}``.
     """
 
-    text_schema = "value string"
-    file_name = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        _fix_split_size(spark)
 
     def lines(self, entity: Entity, load_id: str) -> DataFrame:
         """The numbered lines of a delivery, headers included."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"load id '{load_id}' is not a month as YYYYMM")
-        _fix_split_size(self.spark)
-        path = self.path(entity, load_id)
+        path = self._path(entity).replace("{load_id}", load_id)
         try:
-            text = self.spark.read.schema(self.text_schema).text(path)
+            text = self.spark.read.text(path, recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise MissingDelivery(f"no file matches {path}") from None
             raise
-        return number_lines(self._located(text, f"'{load_id}'"))
+        return self.numbered(_with_origin(text), entity)
 
     def arriving_text(self, entity: Entity, max_files: int | None = None) -> DataFrame:
-        """A stream of the lines of an entity's files in any load. ``number_lines`` numbers a batch of it."""
-        reader = self.spark.readStream.schema(self.text_schema).option("maxFileAge", "36500d")
+        """A stream of the lines of an entity's files in any load, ``max_files`` at a time, for ``numbered``."""
+        # Without the age, a stream would pass over files that were copied in with an old modification time.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        text = reader.format("text").load(self.path(entity, "[0-9]" * 6))
-        before, after = (re.escape(part) for part in self._load_folder().split("{load_id}")[:2])
-        return self._located(text, f"regexp_extract(_metadata.file_path, r'.*/{before}([0-9]{{6}}){after}/', 1)")
+            options["maxFilesPerTrigger"] = max_files
+        path = self._path(entity).replace("{load_id}", _ANY_LOAD)
+        return _with_origin(self.spark.readStream.load(path, format="text", **options))
+
+    def numbered(self, text: DataFrame, entity: Entity) -> DataFrame:
+        """Each ``line`` with its ``load_id``, ``file_name``, ``line_no`` from 1 in the file, and ``load_row``.
+
+        ``load_row`` runs on through the files of a load by name. Files are read in parallel splits, and the lines
+        stay where they are read: a first pass counts the lines of each split, and running sums over those counts
+        tell the number of each split's first line.
+        """
+        text = text.withColumn("id", F.monotonically_increasing_id())
+        splits = (
+            text.groupBy("path", "split_start")
+            .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+            .withColumns({"load_id": self._load_id(entity), "file_name": self._file_name()})
+        )
 
-    def path(self, entity: Entity, load_id: str) -> str:
-        folder = self.location if "{load_id}" in self.location else self.location + "/{load_id}"
-        return f"{folder.replace('{load_id}', load_id)}/{entity.file_pattern}"
-
-    def _load_folder(self) -> str:
-        return next((name for name in reversed(self.location.split("/")) if "{load_id}" in name), "{load_id}")
-
-    def _located(self, text: DataFrame, load_id: str) -> DataFrame:
-        return text.selectExpr(
-            f"{load_id} AS load_id",
-            f"{self.file_name} AS file_name",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "value AS line",
+        def lines_before(*group: str) -> Column:
+            in_order = Window.partitionBy(*group).orderBy("file_name", "path", "split_start")
+            return F.sum("size").over(in_order) - F.col("size")
+
+        splits = splits.withColumn("load_offset", lines_before("load_id"))
+        splits = splits.withColumn("file_offset", lines_before("load_id", "file_name"))
+        place = F.col("id") - F.col("first_id") + 1
+        has_changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
+        place = F.when(place.between(1, F.col("size")), place).otherwise(has_changed)
+        return text.join(broadcast_if_small(splits), ["path", "split_start"], "left").select(
+            "load_id",
+            "file_name",
+            (F.col("file_offset") + place).alias("line_no"),
+            (F.col("load_offset") + place).alias("load_row"),
+            "line",
         )
 
+    def _path(self, entity: Entity) -> str:
+        """The glob of an entity's files, with ``{load_id}`` standing for the load."""
+        folder = self.location if "{load_id}" in self.location else self.location + "/{load_id}"
+        return f"{folder}/{entity.file_pattern}"
+
+    def _load_id(self, entity: Entity) -> Column:
+        folder = next(name for name in reversed(self._path(entity).split("/")[:-1]) if "{load_id}" in name)
+        pattern = f"({_ANY_LOAD})".join(map(re.escape, folder.split("{load_id}")))
+        return F.regexp_extract(_unescaped("path"), f".*/{pattern}/", 1)
+
+    def _file_name(self) -> Column:
+        return _unescaped(F.substring_index("path", "/", -2))
+
 
 class RestoredDrops(DropFolder):
-    """Drops written back to storage from a table of delivered lines.
+    """Drops written back to storage from a table of delivered lines, so that they can be loaded again.
 
     A file is restored as a folder of pieces that follow one another, so that no task has to write a huge file alone.
     """
 
-    text_schema = "value string, file_name string, piece string"
-    file_name = "file_name"
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> RestoredDrops:
+        """An empty folder of drops that lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "drops").path)
 
-    def restore(self, lines: DataFrame) -> None:
-        """Write out whole files, given as rows of ``load_id``, ``entity``, ``file_name``, ``line_no`` and ``line``."""
+    def restore(self, lines: DataFrame, piece_lines: int = PIECE_LINES) -> RestoredDrops:
+        """Add whole files, given as rows of ``load_id``, ``entity``, ``file_name``, ``line_no`` and ``line``."""
         folders = ["load_id", "entity", "file_name", "piece"]
         (
-            lines.selectExpr("*", f"lpad(CAST(line_no DIV {PIECE_LINES} AS string), 15, '0') AS piece")
+            lines.withColumn("piece", F.lpad(F.floor(F.col("line_no") / piece_lines).cast("string"), 15, "0"))
             .repartition(*folders)
             .sortWithinPartitions(*folders, "line_no")
             .select(*folders, "line")
@@ -95,45 +124,26 @@ class RestoredDrops(DropFolder):
             .partitionBy(*folders)
             .text(self.location)
         )
+        return self
 
-    def path(self, entity: Entity, load_id: str) -> str:
-        return f"{self.location}/load_id={load_id}/entity={entity.name}"
+    def _path(self, entity: Entity) -> str:
+        return f"{self.location}/load_id={{load_id}}/entity={entity.name}"
 
-    def _load_folder(self) -> str:
-        return "load_id={load_id}"
+    def _file_name(self) -> Column:
+        # The name was escaped once as a folder and once more as part of a URI.
+        return _unescaped(_unescaped(F.regexp_extract("path", "/file_name=([^/]*)/piece=", 1)))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, and ``load_row``, which runs on through the files of a load by name.
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("path", "split_start", "line")
 
-    Files are read in parallel splits and stay where they are read. A first pass counts the lines of each split;
-    running sums over those counts, one row per split, then tell the number of each split's first line.
-    """
-    text = text.selectExpr("*", "monotonically_increasing_id() AS _id")
-    splits = text.groupBy("path", "split_start").agg(
-        *map(F.expr, ["first(load_id) AS load_id", "first(file_name) AS file_name"]),
-        *map(F.expr, ["min(_id) AS _first_id", "count(*) AS _size"]),
-    )
-    in_order = "ORDER BY file_name, path, split_start"
-    offsets = splits.selectExpr(
-        "*",
-        f"sum(_size) OVER (PARTITION BY load_id {in_order}) - _size AS _load_offset",
-        f"sum(_size) OVER (PARTITION BY load_id, file_name {in_order}) - _size AS _file_offset",
-    )
-    position = """IF(_id - _first_id BETWEEN 0 AND _size - 1, _id - _first_id + 1,
-        raise_error(concat(path, ' changed while it was being read')))"""
-    return (
-        text.select("path", "split_start", "_id", "line")
-        .join(broadcast_if_small(offsets), ["path", "split_start"], "left")
-        .selectExpr("*", f"{position} AS _position")
-        .selectExpr(
-            "load_id", "file_name", "_file_offset + _position AS line_no", "_load_offset + _position AS load_row", "line"
-        )
-    )
+
+def _unescaped(path: Column | str) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _fix_split_size(spark: SparkSession) -> None:
-    # Spark sizes splits by the cores that it has at the moment. Both passes of number_lines must see the same
+    # Spark sizes splits by the cores that it has at the moment. Both passes that number lines must see the same
     # splits, even if an executor is lost or added between them.
     if spark.conf.get(_SPLIT_SETTING, None) is None:
         spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)

@@ -13,8 +13,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from dropvault.session import Columns, ddl, no_rows
 from dropvault.sources.folders import Folder
@@ -37,10 +36,12 @@ class Table:
         self._commits = folder / "_commits"
 
     def exists(self) -> bool:
+        """Whether anything was ever committed, even if it had no rows."""
         return self._newest_commit()[0] > 0
 
-    def parts(self) -> list[str]:
-        return sorted(self._newest_commit()[1].parts)
+    def parts(self, prefix: str = "") -> list[str]:
+        """The sorted names of the table's parts, or of those that start with ``prefix``."""
+        return sorted(name for name in self._newest_commit()[1].parts if name.startswith(prefix))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, or those of some parts. Later writes don't change the result."""
@@ -60,10 +61,10 @@ class Table:
         """Swap all rows for new ones, once those are completely written."""
         self.commit(self.draft(rows, part), drop=self.parts())
 
-    def replace_parts(self, rows: DataFrame, part_column: str, drop: Collection[str] = ()) -> None:
-        """Write one part per value of ``part_column``, drop the parts in ``drop`` and keep all others."""
+    def replace_parts(self, rows: DataFrame, part: Column, drop: Collection[str] = ()) -> None:
+        """Write one part per value of the expression ``part``, drop the parts in ``drop`` and keep all others."""
         batch = uuid.uuid4().hex
-        self._writer(rows.withColumn("part", F.col(part_column))).partitionBy("part").parquet(f"{self.folder}/{batch}")
+        self._writer(rows.withColumn("part", part)).partitionBy("part").parquet(f"{self.folder}/{batch}")
         parts = {name.removeprefix("part="): f"{batch}/{name}" for name in (self.folder / batch).names("part=*")}
         self.commit(Contents(dict(rows.dtypes), parts), drop)
 

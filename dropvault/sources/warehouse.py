@@ -54,7 +54,7 @@ class Warehouse:
         return Table(self.root / "control" / "load_audit", AUDIT_COLUMNS)
 
     def landing(self, entity: Entity) -> Table:
-        """An entity's typed rows as delivered, with one part per load."""
+        """An entity's typed rows as delivered. The name of each part starts with the id of its load."""
         return Table(self.root / "landing" / entity.name, entity.landing_columns)
 
     def quarantine(self, entity: Entity) -> Table:
@@ -77,8 +77,16 @@ class Warehouse:
         """Where a stream records which input it has applied to this warehouse."""
         return f"{self.root}/control/streams/{name}"
 
-    def read_vault(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def read_landing(self, load_id: str, entities: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The landed rows of one load by entity. Only that load's files are read; an unknown load has no rows."""
+        tables = {entity.name: self.landing(entity) for entity in self.model.entities(entities)}
+        return {name: table.read(table.parts(load_id)) for name, table in tables.items()}
+
+    def read_vault(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named vault tables, or all that the enabled entities feed, as they are now."""
+        names = [table.name for table in self.model.vault_tables()] if names is None else names
         return {name: self.vault(name).read() for name in names}
 
     def read_mart(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The named mart tables as they are now."""
         return {name: self.mart(name).read() for name in names}

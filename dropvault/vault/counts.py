@@ -1,0 +1,34 @@
+"""How large tables are and how they grew. Each function takes tables by name."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dropvault.operators.joins import union_labelled
+from dropvault.session import small_table
+
+
+def row_counts(tables: Mapping[str, DataFrame], count: str = "row_count", newest: str | None = None) -> DataFrame:
+    """Each table's number of rows as ``count``, 0 if empty, and optionally the greatest value of column ``newest``."""
+    columns = [newest] if newest else []
+    counted = (
+        union_labelled("table_name", {name: rows.select(columns) for name, rows in tables.items()})
+        .groupBy("table_name")
+        .agg(F.count("*").alias(count), *(F.max(column).alias(f"newest_{column}") for column in columns))
+    )
+    names = small_table(counted.sparkSession, [[name] for name in tables], {"table_name": "string"})
+    return names.join(counted, "table_name", "left").fillna({count: 0})
+
+
+def rows_by_load(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``rows_added`` to each vault table by each load, and the ``rows_total`` after it."""
+    so_far = Window.partitionBy("table_name").orderBy("load_id")
+    return (
+        union_labelled("table_name", {name: rows.select("load_id") for name, rows in tables.items()})
+        .groupBy("table_name", "load_id")
+        .agg(F.count("*").alias("rows_added"))
+        .withColumn("rows_total", F.sum("rows_added").over(so_far))
+    )

@@ -8,10 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def load_month(load_id: Column | str = "load_id") -> Column:
-    """The first day of the month that a load id (YYYYMM) names: the business date of its rows."""
-    year, month = F.substring(load_id, 1, 4), F.substring(load_id, 5, 2)
-    return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+def load_month() -> Column:
+    """The first day of the month that a row's ``load_id`` (YYYYMM) names: the row's business date."""
+    return F.expr("make_date(int(left(load_id, 4)), int(right(load_id, 2)), 1)")
 
 
 def month_start(date: Column | str) -> Column:
@@ -24,11 +23,11 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def date_key(date: Column | str) -> Column:
-    """A date as the number yyyymmdd."""
-    return F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
+def date_key(date: str) -> Column:
+    """A date column as the number yyyymmdd."""
+    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
 
 
 def timestamp(time: datetime) -> Column:
     """A time as a literal without a zone, whatever the zones of the machine and the session."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time}'")

@@ -1,11 +1,14 @@
-"""The strict CSV format of a delivery.
+"""The strict CSV format of a delivery, as expressions over a column called ``line``.
 
-Spark's CSV reader repairs broken quotes, skips blank lines and accepts numbers such as ``+5`` or ``1e3``. A
-delivery must fail on all of these, so lines are split and typed with the expressions below instead.
+Spark's CSV reader repairs broken quotes, skips blank lines, accepts numbers such as ``+5`` or ``1e3`` and can't tell
+a row's line number. A delivery must fail on all of these and say where, so it is read as text and typed here.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,34 +16,73 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, so a line of any length is matched without backtracking.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# How each type must be spelled, and the spellings of null.
+# How each type must be spelled.
 _SPELLINGS = {
     "bigint": "-?[0-9]++",
     "decimal": "-?[0-9]++(?:[.][0-9]++)?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
-_NULLS = ["", "NULL", '""', '"NULL"']
 
+# The months and days that every year has.
+_YEARLY_DAYS = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 
-def split_fields(line: Column) -> Column:
-    """A line's fields as written, quotes included; null if its quoting is broken."""
-    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
+_TEXTS = f"""transform(
+    if(contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})'), split(line, ',')),
+    field -> CASE
+        WHEN field IN ('', 'NULL', '""', '"NULL"') THEN NULL
+        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+        ELSE field
+    END
+)"""
 
 
-def field_text(field: Column) -> Column:
-    """The text that a field stands for, without its enclosing quotes; null for an empty field or NULL."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(_NULLS), None).when(field.startswith('"'), unquoted).otherwise(field)
+def field_texts() -> Column:
+    """The texts that a line's fields stand for, without enclosing quotes; null for an empty field or NULL."""
+    return F.expr(_TEXTS)
 
 
-def typed_value(text: Column, data_type: str) -> Column:
-    """A field's text as its declared type; null if it is misspelled or doesn't fit.
+def line_fault(columns: Mapping[str, str]) -> Column:
+    """Why a line can't be read as ``columns`` (names with types); null if it can.
 
-    Decimals are rounded half away from zero to their declared scale.
+    The fault is the first that applies of 'quoting', 'field_count', and 'type:' with the leftmost column whose value
+    is misspelled or doesn't fit. One pattern passes nearly all good lines, so only the rest are taken apart.
     """
-    if data_type == "string":
-        return text
+    mistyped = " ".join(
+        f"WHEN place = {place} AND NOT ({_is_of_type('text', data_type)}) THEN 'type:{name}'"
+        for place, (name, data_type) in enumerate(columns.items())
+        if data_type != "string"
+    )
+    type_faults = f"transform({_TEXTS}, (text, place) -> CASE WHEN text IS NULL THEN string(NULL) {mistyped} END)"
+    return F.expr(
+        f"""CASE
+            WHEN {_matches("line", ",".join(map(_surely_fitting, columns.values())))} THEN NULL
+            WHEN NOT {_matches("line", f"{_FIELD}(?:,{_FIELD})*+")} THEN 'quoting'
+            WHEN size({_TEXTS}) != {len(columns)} THEN 'field_count'
+            ELSE get(array_compact({type_faults}), 0)
+        END"""
+    )
+
+
+def _is_of_type(text: str, data_type: str) -> str:
+    """Casting a decimal rounds it half away from zero to its scale, and gives null if it then doesn't fit."""
     spelling = _SPELLINGS[data_type.partition("(")[0]]
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    return f"{_matches(text, spelling)} AND try_cast({text} AS {data_type}) IS NOT NULL"
+
+
+def _surely_fitting(data_type: str) -> str:
+    """A pattern for fields that are null or of the type by their spelling alone: no leap day, no borderline number."""
+    if data_type == "string":
+        return _FIELD
+    if data_type == "bigint":
+        value = "-?[0-9]{1,18}+"
+    elif data_type == "date":
+        value = f"[1-9][0-9]{{3}}-(?:{_YEARLY_DAYS})"
+    else:
+        precision, scale = map(int, re.findall("[0-9]+", data_type))
+        whole_digits = precision - scale - 1
+        value = f"-?[0-9]{{1,{whole_digits}}}+(?:[.][0-9]++)?+" if whole_digits > 0 else "0"
+    return f'(?:{value}|NULL|"(?:{value}|NULL|)"|)'
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"

@@ -7,14 +7,10 @@ spaces don't matter. A key hashes the same in every entity, so links are loaded
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dropvault.functions.text import comparable, normalized
-
 # The text form of hashed values: what stands between two values, and what stands for a null or blank one.
 SEPARATOR = "||"
 NULL_TOKEN = "^^"
@@ -22,35 +18,46 @@ NULL_TOKEN = "^^"
 
 def key_text(columns: Mapping[str, str]) -> Column:
     """The columns' values as one text, in the given order."""
-    return F.concat_ws(SEPARATOR, *(_token(name, data_type) for name, data_type in columns.items()))
+    return F.expr(_joined(columns))
 
 
 def hash_key(columns: Mapping[str, str]) -> Column:
     """The hex MD5 of a key, whose column order matters; null if every part of the key is null or blank."""
-    return F.when(has_key(columns), F.md5(key_text(columns)))
+    return F.expr(f"CASE WHEN {_any_present(columns)} THEN md5({_joined(columns)}) END")
 
 
-def has_key(columns: Mapping[str, str]) -> Column:
-    """Whether ``hash_key`` is not null, told without hashing, so that a scan can skip rows without a key."""
-    present = (
-        _token(name, data_type) != NULL_TOKEN if data_type == "string" else F.isnotnull(name)
-        for name, data_type in columns.items()
-    )
-    return reduce(or_, present)
+def has_keys(*keys: Mapping[str, str]) -> Column:
+    """Whether no key's ``hash_key`` is null, told without hashing, so that a scan can skip the other rows."""
+    return F.expr(" AND ".join(map(_any_present, keys)))
 
 
 def hashdiff(columns: Mapping[str, str]) -> Column:
     """The hex MD5 of a row's attributes, never null. They are taken by name, so reordering a file changes nothing."""
-    return F.md5(key_text(dict(sorted(columns.items()))))
+    return F.expr(f"md5({_joined(dict(sorted(columns.items())))})")
 
 
 def fingerprint(columns: Mapping[str, str]) -> Column:
     """A 64-bit digest that tells the rows of one key apart. It is far cheaper than a hashdiff, and is never stored."""
-    values = [comparable(F.col(name), data_type) for name, data_type in columns.items()]
-    # The hash function passes over nulls, so their places are hashed as well.
-    return F.xxhash64(*values, *map(F.isnull, values))
+    values = [_comparable(name, data_type) for name, data_type in columns.items()]
+    # The hash function passes over nulls, so each value is followed by its place.
+    return F.expr(f"xxhash64({', '.join(f'{value}, {place}' for place, value in enumerate(values))})")
+
+
+def _comparable(name: str, data_type: str) -> str:
+    return f"upper(nullif(trim(`{name}`), ''))" if data_type == "string" else f"`{name}`"
+
 
+def _token(name: str, data_type: str) -> str:
+    return f"coalesce(string({_comparable(name, data_type)}), '{NULL_TOKEN}')"
 
-def _token(name: str, data_type: str) -> Column:
-    text = normalized(name) if data_type == "string" else F.col(name).cast("string")
-    return F.coalesce(text, F.lit(NULL_TOKEN))
+
+def _joined(columns: Mapping[str, str]) -> str:
+    return f"concat_ws({', '.join([repr(SEPARATOR), *map(_token, columns, columns.values())])})"
+
+
+def _any_present(columns: Mapping[str, str]) -> str:
+    present = (
+        f"{_token(name, data_type)} != '{NULL_TOKEN}'" if data_type == "string" else f"`{name}` IS NOT NULL"
+        for name, data_type in columns.items()
+    )
+    return f"({' OR '.join(present)})"

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,4 +25,4 @@ def comparable_row(columns: Mapping[str, str]) -> Column:
 
 def none_null(columns: Iterable[str]) -> Column:
     """Whether all of the columns have a value, in a form that reaches the Parquet scan."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -32,10 +33,15 @@ def utc_now() -> datetime:
 
 
 def record(warehouse: Warehouse, attempts: DataFrame, part: str | None = None) -> None:
-    """Append the attempts of one ingest to the audit in the order given, numbering them on from the stored ones."""
-    last_id = warehouse.audit.read().agg(F.max("audit_id")).first()[0] or 0
-    numbered = attempts.coalesce(1).withColumn("audit_id", F.monotonically_increasing_id() + last_id + 1)
-    warehouse.audit.append(numbered.select(*AUDIT_COLUMNS), part)
+    """Append the attempts of one ingest, a row per delivery or file. Ids count on from the clock, so they only rise."""
+    audit_id = f"{time.time_ns()} + monotonically_increasing_id() AS audit_id"
+    warehouse.audit.append(attempts.coalesce(1).selectExpr(audit_id, *ATTEMPT_COLUMNS), part)
+
+
+def landed_loads(audit: DataFrame) -> dict[str, list[str]]:
+    """For each entity, the loads that some run has ingested."""
+    successes = audit.where(f"layer = '{INGEST}' AND status = '{SUCCESS}'")
+    return dict(successes.groupBy("entity").agg(F.collect_set("load_id")).collect())
 
 
 def summarize(audit: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.functions.csv_fields import field_text, split_fields, typed_value
-from dropvault.functions.text import comparable_row, none_null
-from dropvault.landing.parsing import FIELD_COUNT, QUOTING, TYPE, is_good, parse_lines
+from dropvault.functions.csv_fields import line_fault
+from dropvault.functions.text import comparable_row
+from dropvault.landing.parsing import IS_GOOD, explained_faults, parse_lines
 from dropvault.model import Entity, Model
 from dropvault.operators.history import last_rows
 
@@ -20,35 +20,10 @@ from dropvault.operators.history import last_rows
 def rejected_lines(lines: DataFrame, model: Model) -> DataFrame:
     """Every data line that would fail its delivery, with the ``reason`` and the ``column_name`` of a bad value.
 
-    The declarations enter as lookups by entity, so the lines of all entities are judged in one scan.
+    The lines of all entities are judged in one scan, each by its own declaration.
     """
-    names = _of_entity({entity.name: entity.columns for entity in model.declared})
-    types = _of_entity({entity.name: entity.columns.values() for entity in model.declared})
-    strict_types = sorted({kind for entity in model.declared for kind in entity.columns.values()} - {"string"})
-
-    def is_mistyped(text: Column, declared: Column) -> Column:
-        verdict = F.when(text.isNull(), False)
-        for data_type in strict_types:
-            verdict = verdict.when(declared == data_type, typed_value(text, data_type).isNull())
-        return verdict
-
-    first_mistyped = F.array_position(F.zip_with(F.transform("fields", field_text), types, is_mistyped), True)
-    reason = (
-        F.when(F.isnull("field_count"), QUOTING)
-        .when(F.col("field_count") != F.size(names), FIELD_COUNT)
-        .when(F.isnotnull("mistyped"), TYPE)
-    )
-    findings = F.struct(
-        F.array_size("fields").alias("field_count"), F.get(names, first_mistyped.cast("int") - 1).alias("mistyped")
-    )
-    kept = ["file_name", "line_no", "entity", "line"]
-    return (
-        lines.where((F.col("line_no") > 1) & names.isNotNull())
-        .withColumn("fields", split_fields(F.col("line")))
-        .select(*kept, F.inline(F.array(findings)))
-        .select(*kept, reason.alias("reason"), F.when(reason == TYPE, F.col("mistyped")).alias("column_name"))
-        .where(F.isnotnull("reason"))
-    )
+    fault = _by_entity(model, lambda entity: line_fault(entity.columns))
+    return explained_faults(lines.select("file_name", "line_no", "entity", "line", fault.alias("fault")))
 
 
 def header_drift(lines: DataFrame, model: Model) -> DataFrame:
@@ -56,7 +31,7 @@ def header_drift(lines: DataFrame, model: Model) -> DataFrame:
 
     Fields are read by position, so a sender who swaps two columns of one type would otherwise go unnoticed.
     """
-    declared = _of_entity({entity.name: entity.columns for entity in model.declared})
+    declared = _by_entity(model, lambda entity: F.split(F.lit(",".join(entity.columns)), ","))
     pairs = F.arrays_zip(declared.alias("expected_name"), F.split("line", ",").alias("found_name"))
     drifted = (
         lines.where((F.col("line_no") == 1) & declared.isNotNull())
@@ -77,7 +52,7 @@ def change_or_noise(lines: DataFrame, entity: Entity, old_load_id: str, new_load
 
     def last_lines(load_id: str, side: str) -> DataFrame:
         parsed = parse_lines(lines.where(F.col("load_id") == load_id), entity)
-        last = last_rows(parsed.where(is_good() & none_null(entity.key)), entity.key, ["file_name", "line_no"])
+        last = last_rows(parsed.where(IS_GOOD), entity.key, ["file_name", "line_no"])
         values = [comparable_row(entity.typed(columns)).alias(kind) for kind, columns in kinds.items()]
         return last.select(*entity.key, F.struct(*values).alias(side), F.col("line").alias(f"{side}_line"))
 
@@ -91,7 +66,6 @@ def change_or_noise(lines: DataFrame, entity: Entity, old_load_id: str, new_load
     )
 
 
-def _of_entity(texts: Mapping[str, Iterable[str]]) -> Column:
-    """The array of texts given for a row's ``entity``; null for an entity that isn't declared."""
-    arrays = F.array(*(F.lit(list(values)) for values in texts.values()))
-    return F.try_element_at(F.map_from_arrays(F.lit(list(texts)), arrays), "entity")
+def _by_entity(model: Model, value: Callable[[Entity], Column]) -> Column:
+    """The ``value`` for the declaration of a row's ``entity``; null for an entity that isn't declared."""
+    return F.coalesce(*(F.when(F.col("entity") == entity.name, value(entity)) for entity in model.declared))

@@ -1,25 +1,33 @@
-"""Ingest: from a drop of CSV files to the landing tables."""
+"""Ingest: from drops of CSV files to the landing tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dropvault.landing import audit
-from dropvault.landing.parsing import is_bad, is_good, landing_rows, parse_lines
+from dropvault.landing.parsing import IS_BAD, IS_GOOD, explained_faults, landing_rows, parse_lines
 from dropvault.model import Entity
-from dropvault.session import concurrently, small_table
-from dropvault.sources.csv_drops import DropFolder
+from dropvault.session import as_finished, small_table
+from dropvault.sources.csv_drops import DropFolder, require_load_id
 from dropvault.sources.tables import Contents
 from dropvault.sources.warehouse import QUARANTINE_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
 
+_TALLIES = (
+    f"count_if({IS_GOOD}) AS good",
+    f"count_if({IS_BAD}) AS bad",
+    f"min(if({IS_BAD}, format_string('%s line %d (%s)', file_name, line_no, fault), NULL)) AS example",
+    "min(file_name) AS first_file",
+)
+
 
 class BadDelivery(ValueError):
     """A delivery has lines that break the CSV format or the declared types."""
@@ -32,12 +40,12 @@ class Attempt:
     load_id: str
     entity: str
     run_id: str
+    start_ts: datetime
     layer: str = audit.INGEST
     status: str = audit.FAILED
     rows_loaded: int = 0
     rows_rejected: int = 0
     file_name: str = ""
-    start_ts: datetime = field(default_factory=audit.utc_now)
     end_ts: datetime | None = None
     error: Exception | None = None
 
@@ -51,11 +59,11 @@ class IngestFailed(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Delivery:
+class _Draft:
     """A delivery that has been checked and written, but isn't visible yet."""
 
     landing: Contents
-    quarantine: Contents | None
+    quarantine: Contents
     rows_loaded: int
     rows_rejected: int
     first_file: str
@@ -74,101 +82,114 @@ def ingest(
     A full entity's delivery replaces its whole landing table, an append entity's only the rows of the same
     load, so ingesting again doubles nothing. One bad line fails its delivery, unless ``quarantine`` is set:
     then bad lines are set aside. A failure doesn't stop other entities; ``IngestFailed`` is raised at the end.
-
-    All deliveries are read and written at once, and then made visible one by one, parents before dependents.
     """
-    selected = warehouse.model.entities(entities)
-    attempts = [Attempt(load_id, entity.name, run_id) for entity in selected]
-
-    def write(attempt: Attempt) -> _Delivery | None:
-        try:
-            return _write(warehouse, drops, warehouse.model[attempt.entity], attempt, quarantine)
-        except Exception as error:
-            attempt.error = error
-            return None
-
-    for attempt, delivery in zip(attempts, concurrently(warehouse.spark, write, attempts)):
-        if delivery:
-            _commit(warehouse, attempt, delivery)
-        attempt.end_ts = audit.utc_now()
-        if attempt.error:
-            log.error("%s %s failed: %s", attempt.entity, load_id, attempt.error)
-        else:
-            log.info("%s %s landed %d rows", attempt.entity, load_id, attempt.rows_loaded)
-
-    rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in attempts]
-    audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
-    if any(attempt.error for attempt in attempts):
-        raise IngestFailed(attempts)
-    return attempts
+    deliveries = {load_id: warehouse.model.entities(entities)}
+    return _require_landed(ingest_series(warehouse, drops, deliveries, run_id, quarantine))
 
 
 def catch_up(
     warehouse: Warehouse,
     drops: DropFolder,
-    load_ids: Iterable[str],
     entities: Iterable[str] | None = None,
     run_id: str = audit.MANUAL_RUN,
     quarantine: bool = False,
 ) -> list[Attempt]:
-    """Ingest, oldest load first, whatever the audit doesn't show as landed; safe to start again after any stop.
+    """Ingest whatever the drops hold and the audit doesn't show as landed; safe to start again after any stop.
 
     A full entity is never set back to an older load than the one that it holds. A failed delivery doesn't stop
     the series; ``IngestFailed`` is raised at the end.
     """
-    selected = warehouse.model.entities(entities)
-    successes = warehouse.audit.read().where(f"layer = '{audit.INGEST}' AND status = '{audit.SUCCESS}'")
-    landed = dict(successes.groupBy("entity").agg(F.collect_set("load_id")).collect())
+    selected, landed = warehouse.model.entities(entities), audit.landed_loads(warehouse.audit.read())
 
     def is_due(entity: Entity, load_id: str) -> bool:
         done = landed.get(entity.name, [])
         return load_id > max(done, default="") if entity.load_type == "full" else load_id not in done
 
-    attempts: list[Attempt] = []
-    for load_id in sorted(load_ids):
-        due = [entity.name for entity in selected if is_due(entity, load_id)]
+    due = {load_id: [entity for entity in selected if is_due(entity, load_id)] for load_id in drops.load_ids()}
+    return _require_landed(ingest_series(warehouse, drops, due, run_id, quarantine))
+
+
+def ingest_series(
+    warehouse: Warehouse,
+    drops: DropFolder,
+    deliveries: Mapping[str, Sequence[Entity]],
+    run_id: str = audit.MANUAL_RUN,
+    quarantine: bool = False,
+) -> Iterator[list[Attempt]]:
+    """Land the given entities of each load, and yield a load's attempts, failed ones too, once it is audited.
+
+    All deliveries are read and written side by side. They become visible one by one: the oldest load first, and
+    within a load in the order given.
+    """
+    loads = sorted(require_load_id(load_id) for load_id, entities in deliveries.items() if entities)
+    # The start is also the rows' landing time, by which the vault orders loads, so no two loads may share it.
+    started = audit.utc_now()
+    attempts = [
+        Attempt(load_id, entity.name, run_id, started + timedelta(microseconds=place))
+        for place, load_id in enumerate(loads)
+        for entity in deliveries[load_id]
+    ]
+
+    def write(attempt: Attempt) -> tuple[Attempt, _Draft | None]:
         try:
-            attempts += ingest(warehouse, drops, load_id, due, run_id, quarantine) if due else []
-        except IngestFailed as failure:
-            attempts += failure.attempts
+            return attempt, _write(warehouse, drops, attempt, quarantine)
+        except Exception as error:
+            attempt.error = error
+            return attempt, None
+
+    written = as_finished(warehouse.spark, write, attempts)
+    for load_id in loads:
+        finished = [_finish(warehouse, *outcome) for outcome in islice(written, len(deliveries[load_id]))]
+        rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in finished]
+        audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
+        yield finished
+
+
+def _require_landed(series: Iterable[list[Attempt]]) -> list[Attempt]:
+    attempts = list(chain.from_iterable(series))
     if any(attempt.error for attempt in attempts):
         raise IngestFailed(attempts)
     return attempts
 
 
-def _write(warehouse: Warehouse, drops: DropFolder, entity: Entity, attempt: Attempt, quarantine: bool) -> _Delivery:
+def _write(warehouse: Warehouse, drops: DropFolder, attempt: Attempt, quarantine: bool) -> _Draft:
     """Parse, count and write a delivery in one pass over its lines."""
+    entity, tally = warehouse.model[attempt.entity], Observation()
     parsed = parse_lines(drops.lines(entity, attempt.load_id), entity)
-    fault = F.when(is_bad(), F.format_string("%s line %d (%s)", "file_name", "line_no", "reason"))
-    tally = Observation()
-    counted = parsed.observe(
-        tally,
-        F.count_if(is_good()).alias("good"),
-        F.count_if(is_bad()).alias("bad"),
-        F.min(fault).alias("example"),
-        F.min("file_name").alias("first_file"),
-    )
-    landing = warehouse.landing(entity).draft(landing_rows(counted, entity, attempt.start_ts), attempt.load_id)
+    rows = landing_rows(parsed.observe(tally, *map(F.expr, _TALLIES)), entity, attempt.start_ts)
+    landing, set_aside = warehouse.landing(entity).draft(rows, attempt.load_id), Contents(QUARANTINE_COLUMNS, {})
     counts = tally.get
-    set_aside = None
+    if counts["bad"] and not quarantine:
+        raise BadDelivery(f"{counts['bad']} bad lines, such as {counts['example']}")
     if counts["bad"]:
-        if not quarantine:
-            raise BadDelivery(f"{counts['bad']} bad lines, such as {counts['example']}")
-        bad_lines = parsed.where(is_bad()).select(*QUARANTINE_COLUMNS)
+        bad_lines = explained_faults(parsed).select(*QUARANTINE_COLUMNS)
         set_aside = warehouse.quarantine(entity).draft(bad_lines, attempt.load_id)
-    return _Delivery(landing, set_aside, counts["good"], counts["bad"], counts["first_file"] or "")
+    return _Draft(landing, set_aside, counts["good"], counts["bad"], counts["first_file"] or "")
 
 
-def _commit(warehouse: Warehouse, attempt: Attempt, delivery: _Delivery) -> None:
+def _finish(warehouse: Warehouse, attempt: Attempt, draft: _Draft | None) -> Attempt:
+    """Make a written delivery visible, and fill in how the attempt ended."""
     entity = warehouse.model[attempt.entity]
-    landing, quarantine = warehouse.landing(entity), warehouse.quarantine(entity)
     try:
-        if delivery.quarantine or attempt.load_id in quarantine.parts():
-            quarantine.commit(delivery.quarantine or Contents(QUARANTINE_COLUMNS, {}), drop=[attempt.load_id])
-        landing.commit(delivery.landing, drop=landing.parts("" if entity.load_type == "full" else attempt.load_id))
+        if draft:
+            _publish(warehouse, entity, attempt.load_id, draft)
+        else:
+            warehouse.landing(entity).create_if_absent()
     except Exception as error:
-        attempt.error = error
-        return
-    attempt.status = audit.SUCCESS
-    attempt.rows_loaded, attempt.rows_rejected = delivery.rows_loaded, delivery.rows_rejected
-    attempt.file_name = delivery.first_file
+        attempt.error = attempt.error or error
+
+    attempt.end_ts = audit.utc_now()
+    if attempt.error:
+        log.error("%s %s failed: %s", entity.name, attempt.load_id, attempt.error)
+        return attempt
+    attempt.status, attempt.file_name = audit.SUCCESS, draft.first_file
+    attempt.rows_loaded, attempt.rows_rejected = draft.rows_loaded, draft.rows_rejected
+    log.info("%s %s landed %d rows", entity.name, attempt.load_id, attempt.rows_loaded)
+    return attempt
+
+
+def _publish(warehouse: Warehouse, entity: Entity, load_id: str, draft: _Draft) -> None:
+    landing, quarantine = warehouse.landing(entity), warehouse.quarantine(entity)
+    if draft.rows_rejected or load_id in quarantine.parts():
+        quarantine.commit(draft.quarantine, drop=[load_id])
+    landing.commit(draft.landing, drop=landing.parts("" if entity.load_type == "full" else load_id))

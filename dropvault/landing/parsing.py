@@ -3,66 +3,45 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
-from dropvault.functions.csv_fields import field_text, split_fields, typed_value
+from dropvault.functions.csv_fields import field_texts, line_fault
 from dropvault.model import Entity
 
-QUOTING, FIELD_COUNT, TYPE = "quoting", "field_count", "type"
+# Conditions on parsed lines. A header is neither good nor bad.
+IS_GOOD = "line_no > 1 AND fault IS NULL"
+IS_BAD = "line_no > 1 AND fault IS NOT NULL"
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's typed columns to rows with a ``line``, taking the fields by position.
 
-    A bad line is kept and gets a ``reason``: 'quoting', 'field_count' or 'type', the first that applies. For
-    'type', ``column_name`` is the leftmost column at fault. Each line is judged alone.
+    A bad line is kept and gets a ``fault``, and its columns mean nothing. Each line is judged alone.
     """
-    parsed = lines
-    for step in _parsing_steps(entity):
-        parsed = parsed.withColumns(step)
-    # Spark would push a later filter down into a copy of the whole parse for each column that it uses.
-    # No filter passes a generator, so every line is split once.
-    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*entity.columns, "reason", "column_name"))))
-
-
-def is_good() -> Column:
-    """Whether a parsed line is a data line that can be landed."""
-    return (F.col("line_no") > 1) & F.isnull("reason")
-
-
-def is_bad() -> Column:
-    """Whether a parsed line is a data line that can't be landed. A header is neither good nor bad."""
-    return (F.col("line_no") > 1) & F.isnotnull("reason")
+    values = [
+        f"try_cast(get(_texts, {place}) AS {data_type}) AS `{name}`"
+        for place, (name, data_type) in enumerate(entity.columns.items())
+    ]
+    split = lines.withColumns({"fault": line_fault(entity.columns), "_texts": field_texts()})
+    return split.selectExpr("* EXCEPT (_texts)", *values)
 
 
 def landing_rows(parsed: DataFrame, entity: Entity, landed_at: datetime) -> DataFrame:
     """The good lines as rows of the landing table, with their technical columns."""
-    return parsed.where(is_good()).select(
-        *entity.columns,
-        "load_id",
-        timestamp(landed_at).alias("load_dts"),
-        F.concat(F.lit(f"{entity.record_source}:"), "load_id").alias("record_source"),
-        F.col("file_name").alias("source_file"),
-        (F.col("line_no") - 1).alias("source_row"),
-        "load_row",
+    technical = {
+        "load_dts": timestamp(landed_at),
+        "record_source": F.concat(F.lit(f"{entity.record_source}:"), "load_id"),
+        "source_file": F.col("file_name"),
+        "source_row": F.expr("line_no - 1"),
+    }
+    return parsed.where(IS_GOOD).withColumns(technical).selectExpr(*(f"`{name}`" for name in entity.landing_columns))
+
+
+def explained_faults(judged: DataFrame) -> DataFrame:
+    """The bad ones of lines with a ``fault``, which becomes a ``reason`` and, for a bad value, its ``column_name``."""
+    return judged.where(IS_BAD).selectExpr(
+        "* EXCEPT (fault)", "split_part(fault, ':', 1) AS reason", "get(split(fault, ':'), 1) AS column_name"
     )
-
-
-@cache
-def _parsing_steps(entity: Entity) -> list[dict[str, Column]]:
-    """Columns to add one group after the other, each using those before it."""
-    texts = {f"_{name}": field_text(F.get("_fields", position)) for position, name in enumerate(entity.columns)}
-    values = {name: typed_value(F.col(f"_{name}"), data_type) for name, data_type in entity.columns.items()}
-    mistyped = [
-        F.when(F.isnotnull(f"_{name}") & F.isnull(name), name)
-        for name, data_type in entity.columns.items()
-        if data_type != "string"
-    ]
-    has_all_fields = F.size("_fields") == len(entity.columns)
-    column_name = F.when(has_all_fields, F.coalesce(*mistyped, F.lit(None).cast("string")))
-    reason = F.when(F.isnull("_fields"), QUOTING).when(~has_all_fields, FIELD_COUNT).when(F.isnotnull("column_name"), TYPE)
-    return [{"_fields": split_fields(F.col("line"))}, texts, values, {"column_name": column_name}, {"reason": reason}]

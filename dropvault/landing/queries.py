@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.landing import audit, diagnostics
-from dropvault.landing.ingest import IngestFailed, catch_up, ingest
-from dropvault.operators.joins import union_labelled
-from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
+from dropvault.landing.ingest import IngestFailed, catch_up, ingest, ingest_series
+from dropvault.sources.archive import DEFAULT_LOAD, Archive
+from dropvault.sources.counts import rows_by_load
 from dropvault.sources.csv_drops import DropFolder, RestoredDrops
 from dropvault.sources.warehouse import Warehouse
 
@@ -27,17 +27,16 @@ def ingest_drop(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -
 def ingest_resume(spark: SparkSession, folder: str, stopped_in: str = "202512") -> DataFrame:
     """A recovery drill: stop a series of ingests half way through a load, restart it, and count the landed rows."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    drops, loads, entities = archive.restored_drops(), load_ids(archive.csv_lines()), archive.model.entities()
-    with suppress(IngestFailed):
-        catch_up(warehouse, drops, [load_id for load_id in loads if load_id < stopped_in])
-    with suppress(IngestFailed):
-        ingest(warehouse, drops, stopped_in, [entity.name for entity in entities[: len(entities) // 2]])
+    drops, entities = archive.restored_drops(), archive.model.entities()
+    before_the_stop = {load_id: entities for load_id in drops.load_ids() if load_id < stopped_in}
+    before_the_stop[stopped_in] = entities[: len(entities) // 2]
+    list(ingest_series(warehouse, drops, before_the_stop))
 
     restarted = Warehouse(spark, warehouse.root)
     with suppress(IngestFailed):
-        catch_up(restarted, drops, loads)
-    landed = {entity.name: restarted.landing(entity).read().select("load_id") for entity in entities}
-    return union_labelled("entity", landed).groupBy("entity", "load_id").agg(F.count("*").alias("landed_rows"))
+        catch_up(restarted, drops)
+    landed = rows_by_load({entity.name: restarted.landing(entity) for entity in entities})
+    return landed.selectExpr("table_name AS entity", "load_id", "row_count AS landed_rows")
 
 
 def land_customer_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,5 +93,5 @@ def _land_deliveries(archive: Archive, entity: str, quarantine: bool = False) ->
     """Ingest all of an entity's deliveries, oldest first. A failed one shows in the audit and changes nothing."""
     warehouse, drops = Warehouse.scratch(archive.spark), archive.restored_drops([entity])
     with suppress(IngestFailed):
-        catch_up(warehouse, drops, load_ids(archive.csv_lines([entity])), [entity], quarantine=quarantine)
+        catch_up(warehouse, drops, [entity], quarantine=quarantine)
     return warehouse, drops

@@ -60,7 +60,7 @@ def _neighbours(purchases: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("l_partkey", "neighbour")
         .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity"))
     )
-    return top_rows(similar, ["l_partkey"], [F.desc("similarity"), "neighbour"], NEIGHBOURS).drop("position")
+    return top_rows(similar, ["l_partkey"], ["similarity DESC", "neighbour"], NEIGHBOURS).drop("position")
 
 
 def _bestsellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
@@ -80,4 +80,4 @@ def _unbought(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
-    return top_rows(candidates, ["o_custkey"], [F.desc("score"), "l_partkey"], count)
+    return top_rows(candidates, ["o_custkey"], ["score DESC", "l_partkey"], count)

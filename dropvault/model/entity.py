@@ -21,8 +21,9 @@ TECHNICAL_COLUMNS = {
 
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
-_WORKING_COLUMNS = ("file_name", "line_no", "line", "reason", "column_name", "effective_from", "position", "previous")
-_RESERVED = re.compile("|".join([*TECHNICAL_COLUMNS, *_WORKING_COLUMNS, "hk_.*", "hd_.*"]))
+_PARSING_COLUMNS = ("entity", "file_name", "line_no", "line", "fault", "reason", "column_name")
+_STAGING_COLUMNS = ("effective_from", "position", "previous", "hk_.*", "hd_.*")
+_RESERVED = re.compile("|".join([*TECHNICAL_COLUMNS, *_PARSING_COLUMNS, *_STAGING_COLUMNS]))
 _REQUIRED = ("name", "load_type", "columns", "key")
 _SETTINGS = {
     "name": str,

@@ -14,51 +14,69 @@ _ARRIVAL_COLUMNS = {name: TECHNICAL_COLUMNS[name] for name in ("load_id", "load_
 
 @dataclass(frozen=True)
 class VaultTable:
-    """An insert-only table fed by one entity.
+    """An insert-only table fed by one entity. ``parents`` maps each hash key that points at a table to that table.
 
-    ``required`` are the columns without which a staged row isn't stored. ``parents`` maps each hash key that
-    points at another vault table to that table.
+    Every table keeps its business key beside the hash of it. Hashes are random, so they neither compress nor let a
+    scan skip files, and they cost more to shuffle than to compute again. Rows are therefore moved and matched by
+    their ``identity``, and hashed where they are written.
     """
 
     name: str
     kind: str
     entity: Entity
     hash_key: str
-    columns: Mapping[str, str]
-    required: tuple[str, ...]
     parents: Mapping[str, str]
 
+    @property
+    def business_key(self) -> dict[str, str]:
+        """The columns behind the hash key, with their types."""
+        return self.entity.typed(self.entity.hash_keys[self.hash_key])
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that are equal in rows of one key. Text has many spellings, so a text key goes by its hash."""
+        return (self.hash_key,) if "string" in self.business_key.values() else tuple(self.business_key)
+
+    @property
+    def required_keys(self) -> list[dict[str, str]]:
+        """A row is stored unless one of these is wholly null: for a link each parent and each further key column."""
+        if self.kind != LINK:
+            return [self.business_key]
+        parents = [self.entity.hash_keys[hash_key] for hash_key in self.parents]
+        return [self.entity.typed(key) for key in (*parents, *([name] for name in self.own_key))]
+
+    @property
+    def own_key(self) -> list[str]:
+        """The columns of the business key that no parent holds: all of a hub's, and a link's line number."""
+        inherited = {name for hash_key in self.parents for name in self.entity.hash_keys[hash_key]}
+        return [name for name in self.business_key if name not in inherited]
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """All stored columns with their types."""
+        keys = {**dict.fromkeys([self.hash_key, *self.parents], "string"), **self.business_key}
+        if self.kind != SATELLITE:
+            return {**keys, **_ARRIVAL_COLUMNS}
+        attributes = self.entity.typed(self.entity.attributes)
+        return {**keys, self.entity.hashdiff: "string", **attributes, "effective_from": "date", **TECHNICAL_COLUMNS}
+
+    @property
+    def shown_columns(self) -> list[str]:
+        """The columns of the classic Data Vault layout, without those that only match, order and trace rows."""
+        hidden = {*self.business_key, "load_id", "source_file", "load_row"} - set(self.own_key)
+        return [name for name in self.columns if name not in hidden]
+
 
 def vault_tables(entity: Entity) -> list[VaultTable]:
     """The tables that an entity feeds: its own hub or link, its other links, and its satellite."""
     if entity.hub:
-        own = _hub(entity)
+        own = VaultTable(f"hub_{entity.hub}", HUB, entity, entity.hash_key, {})
         others = [_link(entity, f"{entity.hub}_{parent}", (entity.hub, parent)) for parent in entity.references]
     else:
-        child_key = tuple(column for column in entity.key if column not in entity.reference_columns)
-        own, others = _link(entity, entity.link, tuple(entity.references), child_key), []
-    return [own, *others, _satellite(entity, own)]
-
-
-def _hub(entity: Entity) -> VaultTable:
-    columns = {entity.hash_key: "string", **entity.typed(entity.key), **_ARRIVAL_COLUMNS}
-    return VaultTable(f"hub_{entity.hub}", HUB, entity, entity.hash_key, columns, (entity.hash_key,), {})
-
-
-def _link(entity: Entity, subject: str, hubs: tuple[str, ...], child_key: tuple[str, ...] = ()) -> VaultTable:
-    hash_key = f"hk_{subject}"
-    parents = {f"hk_{hub}": f"hub_{hub}" for hub in hubs}
-    columns = {hash_key: "string", **dict.fromkeys(parents, "string"), **entity.typed(child_key), **_ARRIVAL_COLUMNS}
-    return VaultTable(f"lnk_{subject}", LINK, entity, hash_key, columns, (*parents, *child_key), parents)
+        own, others = _link(entity, entity.link, tuple(entity.references)), []
+    satellite = VaultTable(f"sat_{entity.subject}", SATELLITE, entity, entity.hash_key, {entity.hash_key: own.name})
+    return [own, *others, satellite]
 
 
-def _satellite(entity: Entity, parent: VaultTable) -> VaultTable:
-    columns = {
-        entity.hash_key: "string",
-        entity.hashdiff: "string",
-        **entity.typed(entity.attributes),
-        "effective_from": "date",
-        **TECHNICAL_COLUMNS,
-    }
-    parents = {entity.hash_key: parent.name}
-    return VaultTable(f"sat_{entity.subject}", SATELLITE, entity, entity.hash_key, columns, (entity.hash_key,), parents)
+def _link(entity: Entity, subject: str, hubs: tuple[str, ...]) -> VaultTable:
+    return VaultTable(f"lnk_{subject}", LINK, entity, f"hk_{subject}", {f"hk_{hub}": f"hub_{hub}" for hub in hubs})

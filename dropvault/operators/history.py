@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropvault.sources.folders import reads_little
+
 # An order starts with a column that tells the load and one that numbers the rows within it.
 # LOAD_ORDER goes by business month. ARRIVAL_ORDER goes by landing time, which differs only if a month is
 # landed again after later ones.
@@ -20,6 +22,8 @@ STRETCH_ROWS = 50_000
 _SLOTS = 16_384
 _CROWDED = 8
 
+_OVER_STRETCHES = "OVER (PARTITION BY _stretch.key ORDER BY _stretch.place)"
+
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Each key's first row."""
@@ -28,17 +32,16 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_
 
 def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Each key's last row."""
-    return top_rows(rows, key, [F.desc(column) for column in order], 1).drop("position")
+    return first_rows(rows, key, [f"{column} DESC" for column in order])
 
 
-def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each key, with their ``position`` from 1.
+def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``position`` from 1. ``order`` holds terms such as 'x DESC'.
 
     Spark plans this as a group limit ahead of the shuffle: a task sends at most ``count`` rows of a key, however
     many it read, so a heavy key is reduced where it lies.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.selectExpr("*", f"row_number() {_over(key, order)} AS position").where(f"position <= {count}")
 
 
 @dataclass(frozen=True)
@@ -56,75 +59,66 @@ class Timeline:
     stretch: Column | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER, stretch_rows: int = STRETCH_ROWS
-    ) -> Timeline:
-        """Look for heavy keys, which takes one pass over the key columns."""
-        is_heavy = _heavy_keys(rows, key, stretch_rows)
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> Timeline:
+        """Look for heavy keys, which takes one pass over the key columns unless the input is small."""
+        is_heavy = None if reads_little(rows) else _heavy_keys(rows, key, STRETCH_ROWS)
         if is_heavy is None:
             return cls(rows, key, order, None)
         load, row_number = order[:2]
-        place = F.struct(load, F.floor(F.col(row_number) / stretch_rows).alias("block"))
+        place = F.struct(load, F.floor(F.col(row_number) / STRETCH_ROWS).alias("block"))
         return cls(rows, key, order, F.struct(F.struct(*key).alias("key"), F.when(is_heavy, place).alias("place")))
 
     def where(self, condition: Column) -> Timeline:
         """The timeline of some of the rows."""
         return replace(self, rows=self.rows.where(condition))
 
-    def changes(self, value: Column) -> Timeline:
-        """Each key's first row, and every row whose ``value`` isn't the previous row's: A, A, B, A gives A, B, A."""
-        compared = replace(self, rows=self.rows.withColumn("_value", value)).with_previous(F.col("_value"))
-        changed = compared.where(~F.equal_null("_value", "previous"))
-        return replace(self, rows=changed.drop("_value", "previous"))
+    def changes(self, value: Column, name: str) -> Timeline:
+        """Each key's first row, and every row whose ``value`` isn't the previous row's: A, A, B, A gives A, B, A.
+
+        The value must not be null. It is computed after the shuffle, and kept as the column ``name``.
+        """
+        gathered = self.rows.repartition(*self.key) if self.stretch is None else self.rows.repartition(self.stretch)
+        compared = replace(self, rows=gathered.withColumn(name, value)).with_previous(name)
+        return replace(self, rows=compared.where(f"{name} IS DISTINCT FROM previous").drop("previous"))
 
-    def with_previous(self, value: Column) -> DataFrame:
-        """Add ``previous``: the ``value``, which must not be null, of the key's previous row; null in its first."""
+    def with_previous(self, value: str) -> DataFrame:
+        """Add ``previous``: the expression ``value``, which must not be null, in the key's previous row, if any."""
         if self.stretch is None:
-            return self.rows.withColumn("previous", F.lag(value).over(self._within(*self.key)))
-        rows = self.rows.withColumn("_stretch", self.stretch)
-        carried = (
-            rows.where(F.isnotnull("_stretch.place"))
-            .groupBy("_stretch")
-            .agg(F.max_by(value, F.struct(*self.order)).alias("closing"))
-            .select("_stretch", F.lag("closing").over(_across_stretches()).alias("_carried"))
+            return self.rows.selectExpr("*", f"lag({value}) {_over(self.key, self.order)} AS previous")
+        closing = f"max_by({value}, struct({', '.join(self.order)}))"
+        return self._across_stretches(
+            told=[f"lag({closing}) {_OVER_STRETCHES} AS _previous"],
+            added=[f"coalesce(lag({value}) {_over(['_stretch'], self.order)}, _previous) AS previous"],
         )
-        previous = F.coalesce(F.lag(value).over(self._within("_stretch")), "_carried")
-        return rows.join(carried, "_stretch", "left").withColumn("previous", previous).drop("_stretch", "_carried")
 
     def numbered(self) -> DataFrame:
         """Add ``sequence_no``, counting each key's rows from 1, and ``next_load``, the load of the key's next row.
 
         ``next_load`` is a value of the first order column, and null in a key's last row.
         """
-        load = self.order[0]
+        load, over = self.order[0], _over(self.key if self.stretch is None else ["_stretch"], self.order)
         if self.stretch is None:
-            within = self._within(*self.key)
-            return self.rows.withColumns(
-                {"sequence_no": F.row_number().over(within).cast("bigint"), "next_load": F.lead(load).over(within)}
-            )
-        rows, within, across = self.rows.withColumn("_stretch", self.stretch), self._within("_stretch"), _across_stretches()
-        carried = (
-            rows.where(F.isnotnull("_stretch.place"))
-            .groupBy("_stretch")
-            .count()
-            .select(
-                "_stretch",
-                (F.sum("count").over(across) - F.col("count")).alias("_before"),
-                F.lead(f"_stretch.place.{load}").over(across).alias("_following"),
-            )
+            return self.rows.selectExpr("*", f"row_number() {over} AS sequence_no", f"lead({load}) {over} AS next_load")
+        return self._across_stretches(
+            told=[
+                f"sum(count(*)) {_OVER_STRETCHES} - count(*) AS _rows_before",
+                f"lead(_stretch.place.{load}) {_OVER_STRETCHES} AS _next_load",
+            ],
+            added=[
+                f"zeroifnull(_rows_before) + row_number() {over} AS sequence_no",
+                f"coalesce(lead({load}) {over}, _next_load) AS next_load",
+            ],
         )
-        numbering = {
-            "sequence_no": F.zeroifnull("_before") + F.row_number().over(within),
-            "next_load": F.coalesce(F.lead(load).over(within), "_following"),
-        }
-        return rows.join(carried, "_stretch", "left").withColumns(numbering).drop("_stretch", "_before", "_following")
 
-    def _within(self, *group: str):
-        return Window.partitionBy(*group).orderBy(*self.order)
+    def _across_stretches(self, told: Sequence[str], added: Sequence[str]) -> DataFrame:
+        """The rows with ``added`` columns, which may use what each heavy key's stretches have ``told`` one another."""
+        rows = self.rows.withColumn("_stretch", self.stretch)
+        summaries = rows.where("_stretch.place IS NOT NULL").groupBy("_stretch").agg(*map(F.expr, told))
+        return rows.join(summaries, "_stretch", "left").selectExpr(f"* EXCEPT ({', '.join(summaries.columns)})", *added)
 
 
-def _across_stretches():
-    return Window.partitionBy("_stretch.key").orderBy("_stretch.place")
+def _over(key: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in key)} ORDER BY {', '.join(order)})"
 
 
 def _heavy_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column | None:

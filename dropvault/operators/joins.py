@@ -4,33 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropvault.functions.text import none_null
+from dropvault.sources.folders import reads_little
 
 BROADCAST_ROW_LIMIT = 250_000
 
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: JoinKey, how: str = "left", where: Column | None = None) -> DataFrame:
+def lookup(rows: DataFrame, other: DataFrame, on: JoinKey, how: str = "left", where: str = "true") -> DataFrame:
     """Equi-join ``other`` to ``rows`` so that adaptive execution can split a heavy key over many tasks.
 
-    ``on`` names the shared key columns, or maps those of ``rows`` to those of ``other``, whose key columns
-    are left out of the result. Null keys match nothing. ``where`` is a further join condition.
+    ``on`` names the shared key columns, or maps those of ``rows`` to those of ``other``, whose key columns are left
+    out of the result. ``where`` is a further join condition.
 
-    Spark broadcasts ``other`` if it finds it small enough. Otherwise it splits a skewed join only if both sides
-    were shuffled for that very join, which a side that was just deduplicated by the same key is not. Null-safe
-    equality is partitioned differently from a plain key, so it gives both sides a shuffle of their own.
+    Spark broadcasts ``other`` if it measures it to be small. Otherwise it splits a skewed join only if both sides
+    were shuffled for that very join and no later step counts on its partitioning. A side that was just deduplicated
+    by the same key, or a grouping by it afterwards, would silently keep the heavy key in one task. So the key goes
+    through an identity function before and after, which hides from Spark how the rows are partitioned.
     """
     pairs = _key_pairs(on)
     hidden = {right: f"_lookup_{right}" for right in pairs.values()}
-    conditions = [F.col(left).eqNullSafe(F.col(hidden[right])) for left, right in pairs.items()]
-    if where is not None:
-        conditions.append(where)
-    keyed = other.where(none_null(hidden)).withColumnsRenamed(hidden)
-    return rows.join(keyed, conditions, how).drop(*hidden.values())
+    condition = " AND ".join([*(f"`{left}` = `{hidden[right]}`" for left, right in pairs.items()), f"({where})"])
+    joined = rows.join(_with_opaque_keys(other, other.columns, hidden), F.expr(condition), how)
+    kept = [name for name in joined.columns if name not in hidden.values()]
+    return _with_opaque_keys(joined, kept, dict(zip(pairs, pairs)))
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: JoinKey, at: str, since: str) -> DataFrame:
@@ -43,9 +43,21 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: JoinKey, at: str, sin
     return lookup(rows, periods, on, where=in_period(at, since, "_until")).drop("_until")
 
 
-def in_period(at: str, since: str, until: str) -> Column:
-    """Whether ``at`` lies from ``since`` up to but excluding ``until``, which is null for an open period."""
-    return (F.col(since) <= F.col(at)) & (F.isnull(until) | (F.col(at) < F.col(until)))
+def in_period(at: str, since: str, until: str) -> str:
+    """The condition that ``at`` lies from ``since`` up to but excluding ``until``, which is null for an open period."""
+    return f"{since} <= {at} AND ({until} IS NULL OR {at} < {until})"
+
+
+def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The stored rows whose ``column`` may be one of the ``keys``, which are a table of one column.
+
+    Only the range of the keys is applied, as literals that reach the Parquet scan. Where keys are issued in rising
+    order, as those of orders are, a new month then meets the last few months of the history instead of all of it.
+    """
+    if reads_little(stored):
+        return stored
+    low, high = keys.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return stored.where(F.col(column).between(low, high))
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -78,3 +90,8 @@ def _key_pairs(on: JoinKey) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)
     return {name: name for name in ([on] if isinstance(on, str) else on)}
+
+
+def _with_opaque_keys(rows: DataFrame, columns: Sequence[str], keys: Mapping[str, str]) -> DataFrame:
+    """Select ``columns``, passing those in ``keys`` through an identity function to their new names."""
+    return rows.selectExpr(*(f"greatest(`{c}`, `{c}`) AS `{keys[c]}`" if c in keys else f"`{c}`" for c in columns))

@@ -28,7 +28,7 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile_items: int = TILE_I
     large = sizes.where(F.col("size") > tile_items)
     in_large = checkpointed(lookup(members, large, "group", "inner"))
     held_back = (
-        top_rows(in_large, ["item"], [F.desc("size"), "group"], min_shared - 1)
+        top_rows(in_large, ["item"], ["size DESC", "group"], min_shared - 1)
         .groupBy("item")
         .agg(F.collect_list("group").alias("held_back"))
     )

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.functions.measures import total
-from dropvault.landing.ingest import IngestFailed, ingest
 from dropvault.operators.joins import union_labelled
-from dropvault.plans.monthly import ChecksFailed, RunFailed, build, run_month
+from dropvault.plans.monthly import ChecksFailed, RunFailed, backfill_vault, build, run_month
 from dropvault.session import no_rows, small_table
-from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
+from dropvault.sources.archive import DEFAULT_LOAD, Archive
+from dropvault.sources.counts import row_counts
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.fact import FACT, revenue_by_nation_and_month
 from dropvault.star.publish import STAR, publish_star
-from dropvault.vault.counts import row_counts
 from dropvault.vault.load import load_vault
 
 _FIGURES = ("customers", "customer_versions", "orders", "order_lines")
@@ -26,7 +23,7 @@ def monthly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly job for every delivered load, and return how each ended and what the warehouse held then."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
     drops, statuses, contents = archive.restored_drops(), [], {}
-    for load_id in load_ids(archive.csv_lines()):
+    for load_id in drops.load_ids():
         try:
             run = run_month(warehouse, drops, load_id)
         except RunFailed as failure:
@@ -70,7 +67,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, load_id: str = "202
     landing, warehouse = Archive(spark, folder).landing(), Warehouse.scratch(spark)
     build(warehouse, landing, gate="none")
     build(warehouse, landing, load_id, full_refresh=True, gate="none")
-    return row_counts(warehouse.read_vault() | warehouse.read_mart(STAR))
+    return row_counts(warehouse.vault_tables() | {name: warehouse.mart(name) for name in STAR}).drop("newest_load_dts")
 
 
 def warehouse_restart(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
@@ -93,11 +90,8 @@ def warehouse_restart(spark: SparkSession, folder: str, load_id: str = DEFAULT_L
 
 def _vault_from_files(archive: Archive, entities: list[str] | None = None) -> Warehouse:
     """A warehouse whose vault took, in order, each load in which all the enabled or the named entities landed."""
-    warehouse, drops = Warehouse.scratch(archive.spark), archive.restored_drops(entities)
-    for load_id in load_ids(archive.csv_lines(entities)):
-        with suppress(IngestFailed):
-            ingest(warehouse, drops, load_id, entities)
-            load_vault(warehouse, warehouse.read_landing(load_id, entities))
+    warehouse = Warehouse.scratch(archive.spark)
+    backfill_vault(warehouse, archive.restored_drops(entities), entities)
     return warehouse
 
 

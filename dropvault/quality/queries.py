@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from dropvault.sources.warehouse import Warehouse
 from dropvault.star.publish import STAR
 from dropvault.star.queries import published
 from dropvault.vault.load import load_vault, vault_views
-from dropvault.vault.staging import stage
 
 
 def dq_vault_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +28,7 @@ def dq_vault_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """The hash keys behind the violations of the vault's checks, each with its number of rows."""
     archive = Archive(spark, folder)
     tables = archive.model.vault_tables()
-    return violating_values(_views(archive, [table.name for table in tables]), vault_checks(tables))
+    return violating_values(vault_views(archive, [table.name for table in tables]), vault_checks(tables))
 
 
 def dq_star_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,21 +74,20 @@ def landing_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def verify_load_report(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
     """The sign-off figures for a load, in one row."""
     archive = Archive(spark, folder)
-    orders = stage(archive.landed("orders").where(F.col("load_id") == load_id), archive.model["orders"])
-    return verification.load_report(_views(archive, verification.REPORT_INPUTS), orders, load_id)
+    orders = archive.landed("orders").where(F.col("load_id") == load_id)
+    return verification.load_report(vault_views(archive, verification.REPORT_INPUTS), orders, load_id)
 
 
 def verify_multi_version_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that really changed, with their number of versions."""
-    archive = Archive(spark, folder)
-    hub, satellite = _views(archive, ["hub_customer", "sat_customer"]).values()
-    return verification.multi_version_keys(hub, satellite, archive.model["customer"])
+    vault = vault_views(Archive(spark, folder), ["sat_customer"])
+    return verification.multi_version_keys(vault["sat_customer"], ["c_custkey"])
 
 
 def verify_changed_customers(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
     """Every version so far of the known customers that a load changed."""
     archive = Archive(spark, folder)
-    hub, satellite = _views(archive, ["hub_customer", "sat_customer"]).values()
+    hub, satellite = vault_views(archive, ["hub_customer", "sat_customer"]).values()
     return verification.history_of_changed_keys(hub, satellite, archive.model["customer"], load_id)
 
 
@@ -110,7 +106,3 @@ def verify_fact_drift(spark: SparkSession, folder: str) -> DataFrame:
     """By supplier, the revenue that the append-only fact counts repeatedly, beside the current truth."""
     archive = Archive(spark, folder)
     return verification.fact_drift(archive.landed("orders"), archive.landed("lineitem"), archive.model["lineitem"])
-
-
-def _views(archive: Archive, tables: Sequence[str]) -> dict[str, DataFrame]:
-    return vault_views(archive.model, archive.landing(archive.model.feeding(tables)), tables)

@@ -45,7 +45,7 @@ def _satellite_faults(name: str) -> str:
     satellite, value = f"sat_{entity.subject}", hash_key(*entity.key)
     return f"""SELECT {_labels(satellite, "relationships", entity.hash_key)}, {value} AS value, load_id, NULL
         FROM {versions(name)} WHERE NOT ({none_null(entity.key)})
-        UNION ALL SELECT {_labels(satellite, "unique_per_load", entity.hash_key)}, {value} || ' @ ' || load_dts AS value,
+        UNION ALL SELECT {_labels(satellite, "unique_per_load", entity.hash_key)}, {value} || ' @ ' || epoch_us(load_dts) AS value,
             load_id, NULL
         FROM {versions(name)} QUALIFY count(*) OVER (PARTITION BY value, load_id) > 1"""
 

@@ -20,10 +20,10 @@ from dropvault.vault.staging import versions
 REPORT_INPUTS = ("hub_customer", "sat_customer", "hub_order", "hub_nation", "sat_nation")
 
 
-def load_report(vault: Mapping[str, DataFrame], staged_orders: DataFrame, load_id: str) -> DataFrame:
+def load_report(vault: Mapping[str, DataFrame], delivered_orders: DataFrame, load_id: str) -> DataFrame:
     """One row on the vault as of a load: hub totals, new and changed customers, order overlap, the newest nation.
 
-    ``staged_orders`` are that load's orders, whose keys should all be new.
+    ``delivered_orders`` are that load's orders, whose keys should all be new.
     """
     vault = {name: vault[name].where(F.col("load_id") <= load_id) for name in REPORT_INPUTS}
     is_new = F.col("load_id") == load_id
@@ -31,47 +31,38 @@ def load_report(vault: Mapping[str, DataFrame], staged_orders: DataFrame, load_i
     customers = vault["hub_customer"].agg(F.count("*").alias("customers"), F.count_if(is_new).alias("new_customers"))
     customer_versions = (
         vault["sat_customer"]
-        .groupBy("hk_customer")
+        .groupBy("c_custkey")
         .agg(F.count("*").alias("versions"), F.count_if(is_new).alias("new_versions"))
         .agg(
             F.zeroifnull(F.sum("new_versions")).alias("new_customer_versions"),
             F.count_if(F.col("versions") > 1).alias("multi_version_customers"),
         )
     )
-    delivered = staged_orders.select("hk_order").distinct().withColumn("is_delivered", F.lit(True))
+    delivered = delivered_orders.select("o_orderkey").distinct().withColumn("is_delivered", F.lit(True))
     orders = (
         vault["hub_order"]
-        .join(delivered, "hk_order", "left")
+        .join(delivered, "o_orderkey", "left")
         .agg(F.count("*").alias("orders"), F.count_if(F.col("is_delivered") & ~is_new).alias("overlapping_orders"))
     )
-    newest = vault["sat_nation"].orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(1)
-    nations = (
-        vault["hub_nation"]
-        .join(newest.select("hk_nation", "n_name", F.lit(True).alias("is_newest")), "hk_nation", "left")
-        .agg(
-            F.count("*").alias("nations"),
-            F.max_by("n_nationkey", "is_newest").alias("newest_nation_key"),
-            F.max("n_name").alias("newest_nation_name"),
-        )
+    nations = vault["hub_nation"].agg(F.count("*").alias("nations"))
+    newest_nation = vault["sat_nation"].agg(
+        F.max_by("n_nationkey", F.struct(*ARRIVAL_ORDER)).alias("newest_nation_key"),
+        F.max_by("n_name", F.struct(*ARRIVAL_ORDER)).alias("newest_nation_name"),
     )
-    return _side_by_side([customers, customer_versions, orders, nations])
+    return _side_by_side([customers, customer_versions, orders, nations, newest_nation])
 
 
-def multi_version_keys(hub: DataFrame, satellite: DataFrame, entity: Entity) -> DataFrame:
-    """The business keys that have more than one version, with the landing times of the first and the last."""
-    counted = satellite.groupBy(entity.hash_key).agg(
-        F.count("*").alias("versions"), F.min("load_dts").alias("first_load_dts"), F.max("load_dts").alias("last_load_dts")
-    )
-    changed = counted.where(F.col("versions") > 1)
-    return hub.select(entity.hash_key, *entity.key).join(changed, entity.hash_key).drop(entity.hash_key)
+def multi_version_keys(satellite: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have more than one version, with the landing times of the first and the last."""
+    landed = [F.min("load_dts").alias("first_load_dts"), F.max("load_dts").alias("last_load_dts")]
+    return satellite.groupBy(*key).agg(F.count("*").alias("versions"), *landed).where(F.col("versions") > 1)
 
 
 def history_of_changed_keys(hub: DataFrame, satellite: DataFrame, entity: Entity, load_id: str) -> DataFrame:
     """All versions up to a load of the known keys that this load changed, to read before and after side by side."""
-    known = hub.where(F.col("load_id") < load_id).select(entity.hash_key, *entity.key)
     versioned = satellite.where(F.col("load_id") == load_id).select(entity.hash_key).distinct()
-    changed = known.join(versioned, entity.hash_key)
-    history = lookup(satellite.where(F.col("load_id") <= load_id), changed, entity.hash_key, "inner")
+    changed = versioned.join(hub.where(F.col("load_id") < load_id), entity.hash_key, "semi")
+    history = lookup(satellite.where(F.col("load_id") <= load_id), changed, entity.hash_key, "semi")
     return history.select(*entity.key, "load_id", "source_row", "load_dts", *entity.attributes)
 
 

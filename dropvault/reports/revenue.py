@@ -63,7 +63,7 @@ def top_customers(lines: DataFrame, orders: DataFrame, customers: DataFrame, cou
     nations = revenues.groupBy(F.col("c_nationkey").alias("nation")).agg(F.sum("net_revenue").alias("nation_revenue"))
     share = F.try_divide(F.col("net_revenue").cast("double"), F.col("nation_revenue").cast("double"))
     return (
-        top_rows(revenues, ["c_nationkey"], [F.desc("net_revenue"), "c_custkey"], count)
+        top_rows(revenues, ["c_nationkey"], ["net_revenue DESC", "c_custkey"], count)
         .join(nations, F.col("c_nationkey").eqNullSafe(F.col("nation")))
         .select("c_nationkey", "position", "c_custkey", "net_revenue", share.alias("revenue_share"))
     )
@@ -71,8 +71,9 @@ def top_customers(lines: DataFrame, orders: DataFrame, customers: DataFrame, cou
 
 def trade_flows(lines: DataFrame, orders: DataFrame, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Lines, quantity and revenue from each supplier nation to each customer nation by shipping month."""
-    destinations = lookup(orders, customers, {"o_custkey": "c_custkey"}).select("o_orderkey", "c_nationkey")
-    routed = lookup(lookup(lines, destinations, {"l_orderkey": "o_orderkey"}), suppliers, {"l_suppkey": "s_suppkey"})
+    homes, origins = customers.select("c_custkey", "c_nationkey"), suppliers.select("s_suppkey", "s_nationkey")
+    destinations = lookup(orders, homes, {"o_custkey": "c_custkey"}).select("o_orderkey", "c_nationkey")
+    routed = lookup(lookup(lines, destinations, {"l_orderkey": "o_orderkey"}), origins, {"l_suppkey": "s_suppkey"})
     return routed.groupBy(
         F.col("s_nationkey").alias("supplier_nation"),
         F.col("c_nationkey").alias("customer_nation"),

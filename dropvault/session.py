@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -63,11 +63,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones fill the gaps left by large ones.
 
-    Results keep the order of ``items``. An error is raised once the running jobs have ended.
+    Results keep the order of ``items``. An error is raised once all jobs have ended.
     """
+    return list(as_finished(spark, job, items))
+
+
+def as_finished(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """As ``concurrently``, but each result is handed over while the later jobs are still running."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        for future in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]:
+            yield future.result()
 
 
 def ddl(columns: Columns) -> str:

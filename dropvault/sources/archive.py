@@ -41,7 +41,7 @@ class Archive:
     def landed(self, entity: str) -> DataFrame:
         """An entity's rows in all loads. The archive numbers rows through a whole load, whatever their file."""
         columns = {name: kind for name, kind in self.model[entity].landing_columns.items() if name != "load_row"}
-        return self._table(f"{entity}_drop", columns).withColumn("load_row", F.col("source_row"))
+        return self._table(f"{entity}_drop", columns).selectExpr("*", "source_row AS load_row")
 
     def landing(self, entities: Iterable[str] | None = None, where: Column | None = None) -> dict[str, DataFrame]:
         """``landed`` by name for the enabled or the named entities, optionally only the rows meeting a condition."""
@@ -66,9 +66,8 @@ class Archive:
         return lines if entities is None else lines.where(F.col("entity").isin(list(entities)))
 
     def restored_drops(self, entities: Iterable[str] | None = None) -> RestoredDrops:
-        """The delivered files of the enabled or the named entities, back on storage until the application ends."""
-        names = [entity.name for entity in self.model.entities(entities)]
-        return RestoredDrops.scratch(self.spark).restore(self.csv_lines(names))
+        """All delivered files, or those of the named entities, back on storage until the application ends."""
+        return RestoredDrops.scratch(self.spark).restore(self.csv_lines(entities))
 
     def load_audit(self) -> DataFrame:
         """One row per attempt to load an entity."""

@@ -4,25 +4,33 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
 from dropvault.session import scratch_folder
+from dropvault.sources.folders import Folder, reads_little
 
 PIECE_LINES = 200_000
 
 _LOAD_ID = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
 _ANY_LOAD = "[0-9]" * 6
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
 
 
 class MissingDelivery(FileNotFoundError):
     """A drop has no file for an entity."""
 
 
+def require_load_id(load_id: str) -> str:
+    """The load id, if it names a month as YYYYMM."""
+    if not _LOAD_ID.fullmatch(load_id):
+        raise ValueError(f"load id '{load_id}' is not a month as YYYYMM")
+    return load_id
+
+
 class DropFolder:
     """Drops as they are delivered: a folder per load, holding one or more files per entity.
 
@@ -31,21 +39,24 @@ class DropFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(location).rstrip("/")
-        _fix_split_size(spark)
+        location = str(location).rstrip("/")
+        self.location = location if "{load_id}" in location else location + "/{load_id}"
+        load_folder = next(name for name in reversed(self.location.split("/")) if "{load_id}" in name)
+        self._load_pattern = ".*/" + f"({_ANY_LOAD})".join(map(re.escape, load_folder.split("{load_id}"))) + "/"
+
+    def load_ids(self) -> list[str]:
+        """The loads that have a folder, oldest first."""
+        folders = Folder(self.spark, self.location.replace("{load_id}", _ANY_LOAD)).matches()
+        return sorted(re.match(self._load_pattern, folder + "/")[1] for folder in folders)
 
     def lines(self, entity: Entity, load_id: str) -> DataFrame:
         """The numbered lines of a delivery, headers included."""
-        if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"load id '{load_id}' is not a month as YYYYMM")
-        path = self._path(entity).replace("{load_id}", load_id)
-        try:
-            text = self.spark.read.text(path, recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingDelivery(f"no file matches {path}") from None
-            raise
-        return self.numbered(_with_origin(text), entity)
+        path = self._files(entity).replace("{load_id}", load_id)
+        files = Folder(self.spark, path).matches()
+        if not files:
+            raise MissingDelivery(f"no file matches {path}")
+        literal_files = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", file) for file in files]
+        return self.numbered(self.spark.read.text(literal_files, recursiveFileLookup=True).selectExpr(*_ORIGIN))
 
     def arriving_text(self, entity: Entity, max_files: int | None = None) -> DataFrame:
         """A stream of the lines of an entity's files in any load, ``max_files`` at a time, for ``numbered``."""
@@ -53,52 +64,52 @@ class DropFolder:
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if max_files:
             options["maxFilesPerTrigger"] = max_files
-        path = self._path(entity).replace("{load_id}", _ANY_LOAD)
-        return _with_origin(self.spark.readStream.load(path, format="text", **options))
+        path = self._files(entity).replace("{load_id}", _ANY_LOAD)
+        return self.spark.readStream.load(path, format="text", **options).selectExpr(*_ORIGIN)
 
-    def numbered(self, text: DataFrame, entity: Entity) -> DataFrame:
+    def numbered(self, text: DataFrame) -> DataFrame:
         """Each ``line`` with its ``load_id``, ``file_name``, ``line_no`` from 1 in the file, and ``load_row``.
 
         ``load_row`` runs on through the files of a load by name. Files are read in parallel splits, and the lines
         stay where they are read: a first pass counts the lines of each split, and running sums over those counts
         tell the number of each split's first line.
         """
-        text = text.withColumn("id", F.monotonically_increasing_id())
-        splits = (
-            text.groupBy("path", "split_start")
-            .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-            .withColumns({"load_id": self._load_id(entity), "file_name": self._file_name()})
+        text = text.selectExpr("*", "monotonically_increasing_id() AS id")
+        if reads_little(text, share=0.25):
+            lines = self._first_line_numbers(text.selectExpr("*", "1L AS size"))
+            return lines.selectExpr("load_id", "file_name", "line_no", "load_row", "line")
+
+        _pin_split_size(self.spark)
+        splits = text.groupBy("path", "split_start").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+        splits = broadcast_if_small(self._first_line_numbers(splits).withColumnRenamed("id", "first_id"))
+        place = "if(id - first_id BETWEEN 0 AND size - 1, id - first_id, raise_error(path || ' changed while being read'))"
+        return text.join(splits, ["path", "split_start"], "left").selectExpr(
+            "load_id", "file_name", f"line_no + {place} AS line_no", "load_row + (id - first_id) AS load_row", "line"
         )
 
-        def lines_before(*group: str) -> Column:
-            in_order = Window.partitionBy(*group).orderBy("file_name", "path", "split_start")
-            return F.sum("size").over(in_order) - F.col("size")
-
-        splits = splits.withColumn("load_offset", lines_before("load_id"))
-        splits = splits.withColumn("file_offset", lines_before("load_id", "file_name"))
-        place = F.col("id") - F.col("first_id") + 1
-        has_changed = F.raise_error(F.concat("path", F.lit(" changed while it was being read")))
-        place = F.when(place.between(1, F.col("size")), place).otherwise(has_changed)
-        return text.join(broadcast_if_small(splits), ["path", "split_start"], "left").select(
-            "load_id",
-            "file_name",
-            (F.col("file_offset") + place).alias("line_no"),
-            (F.col("load_offset") + place).alias("load_row"),
-            "line",
+    def _first_line_numbers(self, runs: DataFrame) -> DataFrame:
+        """Where runs of ``size`` consecutive lines start. There is one per split, or the input is small."""
+        origin = {
+            "load_id": F.regexp_extract(F.expr(_unescaped("path")), self._load_pattern, 1),
+            "file_name": F.expr(self._file_name()),
+        }
+        in_order = "ORDER BY file_name, path, split_start, id ROWS UNBOUNDED PRECEDING"
+        return (
+            runs.withColumns(origin)
+            .coalesce(1)
+            .selectExpr(
+                "*",
+                f"sum(size) OVER (PARTITION BY load_id, file_name {in_order}) - size + 1 AS line_no",
+                f"sum(size) OVER (PARTITION BY load_id {in_order}) - size + 1 AS load_row",
+            )
         )
 
-    def _path(self, entity: Entity) -> str:
+    def _files(self, entity: Entity) -> str:
         """The glob of an entity's files, with ``{load_id}`` standing for the load."""
-        folder = self.location if "{load_id}" in self.location else self.location + "/{load_id}"
-        return f"{folder}/{entity.file_pattern}"
-
-    def _load_id(self, entity: Entity) -> Column:
-        folder = next(name for name in reversed(self._path(entity).split("/")[:-1]) if "{load_id}" in name)
-        pattern = f"({_ANY_LOAD})".join(map(re.escape, folder.split("{load_id}")))
-        return F.regexp_extract(_unescaped("path"), f".*/{pattern}/", 1)
+        return f"{self.location}/{entity.file_pattern}"
 
-    def _file_name(self) -> Column:
-        return _unescaped(F.substring_index("path", "/", -2))
+    def _file_name(self) -> str:
+        return _unescaped("substring_index(path, '/', -2)")
 
 
 class RestoredDrops(DropFolder):
@@ -107,6 +118,10 @@ class RestoredDrops(DropFolder):
     A file is restored as a folder of pieces that follow one another, so that no task has to write a huge file alone.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/load_id={{load_id}}")
+        self.root = str(root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> RestoredDrops:
         """An empty folder of drops that lasts until the application ends."""
@@ -116,33 +131,29 @@ class RestoredDrops(DropFolder):
         """Add whole files, given as rows of ``load_id``, ``entity``, ``file_name``, ``line_no`` and ``line``."""
         folders = ["load_id", "entity", "file_name", "piece"]
         (
-            lines.withColumn("piece", F.lpad(F.floor(F.col("line_no") / piece_lines).cast("string"), 15, "0"))
+            lines.selectExpr("*", f"lpad(string(line_no DIV {piece_lines}), 15, '0') AS piece")
             .repartition(*folders)
             .sortWithinPartitions(*folders, "line_no")
             .select(*folders, "line")
             .write.mode("append")
             .partitionBy(*folders)
-            .text(self.location)
+            .text(self.root)
         )
         return self
 
-    def _path(self, entity: Entity) -> str:
-        return f"{self.location}/load_id={{load_id}}/entity={entity.name}"
+    def _files(self, entity: Entity) -> str:
+        return f"{self.location}/entity={entity.name}"
 
-    def _file_name(self) -> Column:
+    def _file_name(self) -> str:
         # The name was escaped once as a folder and once more as part of a URI.
-        return _unescaped(_unescaped(F.regexp_extract("path", "/file_name=([^/]*)/piece=", 1)))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("path", "split_start", "line")
+        return _unescaped(_unescaped("regexp_extract(path, '/file_name=([^/]*)/piece=')"))
 
 
-def _unescaped(path: Column | str) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _unescaped(path: str) -> str:
+    return f"url_decode(replace({path}, '+', '%2B'))"
 
 
-def _fix_split_size(spark: SparkSession) -> None:
+def _pin_split_size(spark: SparkSession) -> None:
     # Spark sizes splits by the cores that it has at the moment. Both passes that number lines must see the same
     # splits, even if an executor is lost or added between them.
     if spark.conf.get(_SPLIT_SETTING, None) is None:

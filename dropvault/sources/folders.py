@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, lru_cache
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SMALL_INPUT_BYTES = 16 * 2**20
+
+_SMALL_INPUT_FILES = 64
 
 
 class Folder:
@@ -21,16 +26,22 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def matches(self) -> list[str]:
+        """The sorted full paths of the entries that this path matches as a glob."""
+        found = self._file_system.globStatus(self._path(".")) or []
+        return sorted(status.getPath().toString() for status in found)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is absent."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+        return [path.rpartition("/")[2] for path in (self / pattern).matches()]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        found = self._file_system.globStatus(self._path(pattern))
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
+        """The contents of a small file."""
         stream = self._file_system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,16 +67,29 @@ class Folder:
         self._file_system.mkdirs(path)
         self._file_system.deleteOnExit(path)
 
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus(self._path(pattern)) or []
-
     def _path(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return _hadoop(self.spark)[0](f"{self.path}/{name}")
 
     @cached_property
     def _file_system(self):
-        return self._path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path(".").getFileSystem(_hadoop(self.spark)[1])
+
+
+def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``rows`` come from a few files of at most ``share`` times ``SMALL_INPUT_BYTES`` in all.
+
+    Some steps take an extra pass over their input to spread or narrow the work. That doesn't pay for input that a
+    single task handles with ease.
+    """
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _SMALL_INPUT_FILES:
+        return False
+    path_class, settings = _hadoop(rows.sparkSession)
+    paths = (path_class(unquote(file)) for file in files)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths) <= share * SMALL_INPUT_BYTES
+
+
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class, and the settings under which Spark itself opens files."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dropvault.session import Columns, ddl, no_rows
 from dropvault.sources.folders import Folder
@@ -39,10 +39,19 @@ class Table:
         """Whether anything was ever committed, even if it had no rows."""
         return self._newest_commit()[0] > 0
 
+    def create_if_absent(self) -> None:
+        """Make the table exist with its declared columns, leaving any rows that it has alone."""
+        if not self.exists():
+            self.commit(Contents(self.columns, {}))
+
     def parts(self, prefix: str = "") -> list[str]:
         """The sorted names of the table's parts, or of those that start with ``prefix``."""
         return sorted(name for name in self._newest_commit()[1].parts if name.startswith(prefix))
 
+    def folders(self) -> list[str]:
+        """The folders of Parquet files that make up the table now, which any other tool can read."""
+        return [f"{self.folder}/{path}" for path in self._newest_commit()[1].parts.values()]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, or those of some parts. Later writes don't change the result."""
         _, contents = self._newest_commit()
@@ -50,8 +59,7 @@ class Table:
         if columns is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         paths = [f"{self.folder}/{path}" for name, path in contents.parts.items() if parts is None or name in parts]
-        spark = self.folder.spark
-        return spark.read.schema(ddl(columns)).parquet(*paths) if paths else no_rows(spark, columns)
+        return read_folders(self.folder.spark, paths, columns)
 
     def append(self, rows: DataFrame, part: str | None = None) -> None:
         """Add rows. Naming the part makes a repeat of the write harmless."""
@@ -94,5 +102,10 @@ class Table:
 
     @staticmethod
     def _writer(rows: DataFrame):
-        # Hex hashes make up much of the vault. Zstandard halves them; Snappy can't shrink them at all.
-        return rows.write.option("compression", "zstd")
+        # Snappy can't shrink hex hashes at all. The lowest level of Zstandard halves them and is just as fast.
+        return rows.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
+def read_folders(spark: SparkSession, folders: Collection[str], columns: Columns) -> DataFrame:
+    """The rows in any number of Parquet folders. A column that a file lacks is null in its rows."""
+    return spark.read.schema(ddl(columns)).parquet(*folders) if folders else no_rows(spark, columns)

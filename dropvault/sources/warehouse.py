@@ -65,6 +65,11 @@ class Warehouse:
         """A hub, link or satellite of the model."""
         return Table(self.root / "vault" / name, self.model.vault_table(name).columns)
 
+    def vault_tables(self, names: Iterable[str] | None = None) -> dict[str, Table]:
+        """The named vault tables, or all that the enabled entities feed."""
+        names = [table.name for table in self.model.vault_tables()] if names is None else names
+        return {name: self.vault(name) for name in names}
+
     def business_vault(self, name: str) -> Table:
         """A table that is derived from the history and kept beside it, such as a same-as link."""
         return Table(self.root / "business_vault" / name)
@@ -83,9 +88,8 @@ class Warehouse:
         return {name: table.read(table.parts(load_id)) for name, table in tables.items()}
 
     def read_vault(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """The named vault tables, or all that the enabled entities feed, as they are now."""
-        names = [table.name for table in self.model.vault_tables()] if names is None else names
-        return {name: self.vault(name).read() for name in names}
+        """The rows of ``vault_tables`` as they are now."""
+        return {name: table.read() for name, table in self.vault_tables(names).items()}
 
     def read_mart(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named mart tables as they are now."""

@@ -18,9 +18,9 @@ _SATURDAY = 5
 
 def dim_customer(vault: Tables) -> DataFrame:
     """One row per customer version, with its validity times. All versions show the customer's present nation."""
-    customers = _with_geography(vault, "customer", "c_custkey")
-    versions = Timeline.of(vault["sat_customer"], ["hk_customer"], ARRIVAL_ORDER).numbered()
-    return lookup(versions, customers, "hk_customer", "inner").selectExpr(
+    customers = _with_geography(vault, "customer", "c_custkey", "c_nationkey")
+    versions = Timeline.of(vault["sat_customer"].drop("hk_customer"), ["c_custkey"], ARRIVAL_ORDER).numbered()
+    return lookup(versions, customers, "c_custkey", "inner").selectExpr(
         "hk_customer AS id_customer",
         "int(sequence_no) AS qt_version",
         "c_custkey AS co_customer",
@@ -39,8 +39,8 @@ def dim_customer(vault: Tables) -> DataFrame:
 
 def dim_supplier(vault: Tables) -> DataFrame:
     """One row per supplier ever delivered, in its last version, with nation and region."""
-    suppliers = _with_geography(vault, "supplier", "s_suppkey")
-    return suppliers.join(latest(vault["sat_supplier"], "hk_supplier"), "hk_supplier").selectExpr(
+    suppliers = _with_geography(vault, "supplier", "s_suppkey", "s_nationkey")
+    return suppliers.join(latest(vault["sat_supplier"], "s_suppkey").drop("hk_supplier"), "s_suppkey").selectExpr(
         "hk_supplier AS id_supplier",
         "s_suppkey AS co_supplier",
         "s_name AS ds_supplier_name",
@@ -55,7 +55,7 @@ def dim_supplier(vault: Tables) -> DataFrame:
 def dim_part(vault: Tables) -> DataFrame:
     """One row per article ever delivered, in its last version."""
     articles = vault["hub_part"].select("hk_part", "p_partkey")
-    return articles.join(latest(vault["sat_part"], "hk_part"), "hk_part").selectExpr(
+    return articles.join(latest(vault["sat_part"], "p_partkey").drop("hk_part"), "p_partkey").selectExpr(
         "hk_part AS id_part",
         "p_partkey AS co_part",
         "p_name AS ds_part_name",
@@ -70,8 +70,13 @@ def dim_part(vault: Tables) -> DataFrame:
 
 def dim_date(vault: Tables) -> DataFrame:
     """One row per day that occurs as an order, ship, commit or receipt date in any version."""
-    order_days = vault["sat_order"].select("o_orderdate")
-    line_days = vault["sat_lineitem"].select(F.explode(F.array("l_shipdate", "l_commitdate", "l_receiptdate")))
+    return calendar_of(vault["sat_order"], vault["sat_lineitem"])
+
+
+def calendar_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The calendar of the dates in any rows of orders and of lines."""
+    order_days = orders.select("o_orderdate")
+    line_days = lines.select(F.explode(F.array("l_shipdate", "l_commitdate", "l_receiptdate")))
     days = order_days.union(line_days).toDF("day").where(F.isnotnull("day")).distinct()
     return days.select(
         date_key("day").alias("id_date"),
@@ -86,27 +91,21 @@ def dim_date(vault: Tables) -> DataFrame:
     )
 
 
-def latest(rows: DataFrame, hash_key: str) -> DataFrame:
-    """The row of each hash key that a satellite or link got last."""
-    return last_rows(rows, [hash_key], ARRIVAL_ORDER)
+def latest(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key that a satellite or link got last."""
+    return last_rows(rows, [key], ARRIVAL_ORDER)
 
 
-def _with_geography(vault: Tables, subject: str, business_key: str) -> DataFrame:
+def _with_geography(vault: Tables, subject: str, key: str, nation_key: str) -> DataFrame:
     """A hub's keys with the names of their nation and region.
 
     Links are insert-only, so the present partner is taken to be the one that was first seen latest.
     """
-    hash_key = f"hk_{subject}"
-    regions = latest(vault["sat_region"], "hk_region").selectExpr("hk_region", "r_name AS ds_region")
-    nations = (
-        latest(vault["sat_nation"], "hk_nation")
-        .selectExpr("hk_nation", "n_name AS ds_nation")
-        .join(latest(vault["lnk_nation_region"], "hk_nation").select("hk_nation", "hk_region"), "hk_nation", "left")
-    )
-    placed = (
-        vault[f"hub_{subject}"]
-        .select(hash_key, business_key)
-        .join(latest(vault[f"lnk_{subject}_nation"], hash_key).select(hash_key, "hk_nation"), hash_key, "left")
-    )
-    geography = lookup(nations, regions, "hk_region")
-    return lookup(placed, geography, "hk_nation").select(hash_key, business_key, "ds_nation", "ds_region")
+    nations = latest(vault["sat_nation"], "n_nationkey").selectExpr("n_nationkey", "n_name AS ds_nation")
+    regions = latest(vault["sat_region"], "r_regionkey").selectExpr("r_regionkey", "r_name AS ds_region")
+    in_region = latest(vault["lnk_nation_region"], "n_nationkey").select("n_nationkey", "n_regionkey")
+    geography = lookup(nations.join(in_region, "n_nationkey", "left"), regions, {"n_regionkey": "r_regionkey"})
+
+    in_nation = latest(vault[f"lnk_{subject}_nation"], key).select(key, nation_key)
+    placed = vault[f"hub_{subject}"].select(f"hk_{subject}", key).join(in_nation, key, "left")
+    return lookup(placed, geography, {nation_key: "n_nationkey"})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import date_key
+from dropvault.functions.hashing import hash_key
 from dropvault.functions.measures import charge, net_revenue, total
 from dropvault.operators.history import ARRIVAL_ORDER, last_rows
 from dropvault.operators.joins import in_period, lookup
@@ -13,15 +14,23 @@ from dropvault.star.dimensions import Tables, latest
 
 FACT = "fct_order_line"
 
+# The vault tables that the fact reads, each with its column for the order.
+FACT_INPUTS = {
+    "sat_lineitem": "l_orderkey",
+    "lnk_lineitem": "l_orderkey",
+    "sat_order": "o_orderkey",
+    "lnk_order_customer": "o_orderkey",
+}
+
+_LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
 
 
 def fct_order_line(vault: Tables) -> DataFrame:
     """One row per line version and per customer ever given for its order, with the order's last header."""
-    headers = latest(vault["sat_order"], "hk_order").select("hk_order", *_ORDER_HEADER)
-    orders = vault["hub_order"].select("hk_order", "o_orderkey").join(headers, "hk_order")
-    orders = lookup(orders, vault["lnk_order_customer"].select("hk_order", "hk_customer"), "hk_order")
-    return _fact_columns(lookup(_line_versions(vault), orders, "hk_order"))
+    headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", *_ORDER_HEADER)
+    customers = vault["lnk_order_customer"].select("o_orderkey", "o_custkey")
+    return _fact_rows(vault, lookup(headers, customers, "o_orderkey"))
 
 
 def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
@@ -29,8 +38,7 @@ def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
 
     These are the rows that appending month by month gives, however many months are appended at once.
     """
-    in_force = in_period("load_id", "known_from", "known_until")
-    return _fact_columns(lookup(_line_versions(vault), _order_periods(vault), "hk_order", where=in_force))
+    return _fact_rows(vault, _order_periods(vault), where=in_period("load_id", "known_from", "known_until"))
 
 
 def revenue_by_nation_and_month(star: Tables) -> DataFrame:
@@ -49,47 +57,45 @@ def revenue_by_nation_and_month(star: Tables) -> DataFrame:
     )
 
 
-def _line_versions(vault: Tables) -> DataFrame:
-    keys = vault["lnk_lineitem"].select("hk_lineitem", "hk_order", "hk_part", "hk_supplier", "l_linenumber")
-    return lookup(vault["sat_lineitem"], keys, "hk_lineitem", "inner")
-
-
 def _order_periods(vault: Tables) -> DataFrame:
     """Each order's header and customers from one load in which either changed until the next such load."""
-    customers = vault["lnk_order_customer"].selectExpr("hk_order", "hk_customer", "load_id AS linked_from")
-    headers = vault["sat_order"].select("hk_order", "load_id", *ARRIVAL_ORDER, F.struct(*_ORDER_HEADER).alias("header"))
-    events = headers.unionByName(vault["lnk_order_customer"].select("hk_order", "load_id"), allowMissingColumns=True)
+    link = vault["lnk_order_customer"]
+    headers = vault["sat_order"].select("o_orderkey", "load_id", *ARRIVAL_ORDER, F.struct(*_ORDER_HEADER).alias("header"))
+    events = headers.unionByName(link.select("o_orderkey", "load_id"), allowMissingColumns=True)
     # Reduced to one event per order and load, an order's window is no longer than the list of loads.
-    by_load = Window.partitionBy("hk_order").orderBy("load_id")
-    periods = (
-        last_rows(events, ["hk_order", "load_id"], ARRIVAL_ORDER)
-        .select(
-            "hk_order",
-            F.col("load_id").alias("known_from"),
-            F.lead("load_id").over(by_load).alias("known_until"),
-            F.last("header", ignorenulls=True).over(by_load).alias("header"),
-        )
-        .join(vault["hub_order"].select("hk_order", "o_orderkey"), "hk_order")
-        .select("hk_order", "o_orderkey", "known_from", "known_until", "header.*")
+    by_load = Window.partitionBy("o_orderkey").orderBy("load_id")
+    periods = last_rows(events, ["o_orderkey", "load_id"], ARRIVAL_ORDER).select(
+        "o_orderkey",
+        F.col("load_id").alias("known_from"),
+        F.lead("load_id").over(by_load).alias("known_until"),
+        F.last("header", ignorenulls=True).over(by_load).alias("header"),
     )
-    return lookup(periods, customers, "hk_order", where=F.col("linked_from") <= F.col("known_from"))
+    customers = link.selectExpr("o_orderkey", "o_custkey", "load_id AS linked_from")
+    return lookup(periods.select("*", "header.*"), customers, "o_orderkey", where="linked_from <= known_from")
 
 
-def _fact_columns(lines: DataFrame) -> DataFrame:
+def _fact_rows(vault: Tables, orders: DataFrame, where: str = "true") -> DataFrame:
+    """The versions of the link's lines with their ``orders``. Dimension keys are hashed after the last shuffle."""
+    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY), _LINE_KEY, "semi")
+    lines = lookup(lines, orders.selectExpr("*", "o_orderkey AS co_order"), {"l_orderkey": "o_orderkey"}, where=where)
     derived = {
+        "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),
+        "fk_customer": hash_key({"o_custkey": "bigint"}),
+        "fk_supplier": hash_key({"l_suppkey": "bigint"}),
+        "fk_part": hash_key({"l_partkey": "bigint"}),
         "fk_order_date": date_key("o_orderdate"),
         "fk_ship_date": date_key("l_shipdate"),
         "vl_net_revenue": net_revenue(),
         "vl_charge": charge(),
     }
     return lines.withColumns(derived).selectExpr(
-        "hk_lineitem AS id_order_line",
-        "hk_customer AS fk_customer",
-        "hk_supplier AS fk_supplier",
-        "hk_part AS fk_part",
+        "id_order_line",
+        "fk_customer",
+        "fk_supplier",
+        "fk_part",
         "fk_order_date",
         "fk_ship_date",
-        "o_orderkey AS co_order",
+        "co_order",
         "l_linenumber AS qt_line_number",
         "o_orderstatus AS co_order_status",
         "o_orderpriority AS co_order_priority",

@@ -9,10 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropvault.functions.calendar import timestamp
+from dropvault.operators.joins import near_keys
 from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.dimensions import Tables, dim_customer, dim_date, dim_part, dim_supplier
-from dropvault.star.fact import FACT, fct_order_line, fct_order_line_as_loaded
+from dropvault.star.fact import FACT, FACT_INPUTS, fct_order_line, fct_order_line_as_loaded
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +29,7 @@ class StarTable(NamedTuple):
 _GEOGRAPHY = ("sat_nation", "lnk_nation_region", "sat_region")
 
 STAR = {
-    FACT: StarTable(fct_order_line, ("lnk_lineitem", "sat_lineitem", "hub_order", "sat_order", "lnk_order_customer")),
+    FACT: StarTable(fct_order_line, tuple(FACT_INPUTS)),
     "dim_customer": StarTable(dim_customer, ("hub_customer", "sat_customer", "lnk_customer_nation", *_GEOGRAPHY)),
     "dim_supplier": StarTable(dim_supplier, ("hub_supplier", "sat_supplier", "lnk_supplier_nation", *_GEOGRAPHY)),
     "dim_part": StarTable(dim_part, ("hub_part", "sat_part")),
@@ -41,25 +43,32 @@ def inputs_of(tables: Iterable[str]) -> list[str]:
 
 
 def publish_star(warehouse: Warehouse, tables: Iterable[str] = STAR, full_refresh: bool = False) -> None:
-    """Replace the dimensions and append to the fact; with ``full_refresh`` the fact is rebuilt as well."""
+    """From the stored vault, replace the dimensions and append to the fact; ``full_refresh`` rebuilds the fact too."""
 
     def publish(name: str) -> None:
         if name == FACT and not full_refresh:
             append_to_fact(warehouse)
         else:
-            warehouse.mart(name).replace(STAR[name].build(warehouse.read_vault(STAR[name].inputs)))
+            rebuild(warehouse, name, warehouse.read_vault(STAR[name].inputs))
         log.info("%s published", name)
 
     concurrently(warehouse.spark, publish, tables)
 
 
+def rebuild(warehouse: Warehouse, name: str, vault: Tables) -> DataFrame:
+    """Replace a star table with one built in full from the given vault tables, and return it as stored."""
+    warehouse.mart(name).replace(STAR[name].build(vault))
+    return warehouse.mart(name).read()
+
+
 def append_to_fact(warehouse: Warehouse) -> None:
     """Append the line versions that were landed after the fact's newest row. Stored rows are never refreshed."""
-    fact, vault = warehouse.mart(FACT), warehouse.read_vault(STAR[FACT].inputs)
-    newest = fact.read().agg(F.max("load_dts").cast("string")).first()[0] if fact.exists() else None
+    fact, vault = warehouse.mart(FACT), warehouse.read_vault(FACT_INPUTS)
+    newest = fact.read().agg(F.max("load_dts")).first()[0] if fact.exists() else None
     if newest:
         # As a literal, the mark reaches the Parquet scan, which then skips the files of earlier loads.
-        vault["sat_lineitem"] = vault["sat_lineitem"].where(F.col("load_dts") > F.lit(newest).cast("timestamp_ntz"))
-        if vault["sat_lineitem"].isEmpty():
-            return
+        lines = vault.pop("sat_lineitem").where(F.col("load_dts") > timestamp(newest))
+        orders = lines.select("l_orderkey")
+        vault = {name: near_keys(rows, FACT_INPUTS[name], orders) for name, rows in vault.items()}
+        vault["sat_lineitem"] = lines
     fact.append(fct_order_line_as_loaded(vault))

@@ -1,15 +1,20 @@
-"""Star jobs over an archive. Each loads the vault tables that it needs into a scratch warehouse first."""
+"""Star jobs over an archive, each into a scratch warehouse.
+
+Those that build a table once read the vault as views, so that Spark computes only the columns that the table needs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.current_fact import CURRENT_FACT, merge_load
-from dropvault.star.fact import FACT, revenue_by_nation_and_month
-from dropvault.star.publish import STAR, append_to_fact, inputs_of, publish_star
+from dropvault.star.dimensions import calendar_of, dim_customer
+from dropvault.star.fact import FACT, FACT_INPUTS, fct_order_line, revenue_by_nation_and_month
+from dropvault.star.publish import append_to_fact, inputs_of, rebuild
 from dropvault.vault.load import load_vault, vault_views
 
 
@@ -42,7 +47,7 @@ def fct_order_line_incremental(spark: SparkSession, folder: str, load_id: str =
     """The fact as appending grows it: caught up with the months before ``load_id``, and then given the rest."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
     for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
-        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads))
+        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads), tables=FACT_INPUTS)
         append_to_fact(warehouse)
     order_columns = ["fk_customer", "co_order", "co_order_status", "co_order_priority", "fk_order_date"]
     return warehouse.mart(FACT).read().select("id_order_line", *order_columns, "vl_net_revenue", "load_dts")
@@ -59,19 +64,16 @@ def fct_order_line_upsert(spark: SparkSession, folder: str, load_id: str = DEFAU
 
 
 def revenue_by_nation_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines and net revenue by customer nation and order month, from the star of all loads.
-
-    Vault and star are views here, so Spark computes only those of their columns that the report uses.
-    """
-    archive, tables = Archive(spark, folder), [FACT, "dim_customer", "dim_date"]
-    inputs = inputs_of(tables)
-    vault = vault_views(archive.model, archive.landing(archive.model.feeding(inputs)), inputs)
-    return revenue_by_nation_and_month({name: STAR[name].build(vault) for name in tables})
+    """Order lines and net revenue by customer nation and order month, from the star of all loads."""
+    archive = Archive(spark, folder)
+    vault = vault_views(archive, inputs_of([FACT, "dim_customer"]))
+    # Rows that are no version bring no new date, so the calendar needn't wait for the satellites.
+    calendar = calendar_of(archive.keyed("orders"), archive.keyed("lineitem"))
+    star = {FACT: fct_order_line(vault), "dim_customer": dim_customer(vault), "dim_date": calendar}
+    return revenue_by_nation_and_month(star)
 
 
 def published(archive: Archive, *tables: str) -> dict[str, DataFrame]:
-    """The named star tables as stored, built once from a vault of all the archive's loads."""
-    warehouse, inputs = Warehouse.scratch(archive.spark), inputs_of(tables)
-    load_vault(warehouse, archive.landing(archive.model.feeding(inputs)), tables=inputs)
-    publish_star(warehouse, tables, full_refresh=True)
-    return warehouse.read_mart(tables)
+    """The named star tables as stored, built once from the vault of all the archive's loads."""
+    warehouse, vault = Warehouse.scratch(archive.spark), vault_views(archive, inputs_of(tables))
+    return dict(zip(tables, concurrently(archive.spark, lambda name: rebuild(warehouse, name, vault), tables)))

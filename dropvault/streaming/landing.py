@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropvault.functions.calendar import timestamp
 from dropvault.landing import audit
-from dropvault.landing.parsing import is_bad, is_good, landing_rows, parse_lines
+from dropvault.landing.parsing import IS_BAD, IS_GOOD, landing_rows, parse_lines
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
 from dropvault.sources.csv_drops import DropFolder
@@ -29,10 +29,10 @@ def land_files(
 
     def land(text: DataFrame, batch: str) -> None:
         started = audit.utc_now()
-        parsed = parse_lines(drops.numbered(text, entity), entity)
+        parsed = parse_lines(drops.numbered(text), entity)
         files = broadcast_if_small(
             parsed.groupBy("load_id", "file_name").agg(
-                F.count_if(is_good()).alias("good_lines"), F.count_if(is_bad()).alias("rows_rejected")
+                F.expr(f"count_if({IS_GOOD}) AS good_lines"), F.expr(f"count_if({IS_BAD}) AS rows_rejected")
             )
         )
         is_clean = F.col("rows_rejected") == 0

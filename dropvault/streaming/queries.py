@@ -67,7 +67,7 @@ def stream_sat_supplier(spark: SparkSession, folder: str, split_at: str = DEFAUL
         _oldest_first(split_at),
         lambda suppliers: feed_vault(warehouse, "supplier", suppliers, ["sat_supplier"]),
     )
-    return warehouse.vault("sat_supplier").read().drop("load_id", "source_file", "load_row")
+    return warehouse.vault("sat_supplier").read().select(warehouse.model.vault_table("sat_supplier").shown_columns)
 
 
 def stream_current_offers_upsert(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:

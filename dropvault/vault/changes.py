@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.functions.hashing import has_key
+from dropvault.functions.hashing import has_keys
 from dropvault.functions.text import comparable, comparable_row, none_null
 from dropvault.model import Entity
 from dropvault.operators.history import Timeline, last_rows
-from dropvault.vault.staging import stage, versions
+from dropvault.vault.staging import staged_column, versions
 
 
 def attribute_changes(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -27,7 +27,7 @@ def attribute_changes(landed: DataFrame, entity: Entity) -> DataFrame:
 
     return (
         versions(landed, entity)
-        .with_previous(F.struct(*attributes))
+        .with_previous(f"struct({', '.join(attributes)})")
         .where(F.isnotnull("previous"))
         .select(*entity.key, "load_id", "source_row", F.inline(F.array(*map(change, attributes, attributes.values()))))
         .where(~F.col("is_same"))
@@ -40,11 +40,14 @@ def late_load_corrections(landed: DataFrame, entity: Entity, late_load_id: str)
 
     A row's ``action`` is 'INSERT' if it is a version only with the late load, and 'RETIRE' if only without it.
     """
-    staged = stage(landed.where(has_key(entity.typed(entity.key))), entity)
-    timeline, hashdiff = Timeline.of(staged, entity.key), F.col(entity.hashdiff)
+    timeline = Timeline.of(landed.where(has_keys(entity.typed(entity.key))), entity.key)
     row = [*entity.key, "load_id", "source_row"]
-    wanted = timeline.changes(hashdiff).rows.select(*row, F.lit(1).alias("sign"))
-    stored = timeline.where(F.col("load_id") != late_load_id).changes(hashdiff).rows.select(*row, F.lit(-1))
+
+    def signed_versions(timeline: Timeline, sign: int) -> DataFrame:
+        changes = timeline.changes(staged_column(entity, entity.hashdiff), entity.hashdiff)
+        return changes.rows.select(*row, F.lit(sign).alias("sign"))
+
+    wanted, stored = signed_versions(timeline, 1), signed_versions(timeline.where(F.col("load_id") != late_load_id), -1)
     return (
         wanted.union(stored)
         .groupBy(*row)

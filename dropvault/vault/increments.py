@@ -1,54 +1,51 @@
 """What landed rows add to a hub, link or satellite.
 
 The rows may be part of a load, one load or a whole archive, and the stored table may be absent or may already
-hold them: the table ends up the same.
+hold them: the table ends up the same. Of the stored table only keys, hashdiffs and arrivals are ever read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.functions.hashing import has_key
+from dropvault.functions.hashing import has_keys
 from dropvault.model import VaultTable
 from dropvault.model.vault_tables import SATELLITE
 from dropvault.operators.history import ARRIVAL_ORDER, Timeline, first_rows
-from dropvault.vault.staging import stage
+from dropvault.operators.joins import near_keys
+from dropvault.vault.staging import stage, staged_column
 
 
 def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The rows to append to ``stored`` so that it covers ``landed``; without ``stored``, the whole table."""
-    staged = stage(landed.where(_is_storable(table)), table.entity).select(*table.columns)
-    if table.kind == SATELLITE:
-        return new_versions(staged, stored, table.hash_key, table.entity.hashdiff)
-    return new_keys(staged, stored, table.hash_key)
+    entity = table.entity
+    arriving = stage(landed.where(has_keys(*table.required_keys)), entity, set(table.identity) - set(entity.columns))
+    if stored is not None and entity.load_type == "append":
+        stored = near_keys(stored, table.identity[0], arriving.select(table.identity[0]))
+    fresh = _new_versions(table, arriving, stored) if table.kind == SATELLITE else _new_keys(table, arriving, stored)
+    staged = stage(fresh, entity, [name for name in table.columns if name not in fresh.columns])
+    return staged.selectExpr(*(f"`{name}`" for name in table.columns))
 
 
-def new_keys(staged: DataFrame, stored: DataFrame | None, hash_key: str) -> DataFrame:
-    """For a hub or link: the first staged row of each key that isn't stored yet."""
-    arrivals = first_rows(staged, [hash_key], ARRIVAL_ORDER)
-    return arrivals if stored is None else arrivals.join(stored.select(hash_key), hash_key, "anti")
+def _new_keys(table: VaultTable, arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """For a hub or link: the first arriving row of each key that isn't stored yet."""
+    firsts = first_rows(arriving, table.identity, ARRIVAL_ORDER)
+    return firsts if stored is None else firsts.join(stored, list(table.identity), "anti")
 
 
-def new_versions(staged: DataFrame, stored: DataFrame | None, hash_key: str, hashdiff: str) -> DataFrame:
-    """For a satellite: the staged rows whose hashdiff differs from that of the key's previous row.
+def _new_versions(table: VaultTable, arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """For a satellite: the arriving rows whose hashdiff differs from that of the key's previous row.
 
     The stored versions, without their attributes, are merged into the same timeline. A row that was stored
     before then comes right after its own copy and is no change, so a repeated load adds nothing, even where it
     contradicts itself.
     """
-    rows = staged.withColumn("_is_new", F.lit(True))
-    if stored is not None:
-        known = stored.select(hash_key, hashdiff, *ARRIVAL_ORDER, F.lit(False).alias("_is_new"))
-        rows = rows.unionByName(known, allowMissingColumns=True)
-    timeline = Timeline.of(rows, [hash_key], [*ARRIVAL_ORDER, "_is_new"])
-    return timeline.changes(F.col(hashdiff)).rows.where("_is_new").drop("_is_new")
-
-
-def _is_storable(table: VaultTable) -> Column:
-    """Whether a landed row will have all required columns, told from business columns so the scan can filter."""
-    entity = table.entity
-    return reduce(and_, (has_key(entity.typed(entity.hash_keys.get(name, [name]))) for name in table.required))
+    name = table.entity.hashdiff
+    hashdiff = staged_column(table.entity, name)
+    if stored is None:
+        return Timeline.of(arriving, table.identity, ARRIVAL_ORDER).changes(hashdiff, name).rows
+    known = stored.select(*table.identity, *ARRIVAL_ORDER, F.col(name).alias("_stored"))
+    merged = arriving.unionByName(known, allowMissingColumns=True)
+    timeline = Timeline.of(merged, table.identity, [*ARRIVAL_ORDER, "isnull(_stored)"])
+    return timeline.changes(F.coalesce("_stored", hashdiff), name).rows.where("_stored IS NULL")

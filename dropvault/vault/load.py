@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.model import Model, VaultTable
+from dropvault.model import VaultTable
 from dropvault.session import concurrently
+from dropvault.sources.archive import Archive
 from dropvault.sources.warehouse import Warehouse
 from dropvault.vault.increments import new_rows
 
@@ -48,9 +49,9 @@ def load_vault(
     concurrently(warehouse.spark, load, reversed(targets))
 
 
-def vault_views(model: Model, landing: Mapping[str, DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
-    """The named vault tables as ``landing`` would fill them, without storing them, for one-off questions."""
-    targets = [model.vault_table(name) for name in tables]
-    spark = next(iter(landing.values())).sparkSession
-    views = concurrently(spark, lambda target: new_rows(target, landing[target.entity.name]), targets)
-    return {target.name: view for target, view in zip(targets, views)}
+def vault_views(archive: Archive, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The named vault tables as all of an archive's loads would fill them, without storing them."""
+    landing = archive.landing(archive.model.feeding(tables))
+    targets = [archive.model.vault_table(name) for name in tables]
+    views = concurrently(archive.spark, lambda target: new_rows(target, landing[target.entity.name]), targets)
+    return dict(zip(tables, views))

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropvault.model.vault_tables import HUB, LINK
 from dropvault.operators.joins import union_labelled
 from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
+from dropvault.sources.counts import row_counts, rows_by_load
 from dropvault.sources.warehouse import Warehouse
 from dropvault.vault import business, changes
-from dropvault.vault.counts import row_counts, rows_by_load
 from dropvault.vault.load import load_vault
 from dropvault.vault.staging import stage
 
-# Columns that vault tables keep for ordering and tracing their rows.
-BOOKKEEPING = ("load_id", "source_file", "load_row")
+_FIRST_ARRIVAL = ("load_dts", "record_source")
 
 
 def stage_customer(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
@@ -52,18 +51,19 @@ def hubs_load(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     hubs = archive.model.vault_tables(kind=HUB)
     stored = _backfilled(archive, [hub.name for hub in hubs])
-    columns = ["hash_key", "business_key", "load_dts", "record_source"]
-    return union_labelled(
-        "hub_name", {hub.name: stored[hub.name].drop(*BOOKKEEPING).toDF(*columns) for hub in hubs}
-    )
+    keys = {hub.name: stored[hub.name].select(hub.hash_key, *hub.business_key, *_FIRST_ARRIVAL) for hub in hubs}
+    columns = ["hash_key", "business_key", *_FIRST_ARRIVAL]
+    return union_labelled("hub_name", {name: rows.toDF(*columns) for name, rows in keys.items()})
 
 
 def links_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the links between two hubs, and return each pair of keys with its first arrival."""
     archive = Archive(spark, folder)
-    stored = _backfilled(archive, [link.name for link in archive.model.vault_tables(kind=LINK) if len(link.parents) == 2])
-    columns = ["hash_key", "first_key", "second_key", "load_dts", "record_source"]
-    return union_labelled("link_name", {name: rows.drop(*BOOKKEEPING).toDF(*columns) for name, rows in stored.items()})
+    links = [link for link in archive.model.vault_tables(kind=LINK) if len(link.parents) == 2]
+    stored = _backfilled(archive, [link.name for link in links])
+    pairs = {link.name: stored[link.name].select(link.hash_key, *link.parents, *_FIRST_ARRIVAL) for link in links}
+    columns = ["hash_key", "first_key", "second_key", *_FIRST_ARRIVAL]
+    return union_labelled("link_name", {name: rows.toDF(*columns) for name, rows in pairs.items()})
 
 
 def link_lineitem_increment(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
@@ -96,29 +96,27 @@ def sat_master_data_history(spark: SparkSession, folder: str) -> DataFrame:
     archive, hashes = Archive(spark, folder), {}
     for name, rows in _backfilled(archive, ["sat_region", "sat_nation", "sat_supplier", "sat_part"]).items():
         entity = archive.model.vault_table(name).entity
-        renamed = {entity.hash_key: "hash_key", entity.hashdiff: "hashdiff"}
-        hashes[name] = rows.drop(*entity.attributes, *BOOKKEEPING).withColumnsRenamed(renamed)
+        renamed = [f"{entity.hash_key} AS hash_key", f"{entity.hashdiff} AS hashdiff"]
+        hashes[name] = rows.selectExpr(*renamed, "effective_from", "load_dts", "record_source", "source_row")
     return union_labelled("sat_name", hashes)
 
 
 def vault_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole vault from all loads in one pass, and return how each table grew with each load."""
-    return rows_by_load(_backfilled(Archive(spark, folder)))
+    warehouse = Warehouse.scratch(spark)
+    load_vault(warehouse, Archive(spark, folder).landing())
+    added = rows_by_load(warehouse.vault_tables()).selectExpr("table_name", "load_id", "row_count AS rows_added")
+    return added.withColumn("rows_total", F.sum("rows_added").over(Window.partitionBy("table_name").orderBy("load_id")))
 
 
 def vault_load_incremental(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
     """Apply a load to a vault that holds all earlier ones, and return each table's size before and after."""
-    before, after = _around_load(Archive(spark, folder), load_id)
-    return _growth(before, after).select("table_name", "rows_before", "rows_added", "rows_after")
+    return _growth(Archive(spark, folder), F.col("load_id") < load_id, load_id).drop("newest_load_dts")
 
 
 def vault_rerun(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
     """Apply a load to a vault that already holds it, and return what each table gained, which is nothing."""
-    landing, warehouse = Archive(spark, folder).landing(), Warehouse.scratch(spark)
-    load_vault(warehouse, landing)
-    before = warehouse.read_vault()
-    load_vault(warehouse, landing, load_id)
-    return _growth(before, warehouse.read_vault()).select("table_name", "rows_added", "rows_after", "newest_load_dts")
+    return _growth(Archive(spark, folder), None, load_id).drop("rows_before")
 
 
 def sat_late_drop_repair(spark: SparkSession, folder: str, late_load_id: str = "202510") -> DataFrame:
@@ -198,33 +196,31 @@ def _staged(archive: Archive, entity: str, load_id: str) -> DataFrame:
     return stage(archive.landed(entity).where(F.col("load_id") == load_id), archive.model[entity])
 
 
-def _backfilled(archive: Archive, tables: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def _backfilled(archive: Archive, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The stored vault tables after all loads were applied to an empty vault."""
     warehouse = Warehouse.scratch(archive.spark)
-    load_vault(warehouse, archive.landing(tables and archive.model.feeding(tables)), tables=tables)
+    load_vault(warehouse, archive.landing(archive.model.feeding(tables)), tables=tables)
     return warehouse.read_vault(tables)
 
 
-def _history(archive: Archive, table: str) -> DataFrame:
-    return _backfilled(archive, [table])[table].drop(*BOOKKEEPING)
-
-
-def _around_load(
-    archive: Archive, load_id: str, tables: Sequence[str] | None = None
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The stored vault tables with all earlier loads, and again after the load itself was applied."""
-    warehouse, entities = Warehouse.scratch(archive.spark), tables and archive.model.feeding(tables)
-    load_vault(warehouse, archive.landing(entities, where=F.col("load_id") < load_id), tables=tables)
-    before = warehouse.read_vault(tables)
-    load_vault(warehouse, archive.landing(entities), load_id, tables)
-    return before, warehouse.read_vault(tables)
+def _history(archive: Archive, name: str) -> DataFrame:
+    return _backfilled(archive, [name])[name].select(archive.model.vault_table(name).shown_columns)
 
 
-def _increment(archive: Archive, table: str, load_id: str) -> DataFrame:
-    _, after = _around_load(archive, load_id, [table])
-    return after[table].where(F.col("load_id") == load_id).drop(*BOOKKEEPING)
+def _increment(archive: Archive, name: str, load_id: str) -> DataFrame:
+    """The rows that a load adds to a stored vault table that holds all earlier loads."""
+    table, warehouse = archive.model.vault_table(name), Warehouse.scratch(archive.spark)
+    load_vault(warehouse, archive.landing([table.entity.name], where=F.col("load_id") < load_id), tables=[name])
+    load_vault(warehouse, archive.landing([table.entity.name]), load_id, [name])
+    return warehouse.vault(name).read().where(F.col("load_id") == load_id).select(table.shown_columns)
 
 
-def _growth(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    counts = row_counts(before, "rows_before").join(row_counts(after, "rows_after", newest="load_dts"), "table_name")
-    return counts.withColumn("rows_added", F.col("rows_after") - F.col("rows_before"))
+def _growth(archive: Archive, held: Column | None, load_id: str) -> DataFrame:
+    """The sizes of the vault's tables with the ``held`` rows of the archive, or all, and after a load is applied."""
+    warehouse = Warehouse.scratch(archive.spark)
+    load_vault(warehouse, archive.landing(where=held))
+    before = row_counts(warehouse.vault_tables()).selectExpr("table_name", "row_count AS rows_before")
+    load_vault(warehouse, archive.landing(), load_id)
+    return before.join(row_counts(warehouse.vault_tables()), "table_name").selectExpr(
+        "table_name", "rows_before", "row_count - rows_before AS rows_added", "row_count AS rows_after", "newest_load_dts"
+    )

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 
 from dropvault.functions.calendar import load_month
-from dropvault.functions.hashing import has_key, hash_key, hashdiff
+from dropvault.functions.hashing import has_keys, hash_key, hashdiff
 from dropvault.model import Entity
 from dropvault.operators.history import Timeline
 
 
-def stage(landed: DataFrame, entity: Entity) -> DataFrame:
-    """Add ``effective_from``, the entity's hash keys and its hashdiff to every row.
+def stage(landed: DataFrame, entity: Entity, columns: Iterable[str] | None = None) -> DataFrame:
+    """Add ``effective_from``, the entity's hash keys and its hashdiff to every row, or the named ones of these.
 
     Nothing is stored or shuffled, and a reader pays only for the hashes that it selects.
     """
-    return landed.withColumns(staged_columns(entity))
+    names = ["effective_from", *entity.hash_keys, entity.hashdiff] if columns is None else list(columns)
+    return landed.withColumns({name: staged_column(entity, name) for name in names}) if names else landed
 
 
-@cache
-def staged_columns(entity: Entity) -> dict[str, Column]:
-    """The expressions that staging adds, by column name."""
-    return {
-        "effective_from": load_month(),
-        **{name: hash_key(entity.typed(columns)) for name, columns in entity.hash_keys.items()},
-        entity.hashdiff: hashdiff(entity.typed(entity.compared_attributes)),
-    }
+def staged_column(entity: Entity, name: str) -> Column:
+    """The expression for one of the columns that staging adds."""
+    if name == "effective_from":
+        return load_month()
+    if name == entity.hashdiff:
+        return hashdiff(entity.typed(entity.compared_attributes))
+    return hash_key(entity.typed(entity.hash_keys[name]))
 
 
 def versions(landed: DataFrame, entity: Entity) -> Timeline:
-    """The landed rows that the entity's satellite would hold, with their business keys instead of hash keys."""
-    keyed = landed.where(has_key(entity.typed(entity.key)))
-    return Timeline.of(keyed, entity.key).changes(staged_columns(entity)[entity.hashdiff])
+    """The landed rows that the satellite of an entity with a numeric key would hold, taking loads by their month."""
+    keyed = landed.where(has_keys(entity.typed(entity.key)))
+    return Timeline.of(keyed, entity.key).changes(staged_column(entity, entity.hashdiff), entity.hashdiff)

@@ -22,12 +22,12 @@ PRIOR_LINES = 10
 # Longer spans are taken for mistyped dates and count as this many days.
 LONGEST_SPAN = 180
 
-_FEATURES = ("promised_days", *(f"{factor}_days" for factor in FACTORS))
+_FEATURES = ("promised_days", "extra_days")
 
 
 @dataclass(frozen=True)
 class LatenessModel:
-    """A logistic regression on the days promised and on the days that each factor usually adds.
+    """A logistic regression on the days promised and on the days that the line's factors usually add.
 
     The factors' effects stay tables, because there may be millions of suppliers.
     """
@@ -39,7 +39,7 @@ class LatenessModel:
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``late_probability`` to dated lines with a promised date, using only what is known at ordering."""
         log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        scored = _with_effects(_with_factors(lines), self.effects)
+        scored = _with_extra_days(_with_factors(lines), self.effects)
         return scored.select(*lines.columns, (1 / (1 + F.exp(-log_odds))).alias("late_probability"))
 
 
@@ -56,9 +56,10 @@ def fit_lateness(lines: DataFrame) -> LatenessModel:
 
     extra_days = F.sum(F.col("days") - usual_days) / (F.count("*") + PRIOR_LINES)
     effects = {factor: examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")) for factor in FACTORS}
-    training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_with_effects(examples, effects))
-    regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-5)
-    fitted = regression.fit(training.select("features", "label"))
+    # The features take a bounded number of values, so the regression iterates over their counts and not over lines.
+    cases = checkpointed(_with_extra_days(examples, effects).groupBy(*_FEATURES, "label").count())
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+    fitted = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases))
     return LatenessModel(effects, fitted.intercept, dict(zip(_FEATURES, map(float, fitted.coefficients))))
 
 
@@ -73,11 +74,12 @@ def _with_factors(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_effects(lines: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
-    """A level that is null or was never seen has no effect."""
+def _with_extra_days(lines: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Add the sum of the factors' effects, to a tenth of a day. A level that is null or was never seen has none."""
     for factor, effect in effects.items():
-        lines = lookup(lines, effect, factor).fillna({f"{factor}_days": 0.0})
-    return lines
+        lines = lookup(lines, effect, factor)
+    extra_days = sum((F.zeroifnull(f"{factor}_days") for factor in effects), F.lit(0.0))
+    return lines.withColumn("extra_days", F.rint(extra_days * 10) / 10)
 
 
 def _days_until(day: str) -> Column:

@@ -1,7 +1,8 @@
-"""Article recommendations by item-to-item collaborative filtering.
+"""Article recommendations: what else is bought by those who like the same things.
 
-Two articles are alike if the same customers buy both. Every step is linear in the purchases: no customer is
-scored against the whole catalogue, and a customer who bought everything is cut into bundles of ordinary size.
+A customer's taste is described by its favourites, the articles that it orders most. Every purchase then counts
+towards the favourites of its buyer, so the work is linear in the purchases: a customer's articles are never paired
+with each other, and nobody is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -14,53 +15,53 @@ from dropvault.operators.joins import lookup
 from dropvault.operators.running import with_running_total
 from dropvault.session import checkpointed
 
-BUNDLE_ARTICLES = 32
-NEIGHBOURS = 20
+# The size of the model: the favourites that describe a customer, and the companions that describe a favourite.
+FAVOURITES = 8
+COMPANIONS = 30
+
+# Each favourite starts out with this many lines that lead nowhere, so that one fan's habits count for little.
+PRIOR_LINES = 3
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """For each ``o_custkey`` in the lines, ``count`` articles that it hasn't bought, by ``position``.
 
-    Articles like those that it did buy come first, and bestsellers fill up the list. It is shorter only if the
-    customer has bought nearly every article.
+    Companions of its favourites come first, and then all other articles by their number of buyers. So the list is
+    shorter only if the customer has bought nearly everything.
     """
     purchases = checkpointed(
-        lines.where(F.isnotnull("o_custkey"))
-        .groupBy("o_custkey", "l_partkey")
-        .agg(F.count_distinct("l_orderkey").alias("orders"))
-    )
-    customers = purchases.groupBy("o_custkey").agg(
-        F.count("*").alias("articles"), F.sqrt(F.sum(F.pow("orders", 2))).alias("norm")
+        lines.where(F.isnotnull("o_custkey")).groupBy("o_custkey", "l_partkey").agg(F.count("*").alias("lines"))
     )
+    customers = purchases.groupBy("o_custkey").agg(F.count("*").alias("articles"), F.sum("lines").alias("all_lines"))
+    # Ties are broken by a hash, since breaking them by key would give everyone the same favourites.
+    favourites = top_rows(purchases, ["o_custkey"], ["lines DESC", "xxhash64(o_custkey, l_partkey)"], FAVOURITES)
+    favourites = favourites.selectExpr("o_custkey", "l_partkey AS favourite", "lines AS liking")
     liked = (
-        lookup(purchases, _neighbours(purchases, customers), "l_partkey", "inner")
-        .groupBy("o_custkey", F.col("neighbour").alias("l_partkey"))
-        .agg(F.sum(F.col("orders") * F.col("similarity")).alias("score"))
+        lookup(favourites, _companions(purchases, favourites.join(customers, "o_custkey")), "favourite", "inner")
+        .groupBy("o_custkey", "l_partkey")
+        .agg(F.sum(F.col("liking") * F.col("share")).alias("score"))
     )
-    personal = checkpointed(_best(_unbought(liked, purchases), count))
-
-    served = personal.where(F.col("position") == count)
-    popular = _unbought(_bestsellers(purchases, customers.join(served, "o_custkey", "anti"), count), purchases)
-    candidates = personal.drop("position").unionByName(popular).groupBy("o_custkey", "l_partkey")
-    return _best(candidates.agg(F.max("score").alias("score")), count).select("o_custkey", "position", "l_partkey")
-
-
-def _neighbours(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each article's most similar ones, by the cosine of their buyers, in which every customer weighs the same."""
-    weighted = lookup(purchases, customers, "o_custkey").withColumn("weight", F.col("orders") / F.col("norm"))
-    lengths = weighted.groupBy("l_partkey").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    bundle = F.pmod(F.xxhash64("o_custkey", "l_partkey"), F.ceil(F.col("articles") / BUNDLE_ARTICLES))
-    similar = (
-        lookup(weighted, lengths, "l_partkey")
-        .groupBy("o_custkey", bundle)
-        .agg(F.collect_list(F.struct("l_partkey", (F.col("weight") / F.col("length")).alias("weight"))).alias("bundle"))
-        .select(F.inline("bundle"), "bundle")
-        .select("l_partkey", "weight", F.inline("bundle").alias("neighbour", "neighbour_weight"))
-        .where(F.col("l_partkey") != F.col("neighbour"))
-        .groupBy("l_partkey", "neighbour")
-        .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity"))
+    personal = checkpointed(_best_unbought(liked, purchases, count))
+
+    wanting = customers.join(personal.where(F.col("position") == count), "o_custkey", "anti")
+    popular = _best_unbought(_bestsellers(purchases, wanting, count), purchases, count)
+    candidates = personal.unionByName(popular).groupBy("o_custkey", "l_partkey").agg(F.max("score").alias("score"))
+    return _best(candidates, count).select("o_custkey", "position", "l_partkey")
+
+
+def _companions(purchases: DataFrame, favourites: DataFrame) -> DataFrame:
+    """For each favourite, the articles that make up the greatest ``share`` of what its fans buy.
+
+    Shares are whole millionths, so their sums and the ranking don't depend on the order in which tasks finish.
+    """
+    fans = favourites.groupBy("favourite").agg((F.sum("liking") + PRIOR_LINES).alias("support"))
+    bought_by_fans = (
+        lookup(purchases, favourites, "o_custkey", "inner")
+        .groupBy("favourite", "l_partkey")
+        .agg(F.expr("sum(bigint(1e6 * liking * lines / all_lines)) AS weight"))
     )
-    return top_rows(similar, ["l_partkey"], ["similarity DESC", "neighbour"], NEIGHBOURS).drop("position")
+    strongest = top_rows(bought_by_fans, ["favourite"], ["weight DESC", "xxhash64(favourite, l_partkey)"], COMPANIONS)
+    return strongest.join(fans, "favourite").selectExpr("favourite", "l_partkey", "weight DIV support AS share")
 
 
 def _bestsellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
@@ -70,13 +71,13 @@ def _bestsellers(purchases: DataFrame, customers: DataFrame, count: int) -> Data
     """
     buyers = purchases.groupBy("l_partkey").count()
     ranked = with_running_total(buyers, [F.desc("count"), "l_partkey"], "count")
-    pages = ranked.select("l_partkey", (-F.col("position")).alias("score"), F.ceil(F.col("position") / count).alias("page"))
-    needed = F.sequence(F.lit(1), F.ceil(F.col("articles") / count) + 1)
-    return lookup(customers.select("o_custkey", F.explode(needed).alias("page")), pages, "page", "inner").drop("page")
+    pages = ranked.selectExpr("l_partkey", "-position AS score", f"ceil(position / {count}) AS page")
+    needed = customers.selectExpr("o_custkey", f"explode(sequence(1, ceil(articles / {count}) + 1)) AS page")
+    return lookup(needed, pages, "page", "inner").drop("page")
 
 
-def _unbought(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
-    return candidates.join(purchases, ["o_custkey", "l_partkey"], "anti")
+def _best_unbought(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    return _best(candidates.join(purchases, ["o_custkey", "l_partkey"], "anti"), count)
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:

@@ -28,7 +28,7 @@ class Model:
 
     def __getitem__(self, name: str) -> Entity:
         if name not in self._entities:
-            raise KeyError(f"no entity '{name}' is declared")
+            raise DeclarationError([f"no entity '{name}' is declared"])
         return self._entities[name]
 
     @property

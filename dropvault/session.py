@@ -22,15 +22,21 @@ Columns = Mapping[str, str]
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Joins count on adaptive execution to split a heavy key, and to broadcast a side only once its size is known.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs hundreds of stages, many of them alike. This way Spark compiles each kind once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(app_name: str = "dropvault", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on. Master and sizing come from spark-submit or ``settings``."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-    }
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session for the warehouse's jobs. Master and sizing come from spark-submit or ``settings``."""
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -94,3 +94,11 @@ class Warehouse:
     def read_mart(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named mart tables as they are now."""
         return {name: self.mart(name).read() for name in names}
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written, by a name that is unique: ``landing_orders``, ``hub_order``, ``dim_date``."""
+        tables = {}
+        for commits in (self.root / "*" / "*" / "_commits").matches():
+            layer, name = commits.split("/")[-3:-1]
+            tables[f"{layer}_{name}" if layer in ("landing", "quarantine") else name] = Table(self.root / layer / name)
+        return {name: table for name, table in tables.items() if table.exists()}

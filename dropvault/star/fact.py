@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 from dropvault.functions.calendar import date_key
 from dropvault.functions.hashing import hash_key
 from dropvault.functions.measures import charge, net_revenue, total
+from dropvault.functions.text import none_null
 from dropvault.operators.history import ARRIVAL_ORDER, last_rows
 from dropvault.operators.joins import in_period, lookup
 from dropvault.star.dimensions import Tables, latest
 
 FACT = "fct_order_line"
 
-# The vault tables that the fact reads, each with its column for the order.
-FACT_INPUTS = {
-    "sat_lineitem": "l_orderkey",
-    "lnk_lineitem": "l_orderkey",
-    "sat_order": "o_orderkey",
-    "lnk_order_customer": "o_orderkey",
-}
-
 _LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
 
@@ -30,15 +23,18 @@ def fct_order_line(vault: Tables) -> DataFrame:
     """One row per line version and per customer ever given for its order, with the order's last header."""
     headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", *_ORDER_HEADER)
     customers = vault["lnk_order_customer"].select("o_orderkey", "o_custkey")
-    return _fact_rows(vault, lookup(headers, customers, "o_orderkey"))
+    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY), _LINE_KEY, "semi")
+    return _fact_rows(lines, lookup(headers, customers, "o_orderkey"))
 
 
 def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
     """As ``fct_order_line``, but a line version sees only what was known of its order in its own load.
 
-    These are the rows that appending month by month gives, however many months are appended at once.
+    These are the rows that appending month by month gives, however many months are appended at once. A version
+    has its row in the line link just if its key is whole, so a month needn't be joined to that link's whole history.
     """
-    return _fact_rows(vault, _order_periods(vault), where=in_period("load_id", "known_from", "known_until"))
+    lines = vault["sat_lineitem"].where(none_null(_LINE_KEY))
+    return _fact_rows(lines, _order_periods(vault), where=in_period("load_id", "known_from", "known_until"))
 
 
 def revenue_by_nation_and_month(star: Tables) -> DataFrame:
@@ -74,9 +70,8 @@ def _order_periods(vault: Tables) -> DataFrame:
     return lookup(periods.select("*", "header.*"), customers, "o_orderkey", where="linked_from <= known_from")
 
 
-def _fact_rows(vault: Tables, orders: DataFrame, where: str = "true") -> DataFrame:
-    """The versions of the link's lines with their ``orders``. Dimension keys are hashed after the last shuffle."""
-    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY), _LINE_KEY, "semi")
+def _fact_rows(lines: DataFrame, orders: DataFrame, where: str = "true") -> DataFrame:
+    """Line versions with their ``orders``. The dimension keys are hashed after the last shuffle."""
     lines = lookup(lines, orders.selectExpr("*", "o_orderkey AS co_order"), {"l_orderkey": "o_orderkey"}, where=where)
     derived = {
         "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),

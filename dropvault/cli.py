@@ -140,6 +140,14 @@ def _sql(args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the many small files that streams leave in vault tables."""
+    warehouse = _warehouse(args)
+    for target in warehouse.model.vault_tables(args.entity):
+        table = warehouse.vault(target.name)
+        table.replace(table.read())
+
+
 def _unused(args: Namespace) -> None:
     """List the folders of replaced and failed writes, which may be removed while no job is running."""
     for table in _warehouse(args).stored_tables().values():
@@ -197,6 +205,7 @@ _COMMANDS = {
     "verify": (_verify, "--warehouse --load-id --output --model"),
     "revenue": (_revenue, "--warehouse --output --model"),
     "sql": (_sql, "statement --warehouse --output --model"),
+    "compact": (_compact, "--warehouse --entity --model"),
     "unused": (_unused, "--warehouse --model"),
     "validate": (_validate, "--model"),
     "jobs": (_jobs, ""),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.text import none_null, normalized
-from dropvault.operators.joins import lookup
+from dropvault.operators.joins import broadcast_if_small, lookup
 from dropvault.session import checkpointed
 
 # What is known at the time of ordering and makes a delivery faster or slower.
@@ -55,7 +55,10 @@ def fit_lateness(lines: DataFrame) -> LatenessModel:
         return LatenessModel({}, 0.0, {})
 
     extra_days = F.sum(F.col("days") - usual_days) / (F.count("*") + PRIOR_LINES)
-    effects = {factor: examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")) for factor in FACTORS}
+    effects = {
+        factor: broadcast_if_small(examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")))
+        for factor in FACTORS
+    }
     # The features take a bounded number of values, so the regression iterates over their counts and not over lines.
     cases = checkpointed(_with_extra_days(examples, effects).groupBy(*_FEATURES, "label").count())
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.text import none_null, normalized
-from dropvault.operators.joins import lookup, lookup_as_of
+from dropvault.operators.joins import broadcast_if_small, lookup, lookup_as_of
 
 LINE = ("load_id", "source_row", "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 
@@ -68,7 +68,7 @@ def alerts(measured: DataFrame, ranges: DataFrame) -> DataFrame:
     excess = F.greatest(F.col("low") - F.col("value"), F.col("value") - F.col("high")) / width
     detail = F.format_string("%s is %.2f, usually %.2f to %.2f", "measure", "value", "low", "high")
     return (
-        lookup(measured, ranges, ["measure", "peers"], "inner")
+        lookup(measured, broadcast_if_small(ranges), ["measure", "peers"], "inner")
         .where(excess > TOLERANCE)
         .groupBy(*LINE)
         .agg(

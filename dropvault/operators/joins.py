@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropvault.session import checkpointed
 from dropvault.sources.folders import reads_little
 
-BROADCAST_ROW_LIMIT = 250_000
+BROADCAST_ROW_LIMIT = 500_000
 
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
@@ -61,15 +62,13 @@ def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Narrow ``rows`` marked for broadcast if there are at most ``row_limit``, else left to be shuffled.
+    """Narrow ``rows`` computed once, and marked for broadcast if there are at most ``row_limit``.
 
     This is for a small summary of a large input, whose size Spark would learn only after it had already
-    shuffled the other side of the join.
+    shuffled the other side of the join. A summary that turns out large is joined by a shuffle as usual.
     """
-    head = rows.limit(row_limit + 1).toArrow()
-    if head.num_rows > row_limit:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= row_limit else rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.operators.history import top_rows
-from dropvault.operators.joins import lookup
+from dropvault.operators.joins import broadcast_if_small, lookup
 from dropvault.session import checkpointed
 
 TILE_ITEMS = 128
@@ -25,14 +25,14 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile_items: int = TILE_I
     several times, so it should be stored.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > tile_items)
-    in_large = checkpointed(lookup(members, large, "group", "inner"))
+    large = broadcast_if_small(sizes.where(F.col("size") > tile_items))
+    in_large = lookup(members, large, "group", "inner")
     held_back = (
         top_rows(in_large, ["item"], ["size DESC", "group"], min_shared - 1)
         .groupBy("item")
         .agg(F.collect_list("group").alias("held_back"))
     )
-    items = checkpointed(
+    items = broadcast_if_small(
         members.groupBy("item")
         .agg(F.count("*").alias("groups"))
         .where(F.col("groups") >= min_shared)
@@ -70,13 +70,13 @@ def _meetings(prefixes: DataFrame, tile_items: int) -> DataFrame:
     A large group is cut into tiles that meet each other in different tasks, so no row and no task holds a whole one.
     """
     tile_count = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
-    tiles = prefixes.groupBy("group", F.pmod(F.xxhash64("item"), tile_count).alias("tile")).agg(
+    tiles = prefixes.groupBy("group", "size", F.pmod(F.xxhash64("item"), tile_count).alias("tile")).agg(
         F.collect_list(F.struct("item", F.size("held_back").alias("unseen"))).alias("items")
     )
-    earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
-    visitors = tiles.where(F.col("tile") > 0).select("group", earlier_tiles.alias("tile"), F.col("items").alias("others"))
-    within = tiles.select("items", F.col("items").alias("others"), F.lit(True).alias("is_one_tile"))
-    across = tiles.join(visitors, ["group", "tile"]).select("items", "others", F.lit(False))
+    within = tiles.selectExpr("items", "items AS others", "true AS is_one_tile")
+    of_large = tiles.where(F.isnotnull("size"))
+    visitors = of_large.where("tile > 0").selectExpr("group", "explode(sequence(0, tile - 1)) AS tile", "items AS others")
+    across = of_large.join(visitors, ["group", "tile"]).selectExpr("items", "others", "false")
     return (
         within.union(across)
         .select(F.explode("items").alias("one"), "others", "is_one_tile")

@@ -12,7 +12,7 @@ from dropvault.functions.hashing import fingerprint, key_text
 from dropvault.functions.measures import charge, total
 from dropvault.functions.text import none_null
 from dropvault.model import Entity, Model
-from dropvault.operators.joins import union_all, union_labelled
+from dropvault.operators.joins import broadcast_if_small, lookup, union_all, union_labelled
 from dropvault.vault.staging import versions
 
 TOTAL_TOLERANCE = Decimal("0.01")
@@ -42,9 +42,14 @@ def key_statistics(landing: Mapping[str, DataFrame], model: Model) -> DataFrame:
 
 
 def version_clashes(landed: DataFrame, entity: Entity) -> DataFrame:
-    """The keys that have several versions within one load, with the rows between which they lie."""
+    """The keys that have several versions within one load, with the rows between which they lie.
+
+    Only a key that some load repeats can clash, so the attributes of all other keys are neither shuffled nor hashed.
+    """
+    landed = landed.withColumn("key_digest", fingerprint(entity.typed(entity.key)))
+    repeated = landed.groupBy("key_digest", "load_id").count().where(F.col("count") > 1).select("key_digest")
     return (
-        versions(landed, entity)
+        versions(lookup(landed, broadcast_if_small(repeated), "key_digest", "semi"), entity)
         .rows.groupBy(*entity.key, "load_id")
         .agg(F.count("*").alias("versions"), F.min("load_row").alias("first_row"), F.max("load_row").alias("last_row"))
         .where(F.col("versions") > 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,8 +32,12 @@ SETTINGS = {
     # A load runs hundreds of stages, many of them alike. This way Spark compiles each kind once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Streams checkpoint in every batch, so Spark has to drop the checkpoints that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CHECKPOINT_LOCK = threading.Lock()
+
 
 def build_session(app_name: str = "dropvault", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the warehouse's jobs. Master and sizing come from spark-submit or ``settings``."""
@@ -45,11 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dropvault-"))
+    with _CHECKPOINT_LOCK:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -97,3 +100,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns)
     if not rows:
         return no_rows(spark, columns)
     return spark.createDataFrame(pa.table(dict(zip(columns, map(list, zip(*rows))))), ddl(columns))
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = Folder(spark, tempfile.gettempdir()) / f"dropvault-{uuid.uuid4().hex}"
+    folder.create_temporary()
+    return folder.path

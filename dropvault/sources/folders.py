@@ -1,17 +1,17 @@
-"""Folders on any file system that Spark can reach (HDFS, object stores, local disk)."""
+"""Folders on any file system that Spark can reach (HDFS, object stores, local disk), and the size of inputs.
+
+PySpark has no API for either, so this is the one module that calls into the JVM.
+"""
 
 from __future__ import annotations
 
 import uuid
 from functools import cached_property, lru_cache
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = 16 * 2**20
 
-_SMALL_INPUT_FILES = 64
-
 
 class Folder:
     """A path with the few metadata operations that the DataFrame API lacks."""
@@ -76,17 +76,12 @@ class Folder:
 
 
 def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether ``rows`` come from a few files of at most ``share`` times ``SMALL_INPUT_BYTES`` in all.
+    """Whether Spark, going by the sizes of the files, puts ``rows`` at no more than ``share`` of ``SMALL_INPUT_BYTES``.
 
     Some steps take an extra pass over their input to spread or narrow the work. That doesn't pay for input that a
-    single task handles with ease.
+    single task handles with ease. The answer never changes a result, and is no for input of unknown size.
     """
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    path_class, settings = _hadoop(rows.sparkSession)
-    paths = (path_class(unquote(file)) for file in files)
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths) <= share * SMALL_INPUT_BYTES
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= share * SMALL_INPUT_BYTES
 
 
 @lru_cache(maxsize=4)

@@ -104,8 +104,8 @@ def _with_geography(vault: Tables, subject: str, key: str, nation_key: str) -> D
     nations = latest(vault["sat_nation"], "n_nationkey").selectExpr("n_nationkey", "n_name AS ds_nation")
     regions = latest(vault["sat_region"], "r_regionkey").selectExpr("r_regionkey", "r_name AS ds_region")
     in_region = latest(vault["lnk_nation_region"], "n_nationkey").select("n_nationkey", "n_regionkey")
-    geography = lookup(nations.join(in_region, "n_nationkey", "left"), regions, {"n_regionkey": "r_regionkey"})
+    in_nation = latest(vault[f"lnk_{subject}_nation"], key).selectExpr(key, f"{nation_key} AS n_nationkey")
 
-    in_nation = latest(vault[f"lnk_{subject}_nation"], key).select(key, nation_key)
     placed = vault[f"hub_{subject}"].select(f"hk_{subject}", key).join(in_nation, key, "left")
-    return lookup(placed, geography, {nation_key: "n_nationkey"})
+    placed = lookup(lookup(placed, nations, "n_nationkey"), in_region, "n_nationkey")
+    return lookup(placed, regions, {"n_regionkey": "r_regionkey"})

@@ -23,7 +23,8 @@ def fct_order_line(vault: Tables) -> DataFrame:
     """One row per line version and per customer ever given for its order, with the order's last header."""
     headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", *_ORDER_HEADER)
     customers = vault["lnk_order_customer"].select("o_orderkey", "o_custkey")
-    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY), _LINE_KEY, "semi")
+    # The link is as long as the fact, but its keys compress so well that Spark could take it for a small table.
+    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY).hint("merge"), _LINE_KEY, "semi")
     return _fact_rows(lines, lookup(headers, customers, "o_orderkey"))
 
 
@@ -40,7 +41,8 @@ def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
 def revenue_by_nation_and_month(star: Tables) -> DataFrame:
     """Order lines and net revenue by the customer's nation and the order's month, sorted."""
     customers = star["dim_customer"].where("fl_is_current").select("id_customer", "ds_nation")
-    days = star["dim_date"].select("id_date", "qt_year", "qt_month")
+    # The calendar has at most one row per day, however large the fact grows.
+    days = F.broadcast(star["dim_date"].select("id_date", "qt_year", "qt_month"))
     facts = lookup(star[FACT], customers, {"fk_customer": "id_customer"}, "inner")
     return (
         lookup(facts, days, {"fk_order_date": "id_date"}, "inner")

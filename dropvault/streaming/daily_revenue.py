@@ -20,6 +20,10 @@ DAILY_REVENUE = "sum_daily_revenue"
 _EVENT_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _COUNTS = ("line_count", "order_count", "priced_lines")
 
+# What the two streams must carry.
+ORDER_COLUMNS = ("o_orderkey", "o_orderdate", *LOAD_ORDER)
+LINE_COLUMNS = (*_EVENT_KEY, "l_extendedprice", "l_discount", *LOAD_ORDER)
+
 
 def keep_daily_revenue(
     warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None

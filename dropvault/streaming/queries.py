@@ -7,6 +7,7 @@ again from its stored progress for the second. Streams that accept any order get
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.csv_drops import RestoredDrops
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.current_rows import current_table, keep_current
-from dropvault.streaming.daily_revenue import DAILY_REVENUE, keep_daily_revenue
+from dropvault.streaming.daily_revenue import DAILY_REVENUE, LINE_COLUMNS, ORDER_COLUMNS, keep_daily_revenue
 from dropvault.streaming.landing import land_files
 from dropvault.streaming.lateness import ORDER_LATENESS, monitor_lateness
 from dropvault.streaming.runner import Inbox
@@ -45,67 +46,53 @@ def stream_land_orders(spark: SparkSession, folder: str, split_at: str = DEFAULT
 def stream_order_hub_and_link(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:
     """Feed the order hub and the order-customer link continuously, and return each order with its customers."""
     warehouse, tables = Warehouse.scratch(spark), ["hub_order", "lnk_order_customer"]
-    _replay(
-        Archive(spark, folder),
-        ["orders"],
-        _oldest_first(split_at),
-        lambda orders: feed_vault(warehouse, "orders", orders, tables),
-    )
+    orders = Archive(spark, folder).landed("orders").drop(*warehouse.model["orders"].attributes)
+    _replay([orders], _oldest_first(split_at), partial(feed_vault, warehouse, "orders", tables=tables))
     hub, link = warehouse.read_vault(tables).values()
-    customers = link.selectExpr("hk_order", "hk_customer", "hk_order_customer", "load_dts AS link_load_dts")
-    return lookup(hub, customers, "hk_order").selectExpr(
+    customers = link.selectExpr("o_orderkey", "hk_customer", "hk_order_customer", "load_dts AS link_load_dts")
+    return lookup(hub, customers, "o_orderkey").selectExpr(
         "hk_order", "hk_customer", "hk_order_customer", "load_dts AS hub_load_dts", "link_load_dts"
     )
 
 
 def stream_sat_supplier(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:
     """Historise suppliers continuously, and return their satellite."""
-    warehouse = Warehouse.scratch(spark)
-    _replay(
-        Archive(spark, folder),
-        ["supplier"],
-        _oldest_first(split_at),
-        lambda suppliers: feed_vault(warehouse, "supplier", suppliers, ["sat_supplier"]),
-    )
+    warehouse, suppliers = Warehouse.scratch(spark), Archive(spark, folder).landed("supplier")
+    _replay([suppliers], _oldest_first(split_at), partial(feed_vault, warehouse, "supplier", tables=["sat_supplier"]))
     return warehouse.vault("sat_supplier").read().select(warehouse.model.vault_table("sat_supplier").shown_columns)
 
 
 def stream_current_offers_upsert(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:
     """Keep and return the current stock and cost of every offer."""
-    warehouse = Warehouse.scratch(spark)
-    offers = warehouse.model["partsupp"]
-    _replay(Archive(spark, folder), ["partsupp"], _newest_first(split_at), lambda rows: keep_current(warehouse, offers, rows))
-    return current_table(warehouse, offers).read().drop("load_row")
+    warehouse, offers = Warehouse.scratch(spark), Archive(spark, folder).landed("partsupp")
+    _replay([offers], _newest_first(split_at), partial(keep_current, warehouse, warehouse.model["partsupp"]))
+    return current_table(warehouse, warehouse.model["partsupp"]).read().drop("load_row")
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:
     """Keep and return lines, orders and net revenue by order date."""
-    warehouse = Warehouse.scratch(spark)
-    _replay(
-        Archive(spark, folder),
-        ["orders", "lineitem"],
-        _newest_first(split_at),
-        lambda orders, lines: keep_daily_revenue(warehouse, orders, lines),
-    )
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    tables = [archive.landed("orders").select(*ORDER_COLUMNS), archive.landed("lineitem").select(*LINE_COLUMNS)]
+    _replay(tables, _newest_first(split_at), partial(keep_daily_revenue, warehouse))
     return warehouse.mart(DAILY_REVENUE).read().drop("priced_lines")
 
 
 def stream_order_lateness_monitor(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:
     """Keep and return how many order rows each load brought for earlier months."""
     warehouse = Warehouse.scratch(spark)
-    _replay(Archive(spark, folder), ["orders"], _newest_first(split_at), lambda orders: monitor_lateness(warehouse, orders))
+    orders = Archive(spark, folder).landed("orders").select("load_id", "o_orderkey", "o_orderdate", "o_totalprice")
+    _replay([orders], _newest_first(split_at), partial(monitor_lateness, warehouse))
     return warehouse.mart(ORDER_LATENESS).read()
 
 
-def _replay(
-    archive: Archive, entities: Sequence[str], waves: Sequence[Column], start_stream: Callable[..., StreamingQuery]
-) -> None:
-    """Send each wave of archived rows to one inbox per entity, and run the stream over them until it has caught up."""
-    inboxes = [Inbox(scratch_folder(archive.spark, "inbox"), archive.model[name]) for name in entities]
+def _replay(tables: Sequence[DataFrame], waves: Sequence[Column], start: Callable[..., StreamingQuery]) -> None:
+    """Send each wave of archived rows to one inbox per table, and run the stream over them until it has caught up."""
+    spark = tables[0].sparkSession
+    inboxes = [Inbox(scratch_folder(spark, "inbox"), dict(rows.dtypes)) for rows in tables]
     for wave in waves:
-        deliveries = {inbox: archive.landed(inbox.entity.name).where(wave) for inbox in inboxes}
-        concurrently(archive.spark, lambda delivery: Inbox.send(*delivery), deliveries.items())
-        start_stream(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        deliveries = [(inbox, rows.where(wave)) for inbox, rows in zip(inboxes, tables)]
+        concurrently(spark, lambda delivery: Inbox.send(*delivery), deliveries)
+        start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
 
 
 def _oldest_first(split_at: str) -> list[Column]:

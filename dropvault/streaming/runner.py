@@ -7,26 +7,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dropvault.model import Entity
-from dropvault.session import ddl
+from dropvault.session import Columns, ddl
 from dropvault.sources.folders import Folder
 from dropvault.sources.warehouse import Warehouse
 
 
 class Inbox:
-    """A folder in which an entity's landed rows arrive as Parquet files."""
+    """A folder in which landed rows arrive as Parquet files, with the given columns."""
 
-    def __init__(self, folder: Folder, entity: Entity):
+    def __init__(self, folder: Folder, columns: Columns):
         self.folder = folder
-        self.entity = entity
+        self.columns = columns
 
     def send(self, rows: DataFrame) -> None:
         """Put landed rows into the inbox."""
-        rows.select(*self.entity.landing_columns).write.mode("append").parquet(self.folder.path)
+        rows.select(*self.columns).write.mode("append").parquet(self.folder.path)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The arriving rows, oldest file first and at most ``max_files`` to a batch."""
-        reader = self.folder.spark.readStream.schema(ddl(self.entity.landing_columns))
+        reader = self.folder.spark.readStream.schema(ddl(self.columns))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(self.folder.path)

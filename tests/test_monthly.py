@@ -77,6 +77,8 @@ def test_a_second_month_is_historised_a_rerun_adds_nothing_and_a_refresh_goes_ba
     replaced = "SELECT c_custkey FROM dim_customer JOIN stg_customer ON id_customer = hk_customer WHERE NOT fl_is_current"
     assert result("sql", replaced) == [(key,) for key in REALLY_CHANGED]
 
+    command("compact", "--entity", "customer")
+    assert len(warehouse.vault("sat_customer").folders()) == 1
     command("run", "--drops", drops, "--load-id", "202601")
     assert sizes(warehouse) == second
 

@@ -39,7 +39,7 @@ def stream(spark, awkward_archive):
     """An entity's archived rows as a stream with one batch per condition."""
 
     def in_batches(name: str, batches: list[str]):
-        inbox = Inbox(scratch_folder(spark, "inbox"), MODEL[name])
+        inbox = Inbox(scratch_folder(spark, "inbox"), MODEL[name].landing_columns)
         for batch in batches:
             inbox.send(Archive(spark, awkward_archive).landed(name).where(batch).coalesce(1))
         return inbox.stream(max_files=1)

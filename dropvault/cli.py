@@ -142,9 +142,7 @@ def _sql(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Merge the many small files that streams leave in vault tables."""
-    warehouse = _warehouse(args)
-    for target in warehouse.model.vault_tables(args.entity):
-        table = warehouse.vault(target.name)
+    for table in _warehouse(args).vault_tables(args.entity):
         table.replace(table.read())
 
 

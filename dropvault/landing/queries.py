@@ -35,7 +35,7 @@ def ingest_resume(spark: SparkSession, folder: str, stopped_in: str = "202512")
     restarted = Warehouse(spark, warehouse.root)
     with suppress(IngestFailed):
         catch_up(restarted, drops)
-    landed = rows_by_load({entity.name: restarted.landing(entity) for entity in entities})
+    landed = rows_by_load([restarted.landing(entity) for entity in entities])
     return landed.selectExpr("table_name AS entity", "load_id", "row_count AS landed_rows")
 
 

@@ -32,13 +32,15 @@ SELECT {", ".join(MODEL["lineitem"].columns)}, {_ORIGIN} FROM {parsed_lines("lin
 """
 
 CSV_REJECT_REPORT = union(
-    f"SELECT file_name, line_no, entity, line, reason, column_name FROM {parsed_lines(entity.name)} WHERE reason NOTNULL"
+    f"""SELECT file_name, line_no, entity, line, reason, column_name
+    FROM {parsed_lines(entity.name)} WHERE reason IS NOT NULL"""
     for entity in MODEL.declared
 )
 
 CSV_HEADER_DRIFT = f"""
 WITH declared(entity, names) AS (VALUES {", ".join(f"('{e.name}', {list(e.columns)})" for e in MODEL.declared)}),
-headers AS (SELECT file_name, names, split(line, ',') AS found FROM csv_lines JOIN declared USING (entity) WHERE line_no = 1)
+headers AS (SELECT file_name, names, split(line, ',') AS found FROM csv_lines JOIN declared USING (entity)
+    WHERE line_no = 1)
 SELECT file_name, i::INT AS position, names[i] AS expected_name, found[i] AS found_name,
     (SELECT count(*) FROM csv_lines c WHERE c.file_name = h.file_name AND line_no > 1) AS data_lines
 FROM (SELECT *, unnest(generate_series(1, greatest(len(names), len(found)))) AS i FROM headers) h

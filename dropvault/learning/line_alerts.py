@@ -63,7 +63,7 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
 
 
 def alerts(measured: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The lines with unusual measures: those as ``reasons``, and as ``score`` how many range widths the worst is out."""
+    """The lines with unusual measures as their ``reasons``; ``score`` is how many range widths the worst is out."""
     width = F.coalesce(F.nullifzero(F.col("high") - F.col("low")), F.lit(1.0))
     excess = F.greatest(F.col("low") - F.col("value"), F.col("value") - F.col("high")) / width
     detail = F.format_string("%s is %.2f, usually %.2f to %.2f", "measure", "value", "low", "high")

@@ -19,7 +19,7 @@ DEFAULT_MONTH = date(2026, 1, 1)
 
 
 def late_delivery_model(spark: SparkSession, folder: str, since: date = DEFAULT_MONTH) -> DataFrame:
-    """For each promised line ordered on or after a day, the probability of a late receipt, learned from earlier ones."""
+    """For each promised line ordered on or after a day, how likely a late receipt is, learned from earlier ones."""
     archive = Archive(spark, folder)
     promised = _dated_lines(archive).where(F.isnotnull("l_commitdate"))
     model = fit_lateness(promised.where(F.col("o_orderdate") < since))

@@ -29,7 +29,7 @@ def edges_by_shared_value(members: DataFrame, node: str, value: list[str]) -> Da
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """For bigint edges ``a`` - ``b``: each ``node`` that has a neighbour, and as ``component`` one node of its component.
+    """For bigint edges ``a`` - ``b``: each ``node`` that has a neighbour, and the node that names its ``component``.
 
     Which node names a component is arbitrary. No task holds much more than ``edges_in_memory`` edges at a time.
     """
@@ -57,7 +57,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """For each ``node``, the ``component`` that it merges into: the node of least priority that it was seen to reach."""
+    """For each ``node``, the ``component`` that it merges into: the node of least priority that it reached."""
 
     def leaders(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, a_priority, b_priority = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
@@ -72,7 +72,7 @@ def _merges(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         return pa.record_batch({"node": nodes, "leader": nodes[leader], "priority": priorities[leader]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
@@ -86,6 +86,6 @@ def _merges(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     # For a given seed the hash of a bigint is one-to-one, so no two nodes have the same priority.
     prioritized = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
     seen = prioritized.toDF("a", "b", "a_priority", "b_priority").mapInArrow(
-        contract, "node bigint, leader bigint, priority bigint"
+        merge_in_chunks, "node bigint, leader bigint, priority bigint"
     )
     return checkpointed(seen.groupBy("node").agg(F.min_by("leader", "priority").alias("component")))

@@ -75,7 +75,8 @@ def _meetings(prefixes: DataFrame, tile_items: int) -> DataFrame:
     )
     within = tiles.selectExpr("items", "items AS others", "true AS is_one_tile")
     of_large = tiles.where(F.isnotnull("size"))
-    visitors = of_large.where("tile > 0").selectExpr("group", "explode(sequence(0, tile - 1)) AS tile", "items AS others")
+    earlier_tiles = "explode(sequence(0, tile - 1)) AS tile"
+    visitors = of_large.where("tile > 0").selectExpr("group", earlier_tiles, "items AS others")
     across = of_large.join(visitors, ["group", "tile"]).selectExpr("items", "others", "false")
     return (
         within.union(across)

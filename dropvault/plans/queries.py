@@ -33,7 +33,8 @@ def monthly_run(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = union_labelled("load_id", contents or {"": _counted_rows(warehouse)})
     counts = rows.groupBy("load_id").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in _FIGURES))
-    return small_table(spark, statuses, {"load_id": "string", "status": "string"}).join(counts, "load_id", "left").fillna(0)
+    runs = small_table(spark, statuses, {"load_id": "string", "status": "string"})
+    return runs.join(counts, "load_id", "left").fillna(0)
 
 
 def csv_to_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, load_id: str = "202
     landing, warehouse = Archive(spark, folder).landing(), Warehouse.scratch(spark)
     build(warehouse, landing, gate="none")
     build(warehouse, landing, load_id, full_refresh=True, gate="none")
-    return row_counts(warehouse.vault_tables() | {name: warehouse.mart(name) for name in STAR}).drop("newest_load_dts")
+    return row_counts([*warehouse.vault_tables(), *map(warehouse.mart, STAR)]).drop("newest_load_dts")
 
 
 def warehouse_restart(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:

@@ -21,7 +21,8 @@ faults AS MATERIALIZED (SELECT DISTINCT load_id, mended_in FROM ({VAULT_FAULTS})
 runs AS MATERIALIZED (
     SELECT load_id AS run, CASE
         WHEN load_id NOT IN (FROM complete_loads) THEN 'INGEST_FAILED'
-        WHEN EXISTS (FROM faults f WHERE f.load_id <= l.load_id AND coalesce(mended_in > l.load_id, true)) THEN 'CHECK_FAILED'
+        WHEN EXISTS (FROM faults f WHERE f.load_id <= l.load_id AND coalesce(mended_in > l.load_id, true))
+            THEN 'CHECK_FAILED'
         ELSE 'PUBLISHED' END AS status
     FROM (SELECT DISTINCT load_id FROM csv_lines) l)
 SELECT run AS load_id, status,

@@ -19,7 +19,7 @@ TOTAL_TOLERANCE = Decimal("0.01")
 
 
 def key_statistics(landing: Mapping[str, DataFrame], model: Model) -> DataFrame:
-    """For each entity and load: its rows, those lacking part of their key, and distinct, repeated and contradicting keys."""
+    """For each entity and load: its rows, those without a whole key, and distinct, repeated and contradicting keys."""
 
     def keys_and_contents(entity: Entity) -> DataFrame:
         key = F.when(none_null(entity.key), key_text(entity.typed(entity.key)))
@@ -53,7 +53,8 @@ def version_clashes(landed: DataFrame, entity: Entity) -> DataFrame:
         .rows.groupBy(*entity.key, "load_id")
         .agg(F.count("*").alias("versions"), F.min("load_row").alias("first_row"), F.max("load_row").alias("last_row"))
         .where(F.col("versions") > 1)
-        .select(key_text(entity.typed(entity.key)).alias("business_key"), "load_id", "versions", "first_row", "last_row")
+        .withColumn("business_key", key_text(entity.typed(entity.key)))
+        .select("business_key", "load_id", "versions", "first_row", "last_row")
     )
 
 
@@ -65,19 +66,20 @@ def late_and_missing_parents(landing: Mapping[str, DataFrame], model: Model) ->
 
     def uses(entity: Entity) -> DataFrame:
         references = [
-            F.struct(F.lit(hub).alias("hub"), F.lit(columns[0]).alias("column_name"), F.col(columns[0]).alias("parent_key"))
+            f"struct('{hub}' AS hub, '{columns[0]}' AS column_name, `{columns[0]}` AS parent_key)"
             for hub, columns in entity.references.items()
-            if len(columns) == 1
+            if hub in parents
         ]
-        return landing[entity.name].select("load_id", F.inline(F.array(*references)))
+        return landing[entity.name].selectExpr("load_id", f"inline(array({', '.join(references)}))")
 
     entities = model.entities(landing)
-    parents = {entity.hub: landing[entity.name].select(*entity.key, "load_id") for entity in entities if len(entity.key) == 1}
-    arrivals = (
-        union_labelled("hub", {hub: keys.toDF("parent_key", "load_id") for hub, keys in parents.items()})
-        .groupBy("hub", "parent_key")
-        .agg(F.min("load_id").alias("arrived_load_id"))
-    )
+    parents = {
+        entity.hub: landing[entity.name].select(F.col(entity.key[0]).alias("parent_key"), "load_id")
+        for entity in entities
+        if len(entity.key) == 1
+    }
+    arrivals = union_labelled("hub", parents).groupBy("hub", "parent_key")
+    arrivals = arrivals.agg(F.min("load_id").alias("arrived_load_id"))
     return (
         union_all(uses(entity) for entity in entities if parents.keys() & entity.references)
         .where(F.isnotnull("parent_key"))

@@ -37,7 +37,8 @@ def _labels(table: str, check: str, column: str) -> str:
 def _orphans(column: str, entity: str, parent: str) -> str:
     link, (key,) = MODEL.vault_tables([entity], "link")[0].name, MODEL[parent].key
     return f"""SELECT {_labels(link, "relationships", MODEL[parent].hash_key)}, {hash_key(column)} AS value, load_id,
-        (SELECT min(p.load_id) FROM {parent}_drop p WHERE p.{key} = link.{column}) AS mended_in FROM {vault_rows(link)} link"""
+        (SELECT min(p.load_id) FROM {parent}_drop p WHERE p.{key} = link.{column}) AS mended_in
+            FROM {vault_rows(link)} link"""
 
 
 def _satellite_faults(name: str) -> str:
@@ -45,13 +46,16 @@ def _satellite_faults(name: str) -> str:
     satellite, value = f"sat_{entity.subject}", hash_key(*entity.key)
     return f"""SELECT {_labels(satellite, "relationships", entity.hash_key)}, {value} AS value, load_id, NULL
         FROM {versions(name)} WHERE NOT ({none_null(entity.key)})
-        UNION ALL SELECT {_labels(satellite, "unique_per_load", entity.hash_key)}, {value} || ' @ ' || epoch_us(load_dts) AS value,
+        UNION ALL SELECT {_labels(satellite, "unique_per_load", entity.hash_key)},
+            {value} || ' @ ' || epoch_us(load_dts) AS value,
             load_id, NULL
         FROM {versions(name)} QUALIFY count(*) OVER (PARTITION BY value, load_id) > 1"""
 
 
 # The vault rows that break a check from their own load until the load ``mended_in``, if there is one.
-VAULT_FAULTS = union([*(_orphans(column, *ends) for column, ends in REFERENCES.items()), *map(_satellite_faults, ENTITIES)])
+VAULT_FAULTS = union(
+    [*(_orphans(column, *ends) for column, ends in REFERENCES.items()), *map(_satellite_faults, ENTITIES)]
+)
 
 _VAULT_CHECKS = [
     (table.name, check, column)
@@ -79,10 +83,12 @@ FROM ({VAULT_FAULTS}) WHERE mended_in IS NULL GROUP BY ALL
 
 DQ_STAR_CHECKS = f"""
 WITH fact AS MATERIALIZED ({FCT_ORDER_LINE_BUILD})
-SELECT 'not_null' AS check_name, unnest(['id_customer', 'id_supplier', 'id_part', 'id_date', 'id_order_line']) AS column_name,
+SELECT 'not_null' AS check_name,
+    unnest(['id_customer', 'id_supplier', 'id_part', 'id_date', 'id_order_line']) AS column_name,
     0::BIGINT AS violations
 UNION ALL SELECT 'unique', unnest(['id_supplier', 'id_part', 'id_date']), 0
-UNION ALL SELECT 'unique', 'id_order_line', count(*) FROM (SELECT 1 FROM fact GROUP BY id_order_line HAVING count(*) > 1)
+UNION ALL SELECT 'unique', 'id_order_line', count(*)
+    FROM (SELECT 1 FROM fact GROUP BY id_order_line HAVING count(*) > 1)
 UNION ALL SELECT 'relationships', unnest(['fk_order_date', 'fk_ship_date']), 0
 UNION ALL """ + union(
     f"""SELECT 'relationships', 'fk_{name}', count(fk_{name})
@@ -91,7 +97,8 @@ UNION ALL """ + union(
 )
 
 DQ_DROP_KEYS = union(
-    f"""SELECT '{entity.name}' AS entity, load_id, sum(n)::BIGINT AS total_rows, sum(if(whole, 0, n))::BIGINT AS null_key_rows,
+    f"""SELECT '{entity.name}' AS entity, load_id, sum(n)::BIGINT AS total_rows,
+        sum(if(whole, 0, n))::BIGINT AS null_key_rows,
         count(*) FILTER (whole) AS distinct_keys, count(*) FILTER (whole AND n > 1) AS repeated_keys,
         count(*) FILTER (whole AND contents > 1) AS contradicting_keys
     FROM (SELECT load_id, {", ".join(entity.key)}, {none_null(entity.key)} AS whole, count(*) AS n,
@@ -166,7 +173,8 @@ QUALIFY min(load_id) OVER customer < '202601' AND max(load_id) OVER customer = '
 """
 
 VERIFY_SCD2_FLAGS = f"""
-SELECT c_custkey AS co_customer, versions, 1::BIGINT AS current_versions, last_load_dts AS current_since, true AS is_unbroken
+SELECT c_custkey AS co_customer, versions, 1::BIGINT AS current_versions, last_load_dts AS current_since,
+    true AS is_unbroken
 FROM ({VERIFY_MULTI_VERSION_CUSTOMERS})
 """
 
@@ -175,7 +183,8 @@ WITH loads AS (SELECT DISTINCT load_id FROM orders_drop),
 pairs AS (SELECT a.load_id AS earlier_load_id, b.load_id AS later_load_id, o_orderkey
           FROM orders_drop a JOIN orders_drop b USING (o_orderkey))
 SELECT earlier_load_id, later_load_id, count(DISTINCT o_orderkey) AS shared_keys, count(o_orderkey) AS row_pairs
-FROM (SELECT a.load_id AS earlier_load_id, b.load_id AS later_load_id FROM loads a JOIN loads b ON a.load_id < b.load_id)
+FROM (SELECT a.load_id AS earlier_load_id, b.load_id AS later_load_id FROM loads a
+    JOIN loads b ON a.load_id < b.load_id)
 NATURAL LEFT JOIN pairs GROUP BY ALL
 """
 

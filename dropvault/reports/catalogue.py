@@ -66,7 +66,7 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 
 
 def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of articles that share at least ``min_orders`` orders. Lines may repeat; every order counts, however large.
+    """The pairs of articles that share at least ``min_orders`` orders, of any size. Lines may repeat.
 
     ``lift`` is how much more often that happens than if articles were ordered independently.
     """

@@ -62,7 +62,7 @@ def customers_per_supplier(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def revenue_quantiles(lines: DataFrame) -> DataFrame:
-    """About the median and upper quantiles of line revenue by shipping month and mode. Each is a revenue that occurs."""
+    """About the median and upper quantiles of line revenue by shipping month and mode. Each is an actual revenue."""
     quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         lines.withColumn("revenue", net_revenue())

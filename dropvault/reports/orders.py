@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import month_start, months_apart
@@ -44,16 +44,12 @@ def lifecycle(order_rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 def backlog_by_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """For each day on which a line is ordered or shipped, the number and value of lines still unshipped after it."""
-
-    def event(day: str, opened: int, closed: int) -> Column:
-        value = F.zeroifnull(net_revenue())
-        fields = {"calendar_day": F.col(day), "opened": F.lit(opened), "closed": F.lit(closed)}
-        return F.struct(*(field.alias(name) for name, field in fields.items()), (value if opened else -value).alias("value"))
-
+    events = "stack(2, o_orderdate, 1, 0, revenue, l_shipdate, 0, 1, -revenue) AS (calendar_day, opened, closed, value)"
     days = (
         dated_lines(lines, orders)
         .where(F.isnull("l_shipdate") | (F.col("l_shipdate") >= F.col("o_orderdate")))
-        .select(F.inline(F.array(event("o_orderdate", 1, 0), event("l_shipdate", 0, 1))))
+        .withColumn("revenue", F.zeroifnull(net_revenue()))
+        .selectExpr(events)
         .where(F.isnotnull("calendar_day"))
         .groupBy("calendar_day")
         .agg(*(F.sum(name).alias(name) for name in ("opened", "closed", "value")))
@@ -77,9 +73,10 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .count()
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("o_custkey")))
     )
+    cohort_size = F.min_by("active_customers", "months_since").over(Window.partitionBy("cohort_month"))
     return (
         activity.groupBy("cohort_month", months_apart("cohort_month", "order_month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("count").alias("order_count"))
-        .withColumn("cohort_size", F.min_by("active_customers", "months_since").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )

@@ -45,8 +45,9 @@ def segment_shift(lines: DataFrame, orders: DataFrame, customer_snapshots: DataF
     segments = customer_snapshots.select("c_custkey", load_month().alias("since"), normalized("c_mktsegment"))
     then = segments.toDF("o_custkey", "since", "segment_then")
     now = last_rows(segments.toDF("o_custkey", "since", "segment_now"), ["o_custkey"], ["since"]).drop("since")
+    as_ordered = lookup_as_of(_customer_months(lines, orders), then, "o_custkey", "order_month", "since")
     return (
-        lookup(lookup_as_of(_customer_months(lines, orders), then, "o_custkey", "order_month", "since"), now, "o_custkey")
+        lookup(as_ordered, now, "o_custkey")
         .groupBy("segment_then", "segment_now")
         .agg(F.sum("line_count").alias("line_count"), total("net_revenue").alias("net_revenue"))
     )

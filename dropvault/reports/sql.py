@@ -27,15 +27,18 @@ LEFT JOIN {current("customer")} today ON today.c_custkey = o_custkey GROUP BY AL
 """
 
 TOP_CUSTOMERS_PER_NATION = f"""
-SELECT c_nationkey, (row_number() OVER (PARTITION BY c_nationkey ORDER BY net_revenue DESC, c_custkey))::INT AS position,
+SELECT c_nationkey,
+    (row_number() OVER (PARTITION BY c_nationkey ORDER BY net_revenue DESC, c_custkey))::INT AS position,
     c_custkey, net_revenue, net_revenue / nullif(sum(net_revenue) OVER (PARTITION BY c_nationkey), 0) AS revenue_share
 FROM (SELECT c_nationkey, c_custkey, sum(coalesce({REVENUE}, 0)) AS net_revenue FROM {current("lineitem")}
-      JOIN {current("orders")} ON o_orderkey = l_orderkey JOIN {current("customer")} ON c_custkey = o_custkey GROUP BY ALL)
+      JOIN {current("orders")} ON o_orderkey = l_orderkey JOIN {current("customer")} ON c_custkey = o_custkey
+          GROUP BY ALL)
 QUALIFY position <= 10
 """
 
 TRADE_FLOWS_BETWEEN_NATIONS = f"""
-SELECT s_nationkey AS supplier_nation, c_nationkey AS customer_nation, date_trunc('month', l_shipdate)::DATE AS ship_month,
+SELECT s_nationkey AS supplier_nation, c_nationkey AS customer_nation,
+    date_trunc('month', l_shipdate)::DATE AS ship_month,
     count(*) AS line_count, sum(l_quantity) AS quantity, sum({REVENUE}) AS net_revenue
 FROM {current("lineitem")}
 LEFT JOIN {current("supplier")} ON s_suppkey = l_suppkey
@@ -105,7 +108,8 @@ FROM costed GROUP BY ALL
 """
 
 CATALOGUE_ABC_CLASSES = f"""
-SELECT l_partkey, net_revenue, row_number() OVER best_first AS position, sum(net_revenue) OVER best_first AS cumulative_revenue,
+SELECT l_partkey, net_revenue, row_number() OVER best_first AS position, sum(net_revenue)
+    OVER best_first AS cumulative_revenue,
     CASE WHEN (cumulative_revenue - net_revenue) * 5 < sum(net_revenue) OVER () * 4 THEN 'A'
          WHEN (cumulative_revenue - net_revenue) * 20 < sum(net_revenue) OVER () * 19 THEN 'B' ELSE 'C' END AS abc_class
 FROM (SELECT l_partkey, sum({REVENUE}) AS net_revenue FROM {current("lineitem")} GROUP BY ALL) WHERE net_revenue > 0
@@ -116,7 +120,8 @@ ARTICLES_BOUGHT_TOGETHER = f"""
 WITH baskets AS (
     SELECT *, count(*) OVER (PARTITION BY l_partkey) AS orders
     FROM (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem_drop WHERE {none_null(MODEL["lineitem"].key)}))
-SELECT a.l_partkey AS partkey_a, b.l_partkey AS partkey_b, count(*) AS together, a.orders AS orders_a, b.orders AS orders_b,
+SELECT a.l_partkey AS partkey_a, b.l_partkey AS partkey_b, count(*) AS together, a.orders AS orders_a,
+    b.orders AS orders_b,
     count(*) * (SELECT count(DISTINCT l_orderkey) FROM baskets) / (a.orders * b.orders) AS lift
 FROM baskets a JOIN baskets b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l_partkey
 GROUP BY partkey_a, partkey_b, orders_a, orders_b HAVING count(*) >= 3

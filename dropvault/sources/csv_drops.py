@@ -82,7 +82,8 @@ class DropFolder:
         _pin_split_size(self.spark)
         splits = text.groupBy("path", "split_start").agg(F.min("id").alias("id"), F.count("*").alias("size"))
         splits = broadcast_if_small(self._first_line_numbers(splits).withColumnRenamed("id", "first_id"))
-        place = "if(id - first_id BETWEEN 0 AND size - 1, id - first_id, raise_error(path || ' changed while being read'))"
+        was_counted = "id - first_id BETWEEN 0 AND size - 1"
+        place = f"if({was_counted}, id - first_id, raise_error(path || ' changed while being read'))"
         return text.join(splits, ["path", "split_start"], "left").selectExpr(
             "load_id", "file_name", f"line_no + {place} AS line_no", "load_row + (id - first_id) AS load_row", "line"
         )

@@ -69,7 +69,8 @@ def versions(entity: str, table: str | None = None) -> str:
     """Each key's first row and the rows whose attributes differ from those of the row before."""
     key, values = MODEL[entity].key, compared(MODEL[entity].compared_attributes)
     return f"""(FROM {table or f"{entity}_drop"} WHERE {hash_key(*key)} IS NOT NULL
-        QUALIFY {values} IS DISTINCT FROM lag({values}) OVER (PARTITION BY {compared(key)} ORDER BY load_id, source_row))"""
+        QUALIFY {values} IS DISTINCT
+            FROM lag({values}) OVER (PARTITION BY {compared(key)} ORDER BY load_id, source_row))"""
 
 
 def last_versions(entity: str) -> str:
@@ -92,7 +93,8 @@ def parsed_lines(entity: str) -> str:
     values, faults = [], []
     for number, (name, data_type) in enumerate(columns.items(), start=1):
         spelling = spellings.get(data_type.partition("(")[0], ".*")
-        values.append(f"if(regexp_full_match(t[{number}], '{spelling}'), try_cast(t[{number}] AS {data_type}), NULL) AS {name}")
+        is_spelled_right = f"regexp_full_match(t[{number}], '{spelling}')"
+        values.append(f"if({is_spelled_right}, try_cast(t[{number}] AS {data_type}), NULL) AS {name}")
         faults.append(f"WHEN t[{number}] IS NOT NULL AND {name} IS NULL THEN '{name}'")
     return f"""(
         SELECT *, {", ".join(values)}, CASE {" ".join(faults)} END AS mistyped,

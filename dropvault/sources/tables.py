@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from dropvault.session import Columns, ddl, no_rows
 from dropvault.sources.folders import Folder
 
+# In the path of a file, a table's name is followed by the random name of the write.
+TABLE_IN_PATH = ".*/([^/]+)/[0-9a-f]{32}/"
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -32,6 +35,7 @@ class Table:
 
     def __init__(self, folder: Folder, columns: Columns | None = None):
         self.folder = folder
+        self.name = folder.path.rpartition("/")[2]
         self.columns = columns
         self._commits = folder / "_commits"
 

@@ -65,10 +65,9 @@ class Warehouse:
         """A hub, link or satellite of the model."""
         return Table(self.root / "vault" / name, self.model.vault_table(name).columns)
 
-    def vault_tables(self, names: Iterable[str] | None = None) -> dict[str, Table]:
-        """The named vault tables, or all that the enabled entities feed."""
-        names = [table.name for table in self.model.vault_tables()] if names is None else names
-        return {name: self.vault(name) for name in names}
+    def vault_tables(self, entities: Iterable[str] | None = None) -> list[Table]:
+        """The vault tables that the enabled or the named entities feed."""
+        return [self.vault(table.name) for table in self.model.vault_tables(entities)]
 
     def business_vault(self, name: str) -> Table:
         """A table that is derived from the history and kept beside it, such as a same-as link."""
@@ -88,15 +87,16 @@ class Warehouse:
         return {name: table.read(table.parts(load_id)) for name, table in tables.items()}
 
     def read_vault(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """The rows of ``vault_tables`` as they are now."""
-        return {name: table.read() for name, table in self.vault_tables(names).items()}
+        """The named vault tables, or all that the enabled entities feed, as they are now."""
+        tables = self.vault_tables() if names is None else map(self.vault, names)
+        return {table.name: table.read() for table in tables}
 
     def read_mart(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named mart tables as they are now."""
         return {name: self.mart(name).read() for name in names}
 
     def stored_tables(self) -> dict[str, Table]:
-        """Every table that has been written, by a name that is unique: ``landing_orders``, ``hub_order``, ``dim_date``."""
+        """Every table that has been written, by names such as ``landing_orders``, ``hub_order`` and ``dim_date``."""
         tables = {}
         for commits in (self.root / "*" / "*" / "_commits").matches():
             layer, name = commits.split("/")[-3:-1]

@@ -58,7 +58,8 @@ def revenue_by_nation_and_month(star: Tables) -> DataFrame:
 def _order_periods(vault: Tables) -> DataFrame:
     """Each order's header and customers from one load in which either changed until the next such load."""
     link = vault["lnk_order_customer"]
-    headers = vault["sat_order"].select("o_orderkey", "load_id", *ARRIVAL_ORDER, F.struct(*_ORDER_HEADER).alias("header"))
+    header = F.struct(*_ORDER_HEADER).alias("header")
+    headers = vault["sat_order"].select("o_orderkey", "load_id", *ARRIVAL_ORDER, header)
     events = headers.unionByName(link.select("o_orderkey", "load_id"), allowMissingColumns=True)
     # Reduced to one event per order and load, an order's window is no longer than the list of loads.
     by_load = Window.partitionBy("o_orderkey").orderBy("load_id")

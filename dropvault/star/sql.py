@@ -18,7 +18,8 @@ LINE_VERSIONS = f"(FROM {versions('lineitem')} WHERE {none_null(MODEL['lineitem'
 
 def _geography(subject: str, key: str, nation_key: str) -> str:
     return f"""(
-        SELECT {key}, n.n_name AS ds_nation, r_name AS ds_region FROM {last_rows(vault_rows(f"lnk_{subject}_nation"), [key])}
+        SELECT {key}, n.n_name AS ds_nation, r_name AS ds_region
+            FROM {last_rows(vault_rows(f"lnk_{subject}_nation"), [key])}
         LEFT JOIN {last_versions("nation")} n ON n.n_nationkey = {nation_key}
         LEFT JOIN {last_rows(vault_rows("lnk_nation_region"), ["n_nationkey"])} link ON link.n_nationkey = {nation_key}
         LEFT JOIN {last_versions("region")} ON r_regionkey = link.n_regionkey)"""
@@ -35,7 +36,8 @@ WINDOW history AS (PARTITION BY c_custkey ORDER BY load_id, source_row)
 
 DIM_SUPPLIER = f"""
 SELECT {hash_key("s_suppkey")} AS id_supplier, s_suppkey AS co_supplier, s_name AS ds_supplier_name,
-    s_address AS ds_supplier_address, s_phone AS co_supplier_phone, s_acctbal AS vl_account_balance, ds_nation, ds_region
+    s_address AS ds_supplier_address, s_phone AS co_supplier_phone, s_acctbal AS vl_account_balance, ds_nation,
+    ds_region
 FROM {last_versions("supplier")} LEFT JOIN {_geography("supplier", "s_suppkey", "s_nationkey")} USING (s_suppkey)
 """
 
@@ -48,10 +50,12 @@ FROM {last_versions("part")}
 
 DIM_DATE = f"""
 SELECT strftime(d, '%Y%m%d')::INT AS id_date, d AS dt_full_date, year(d)::INT AS qt_year, quarter(d)::INT AS qt_quarter,
-    month(d)::INT AS qt_month, day(d)::INT AS qt_day, strftime(d, '%b') AS ds_month_name, strftime(d, '%a') AS ds_day_name,
+    month(d)::INT AS qt_month, day(d)::INT AS qt_day, strftime(d, '%b') AS ds_month_name,
+    strftime(d, '%a') AS ds_day_name,
     ds_day_name IN ('Sat', 'Sun') AS fl_is_weekend
 FROM (SELECT o_orderdate AS d FROM orders_drop WHERE o_orderkey IS NOT NULL
-      UNION SELECT unnest([l_shipdate, l_commitdate, l_receiptdate]) FROM lineitem_drop WHERE coalesce({LINE_KEY}) NOTNULL)
+      UNION SELECT unnest([l_shipdate, l_commitdate, l_receiptdate]) FROM lineitem_drop
+          WHERE coalesce({LINE_KEY}) IS NOT NULL)
 WHERE d IS NOT NULL
 """
 
@@ -76,8 +80,10 @@ WITH seen AS (
     QUALIFY row_number() OVER (PARTITION BY l.load_id, l.source_row ORDER BY o.load_id DESC, o.source_row DESC) = 1)
 SELECT {hash_key(*MODEL["lineitem"].key)} AS id_order_line, {hash_key("o_custkey")} AS fk_customer,
     seen.o_orderkey AS co_order, seen.o_orderstatus AS co_order_status, seen.o_orderpriority AS co_order_priority,
-    strftime(seen.o_orderdate, '%Y%m%d')::INT AS fk_order_date, {REVENUE}::DECIMAL(19,4) AS vl_net_revenue, seen.load_dts
-FROM seen LEFT JOIN {vault_rows("lnk_order_customer")} link ON link.o_orderkey = l_orderkey AND link.load_id <= seen.load_id
+    strftime(seen.o_orderdate, '%Y%m%d')::INT AS fk_order_date, {REVENUE}::DECIMAL(19,4) AS vl_net_revenue,
+    seen.load_dts
+FROM seen LEFT
+    JOIN {vault_rows("lnk_order_customer")} link ON link.o_orderkey = l_orderkey AND link.load_id <= seen.load_id
 """
 
 FCT_ORDER_LINE_UPSERT = f"""

@@ -37,7 +37,8 @@ def land_files(
         )
         is_clean = F.col("rows_rejected") == 0
         accepted = parsed.join(files.where(is_clean), ["load_id", "file_name"], "semi")
-        warehouse.landing(entity).replace_parts(landing_rows(accepted, entity, started), F.concat("load_id", F.lit(f"-{batch}")))
+        part = F.concat("load_id", F.lit(f"-{batch}"))
+        warehouse.landing(entity).replace_parts(landing_rows(accepted, entity, started), part)
 
         outcome = {
             "entity": F.lit(entity.name),

@@ -13,7 +13,8 @@ LEFT JOIN {parsed_lines("orders")} USING (file_name, load_id) GROUP BY ALL
 
 STREAM_ORDER_HUB_AND_LINK = f"""
 SELECT {hash_key("o_orderkey")} AS hk_order, {hash_key("link.o_custkey")} AS hk_customer,
-    md5(o_orderkey || '||' || link.o_custkey) AS hk_order_customer, hub.load_dts AS hub_load_dts, link.load_dts AS link_load_dts
+    md5(o_orderkey || '||' || link.o_custkey) AS hk_order_customer, hub.load_dts AS hub_load_dts,
+    link.load_dts AS link_load_dts
 FROM {vault_rows("hub_order")} hub LEFT JOIN {vault_rows("lnk_order_customer")} link USING (o_orderkey)
 """
 

@@ -20,6 +20,8 @@ def feed_vault(
     The rows must arrive in delivery order, cut into batches anywhere. Each batch goes through the monthly
     loader, which compares it with the stored tables, so a key that comes again months later adds nothing.
     """
-    return start(
-        rows, warehouse, f"vault_{entity}", lambda batch, _: load_vault(warehouse, {entity: batch}, tables=tables), every
-    )
+
+    def load(batch: DataFrame, _: str) -> None:
+        load_vault(warehouse, {entity: batch}, tables=tables)
+
+    return start(rows, warehouse, f"vault_{entity}", load, every)

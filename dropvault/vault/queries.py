@@ -161,7 +161,8 @@ def key_presence_tracking(spark: SparkSession, folder: str) -> DataFrame:
         return business.presence_changes(landed, key, load_ids(landed)).toDF("business_key", "load_id", "status")
 
     table = Warehouse.scratch(spark).business_vault("key_presence")
-    business.append_new_loads(table, union_labelled("entity", dict(zip(entities, concurrently(spark, statuses, entities)))))
+    by_entity = dict(zip(entities, concurrently(spark, statuses, entities)))
+    business.append_new_loads(table, union_labelled("entity", by_entity))
     return table.read()
 
 
@@ -186,7 +187,8 @@ def orders_with_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_same_as_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the same-as link of customer keys that are connected by shared phones and addresses."""
-    clusters = business.same_as_clusters(Archive(spark, folder).landed("customer"), "c_custkey", ["c_phone", "c_address"])
+    customers = Archive(spark, folder).landed("customer")
+    clusters = business.same_as_clusters(customers, "c_custkey", ["c_phone", "c_address"])
     table = Warehouse.scratch(spark).business_vault("sal_customer")
     table.replace(clusters.withColumnRenamed("master", "master_custkey"))
     return table.read()
@@ -221,6 +223,7 @@ def _growth(archive: Archive, held: Column | None, load_id: str) -> DataFrame:
     load_vault(warehouse, archive.landing(where=held))
     before = row_counts(warehouse.vault_tables()).selectExpr("table_name", "row_count AS rows_before")
     load_vault(warehouse, archive.landing(), load_id)
-    return before.join(row_counts(warehouse.vault_tables()), "table_name").selectExpr(
-        "table_name", "rows_before", "row_count - rows_before AS rows_added", "row_count AS rows_after", "newest_load_dts"
+    after = row_counts(warehouse.vault_tables()).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name").selectExpr(
+        "table_name", "rows_before", "rows_after - rows_before AS rows_added", "rows_after", "newest_load_dts"
     )

@@ -78,7 +78,8 @@ SAT_LINEITEM_HISTORY = satellite("lineitem")
 SAT_PART_SUPPLIER_INCREMENT = satellite("partsupp") + " WHERE load_id = '202601'"
 
 SAT_MASTER_DATA_HISTORY = union(
-    f"""SELECT 'sat_{name}' AS sat_name, {hash_key(*MODEL[name].key)} AS hash_key, {hashdiff(name)} AS hashdiff, {_ARRIVAL}
+    f"""SELECT 'sat_{name}' AS sat_name, {hash_key(*MODEL[name].key)} AS hash_key, {hashdiff(name)} AS hashdiff,
+        {_ARRIVAL}
     FROM {versions(name)}"""
     for name in ("region", "nation", "supplier", "part")
 )
@@ -105,7 +106,8 @@ VAULT_RERUN = union(
 
 SAT_LATE_DROP_REPAIR = f"""
 WITH wanted AS (SELECT c_custkey, load_id, source_row FROM {versions("customer")}),
-held AS (SELECT c_custkey, load_id, source_row FROM {versions("customer", "(FROM customer_drop WHERE load_id <> '202510')")})
+held AS (SELECT c_custkey, load_id, source_row
+    FROM {versions("customer", "(FROM customer_drop WHERE load_id <> '202510')")})
 SELECT *, 'INSERT' AS action FROM (FROM wanted EXCEPT FROM held)
 UNION ALL SELECT *, 'RETIRE' FROM (FROM held EXCEPT FROM wanted)
 """
@@ -142,8 +144,10 @@ FROM ended GROUP BY ALL
 KEY_PRESENCE_TRACKING = union(
     f"""WITH present AS (SELECT DISTINCT {key} AS business_key, load_id FROM {name}_drop WHERE {key} IS NOT NULL),
     steps AS (SELECT load_id, lead(load_id) OVER (ORDER BY load_id) AS next_load FROM {name}_drop GROUP BY load_id),
-    carried AS (SELECT business_key, next_load AS load_id FROM present JOIN steps USING (load_id) WHERE next_load NOTNULL)
-    SELECT '{name}' AS entity, *, if(load_id = min(load_id) OVER (PARTITION BY business_key), 'NEW', 'RESTORED') AS status
+    carried AS (SELECT business_key, next_load AS load_id FROM present JOIN steps USING (load_id)
+        WHERE next_load IS NOT NULL)
+    SELECT '{name}' AS entity, *,
+        if(load_id = min(load_id) OVER (PARTITION BY business_key), 'NEW', 'RESTORED') AS status
     FROM (FROM present EXCEPT FROM carried)
     UNION ALL SELECT '{name}', *, 'DELETED' FROM (FROM carried EXCEPT FROM present)"""
     for name, key in {"customer": "c_custkey", "supplier": "s_suppkey", "part": "p_partkey"}.items()

@@ -25,9 +25,12 @@ Row = Mapping[str, object]
 
 def arrow_table(rows: Sequence[Row], columns: Mapping[str, str]) -> pa.Table:
     """Rows with the given columns and types; a column that a row lacks is null."""
+    return pa.Table.from_pylist(list(rows), pa.schema({name: arrow_type(kind) for name, kind in columns.items()}))
+
+
+def arrow_type(kind: str) -> pa.DataType:
     simple = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
-    types = {name: simple.get(kind) or pa.decimal128(*map(int, re.findall(r"\d+", kind))) for name, kind in columns.items()}
-    return pa.Table.from_pylist(list(rows), pa.schema(types))
+    return simple.get(kind) or pa.decimal128(*map(int, re.findall(r"\d+", kind)))
 
 
 def stamped(loads: Mapping[str, Iterable[Row]]) -> list[Row]:

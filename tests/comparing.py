@@ -17,15 +17,20 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement over an archive."""
+    return database(folder).sql(statement).fetchall()
+
+
 def assert_same(actual: DataFrame, statement: str, folder: str | Path) -> None:
     """The job's result has the statement's columns, types and rows, in any order. Floats agree to ten digits."""
     connection = database(folder)
     connection.register("actual", actual.toArrow())
     connection.sql(f"CREATE TABLE expected AS {statement}")
-    schema, expected_schema = ([row[:2] for row in connection.sql(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected"))
-    assert schema == expected_schema
+    schema = [column[:2] for column in connection.sql("DESCRIBE actual").fetchall()]
+    assert schema == [column[:2] for column in connection.sql("DESCRIBE expected").fetchall()]
 
-    columns = ", ".join(f"""printf('%.9e', "{name}" + 0)""" if kind == "DOUBLE" else f'"{name}"' for name, kind in schema)
+    columns = ", ".join(f"printf('%.9e', {name} + 0)" if kind == "DOUBLE" else f'"{name}"' for name, kind in schema)
     difference = f"SELECT {columns} FROM {{}} EXCEPT ALL SELECT {columns} FROM {{}} ORDER BY ALL LIMIT 3"
     surplus = connection.sql(difference.format("actual", "expected")).fetchall()
     missing = connection.sql(difference.format("expected", "actual")).fetchall()

@@ -25,7 +25,8 @@ def reading(request, configure):
 def test_lines_are_numbered_within_their_file_and_through_the_load(spark, tmp_path):
     folder = tmp_path / "in box+1" / "sales_202601_final"
     folder.mkdir(parents=True)
-    files = {name: [f"{name} {n}" * (n % 3) for n in range(200)] for name in ("part.csv", "part_1.csv", "part_2.csv.gz")}
+    names = ("part.csv", "part_1.csv", "part_2.csv.gz")
+    files = {name: [f"{name} {n}" * (n % 3) for n in range(200)] for name in names}
     (folder / "part.csv").write_bytes("\n".join(files["part.csv"]).encode())
     (folder / "part_1.csv").write_bytes("\r\n".join([*files["part_1.csv"], ""]).encode())
     (folder / "part_2.csv.gz").write_bytes(gzip.compress("\n".join(files["part_2.csv.gz"]).encode()))

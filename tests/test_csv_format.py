@@ -17,10 +17,11 @@ ENTITY = parse_entity({"name": "e", "load_type": "full", "hub": "e", "key": ["n"
 
 # Good and deliberately corrupted fields, made up for the tests.
 NULLS = ["", "NULL", '""', '"NULL"']
+BADLY_QUOTED = ['"open', 'a"b', '"a"b']
 FIELDS = {
-    "n": ["7", "-0", '"12"', "0" * 30 + "1", str(2**63 - 1), str(-(2**63)), str(2**63), "+5", " 5", "1.0", "1e3", "٣", "-"],
-    "t": ["a", " b ", '"a,b"', '"say ""hi"""', '""""', "null", "#", "\\", "\0", "￿", " ", '"open', 'a"b', '"a"b'],
-    "m": ["7.5", "7.495", "-7.495", "999.994", "999.995", "0007", '"1.50"', "0." + "4" * 50, ".5", "5.", "1e1", "NaN"],
+    "n": ["7", "-0", '"12"', "0" * 30 + "1", str(2**63 - 1), str(-(2**63)), str(2**63), "+5", " 5", "1.0", "1e3", "٣"],
+    "t": [" b ", '"a,b"', '"say ""hi"""', '""""', "null", "#", "\\", "\0", "\uffff", "\u2028", *BADLY_QUOTED],
+    "m": ["7.495", "-7.495", "999.994", "999.995", "0007", '"1.50"', "0." + "4" * 50, ".5", "5.", "1e1", "NaN", "-"],
     "d": ["2025-12-31", "2024-02-29", "2025-02-29", "1900-02-29", "2025-04-31", "0999-01-01", "0000-01-01", "2025-1-1"],
 }
 

@@ -24,7 +24,8 @@ def test_distinct_keys_per_load_and_so_far(spark, archive):
     for load_id, column, *figures in estimated:
         ((count, in_load, so_far),) = exact.sql(
             f"""SELECT count(value) FILTER (is_new), count(DISTINCT value) FILTER (is_new), count(DISTINCT value)
-            FROM (SELECT {column} AS value, load_id = '{load_id}' AS is_new FROM lineitem_drop WHERE load_id <= '{load_id}')"""
+            FROM (SELECT {column} AS value, load_id = '{load_id}' AS is_new
+                  FROM lineitem_drop WHERE load_id <= '{load_id}')"""
         ).fetchall()
         assert figures == [count, about(in_load), about(so_far)]
 
@@ -61,8 +62,8 @@ def test_revenue_quantiles(spark, archive):
 
 def test_dominant_keys(spark, archive):
     estimated = queries.approx_dominant_keys(spark, archive).collect()
-    for column, table in {"l_suppkey": "lineitem_drop", "l_partkey": "lineitem_drop", "o_custkey": "orders_drop"}.items():
-        exact = dict(database(archive).sql(f"SELECT {column}, count({column}) FROM {table} GROUP BY ALL").fetchall())
+    for column, entity in {"l_suppkey": "lineitem", "l_partkey": "lineitem", "o_custkey": "orders"}.items():
+        exact = dict(fetch(archive, f"SELECT {column}, count({column}) FROM {entity}_drop GROUP BY ALL"))
         total, reported = sum(exact.values()), {row.key_value: row for row in estimated if row.column_name == column}
         assert {key for key, count in exact.items() if count >= 0.01 * total} <= set(reported)
         for key, row in reported.items():
@@ -70,6 +71,6 @@ def test_dominant_keys(spark, archive):
 
 
 def test_a_dominant_key_stands_out_among_far_more_values_than_are_tracked(spark):
-    keys = spark.range(500_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 1 THEN -2 ELSE id END AS key")
+    keys = spark.range(500_000).selectExpr("if(id % 100 = 0, -1, if(id % 201 = 1, -2, id)) AS key")
     ((_, key, estimate, _),) = estimates.dominant_values(keys, ["key"]).collect()
     assert (key, estimate) == (-1, pytest.approx(5_000, abs=2_500))

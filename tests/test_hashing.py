@@ -26,7 +26,8 @@ def digest(text: str | None) -> str | None:
 )
 def test_a_key_is_hashed_in_its_declared_order_and_is_null_only_if_all_of_it_is(spark, text, number, hashed):
     key = {"z": "string", "a": "bigint"}
-    row = spark.sql("SELECT string(?) AS z, bigint(?) AS a", [text, number]).select(hash_key(key), has_keys(key)).first()
+    values = spark.sql("SELECT string(?) AS z, bigint(?) AS a", [text, number])
+    row = values.select(hash_key(key), has_keys(key)).first()
     assert tuple(row) == (digest(hashed), hashed is not None)
 
 

@@ -8,13 +8,14 @@ from decimal import Decimal
 from itertools import islice
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dropvault.learning import queries
 from dropvault.reports.sql import DATED_LINES
 from dropvault.sources.sql import LINE_KEY, current, normalized
 from tests.building import MODEL, stamped, write_archive
-from tests.comparing import assert_same, database, rows
+from tests.comparing import assert_same, database, fetch, rows
 
 IS_PAST = "o_orderdate < DATE '2026-01-01'"
 
@@ -25,8 +26,9 @@ def archive(test_data) -> str:
 
 
 def purchases(archive: str, where: str) -> dict[int, set[int]]:
-    bought = f"SELECT o_custkey, list(l_partkey) FROM {DATED_LINES} WHERE o_custkey IS NOT NULL AND {where} GROUP BY ALL"
-    return defaultdict(set, {customer: set(articles) for customer, articles in database(archive).sql(bought).fetchall()})
+    bought = f"""SELECT o_custkey, list(l_partkey) FROM {DATED_LINES}
+        WHERE o_custkey IS NOT NULL AND {where} GROUP BY ALL"""
+    return defaultdict(set, {customer: set(articles) for customer, articles in fetch(archive, bought)})
 
 
 def recommendations(spark, archive: str) -> dict[int, set[int]]:
@@ -54,21 +56,26 @@ def test_lateness_is_foretold_better_than_by_the_ship_mode(spark, archive):
 
 
 def test_demand_is_foretold_better_than_by_last_month(spark, archive):
-    demand = f"""SELECT l_partkey, coalesce(sum(l_quantity) FILTER (order_month = '2025-12-01'), 0) AS last_month_quantity,
+    demand = f"""SELECT l_partkey,
+        coalesce(sum(l_quantity) FILTER (order_month = '2025-12-01'), 0) AS last_month_quantity,
         coalesce(sum(l_quantity) FILTER (order_month = '2026-01-01'), 0) AS actual
         FROM {DATED_LINES} GROUP BY ALL HAVING bool_or({IS_PAST})"""
     forecast = queries.article_demand_forecast(spark, archive)
     assert_same(forecast.drop("forecast_quantity"), f"SELECT * EXCLUDE actual FROM ({demand})", archive)
     both = database(archive).sql(demand).df().merge(forecast.drop("last_month_quantity").toPandas())
     assert both.forecast_quantity.between(0, 1e12).all()
-    assert (both.actual - both.forecast_quantity).abs().sum() <= 0.92 * (both.actual - both.last_month_quantity).abs().sum()
+    error = (both.actual - both.forecast_quantity).abs().sum()
+    assert error <= 0.92 * (both.actual - both.last_month_quantity).abs().sum()
 
 
 def test_recommendations_hit_more_often_than_bestsellers(spark, archive):
     past, future = purchases(archive, IS_PAST), purchases(archive, f"NOT {IS_PAST}")
     buyers = Counter(article for articles in past.values() for article in articles)
     ranking = sorted(buyers, key=lambda article: (-buyers[article], article))
-    bestsellers = {customer: set(islice((a for a in ranking if a not in bought), 10)) for customer, bought in past.items()}
+    bestsellers = {
+        customer: set(islice((article for article in ranking if article not in bought), 10))
+        for customer, bought in past.items()
+    }
 
     def hits(lists: dict[int, set[int]]) -> int:
         return sum(len(articles & future[customer]) for customer, articles in lists.items())
@@ -82,8 +89,8 @@ def test_recommendations_run_short_only_if_the_catalogue_does(spark, awkward_arc
 
 def test_five_segments_explain_most_of_the_spread_between_customers(spark, archive):
     segments = queries.customer_value_segments(spark, archive)
-    profiles = f"""SELECT o_custkey, (DATE '2026-02-01' - max(o_orderdate))::INT AS recency_days, count(*) AS order_count,
-        sum(coalesce(o_totalprice, 0)) AS spend
+    profiles = f"""SELECT o_custkey, (DATE '2026-02-01' - max(o_orderdate))::INT AS recency_days,
+        count(*) AS order_count, sum(coalesce(o_totalprice, 0)) AS spend
         FROM {current("orders")} WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY ALL"""
     assert_same(segments.drop("segment"), profiles, archive)
 
@@ -97,11 +104,12 @@ def test_five_segments_explain_most_of_the_spread_between_customers(spark, archi
 
 
 def test_models_do_not_look_at_what_became_of_the_new_month(spark, awkward_archive, tmp_path):
-    tables = {name: database(awkward_archive).table(name).to_arrow_table().to_pylist() for name in ("orders_drop", "lineitem_drop")}
-    new_orders = dict(database(awkward_archive).sql(f"SELECT o_orderkey, NOT {IS_PAST} FROM {current('orders')}").fetchall())
+    names = ("orders_drop", "lineitem_drop")
+    tables = {name: pq.read_table(f"{awkward_archive}/{name}.parquet").to_pylist() for name in names}
+    new_orders = dict(fetch(awkward_archive, f"SELECT o_orderkey, NOT {IS_PAST} FROM {current('orders')}"))
     for line in tables["lineitem_drop"]:
         if new_orders.get(line["l_orderkey"]):
-            line |= {"l_receiptdate": date(2030, 1, 1), "l_shipdate": None, "l_returnflag": "R", "l_quantity": Decimal(999)}
+            line |= {"l_receiptdate": date(2030, 1, 1), "l_shipdate": None, "l_returnflag": "R", "l_quantity": 999}
     rewritten = str(write_archive(tmp_path, tables))
     for job in (queries.late_delivery_model, queries.article_demand_forecast):
         before, after = (np.array(rows(job(spark, folder)), dtype=float) for folder in (awkward_archive, rewritten))
@@ -120,4 +128,5 @@ def test_planted_oddities_are_flagged_with_their_reasons_and_ordinary_lines_are_
         "lineitem_drop": stamped({"202512": map(line, range(400)), "202601": [*map(line, range(400, 450)), *planted]}),
     }
     flagged = rows(queries.unusual_line_alerts(spark, str(write_archive(tmp_path, tables))), "l_orderkey", "reasons")
-    assert flagged == [(901, "price_to_cost,price_to_list"), (902, "not_offered"), (903, "missing_amount"), (904, "tax")]
+    reasons = {901: "price_to_cost,price_to_list", 902: "not_offered", 903: "missing_amount", 904: "tax"}
+    assert flagged == list(reasons.items())

@@ -44,7 +44,7 @@ def month(second: bool) -> dict[str, list[dict]]:
 
 
 def sizes(warehouse: Warehouse) -> dict[str, int]:
-    tables = warehouse.vault_tables() | {name: warehouse.mart(name) for name in STAR}
+    tables = [*warehouse.vault_tables(), *map(warehouse.mart, STAR)]
     return dict(rows(row_counts(tables), "table_name", "row_count"))
 
 
@@ -74,7 +74,8 @@ def test_a_second_month_is_historised_a_rerun_adds_nothing_and_a_refresh_goes_ba
     command("gate", "--load-id", "202601", "--run-id", "january")
     assert result("verify", "--load-id", "202601") == [(22, 2, 5, 3, 210, 0, 11, 10, "Nation 10")]
     assert result("revenue")[:2] == [("Nation 0", 2025, 12, 50, Decimal(450)), ("Nation 0", 2026, 1, 55, Decimal(495))]
-    replaced = "SELECT c_custkey FROM dim_customer JOIN stg_customer ON id_customer = hk_customer WHERE NOT fl_is_current"
+    replaced = """SELECT c_custkey FROM dim_customer JOIN stg_customer ON id_customer = hk_customer
+        WHERE NOT fl_is_current"""
     assert result("sql", replaced) == [(key,) for key in REALLY_CHANGED]
 
     command("compact", "--entity", "customer")
@@ -118,5 +119,6 @@ def test_faulty_declarations_stop_a_command_before_it_writes(warehouse, drops, t
 
 def test_a_job_over_an_archive_runs_by_name_with_its_parameters(spark, awkward_archive, tmp_path):
     output = str(tmp_path / "staged")
-    assert main(["job", "stage_customer", "--archive", awkward_archive, "--set", "load_id=202510", "--output", output]) == 0
+    options = ["--archive", awkward_archive, "--set", "load_id=202510", "--output", output]
+    assert main(["job", "stage_customer", *options]) == 0
     assert set(rows(spark.read.parquet(output), "effective_from")) == {(date(2025, 10, 1),)}

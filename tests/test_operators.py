@@ -18,7 +18,7 @@ from dropvault.operators.running import with_running_total
 from dropvault.reports.queries import supply_network_components
 from dropvault.session import small_table
 from dropvault.vault.queries import customer_same_as_clusters
-from tests.comparing import database, rows
+from tests.comparing import fetch, rows
 
 
 def numbers(spark, values, *names):
@@ -90,7 +90,8 @@ def test_running_totals_carry_over_from_range_to_range(spark, configure):
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_frequent_pairs_are_exact_with_groups_of_any_size(spark, min_shared):
     random = Random(2)
-    groups = [sorted(random.sample(range(60), size)) for size in [60, 45, 30, 20, 9, *random.choices(range(1, 6), k=80)]]
+    sizes = [60, 45, 30, 20, 9, *random.choices(range(1, 6), k=80)]
+    groups = [sorted(random.sample(range(60), size)) for size in sizes]
     members = numbers(spark, [(group, item) for group, items in enumerate(groups) for item in items], "group", "item")
     shared = Counter(pair for items in groups for pair in combinations(items, 2))
     expected = sorted((*pair, count) for pair, count in shared.items() if count >= min_shared)
@@ -109,7 +110,7 @@ def test_components_of_a_long_chain_and_a_star_are_found_with_few_edges_in_memor
 def test_customers_are_clustered_by_chains_of_phones_and_addresses(spark, archive):
     holders = defaultdict(set)
     delivered = "SELECT c_custkey, c_phone, c_address FROM customer_drop WHERE c_custkey IS NOT NULL"
-    for key, *texts in database(archive).sql(delivered).fetchall():
+    for key, *texts in fetch(archive, delivered):
         for kind, text in enumerate(texts):
             holders[kind, (text or "").strip(" ").upper() or key].add(key)
     expected = sorted((key, min(cluster), len(cluster)) for key, cluster in clusters(holders).items())
@@ -118,10 +119,11 @@ def test_customers_are_clustered_by_chains_of_phones_and_addresses(spark, archiv
 
 def test_suppliers_form_networks_by_the_articles_that_they_share(spark, archive):
     holders = defaultdict(set)
-    offers = "SELECT ps_partkey, ps_suppkey FROM partsupp_drop WHERE load_id = '202601' AND ps_partkey + ps_suppkey NOTNULL"
-    for article, supplier in database(archive).sql(offers).fetchall():
+    offers = """SELECT ps_partkey, ps_suppkey FROM partsupp_drop
+        WHERE load_id = '202601' AND ps_partkey IS NOT NULL AND ps_suppkey IS NOT NULL"""
+    for article, supplier in fetch(archive, offers):
         holders[article].add(supplier)
-    assert rows(supply_network_components(spark, archive), "ps_suppkey", "network_id", "supplier_count", "article_count") == sorted(
+    assert rows(supply_network_components(spark, archive)) == sorted(
         (supplier, min(network), len(network), sum(suppliers <= network for suppliers in holders.values()))
         for supplier, network in clusters(holders).items()
     )

@@ -75,6 +75,7 @@ def test_a_new_month_reads_no_stored_attributes_and_only_its_range_of_keys(spark
 
 def test_only_a_side_that_was_counted_to_be_small_is_marked_for_broadcast(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    small, large = (spark.range(99).join(broadcast_if_small(spark.range(size), row_limit=10), "id") for size in (10, 11))
+    keys = spark.range(99)
+    small, large = (keys.join(broadcast_if_small(spark.range(size), row_limit=10), "id") for size in (10, 11))
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert (small.count(), large.count()) == (10, 11)

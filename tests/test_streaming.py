@@ -83,7 +83,7 @@ def test_an_old_row_that_comes_late_overwrites_nothing(warehouse, awkward_archiv
     assert_same(current, sql.STREAM_CURRENT_OFFERS_UPSERT, awkward_archive)
 
 
-def test_corrections_take_back_the_daily_revenue_that_they_replace(warehouse, awkward_archive, stream, run_with_crashes):
+def test_corrections_take_back_the_revenue_that_they_replace(warehouse, awkward_archive, stream, run_with_crashes):
     orders, lines = stream("orders", SHUFFLED), stream("lineitem", SHUFFLED)
     run_with_crashes(lambda: keep_daily_revenue(warehouse, orders, lines))
     assert_same(warehouse.mart(DAILY_REVENUE).read().drop("priced_lines"), sql.STREAM_DAILY_REVENUE, awkward_archive)

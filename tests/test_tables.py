@@ -43,7 +43,7 @@ def test_writing_a_part_again_replaces_only_that_part(spark, table):
 
 def test_tables_are_counted_as_they_are_when_asked(spark, warehouse, table):
     table.replace_parts(spark.range(5), F.col("id") % 2)
-    counts = row_counts({"numbers": table, "absent": warehouse.mart("absent")})
+    counts = row_counts([table, warehouse.mart("absent")])
     table.append(spark.range(3))
     assert rows(counts, "table_name", "row_count") == [("absent", 0), ("numbers", 5)]
 

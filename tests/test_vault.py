@@ -79,7 +79,8 @@ def test_month_by_month_with_repeats_gives_the_vault_and_the_fact_of_one_pass(sp
         load_vault(warehouse, archive.landing(["orders", "lineitem"]), load_id)
         append_to_fact(warehouse)
 
-    for name, whole in vault_views(archive, [table.name for table in MODEL.vault_tables(["orders", "lineitem"])]).items():
+    names = [table.name for table in MODEL.vault_tables(["orders", "lineitem"])]
+    for name, whole in vault_views(archive, names).items():
         assert rows(warehouse.vault(name).read()) == rows(whole), name
     columns = database(awkward_archive).sql(sql.FCT_ORDER_LINE_INCREMENTAL).columns
     assert_same(warehouse.mart(FACT).read().select(columns), sql.FCT_ORDER_LINE_INCREMENTAL, awkward_archive)

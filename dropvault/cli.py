@@ -41,6 +41,7 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild vault and star from this load alone"},
     "--gate": {"choices": GATES, "default": GATES[0], "help": "what a failed vault check holds back"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
+    "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
     "--output": {"help": f"new folder for the whole result as Parquet (default: print {SHOWN_ROWS} rows)"},
     "name": {"choices": archive_jobs(), "metavar": "NAME", "help": "a name that the command 'jobs' lists"},
     "statement": {"help": "a query in Spark SQL"},
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in options.split():
+        for option in [*options.split(), "--conf"]:
             subparser.add_argument(option, **_OPTIONS[option])
 
     args = parser.parse_args(arguments)
@@ -169,11 +170,15 @@ def _jobs(_: Namespace) -> None:
 
 def _job(args: Namespace) -> None:
     """Run a job over an archive."""
-    job, settings = archive_jobs()[args.name], dict(setting.split("=", 1) for setting in args.set)
+    job, settings = archive_jobs()[args.name], _assigned(args.set)
     for name, parameter in inspect.signature(job).parameters.items():
         if name in settings and isinstance(parameter.default, date):
             settings[name] = date.fromisoformat(settings[name])
-    _deliver(job(build_session(), args.archive, **settings), args)
+    _deliver(job(build_session(settings=_assigned(args.conf)), args.archive, **settings), args)
+
+
+def _assigned(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
 
 
 def _model(args: Namespace) -> Model:
@@ -182,7 +187,7 @@ def _model(args: Namespace) -> Model:
 
 def _warehouse(args: Namespace) -> Warehouse:
     model = _model(args)
-    return Warehouse(build_session(), args.warehouse, model)
+    return Warehouse(build_session(settings=_assigned(args.conf)), args.warehouse, model)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

@@ -37,10 +37,11 @@ def hashdiff(columns: Mapping[str, str]) -> Column:
 
 
 def fingerprint(columns: Mapping[str, str]) -> Column:
-    """A 64-bit digest that tells the rows of one key apart. It is far cheaper than a hashdiff, and is never stored."""
+    """A 64-bit digest that tells two rows of one key apart. It is far cheaper than a hashdiff, and is never stored."""
     values = [_comparable(name, data_type) for name, data_type in columns.items()]
-    # The hash function passes over nulls, so each value is followed by its place.
-    return F.expr(f"xxhash64({', '.join(f'{value}, {place}' for place, value in enumerate(values))})")
+    # The hash function passes over nulls, so their places are hashed as well.
+    nulls = [f"nullif(trim(`{name}`), '')" if kind == "string" else f"`{name}`" for name, kind in columns.items()]
+    return F.expr(f"xxhash64({', '.join(['0', *values, *(f'isnull({value})' for value in nulls)])})")
 
 
 def _comparable(name: str, data_type: str) -> str:

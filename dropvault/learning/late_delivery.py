@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dropvault.functions.text import none_null, normalized
 from dropvault.operators.joins import broadcast_if_small, lookup
-from dropvault.session import checkpointed
+from dropvault.session import checkpointed, concurrently
 
 # What is known at the time of ordering and makes a delivery faster or slower.
 FACTORS = ("supplier", "ship_mode", "priority")
@@ -54,11 +54,11 @@ def fit_lateness(lines: DataFrame) -> LatenessModel:
     if usual_days is None:
         return LatenessModel({}, 0.0, {})
 
-    extra_days = F.sum(F.col("days") - usual_days) / (F.count("*") + PRIOR_LINES)
-    effects = {
-        factor: broadcast_if_small(examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")))
-        for factor in FACTORS
-    }
+    def effect(factor: str) -> DataFrame:
+        extra_days = F.sum(F.col("days") - usual_days) / (F.count("*") + PRIOR_LINES)
+        return broadcast_if_small(examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")))
+
+    effects = dict(zip(FACTORS, concurrently(lines.sparkSession, effect, FACTORS)))
     # The features take a bounded number of values, so the regression iterates over their counts and not over lines.
     cases = checkpointed(_with_extra_days(examples, effects).groupBy(*_FEATURES, "label").count())
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)

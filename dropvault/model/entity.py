@@ -22,7 +22,7 @@ TECHNICAL_COLUMNS = {
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 _PARSING_COLUMNS = ("entity", "file_name", "line_no", "line", "fault", "reason", "column_name")
-_STAGING_COLUMNS = ("effective_from", "position", "previous", "hk_.*", "hd_.*")
+_STAGING_COLUMNS = ("effective_from", "fingerprint", "position", "previous", "hk_.*", "hd_.*")
 _RESERVED = re.compile("|".join([*TECHNICAL_COLUMNS, *_PARSING_COLUMNS, *_STAGING_COLUMNS]))
 _REQUIRED = ("name", "load_type", "columns", "key")
 _SETTINGS = {
@@ -115,6 +115,15 @@ class Entity:
         """The glob of the entity's files in a drop; by default ``orders.csv``, ``orders_001.csv.gz`` and the like."""
         return self.files or self.name + "{,_[0-9]*}.csv{,.gz}"
 
+    def identity(self, hash_key: str | None = None) -> tuple[str, ...]:
+        """The columns that are equal in all rows with one value of a hash key, by default the entity's own.
+
+        Those are the business columns themselves, unless one is text, which has many spellings.
+        """
+        hash_key = hash_key or self.hash_key
+        columns = self.hash_keys[hash_key]
+        return (hash_key,) if "string" in self.typed(columns).values() else columns
+
     def typed(self, names: Iterable[str]) -> dict[str, str]:
         """The given business columns with their types."""
         return {name: self.columns[name] for name in names}

@@ -34,8 +34,8 @@ class VaultTable:
 
     @property
     def identity(self) -> tuple[str, ...]:
-        """The columns that are equal in rows of one key. Text has many spellings, so a text key goes by its hash."""
-        return (self.hash_key,) if "string" in self.business_key.values() else tuple(self.business_key)
+        """The columns that are equal in all rows of one key."""
+        return self.entity.identity(self.hash_key)
 
     @property
     def required_keys(self) -> list[dict[str, str]]:

@@ -72,14 +72,15 @@ class Timeline:
         """The timeline of some of the rows."""
         return replace(self, rows=self.rows.where(condition))
 
-    def changes(self, value: Column, name: str) -> Timeline:
-        """Each key's first row, and every row whose ``value`` isn't the previous row's: A, A, B, A gives A, B, A.
-
-        The value must not be null. It is computed after the shuffle, and kept as the column ``name``.
-        """
+    def with_column(self, name: str, value: Column) -> Timeline:
+        """Add a column after the shuffle, for a value that costs more to move than the columns that it is made of."""
         gathered = self.rows.repartition(*self.key) if self.stretch is None else self.rows.repartition(self.stretch)
-        compared = replace(self, rows=gathered.withColumn(name, value)).with_previous(name)
-        return replace(self, rows=compared.where(f"{name} IS DISTINCT FROM previous").drop("previous"))
+        return replace(self, rows=gathered.withColumn(name, value))
+
+    def changes(self, value: str) -> Timeline:
+        """Each key's first row, and every row whose non-null ``value`` isn't the previous row's: AABA gives ABA."""
+        changed = self.with_previous(value).where(f"{value} IS DISTINCT FROM previous")
+        return replace(self, rows=changed.drop("previous"))
 
     def with_previous(self, value: str) -> DataFrame:
         """Add ``previous``: the expression ``value``, which must not be null, in the key's previous row, if any."""

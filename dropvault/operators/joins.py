@@ -50,7 +50,7 @@ def in_period(at: str, since: str, until: str) -> str:
 
 
 def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The stored rows whose ``column`` is null or may be one of the ``keys``, which are a table of one column.
+    """The stored rows whose ``column`` is null or may be among the values in the first column of ``keys``.
 
     Only the range of the keys is applied, as literals that reach the Parquet scan. Where keys are issued in rising
     order, as those of orders are, a new month then meets the last few months of the history instead of all of it.

@@ -4,30 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from dropvault.operators.joins import broadcast_if_small, lookup
+from dropvault.operators.joins import broadcast_if_small, lookup, near_keys
 from dropvault.sources.tables import Table
 
 
 def upsert(
-    table: Table, arrivals: DataFrame, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame], part_column: str
+    table: Table, arrivals: DataFrame, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame], part: Column
 ) -> None:
     """Replace the stored rows of ``keys`` by what ``resolve`` makes of those rows and the ``arrivals`` together.
 
-    ``resolve`` gets rows with the columns of ``arrivals``. The table is stored in parts by ``part_column``, and
-    only parts that lose or gain a row are rewritten, in one commit. Where the keys are few enough to broadcast,
-    the other rows of those parts are copied without a shuffle.
+    ``resolve`` gets rows with the columns of ``arrivals``. The table is stored in parts by the expression ``part``,
+    which has a bounded number of values, and only parts that lose or gain a row are rewritten, in one commit. Where
+    the keys are few enough to broadcast, the other rows of those parts are copied without a shuffle.
     """
     if not table.exists():
-        table.replace_parts(resolve(arrivals), F.col(part_column))
+        table.replace_parts(resolve(arrivals), part)
         return
 
-    keys = broadcast_if_small(keys.distinct())
-    losing = lookup(table.read(), keys, keys.columns, "semi").select(part_column)
-    parts = [row[0] for row in losing.union(arrivals.select(part_column)).distinct().collect()]
+    keys, key = broadcast_if_small(keys.distinct()), keys.columns
+
+    def affected(stored: DataFrame) -> DataFrame:
+        return lookup(stored, keys, key, "semi").select(arrivals.columns).union(arrivals)
+
+    touched = affected(near_keys(table.read(), key[0], keys)).select(part.cast("string")).distinct()
+    parts = [name for (name,) in touched.collect()]
     stored = table.read(parts)
-    merged = resolve(lookup(stored, keys, keys.columns, "semi").select(arrivals.columns).union(arrivals))
-    untouched = lookup(stored, keys, keys.columns, "anti")
-    table.replace_parts(merged.unionByName(untouched), F.col(part_column), drop=parts)
+    table.replace_parts(resolve(affected(stored)).unionByName(lookup(stored, keys, key, "anti")), part, drop=parts)

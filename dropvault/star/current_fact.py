@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dropvault.functions.measures import charge, net_revenue
 from dropvault.functions.text import none_null
 from dropvault.operators.history import last_rows
-from dropvault.operators.joins import lookup
+from dropvault.operators.joins import lookup, near_keys
 from dropvault.sources.upserts import upsert
 from dropvault.sources.warehouse import Warehouse
 
@@ -35,15 +35,14 @@ def merge_load(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> Non
         F.col("load_id").alias("line_load_id"),
         F.col("load_row").alias("line_row"),
     )
-    headers = warehouse.business_vault("order_headers")
-    headers.append(new_orders)
+    mentioned = new_lines.select("l_orderkey").union(new_orders.select("o_orderkey"))
+    header_log = warehouse.business_vault("order_headers")
+    header_log.append(new_orders)
+    headers = near_keys(header_log.read(), "o_orderkey", mentioned)
+    headers = last_rows(headers, ["o_orderkey"], ["order_load_id", "order_row"]).drop("order_row")
 
     def current_rows(candidates: DataFrame) -> DataFrame:
-        return lookup(
-            last_rows(candidates, line_key, ["line_load_id", "line_row"]),
-            last_rows(headers.read(), ["o_orderkey"], ["order_load_id", "order_row"]).drop("order_row"),
-            {"l_orderkey": "o_orderkey"},
-        )
+        last_lines = last_rows(candidates, line_key, ["line_load_id", "line_row"])
+        return lookup(last_lines, headers, {"l_orderkey": "o_orderkey"})
 
-    mentioned = new_lines.select("l_orderkey").union(new_orders.select("o_orderkey"))
-    upsert(warehouse.mart(CURRENT_FACT), new_lines, mentioned, current_rows, "line_load_id")
+    upsert(warehouse.mart(CURRENT_FACT), new_lines, mentioned, current_rows, F.col("line_load_id"))

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropvault.functions.calendar import load_month, months_apart
 from dropvault.functions.measures import total
+from dropvault.session import session_setting
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
 
 ORDER_LATENESS = "sum_order_lateness"
+STATE_PARTITIONS = 4
 
 
 def monitor_lateness(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -24,4 +26,6 @@ def monitor_lateness(warehouse: Warehouse, orders: DataFrame, every: str | None
         F.count_if(F.isnull("o_orderkey")).alias("null_key_rows"),
         total("o_totalprice", scale=2).alias("total_price"),
     )
-    return start(counts, warehouse, "order_lateness", warehouse.mart(ORDER_LATENESS).replace, every, "complete")
+    # A stream keeps a state store for each shuffle partition that the session had when it was first started.
+    with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return start(counts, warehouse, "order_lateness", warehouse.mart(ORDER_LATENESS).replace, every, "complete")

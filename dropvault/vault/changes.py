@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.functions.hashing import has_keys
 from dropvault.functions.text import comparable, comparable_row, none_null
 from dropvault.model import Entity
-from dropvault.operators.history import Timeline, last_rows
-from dropvault.vault.staging import staged_column, versions
+from dropvault.operators.history import last_rows
+from dropvault.vault.staging import timeline, versions
 
 
 def attribute_changes(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -40,14 +39,9 @@ def late_load_corrections(landed: DataFrame, entity: Entity, late_load_id: str)
 
     A row's ``action`` is 'INSERT' if it is a version only with the late load, and 'RETIRE' if only without it.
     """
-    timeline = Timeline.of(landed.where(has_keys(entity.typed(entity.key))), entity.key)
-    row = [*entity.key, "load_id", "source_row"]
-
-    def signed_versions(timeline: Timeline, sign: int) -> DataFrame:
-        changes = timeline.changes(staged_column(entity, entity.hashdiff), entity.hashdiff)
-        return changes.rows.select(*row, F.lit(sign).alias("sign"))
-
-    wanted, stored = signed_versions(timeline, 1), signed_versions(timeline.where(F.col("load_id") != late_load_id), -1)
+    history, row = timeline(landed, entity), [*entity.key, "load_id", "source_row"]
+    wanted = history.changes("fingerprint").rows.select(*row, F.lit(1).alias("sign"))
+    stored = history.where(F.col("load_id") != late_load_id).changes("fingerprint").rows.select(*row, F.lit(-1))
     return (
         wanted.union(stored)
         .groupBy(*row)

@@ -14,7 +14,7 @@ from dropvault.model import VaultTable
 from dropvault.model.vault_tables import SATELLITE
 from dropvault.operators.history import ARRIVAL_ORDER, Timeline, first_rows
 from dropvault.operators.joins import near_keys
-from dropvault.vault.staging import stage, staged_column
+from dropvault.vault.staging import stage, staged_column, versions
 
 
 def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -23,8 +23,18 @@ def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame | None = No
     arriving = stage(landed.where(has_keys(*table.required_keys)), entity, set(table.identity) - set(entity.columns))
     if stored is not None and entity.load_type == "append":
         stored = near_keys(stored, table.identity[0], arriving.select(table.identity[0]))
-    fresh = _new_versions(table, arriving, stored) if table.kind == SATELLITE else _new_keys(table, arriving, stored)
-    staged = stage(fresh, entity, [name for name in table.columns if name not in fresh.columns])
+    find_new = _new_versions if table.kind == SATELLITE else _new_keys
+    return _laid_out(table, find_new(table, arriving, stored))
+
+
+def view(table: VaultTable, landed: DataFrame) -> DataFrame:
+    """The whole table for a reader that needs only some of its columns, and then pays only for those."""
+    return _laid_out(table, versions(landed, table.entity).rows) if table.kind == SATELLITE else new_rows(table, landed)
+
+
+def _laid_out(table: VaultTable, rows: DataFrame) -> DataFrame:
+    """The table's columns, staging those that the rows still lack."""
+    staged = stage(rows, table.entity, [name for name in table.columns if name not in rows.columns])
     return staged.selectExpr(*(f"`{name}`" for name in table.columns))
 
 
@@ -44,8 +54,8 @@ def _new_versions(table: VaultTable, arriving: DataFrame, stored: DataFrame | No
     name = table.entity.hashdiff
     hashdiff = staged_column(table.entity, name)
     if stored is None:
-        return Timeline.of(arriving, table.identity, ARRIVAL_ORDER).changes(hashdiff, name).rows
+        return Timeline.of(arriving, table.identity, ARRIVAL_ORDER).with_column(name, hashdiff).changes(name).rows
     known = stored.select(*table.identity, *ARRIVAL_ORDER, F.col(name).alias("_stored"))
     merged = arriving.unionByName(known, allowMissingColumns=True)
     timeline = Timeline.of(merged, table.identity, [*ARRIVAL_ORDER, "isnull(_stored)"])
-    return timeline.changes(F.coalesce("_stored", hashdiff), name).rows.where("_stored IS NULL")
+    return timeline.with_column(name, F.coalesce("_stored", hashdiff)).changes(name).rows.where("_stored IS NULL")

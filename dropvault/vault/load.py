@@ -12,7 +12,7 @@ from dropvault.model import VaultTable
 from dropvault.session import concurrently
 from dropvault.sources.archive import Archive
 from dropvault.sources.warehouse import Warehouse
-from dropvault.vault.increments import new_rows
+from dropvault.vault.increments import new_rows, view
 
 log = logging.getLogger(__name__)
 
@@ -53,5 +53,5 @@ def vault_views(archive: Archive, tables: Sequence[str]) -> dict[str, DataFrame]
     """The named vault tables as all of an archive's loads would fill them, without storing them."""
     landing = archive.landing(archive.model.feeding(tables))
     targets = [archive.model.vault_table(name) for name in tables]
-    views = concurrently(archive.spark, lambda target: new_rows(target, landing[target.entity.name]), targets)
+    views = concurrently(archive.spark, lambda target: view(target, landing[target.entity.name]), targets)
     return dict(zip(tables, views))

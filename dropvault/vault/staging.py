@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 
 from dropvault.functions.calendar import load_month
-from dropvault.functions.hashing import has_keys, hash_key, hashdiff
+from dropvault.functions.hashing import fingerprint, has_keys, hash_key, hashdiff
 from dropvault.model import Entity
 from dropvault.operators.history import Timeline
 
@@ -30,7 +30,18 @@ def staged_column(entity: Entity, name: str) -> Column:
     return hash_key(entity.typed(entity.hash_keys[name]))
 
 
+def timeline(landed: DataFrame, entity: Entity) -> Timeline:
+    """The landed rows that have a key, month by month, with the ``fingerprint`` of their compared attributes.
+
+    Unlike the hashdiff it is small and cheap enough to compute at the scan, so only the attributes that a reader
+    selects are shuffled.
+    """
+    key = entity.typed(entity.key)
+    keyed = stage(landed.where(has_keys(key)), entity, set(entity.identity()) - set(key))
+    compared = keyed.withColumn("fingerprint", fingerprint(entity.typed(entity.compared_attributes)))
+    return Timeline.of(compared, entity.identity())
+
+
 def versions(landed: DataFrame, entity: Entity) -> Timeline:
-    """The landed rows that the satellite of an entity with a numeric key would hold, taking loads by their month."""
-    keyed = landed.where(has_keys(entity.typed(entity.key)))
-    return Timeline.of(keyed, entity.key).changes(staged_column(entity, entity.hashdiff), entity.hashdiff)
+    """Each key's first landed row, and the rows whose attributes differ from those of the row before."""
+    return timeline(landed, entity).changes("fingerprint")

@@ -52,7 +52,7 @@ def test_a_heavy_key_is_cut_into_stretches_without_changing_its_history(spark):
         versions = [event for before, event in pairwise(own) if not before or before[3] != event[3]]
         for number, (version, after) in enumerate(pairwise([*versions, None]), start=1):
             expected.add((*version, number, after and after[1]))
-    actual = rows(timeline.changes(F.col("value"), "value").numbered())
+    actual = rows(timeline.changes("value").numbered())
     assert (set(actual), len(actual)) == (expected, len(expected))
 
 

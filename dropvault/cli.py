@@ -104,7 +104,7 @@ def _build(args: Namespace) -> None:
 
 
 def _check(args: Namespace) -> None:
-    """Run the data checks of the stored vault and star."""
+    """Run the data checks over the whole of the stored vault and star."""
     warehouse = _warehouse(args)
     star = warehouse.read_mart(name for name in STAR if warehouse.mart(name).exists())
     if found := findings(check_vault(warehouse)) + (findings(check_star(star)) if star else []):

@@ -65,9 +65,10 @@ def frequent_pairs(members: DataFrame, min_shared: int, tile_items: int = TILE_I
 
 
 def _meetings(prefixes: DataFrame, tile_items: int) -> DataFrame:
-    """A row for items ``a`` < ``b`` in each group that neither holds back; ``unseen`` counts the groups that they do.
+    """A row for items ``a`` < ``b`` in each group that neither holds back.
 
-    A large group is cut into tiles that meet each other in different tasks, so no row and no task holds a whole one.
+    Both hold back their largest groups, so they share no more further groups than the greater of the two numbers,
+    ``unseen``. A large group is cut into tiles that meet in different tasks, so no row and no task holds a whole one.
     """
     tile_count = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
     tiles = prefixes.groupBy("group", "size", F.pmod(F.xxhash64("item"), tile_count).alias("tile")).agg(
@@ -86,6 +87,6 @@ def _meetings(prefixes: DataFrame, tile_items: int) -> DataFrame:
         .select(
             F.least("one.item", "other.item").alias("a"),
             F.greatest("one.item", "other.item").alias("b"),
-            (F.col("one.unseen") + F.col("other.unseen")).alias("unseen"),
+            F.greatest("one.unseen", "other.unseen").alias("unseen"),
         )
     )

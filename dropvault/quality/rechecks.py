@@ -1,0 +1,61 @@
+"""Checking a growing warehouse without going through all of its history every month.
+
+The large tables only gain rows. Once they have passed their checks, any violation involves a row that came later, and
+the other rows in it, such as its duplicate or its parent, belong to the same order. So it is enough to check the range
+of order keys that later writes touch, and the findings are exactly those of a full check.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from dropvault.operators.checks import Check, count_violations
+from dropvault.operators.joins import near_keys, union_all
+from dropvault.quality.suites import Finding, findings, star_checks, vault_checks
+from dropvault.sources.folders import Journal
+from dropvault.sources.tables import Table
+from dropvault.sources.warehouse import Warehouse
+from dropvault.star.fact import FACT
+
+
+def vault_findings(warehouse: Warehouse) -> list[Finding]:
+    """The failed checks of the stored vault. Run it once all of the vault's tables are loaded."""
+    tables = warehouse.model.vault_tables()
+    shared_keys = [
+        {table.name: column for table in tables if (column := table.column_for(entity))}
+        for entity in warehouse.model.entities()
+        if entity.hub and entity.load_type == "append" and entity.identity() == entity.key
+    ]
+    return _recheck(warehouse.passed_checks("vault"), warehouse.vault_tables(), vault_checks(tables), shared_keys)
+
+
+def star_findings(warehouse: Warehouse, names: Collection[str]) -> list[Finding]:
+    """The failed checks among those that concern only the named star tables."""
+    tables, shared_keys = [warehouse.mart(name) for name in names], [{FACT: "co_order"}] if FACT in names else []
+    return _recheck(warehouse.passed_checks("star"), tables, star_checks(names), shared_keys)
+
+
+def _recheck(
+    passes: Journal, tables: Sequence[Table], checks: Sequence[Check], shared_keys: Sequence[Mapping[str, str]]
+) -> list[Finding]:
+    """Each of ``shared_keys`` names the column that holds one key in all the tables that have it."""
+    state = {"checks": [list(check.labels) for check in checks], "parts": {t.name: t.parts() for t in tables}}
+    rows, passed = {table.name: table.read() for table in tables}, passes.latest()
+    if passed and passed["checks"] == state["checks"]:
+        for columns in shared_keys:
+            keys = union_all(
+                _later_keys(table, passed["parts"][table.name], columns[table.name])
+                for table in tables
+                if table.name in columns
+            )
+            rows |= {name: near_keys(rows[name], column, keys) for name, column in columns.items()}
+    found = findings(count_violations(rows, checks))
+    if not found:
+        passes.add(state)
+    return found
+
+
+def _later_keys(table: Table, passed_parts: Collection[str], column: str) -> DataFrame:
+    return table.read(set(table.parts()) - set(passed_parts)).selectExpr(f"`{column}` AS key")

@@ -5,6 +5,7 @@ PySpark has no API for either, so this is the one module that calls into the JVM
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import cached_property, lru_cache
 
@@ -75,6 +76,24 @@ class Folder:
         return self._path(".").getFileSystem(_hadoop(self.spark)[1])
 
 
+class Journal:
+    """A small state that changes in single steps: a folder of numbered JSON files, of which the last one counts."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._last_read = 0
+
+    def latest(self) -> dict | None:
+        """The present state, if there is one."""
+        name = self.folder.last_name("*.json")
+        self._last_read = int(name.removesuffix(".json")) if name else 0
+        return json.loads(self.folder.read_text(name)) if name else None
+
+    def add(self, state: dict) -> None:
+        """Follow up the state that ``latest`` gave. This fails if someone else has done so in the meantime."""
+        self.folder.publish_text(f"{self._last_read + 1:012d}.json", json.dumps(state, indent=1))
+
+
 def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether Spark, going by the sizes of the files, puts ``rows`` at no more than ``share`` of ``SMALL_INPUT_BYTES``.
 

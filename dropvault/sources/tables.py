@@ -8,7 +8,6 @@ stored file is ever changed or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -16,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dropvault.session import Columns, ddl, no_rows
-from dropvault.sources.folders import Folder
+from dropvault.sources.folders import Folder, Journal
 
 # In the path of a file, a table's name is followed by the random name of the write.
 TABLE_IN_PATH = ".*/([^/]+)/[0-9a-f]{32}/"
@@ -41,7 +40,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever committed, even if it had no rows."""
-        return self._newest_commit()[0] > 0
+        return self._commits.last_name("*.json") is not None
 
     def create_if_absent(self) -> None:
         """Make the table exist with its declared columns, leaving any rows that it has alone."""
@@ -50,15 +49,15 @@ class Table:
 
     def parts(self, prefix: str = "") -> list[str]:
         """The sorted names of the table's parts, or of those that start with ``prefix``."""
-        return sorted(name for name in self._newest_commit()[1].parts if name.startswith(prefix))
+        return sorted(name for name in self._contents().parts if name.startswith(prefix))
 
     def folders(self) -> list[str]:
         """The folders of Parquet files that make up the table now, which any other tool can read."""
-        return [f"{self.folder}/{path}" for path in self._newest_commit()[1].parts.values()]
+        return [f"{self.folder}/{path}" for path in self._contents().parts.values()]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, or those of some parts. Later writes don't change the result."""
-        _, contents = self._newest_commit()
+        contents = self._contents()
         columns = self.columns or contents.columns
         if columns is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
@@ -88,21 +87,19 @@ class Table:
 
     def commit(self, draft: Contents, drop: Collection[str] = ()) -> None:
         """In one step, make a draft visible and take the parts in ``drop`` out of the table."""
-        version, contents = self._newest_commit()
-        kept = {name: path for name, path in contents.parts.items() if name not in drop}
-        state = {"columns": draft.columns, "parts": {**kept, **draft.parts}}
-        self._commits.publish_text(f"{version + 1:012d}.json", json.dumps(state, indent=1))
+        journal = Journal(self._commits)
+        parts = (journal.latest() or {}).get("parts", {})
+        kept = {name: path for name, path in parts.items() if name not in drop}
+        journal.add({"columns": draft.columns, "parts": kept | draft.parts})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be removed once no job is using the table."""
-        used = {path.split("/")[0] for path in self._newest_commit()[1].parts.values()}
+        used = {path.split("/")[0] for path in self._contents().parts.values()}
         return [f"{self.folder}/{name}" for name in self.folder.names("[0-9a-f]*") if name not in used]
 
-    def _newest_commit(self) -> tuple[int, Contents]:
-        name = self._commits.last_name("*.json")
-        if name is None:
-            return 0, Contents(None, {})
-        return int(name.removesuffix(".json")), Contents(**json.loads(self._commits.read_text(name)))
+    def _contents(self) -> Contents:
+        committed = Journal(self._commits).latest()
+        return Contents(**committed) if committed else Contents(None, {})
 
     @staticmethod
     def _writer(rows: DataFrame):

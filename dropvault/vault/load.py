@@ -34,6 +34,8 @@ def load_vault(
     """
     model = warehouse.model
     targets = model.vault_tables(landing) if tables is None else [model.vault_table(name) for name in tables]
+    if full_refresh:
+        warehouse.forget_passed_checks()
 
     def load(target: VaultTable) -> None:
         table, landed = warehouse.vault(target.name), landing[target.entity.name]

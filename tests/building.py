@@ -11,10 +11,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dropvault.model import Entity, sales_model
+from dropvault.operators import history
 from dropvault.session import ddl
+from dropvault.sources import folders
 from dropvault.sources.archive import CSV_LINE_COLUMNS
 from dropvault.sources.warehouse import AUDIT_COLUMNS
 
@@ -23,6 +26,12 @@ MODEL = sales_model()
 Row = Mapping[str, object]
 
 
+def treat_input_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths that large ones do."""
+    monkeypatch.setattr(folders, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(history, "STRETCH_ROWS", 20)
+
+
 def arrow_table(rows: Sequence[Row], columns: Mapping[str, str]) -> pa.Table:
     """Rows with the given columns and types; a column that a row lacks is null."""
     return pa.Table.from_pylist(list(rows), pa.schema({name: arrow_type(kind) for name, kind in columns.items()}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -22,10 +23,10 @@ def fetch(folder: str | Path, statement: str) -> list[tuple]:
     return database(folder).sql(statement).fetchall()
 
 
-def assert_same(actual: DataFrame, statement: str, folder: str | Path) -> None:
+def assert_same(actual: DataFrame | pa.Table, statement: str, folder: str | Path) -> None:
     """The job's result has the statement's columns, types and rows, in any order. Floats agree to ten digits."""
     connection = database(folder)
-    connection.register("actual", actual.toArrow())
+    connection.register("actual", actual if isinstance(actual, pa.Table) else actual.toArrow())
     connection.sql(f"CREATE TABLE expected AS {statement}")
     schema = [column[:2] for column in connection.sql("DESCRIBE actual").fetchall()]
     assert schema == [column[:2] for column in connection.sql("DESCRIBE expected").fetchall()]

@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from dropvault.operators import history
 from dropvault.session import CHECKPOINT_SETTING, build_session
-from dropvault.sources import folders
 from dropvault.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_archive
+from tests.building import treat_input_as_large
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +52,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make small inputs take the paths that large ones do."""
-    monkeypatch.setattr(folders, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(history, "STRETCH_ROWS", 20)
+    treat_input_as_large(monkeypatch)
 
 
 @pytest.fixture

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from dropvault.jobs import PACKAGES, archive_jobs
 from dropvault.landing import sql as landing_sql
+from tests.building import treat_input_as_large
 from tests.comparing import assert_same
 
 JOBS = archive_jobs()
@@ -19,28 +23,40 @@ STATEMENTS = {
     for name, statement in vars(import_module(f"dropvault.{package}.sql")).items()
     if name.lower() in JOBS
 }
+UNTIMED_STATEMENTS = {
+    "land_customer_full": landing_sql.LANDED_CUSTOMERS,
+    "land_orders_append": landing_sql.LANDED_ORDERS,
+}
+
+
+class Results(NamedTuple):
+    archive: str
+    of: dict[str, Future]
+
 
+@pytest.fixture(scope="module", params=["delivered", "awkward"])
+def results(request, spark, test_data, awkward_archive):
+    """What the selected jobs return on an archive. They mostly wait for Spark's planner, so several run at once."""
+    archive = awkward_archive if request.param == "awkward" else str(test_data / "sf0.001")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
-@pytest.fixture(params=["delivered", "awkward"])
-def archive(request) -> str:
-    if request.param == "delivered":
-        return str(request.getfixturevalue("test_data") / "sf0.001")
-    request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("awkward_archive")
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, archive).toArrow()
+
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(5) as pool:
+        if request.param == "awkward":
+            treat_input_as_large(monkeypatch)
+        yield Results(archive, {name: pool.submit(run, name) for name in JOBS if name in selected})
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_does(spark, archive, name):
-    assert_same(JOBS[name](spark, archive), STATEMENTS[name], archive)
-
-
-@pytest.mark.parametrize(
-    ("name", "statement"),
-    [("land_customer_full", landing_sql.LANDED_CUSTOMERS), ("land_orders_append", landing_sql.LANDED_ORDERS)],
-    ids=["full", "append"],
-)
-def test_landed_rows_match_their_statement_and_have_one_time_per_load(spark, archive, name, statement):
-    landed = JOBS[name](spark, archive)
-    assert_same(landed.drop("load_dts"), statement, archive)
-    times = landed.select("load_id", "load_dts").distinct().collect()
-    assert len(times) == len({time.load_id for time in times if time.load_dts})
+def test_job_returns_what_its_statement_does(results, name):
+    assert_same(results.of[name].result(), STATEMENTS[name], results.archive)
+
+
+@pytest.mark.parametrize("name", UNTIMED_STATEMENTS)
+def test_landed_rows_match_their_statement_and_have_one_time_per_load(results, name):
+    landed = results.of[name].result()
+    assert_same(landed.drop_columns("load_dts"), UNTIMED_STATEMENTS[name], results.archive)
+    times = {(row["load_id"], row["load_dts"]) for row in landed.to_pylist()}
+    assert len(times) == len({load_id for load_id, time in times if time})

@@ -6,7 +6,7 @@ import pytest
 
 from dropvault.reports import estimates, queries
 from dropvault.sources.sql import REVENUE, current, normalized
-from tests.comparing import database
+from tests.comparing import database, fetch
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])

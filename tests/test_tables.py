@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dropvault.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from dropvault.sources.counts import row_counts
+from dropvault.sources.folders import Journal
 from tests.comparing import rows
 
 
@@ -48,6 +49,15 @@ def test_tables_are_counted_as_they_are_when_asked(spark, warehouse, table):
     assert rows(counts, "table_name", "row_count") == [("absent", 0), ("numbers", 5)]
 
 
+def test_of_two_writers_that_start_from_the_same_state_only_the_first_succeeds(warehouse):
+    first, second = Journal(warehouse.root), Journal(warehouse.root)
+    assert first.latest() is second.latest() is None
+    first.add({"by": "first"})
+    with pytest.raises(FileExistsError):
+        second.add({"by": "second"})
+    assert second.latest() == {"by": "first"}
+
+
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "test").path
 

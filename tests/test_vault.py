@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
 from dropvault.model import Model, parse_entity
+from dropvault.quality import rechecks
 from dropvault.quality.suites import check_vault, findings
 from dropvault.sources.archive import Archive
 from dropvault.sources.warehouse import Warehouse
@@ -86,6 +88,30 @@ def test_month_by_month_with_repeats_gives_the_vault_and_the_fact_of_one_pass(sp
     assert_same(warehouse.mart(FACT).read().select(columns), sql.FCT_ORDER_LINE_INCREMENTAL, awkward_archive)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rechecking_what_came_since_the_last_pass_finds_what_a_full_check_does(spark, warehouse, monkeypatch):
+    def line(order: int | None, quantity: int = 1) -> dict:
+        return {"l_orderkey": order, "l_partkey": 1, "l_suppkey": 1, "l_linenumber": 1, "l_quantity": quantity}
+
+    def load(load_id: str, **deliveries: list[dict]) -> None:
+        load_vault(warehouse, {name: landed(spark, MODEL[name], {load_id: new}) for name, new in deliveries.items()})
+
+    orders = [{"o_orderkey": key} for key in range(10)]
+    load("202510", part=[{"p_partkey": 1}], supplier=[{"s_suppkey": 1}], orders=orders, lineitem=map(line, range(10)))
+    assert rechecks.vault_findings(warehouse) == []
+
+    counting = Mock(wraps=rechecks.count_violations)
+    monkeypatch.setattr(rechecks, "count_violations", counting)
+    load("202511", lineitem=[line(7, 2), line(7, 3), line(20), line(None)])
+    assert rechecks.vault_findings(warehouse) == findings(check_vault(warehouse))
+    load("202512", orders=[{"o_orderkey": 20}])
+    assert rechecks.vault_findings(warehouse) == [
+        ("sat_lineitem", "relationships", "hk_lineitem", 1),
+        ("sat_lineitem", "unique_per_load", "hk_lineitem", 1),
+    ]
+    assert rows(counting.call_args.args[0]["hub_order"], "o_orderkey") == [(7,), (8,), (9,), (20,)]
+
+
 def test_the_current_fact_does_not_depend_on_the_order_or_repeats_of_merges(spark, warehouse, awkward_archive):
     archive = Archive(spark, awkward_archive)
     for load_id in [*LOADS[2:], *LOADS[:3]]:

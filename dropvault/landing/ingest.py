@@ -15,7 +15,7 @@ from dropvault.landing import audit
 from dropvault.landing.parsing import IS_BAD, IS_GOOD, explained_faults, landing_rows, parse_lines
 from dropvault.model import Entity
 from dropvault.session import as_finished, small_table
-from dropvault.sources.csv_drops import DropFolder, require_load_id
+from dropvault.sources.csv_drops import DropFolder, MissingDelivery, require_load_id
 from dropvault.sources.tables import Contents
 from dropvault.sources.warehouse import QUARANTINE_COLUMNS, Warehouse
 
@@ -119,7 +119,8 @@ def ingest_series(
     """Land the given entities of each load, and yield a load's attempts, failed ones too, once it is audited.
 
     All deliveries are read and written side by side. They become visible one by one: the oldest load first, and
-    within a load in the order given.
+    within a load in the order given. An error that isn't a missing file or a bad line, such as a full disk, says
+    nothing about the delivery. It is raised as it is once its load has been audited, and ends the series.
     """
     loads = sorted(require_load_id(load_id) for load_id, entities in deliveries.items() if entities)
     # The start is also the rows' landing time, by which the vault orders loads, so no two loads may share it.
@@ -142,6 +143,9 @@ def ingest_series(
         finished = [_finish(warehouse, *outcome) for outcome in islice(written, len(deliveries[load_id]))]
         rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in finished]
         audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
+        for attempt in finished:
+            if attempt.error and not isinstance(attempt.error, (MissingDelivery, BadDelivery)):
+                raise attempt.error
         yield finished
 
 

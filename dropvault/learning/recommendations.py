@@ -41,12 +41,13 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("o_custkey", "l_partkey")
         .agg(F.sum(F.col("liking") * F.col("share")).alias("score"))
     )
-    personal = checkpointed(_best_unbought(liked, purchases, count))
+    best = checkpointed(_best_unbought(liked, purchases, count))
 
-    wanting = customers.join(personal.where(F.col("position") == count), "o_custkey", "anti")
-    popular = _best_unbought(_bestsellers(purchases, wanting, count), purchases, count)
-    candidates = personal.unionByName(popular).groupBy("o_custkey", "l_partkey").agg(F.max("score").alias("score"))
-    return _best(candidates, count).select("o_custkey", "position", "l_partkey")
+    wanting = checkpointed(customers.join(best.where(F.col("position") == count), "o_custkey", "anti"))
+    if not wanting.isEmpty():
+        candidates = best.unionByName(_best_unbought(_bestsellers(purchases, wanting, count), purchases, count))
+        best = _best(candidates.groupBy("o_custkey", "l_partkey").agg(F.max("score").alias("score")), count)
+    return best.select("o_custkey", "position", "l_partkey")
 
 
 def _companions(purchases: DataFrame, favourites: DataFrame) -> DataFrame:

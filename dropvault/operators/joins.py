@@ -49,16 +49,32 @@ def in_period(at: str, since: str, until: str) -> str:
     return f"{since} <= {at} AND ({until} IS NULL OR {at} < {until})"
 
 
+def in_key_range(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """At least the stored rows whose ``column`` is null or within the range of the first column of ``keys``.
+
+    The bounds are literals that reach the Parquet scan. Where keys are issued in rising order, as those of orders
+    are, a new month then skips the files of all but the last few months.
+    """
+    if reads_little(stored):
+        return stored
+    return _null_or_between(stored, column, *keys.agg(F.min(keys[0]), F.max(keys[0])).first())
+
+
 def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The stored rows whose ``column`` is null or may be among the values in the first column of ``keys``.
+    """At least the stored rows whose ``column`` is null or among the ``keys``, chosen without shuffling ``stored``.
 
-    Only the range of the keys is applied, as literals that reach the Parquet scan. Where keys are issued in rising
-    order, as those of orders are, a new month then meets the last few months of the history instead of all of it.
+    Keys above the greatest stored one can't match, and in a new month those are nearly all. If the others are few
+    enough to broadcast, exactly their rows are left. Otherwise the rows within their range are.
     """
     if reads_little(stored):
         return stored
-    low, high = keys.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return stored.where(F.col(column).between(low, high) | F.isnull(column))
+    recurring = checkpointed(keys.toDF("_key").where(F.col("_key") <= stored.agg(F.max(column)).scalar()).distinct())
+    count, low, high = recurring.agg(F.count("*"), F.min("_key"), F.max("_key")).first()
+    stored = _null_or_between(stored, column, low, high)
+    if count > BROADCAST_ROW_LIMIT:
+        return stored
+    matched = stored.join(F.broadcast(recurring), F.col(column) == F.col("_key"), "left")
+    return matched.where(F.equal_null(column, "_key")).drop("_key")
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -85,6 +101,10 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def _null_or_between(rows: DataFrame, column: str, low: object, high: object) -> DataFrame:
+    return rows.where(F.isnull(column) | F.col(column).between(low, high))
+
+
 def _key_pairs(on: JoinKey) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)

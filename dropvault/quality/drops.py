@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -112,16 +113,26 @@ def order_total_findings(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def column_profile(landed: DataFrame, entity: Entity) -> DataFrame:
     """For each business column and load: rows, nulls, exactly counted distinct values, and the longest text."""
-    texts = [name for name, data_type in entity.columns.items() if data_type == "string"]
+    cells = ", ".join(f"{place}, {_number_and_text(*column)}" for place, column in enumerate(entity.columns.items()))
+    is_null = F.isnull("number") & F.isnull("text")
     return (
-        landed.unpivot("load_id", [F.col(name).cast("string") for name in entity.columns], "column_name", "value")
-        .groupBy("column_name", "load_id", "value")
+        landed.selectExpr("load_id", f"stack({len(entity.columns)}, {cells}) AS (place, number, text)")
+        .groupBy("place", "load_id", "number", "text")
         .count()
-        .groupBy("column_name", "load_id")
+        .groupBy(F.get(F.lit(list(entity.columns)), "place").alias("column_name"), "load_id")
         .agg(
             F.sum("count").alias("total_rows"),
-            F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.when(F.col("column_name").isin(texts), F.length("value"))).alias("max_length"),
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_rows"),
+            F.count_if(~is_null).alias("distinct_values"),
+            F.max(F.length("text")).alias("max_length"),
         )
     )
+
+
+def _number_and_text(name: str, data_type: str) -> str:
+    """Two expressions, of which one stands for a column's value. Dates and numbers are spared being formatted."""
+    if data_type == "string":
+        return f"bigint(NULL), `{name}`"
+    scale = re.search(r",(\d+)", data_type)
+    number = f"unix_date(`{name}`)" if data_type == "date" else f"`{name}` * {10 ** int(scale[1]) if scale else 1}"
+    return f"bigint({number}), string(NULL)"

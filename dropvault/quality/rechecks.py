@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dropvault.operators.checks import Check, count_violations
-from dropvault.operators.joins import near_keys, union_all
+from dropvault.operators.joins import in_key_range, union_all
 from dropvault.quality.suites import Finding, findings, star_checks, vault_checks
 from dropvault.sources.folders import Journal
 from dropvault.sources.tables import Table
@@ -50,7 +50,7 @@ def _recheck(
                 for table in tables
                 if table.name in columns
             )
-            rows |= {name: near_keys(rows[name], column, keys) for name, column in columns.items()}
+            rows |= {name: in_key_range(rows[name], column, keys) for name, column in columns.items()}
     found = findings(count_violations(rows, checks))
     if not found:
         passes.add(state)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from dropvault.operators.joins import broadcast_if_small, lookup, near_keys
+from dropvault.operators.joins import broadcast_if_small, in_key_range, lookup
 from dropvault.sources.tables import Table
 
 
@@ -28,7 +28,7 @@ def upsert(
     def affected(stored: DataFrame) -> DataFrame:
         return lookup(stored, keys, key, "semi").select(arrivals.columns).union(arrivals)
 
-    touched = affected(near_keys(table.read(), key[0], keys)).select(part.cast("string")).distinct()
+    touched = affected(in_key_range(table.read(), key[0], keys)).select(part.cast("string")).distinct()
     parts = [name for (name,) in touched.collect()]
     stored = table.read(parts)
     table.replace_parts(resolve(affected(stored)).unionByName(lookup(stored, keys, key, "anti")), part, drop=parts)

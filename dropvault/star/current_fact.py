@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dropvault.functions.measures import charge, net_revenue
 from dropvault.functions.text import none_null
 from dropvault.operators.history import last_rows
-from dropvault.operators.joins import lookup, near_keys
+from dropvault.operators.joins import in_key_range, lookup
 from dropvault.sources.upserts import upsert
 from dropvault.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def merge_load(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> Non
     mentioned = new_lines.select("l_orderkey").union(new_orders.select("o_orderkey"))
     header_log = warehouse.business_vault("order_headers")
     header_log.append(new_orders)
-    headers = near_keys(header_log.read(), "o_orderkey", mentioned)
+    headers = in_key_range(header_log.read(), "o_orderkey", mentioned)
     headers = last_rows(headers, ["o_orderkey"], ["order_load_id", "order_row"]).drop("order_row")
 
     def current_rows(candidates: DataFrame) -> DataFrame:

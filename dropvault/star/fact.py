@@ -15,27 +15,34 @@ from dropvault.star.dimensions import Tables, latest
 
 FACT = "fct_order_line"
 
+# What every form of the fact reads.
+FACT_INPUTS = ("lnk_order_customer", "sat_order", "sat_lineitem")
+
 _LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
 
 
 def fct_order_line(vault: Tables) -> DataFrame:
-    """One row per line version and per customer ever given for its order, with the order's last header."""
+    """One row per version of the link's lines and per customer ever given for its order, with the last header."""
+    # The link is as long as the fact, but its keys compress so well that Spark could take it for a small table.
+    link = vault["lnk_lineitem"].select(*_LINE_KEY).hint("merge")
+    return fact_of_satellites({**vault, "sat_lineitem": lookup(vault["sat_lineitem"], link, _LINE_KEY, "semi")})
+
+
+def fact_of_satellites(vault: Tables) -> DataFrame:
+    """As ``fct_order_line`` without reading the line link, which in a fully loaded vault has every whole key."""
     headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", *_ORDER_HEADER)
     customers = vault["lnk_order_customer"].select("o_orderkey", "o_custkey")
-    # The link is as long as the fact, but its keys compress so well that Spark could take it for a small table.
-    lines = lookup(vault["sat_lineitem"], vault["lnk_lineitem"].select(*_LINE_KEY).hint("merge"), _LINE_KEY, "semi")
-    return _fact_rows(lines, lookup(headers, customers, "o_orderkey"))
+    return _fact_rows(vault["sat_lineitem"], lookup(headers, customers, "o_orderkey"))
 
 
-def fct_order_line_as_loaded(vault: Tables) -> DataFrame:
-    """As ``fct_order_line``, but a line version sees only what was known of its order in its own load.
+def fact_as_loaded(vault: Tables) -> DataFrame:
+    """As ``fact_of_satellites``, but a line version sees only what was known of its order in its own load.
 
-    These are the rows that appending month by month gives, however many months are appended at once. A version
-    has its row in the line link just if its key is whole, so a month needn't be joined to that link's whole history.
+    These are the rows that appending month by month gives, however many months are appended at once.
     """
-    lines = vault["sat_lineitem"].where(none_null(_LINE_KEY))
-    return _fact_rows(lines, _order_periods(vault), where=in_period("load_id", "known_from", "known_until"))
+    in_force = in_period("load_id", "known_from", "known_until")
+    return _fact_rows(vault["sat_lineitem"], _order_periods(vault), where=in_force)
 
 
 def revenue_by_nation_and_month(star: Tables) -> DataFrame:
@@ -73,9 +80,10 @@ def _order_periods(vault: Tables) -> DataFrame:
     return lookup(periods.select("*", "header.*"), customers, "o_orderkey", where="linked_from <= known_from")
 
 
-def _fact_rows(lines: DataFrame, orders: DataFrame, where: str = "true") -> DataFrame:
-    """Line versions with their ``orders``. The dimension keys are hashed after the last shuffle."""
-    lines = lookup(lines, orders.selectExpr("*", "o_orderkey AS co_order"), {"l_orderkey": "o_orderkey"}, where=where)
+def _fact_rows(versions: DataFrame, orders: DataFrame, where: str = "true") -> DataFrame:
+    """The versions of whole line keys with their ``orders``. The dimension keys are hashed after the last shuffle."""
+    orders = orders.selectExpr("*", "o_orderkey AS co_order")
+    lines = lookup(versions.where(none_null(_LINE_KEY)), orders, {"l_orderkey": "o_orderkey"}, where=where)
     derived = {
         "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),
         "fk_customer": hash_key({"o_custkey": "bigint"}),

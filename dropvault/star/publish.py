@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
-from dropvault.operators.joins import near_keys
+from dropvault.operators.joins import in_key_range
 from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.dimensions import Tables, dim_customer, dim_date, dim_part, dim_supplier
-from dropvault.star.fact import FACT, fct_order_line, fct_order_line_as_loaded
+from dropvault.star.fact import FACT, FACT_INPUTS, fact_as_loaded, fct_order_line
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +26,10 @@ class StarTable(NamedTuple):
     inputs: tuple[str, ...]
 
 
-APPEND_INPUTS = ("lnk_order_customer", "sat_order", "sat_lineitem")
 _GEOGRAPHY = ("sat_nation", "lnk_nation_region", "sat_region")
 
 STAR = {
-    FACT: StarTable(fct_order_line, ("lnk_lineitem", *APPEND_INPUTS)),
+    FACT: StarTable(fct_order_line, ("lnk_lineitem", *FACT_INPUTS)),
     "dim_customer": StarTable(dim_customer, ("hub_customer", "sat_customer", "lnk_customer_nation", *_GEOGRAPHY)),
     "dim_supplier": StarTable(dim_supplier, ("hub_supplier", "sat_supplier", "lnk_supplier_nation", *_GEOGRAPHY)),
     "dim_part": StarTable(dim_part, ("hub_part", "sat_part")),
@@ -64,11 +63,11 @@ def rebuild(warehouse: Warehouse, name: str, vault: Tables) -> DataFrame:
 
 def append_to_fact(warehouse: Warehouse) -> None:
     """Append the line versions that were landed after the fact's newest row. Stored rows are never refreshed."""
-    fact, vault = warehouse.mart(FACT), warehouse.read_vault(APPEND_INPUTS)
+    fact, vault = warehouse.mart(FACT), warehouse.read_vault(FACT_INPUTS)
     newest = fact.read().agg(F.max("load_dts")).first()[0] if fact.exists() else None
     if newest:
         # As a literal, the mark reaches the Parquet scan, which then skips the files of earlier loads.
         lines = vault.pop("sat_lineitem").where(F.col("load_dts") > timestamp(newest))
-        vault = {name: near_keys(rows, "o_orderkey", lines.select("l_orderkey")) for name, rows in vault.items()}
+        vault = {name: in_key_range(rows, "o_orderkey", lines.select("l_orderkey")) for name, rows in vault.items()}
         vault["sat_lineitem"] = lines
-    fact.append(fct_order_line_as_loaded(vault))
+    fact.append(fact_as_loaded(vault))

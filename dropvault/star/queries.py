@@ -13,8 +13,8 @@ from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.current_fact import CURRENT_FACT, merge_load
 from dropvault.star.dimensions import calendar_of, dim_customer
-from dropvault.star.fact import FACT, fct_order_line, revenue_by_nation_and_month
-from dropvault.star.publish import APPEND_INPUTS, append_to_fact, inputs_of, rebuild
+from dropvault.star.fact import FACT, FACT_INPUTS, fact_of_satellites, revenue_by_nation_and_month
+from dropvault.star.publish import append_to_fact, inputs_of, rebuild
 from dropvault.vault.load import load_vault, vault_views
 
 
@@ -47,7 +47,7 @@ def fct_order_line_incremental(spark: SparkSession, folder: str, load_id: str =
     """The fact as appending grows it: caught up with the months before ``load_id``, and then given the rest."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
     for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
-        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads), tables=APPEND_INPUTS)
+        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads), tables=FACT_INPUTS)
         append_to_fact(warehouse)
     order_columns = ["fk_customer", "co_order", "co_order_status", "co_order_priority", "fk_order_date"]
     return warehouse.mart(FACT).read().select("id_order_line", *order_columns, "vl_net_revenue", "load_dts")
@@ -66,10 +66,10 @@ def fct_order_line_upsert(spark: SparkSession, folder: str, load_id: str = DEFAU
 def revenue_by_nation_month(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines and net revenue by customer nation and order month, from the star of all loads."""
     archive = Archive(spark, folder)
-    vault = vault_views(archive, inputs_of([FACT, "dim_customer"]))
+    vault = vault_views(archive, [*FACT_INPUTS, *inputs_of(["dim_customer"])])
     # Rows that are no version bring no new date, so the calendar needn't wait for the satellites.
     calendar = calendar_of(archive.keyed("orders"), archive.keyed("lineitem"))
-    star = {FACT: fct_order_line(vault), "dim_customer": dim_customer(vault), "dim_date": calendar}
+    star = {FACT: fact_of_satellites(vault), "dim_customer": dim_customer(vault), "dim_date": calendar}
     return revenue_by_nation_and_month(star)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dropvault.functions.measures import net_revenue, total
 from dropvault.functions.text import none_null
 from dropvault.operators.history import LOAD_ORDER, last_rows
-from dropvault.operators.joins import broadcast_if_small, lookup, near_keys, union_all
+from dropvault.operators.joins import broadcast_if_small, in_key_range, lookup, union_all
 from dropvault.session import checkpointed
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
@@ -46,7 +46,7 @@ def keep_daily_revenue(
             daily.replace(_by_day(_contributions(events)), batch)
             return
         mentioned = broadcast_if_small(events.select("l_orderkey").distinct())
-        nearby = near_keys(log.read(earlier), "l_orderkey", mentioned)
+        nearby = in_key_range(log.read(earlier), "l_orderkey", mentioned)
         known = checkpointed(lookup(nearby, mentioned, "l_orderkey", "semi"))
         taken_back = _contributions(known).withColumns({name: -F.col(name) for name in (*_COUNTS, "net_revenue")})
         daily.replace(_by_day(union_all([daily.read(), taken_back, _contributions(known.union(events))])), batch)

@@ -50,6 +50,14 @@ def test_a_failed_delivery_changes_nothing_and_stops_no_other(warehouse, drops,
     assert (gate.value.missing, gate.value.failed) == (["part"], ["nation", "orders"])
 
 
+def test_a_read_error_is_audited_and_stops_no_other_entity_but_is_raised_as_it_is(warehouse, drops, tmp_path):
+    (tmp_path / "202601" / "nation.csv.gz").write_text("deliberately not gzip, made up for the test")
+    with pytest.raises(Exception, match="nation.csv.gz") as failure:
+        ingest(warehouse, drops, "202601", ["nation", "orders"])
+    assert not isinstance(failure.value, IngestFailed)
+    assert rows(warehouse.audit.read(), "entity", "status") == [("nation", "FAILED"), ("orders", "SUCCESS")]
+
+
 def test_quarantined_lines_are_kept_until_their_delivery_is_mended(warehouse, drops, tmp_path):
     quarantine = warehouse.quarantine(MODEL["orders"])
     write_drop(tmp_path / "202601", {"orders": [BAD_ORDER, {"o_orderkey": 8}]})

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from dropvault.operators import joins
 from dropvault.operators.history import last_rows
 from dropvault.operators.joins import broadcast_if_small, lookup
 from dropvault.sources.archive import Archive
@@ -65,7 +66,8 @@ def test_a_vault_table_takes_one_shuffle_and_is_hashed_after_it(spark, awkward_a
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_new_month_reads_no_stored_attributes_and_only_its_range_of_keys(spark, warehouse, plan_of):
-    orders = landed(spark, MODEL["orders"], {"202512": [{"o_orderkey": 1}], "202601": [{"o_orderkey": 50}]})
+    loads = {"202512": [{"o_orderkey": 1}, {"o_orderkey": 50}], "202601": [{"o_orderkey": 50}, {"o_orderkey": 60}]}
+    orders = landed(spark, MODEL["orders"], loads)
     load_vault(warehouse, {"orders": orders}, "202512", ["sat_order"])
     january = orders.where("load_id = '202601'")
     plan = plan_of(new_rows(MODEL.vault_table("sat_order"), january, warehouse.vault("sat_order").read()))
@@ -73,6 +75,16 @@ def test_a_new_month_reads_no_stored_attributes_and_only_its_range_of_keys(spark
     assert "GreaterThanOrEqual(o_orderkey,50)" in scan and "o_comment" not in scan
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("broadcast_limit", "left"), [(2, [2, 5]), (1, [2, 3, 4, 5])], ids=["few", "many"])
+def test_history_is_narrowed_to_recurring_keys_without_a_shuffle(spark, plan_of, monkeypatch, broadcast_limit, left):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    stored = spark.range(9).selectExpr("nullif(id, 0) AS key")
+    narrowed = joins.near_keys(stored, "key", spark.sql("SELECT explode(array(2L, 5, 5, NULL, 20, 21))"))
+    assert "Exchange hashpartitioning" not in plan_of(narrowed)
+    assert [row.key for row in narrowed.orderBy("key").collect()] == [None, *left]
+
+
 def test_only_a_side_that_was_counted_to_be_small_is_marked_for_broadcast(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     keys = spark.range(99)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,6 @@ STRETCH_ROWS = 50_000
 _SLOTS = 16_384
 _CROWDED = 8
 
-_OVER_STRETCHES = "OVER (PARTITION BY _stretch.key ORDER BY _stretch.place)"
-
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Each key's first row."""
@@ -50,7 +48,9 @@ class Timeline:
 
     A window over a key sends all rows of that key to one task, and a placeholder key can hold a large share of a
     drop. So the history of a heavy key is cut into stretches of consecutive rows, which are worked on in parallel
-    and tell each other only one row's worth. Other keys stay whole. Either way the rows are shuffled once.
+    and each get one extra row that sums up the others. Other keys stay whole. Either way the rows are shuffled once.
+
+    ``stretch`` names a row's stretch, is null for an ordinary key, and is None if there is no heavy one.
     """
 
     rows: DataFrame
@@ -66,15 +66,15 @@ class Timeline:
             return cls(rows, key, order, None)
         load, row_number = order[:2]
         place = F.struct(load, F.floor(F.col(row_number) / STRETCH_ROWS).alias("block"))
-        return cls(rows, key, order, F.struct(F.struct(*key).alias("key"), F.when(is_heavy, place).alias("place")))
+        return cls(rows, key, order, F.when(is_heavy, place))
 
     def where(self, condition: Column) -> Timeline:
         """The timeline of some of the rows."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_column(self, name: str, value: Column) -> Timeline:
-        """Add a column after the shuffle, for a value that costs more to move than the columns that it is made of."""
-        gathered = self.rows.repartition(*self.key) if self.stretch is None else self.rows.repartition(self.stretch)
+        """Add a value that costs more to move than its inputs: after the shuffle, unless stretches need it before."""
+        gathered = self.rows.repartition(*self.key) if self.stretch is None else self.rows
         return replace(self, rows=gathered.withColumn(name, value))
 
     def changes(self, value: str) -> Timeline:
@@ -86,10 +86,11 @@ class Timeline:
         """Add ``previous``: the expression ``value``, which must not be null, in the key's previous row, if any."""
         if self.stretch is None:
             return self.rows.selectExpr("*", f"lag({value}) {_over(self.key, self.order)} AS previous")
-        closing = f"max_by({value}, struct({', '.join(self.order)}))"
-        return self._across_stretches(
-            told=[f"lag({closing}) {_OVER_STRETCHES} AS _previous"],
-            added=[f"coalesce(lag({value}) {_over(['_stretch'], self.order)}, _previous) AS previous"],
+        closing = f"max_by(previous, struct({', '.join(self.order)}))"
+        return self._by_stretch(
+            start=f"{value} AS previous",
+            summary=[f"lag({closing}) {self._across} AS previous"],
+            result={"previous": f"lag(previous) {self._within}"},
         )
 
     def numbered(self) -> DataFrame:
@@ -97,25 +98,43 @@ class Timeline:
 
         ``next_load`` is a value of the first order column, and null in a key's last row.
         """
-        load, over = self.order[0], _over(self.key if self.stretch is None else ["_stretch"], self.order)
+        load = self.order[0]
         if self.stretch is None:
+            over = _over(self.key, self.order)
             return self.rows.selectExpr("*", f"row_number() {over} AS sequence_no", f"lead({load}) {over} AS next_load")
-        return self._across_stretches(
-            told=[
-                f"sum(count(*)) {_OVER_STRETCHES} - count(*) AS _rows_before",
-                f"lead(_stretch.place.{load}) {_OVER_STRETCHES} AS _next_load",
-            ],
-            added=[
-                f"zeroifnull(_rows_before) + row_number() {over} AS sequence_no",
-                f"coalesce(lead({load}) {over}, _next_load) AS next_load",
+        return self._by_stretch(
+            start="1 AS sequence_no",
+            summary=[
+                f"sum(count(*)) {self._across} - count(*) AS sequence_no",
+                f"lead(_stretch.{load}) {self._across} AS next_load",
             ],
+            result={
+                "sequence_no": f"sum(sequence_no) {self._within}",
+                "next_load": f"coalesce(lead({load}) {self._within}, first(next_load) {self._within})",
+            },
+        )
+
+    def _by_stretch(self, start: str, summary: Sequence[str], result: Mapping[str, str]) -> DataFrame:
+        """Give the rows a ``start`` value, head each stretch with a ``summary`` row, and compute the ``result``.
+
+        A summary row has no load, which sorts it first and tells it apart afterwards.
+        """
+        rows = self.rows.select("*", F.expr(start), self.stretch.alias("_stretch"))
+        heads = rows.where(F.isnotnull("_stretch")).groupBy(*self.key, "_stretch").agg(*map(F.expr, summary))
+        return (
+            rows.unionByName(heads, allowMissingColumns=True)
+            .withColumns({name: F.expr(value) for name, value in result.items()})
+            .where(F.isnotnull(self.order[0]))
+            .drop("_stretch")
         )
 
-    def _across_stretches(self, told: Sequence[str], added: Sequence[str]) -> DataFrame:
-        """The rows with ``added`` columns, which may use what each heavy key's stretches have ``told`` one another."""
-        rows = self.rows.withColumn("_stretch", self.stretch)
-        summaries = rows.where("_stretch.place IS NOT NULL").groupBy("_stretch").agg(*map(F.expr, told))
-        return rows.join(summaries, "_stretch", "left").selectExpr(f"* EXCEPT ({', '.join(summaries.columns)})", *added)
+    @property
+    def _within(self) -> str:
+        return _over([*self.key, "_stretch"], self.order)
+
+    @property
+    def _across(self) -> str:
+        return _over(self.key, ["_stretch"])
 
 
 def _over(key: Sequence[str], order: Sequence[str]) -> str:

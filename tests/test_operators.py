@@ -56,6 +56,15 @@ def test_a_heavy_key_is_cut_into_stretches_without_changing_its_history(spark):
     assert (set(actual), len(actual)) == (expected, len(expected))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_gets_much_more_than_its_share_of_a_heavy_key(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    events = spark.range(12_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS load", "id AS row")
+    versions = Timeline.of(events, ["key"], ["load", "row"]).changes("row").rows
+    sizes = [size for _, size in rows(versions.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 12_000 and max(sizes) < 1.25 * 12_000 / 8
+
+
 def test_an_as_of_lookup_keeps_every_row_once(spark):
     asked = numbers(spark, [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (2, 30), (None, 30)], "key", "day")
     versions = numbers(spark, [(1, 10), (1, 20), (None, 10)], "key", "since")

@@ -12,6 +12,7 @@ from dropvault.quality.suites import check_star, check_vault, vault_checks
 from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
 from dropvault.sources.warehouse import Warehouse
+from dropvault.star.fact import FACT, fact_as_loaded
 from dropvault.star.publish import STAR
 from dropvault.star.queries import published
 from dropvault.vault.load import load_vault, vault_views
@@ -106,3 +107,9 @@ def verify_fact_drift(spark: SparkSession, folder: str) -> DataFrame:
     """By supplier, the revenue that the append-only fact counts repeatedly, beside the current truth."""
     archive = Archive(spark, folder)
     return verification.fact_drift(archive.landed("orders"), archive.landed("lineitem"), archive.model["lineitem"])
+
+
+def verify_stale_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """By load, the rows of the appended fact that show no order or an outdated one, which tells when to rebuild it."""
+    vault = vault_views(Archive(spark, folder), STAR[FACT].inputs)
+    return verification.stale_fact_rows(fact_as_loaded(vault), vault)

@@ -1,5 +1,6 @@
 """What the quality and verification jobs return, stated in SQL for the tests."""
 
+from dropvault.model import VaultTable
 from dropvault.sources.sql import (
     ENTITIES,
     LINE_KEY,
@@ -14,7 +15,7 @@ from dropvault.sources.sql import (
     vault_rows,
     versions,
 )
-from dropvault.star.sql import FCT_ORDER_LINE_BUILD, LINE_VERSIONS
+from dropvault.star.sql import FCT_ORDER_LINE_BUILD, FCT_ORDER_LINE_INCREMENTAL, LINE_VERSIONS
 
 # Each reference with the entity that makes it and the entity that it names.
 REFERENCES = {
@@ -36,38 +37,36 @@ def _labels(table: str, check: str, column: str) -> str:
 
 def _orphans(column: str, entity: str, parent: str) -> str:
     link, (key,) = MODEL.vault_tables([entity], "link")[0].name, MODEL[parent].key
-    return f"""SELECT {_labels(link, "relationships", MODEL[parent].hash_key)}, {hash_key(column)} AS value, load_id,
-        (SELECT min(p.load_id) FROM {parent}_drop p WHERE p.{key} = link.{column}) AS mended_in
-            FROM {vault_rows(link)} link"""
+    return f"""
+        SELECT {_labels(link, "relationships", MODEL[parent].hash_key)}, {hash_key(column)} AS value, NULL AS load_dts,
+            load_id, (SELECT min(p.load_id) FROM {parent}_drop p WHERE p.{key} = link.{column}) AS mended_in
+        FROM {vault_rows(link)} link"""
 
 
 def _satellite_faults(name: str) -> str:
     entity = MODEL[name]
     satellite, value = f"sat_{entity.subject}", hash_key(*entity.key)
-    return f"""SELECT {_labels(satellite, "relationships", entity.hash_key)}, {value} AS value, load_id, NULL
+    return f"""
+        SELECT {_labels(satellite, "relationships", entity.hash_key)}, {value} AS value, NULL, load_id, NULL
         FROM {versions(name)} WHERE NOT ({none_null(entity.key)})
-        UNION ALL SELECT {_labels(satellite, "unique_per_load", entity.hash_key)},
-            {value} || ' @ ' || epoch_us(load_dts) AS value,
-            load_id, NULL
+        UNION ALL
+        SELECT {_labels(satellite, "unique_per_load", entity.hash_key)}, {value} AS value, load_dts, load_id, NULL
         FROM {versions(name)} QUALIFY count(*) OVER (PARTITION BY value, load_id) > 1"""
 
 
+def _checks_of(table: VaultTable) -> list[tuple[str, str, str]]:
+    if table.kind == "satellite":
+        return [(table.name, check, table.hash_key) for check in ("relationships", "unique_per_load")]
+    of_parents = [(table.name, check, column) for check in ("not_null", "relationships") for column in table.parents]
+    return [(table.name, "unique", table.hash_key), (table.name, "not_null", table.hash_key), *of_parents]
+
+
 # The vault rows that break a check from their own load until the load ``mended_in``, if there is one.
 VAULT_FAULTS = union(
     [*(_orphans(column, *ends) for column, ends in REFERENCES.items()), *map(_satellite_faults, ENTITIES)]
 )
 
-_VAULT_CHECKS = [
-    (table.name, check, column)
-    for table in MODEL.vault_tables()
-    for checks, columns in (
-        [(["relationships", "unique_per_load"], [table.hash_key])]
-        if table.kind == "satellite"
-        else [(["unique", "not_null"], [table.hash_key]), (["not_null", "relationships"], table.parents)]
-    )
-    for check in checks
-    for column in columns
-]
+_VAULT_CHECKS = [check for table in MODEL.vault_tables() for check in _checks_of(table)]
 
 DQ_VAULT_CHECKS = f"""
 SELECT table_name, check_name, column_name,
@@ -77,7 +76,7 @@ NATURAL LEFT JOIN (FROM ({VAULT_FAULTS}) WHERE mended_in IS NULL) GROUP BY table
 """
 
 DQ_VAULT_OFFENDERS = f"""
-SELECT table_name, check_name, column_name, value, count(*) AS row_count
+SELECT table_name, check_name, column_name, value, load_dts, count(*) AS row_count
 FROM ({VAULT_FAULTS}) WHERE mended_in IS NULL GROUP BY ALL
 """
 
@@ -196,3 +195,13 @@ FROM (SELECT {LINE_KEY}, count(*) AS fact_rows, sum(coalesce({REVENUE}, 0)) AS i
       FROM {LINE_VERSIONS} l LEFT JOIN {vault_rows("lnk_order_customer")} ON o_orderkey = l_orderkey GROUP BY ALL)
 WHERE fact_rows > 1 GROUP BY ALL
 """
+
+VERIFY_STALE_FACT_ROWS = f"""
+WITH rebuilt AS (SELECT DISTINCT id_order_line, co_order, co_order_status, fk_order_date FROM ({FCT_ORDER_LINE_BUILD}))
+SELECT load_dts, count(*) AS fact_rows,
+    count(*) FILTER (a.co_order IS NULL AND b.co_order IS NOT NULL) AS rows_before_their_order,
+    count(a.co_order) FILTER (a.co_order_status IS DISTINCT FROM b.co_order_status) AS rows_with_old_status,
+    count(a.co_order) FILTER (a.fk_order_date IS DISTINCT FROM b.fk_order_date) AS rows_with_old_date,
+    coalesce(sum(vl_net_revenue) FILTER (a.fk_order_date IS DISTINCT FROM b.fk_order_date), 0) AS misdated_revenue
+FROM ({FCT_ORDER_LINE_INCREMENTAL}) a JOIN rebuilt b USING (id_order_line) GROUP BY ALL
+"""

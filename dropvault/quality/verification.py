@@ -9,12 +9,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropvault.functions.calendar import date_key
 from dropvault.functions.measures import net_revenue, total_or_zero
 from dropvault.functions.text import none_null
 from dropvault.model import Entity
 from dropvault.operators.history import ARRIVAL_ORDER
 from dropvault.operators.joins import lookup
 from dropvault.session import small_table
+from dropvault.star.dimensions import latest
 from dropvault.vault.staging import versions
 
 REPORT_INPUTS = ("hub_customer", "sat_customer", "hub_order", "hub_nation", "sat_nation")
@@ -149,6 +151,26 @@ def fact_drift(orders: DataFrame, lines: DataFrame, lineitem: Entity) -> DataFra
     )
 
 
+def stale_fact_rows(fact: DataFrame, vault: Mapping[str, DataFrame]) -> DataFrame:
+    """By load, the appended fact rows whose order came or changed afterwards, which only a rebuild would bring in.
+
+    ``misdated_revenue`` is what reports by order date miss or put on the wrong day.
+    """
+    lines = vault["lnk_lineitem"].select("hk_lineitem", "l_orderkey").hint("merge")
+    headers = latest(vault["sat_order"], "o_orderkey").select(
+        "o_orderkey", "o_orderstatus", date_key("o_orderdate").alias("order_date"), F.lit(True).alias("is_known")
+    )
+    traced = lookup(lookup(fact, lines, {"id_order_line": "hk_lineitem"}), headers, {"l_orderkey": "o_orderkey"})
+    was_known, is_misdated = F.isnotnull("co_order"), ~F.equal_null("fk_order_date", "order_date")
+    return traced.groupBy("load_dts").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(F.col("is_known") & ~was_known).alias("rows_before_their_order"),
+        F.count_if(was_known & ~F.equal_null("co_order_status", "o_orderstatus")).alias("rows_with_old_status"),
+        F.count_if(was_known & is_misdated).alias("rows_with_old_date"),
+        total_or_zero(F.when(is_misdated, F.col("vl_net_revenue"))).alias("misdated_revenue"),
+    )
+
+
 def _side_by_side(figures: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row tables."""
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)

@@ -93,8 +93,7 @@ def _catch_up(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Fill a new warehouse's vault from all drops that land completely."""
     warehouse = _warehouse(args)
-    loads = backfill_vault(warehouse, DropFolder(warehouse.spark, args.drops), args.entity)
-    log.info("the vault took the loads %s", loads)
+    backfill_vault(warehouse, DropFolder(warehouse.spark, args.drops), args.entity)
 
 
 def _build(args: Namespace) -> None:

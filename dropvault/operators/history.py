@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.sources.folders import reads_little
+from dropvault.storage import reads_little
 
 # An order starts with a column that tells the load and one that numbers the rows within it.
 # LOAD_ORDER goes by business month. ARRIVAL_ORDER goes by landing time, which differs only if a month is

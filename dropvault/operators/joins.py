@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropvault.session import checkpointed
-from dropvault.sources.folders import reads_little
+from dropvault.storage import reads_little
 
 BROADCAST_ROW_LIMIT = 500_000
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.functions.measures import total
+from dropvault.landing.ingest import IngestFailed
 from dropvault.operators.joins import union_labelled
 from dropvault.plans.monthly import ChecksFailed, RunFailed, backfill_vault, build, run_month
 from dropvault.session import no_rows, small_table
@@ -92,7 +95,8 @@ def warehouse_restart(spark: SparkSession, folder: str, load_id: str = DEFAULT_L
 def _vault_from_files(archive: Archive, entities: list[str] | None = None) -> Warehouse:
     """A warehouse whose vault took, in order, each load in which all the enabled or the named entities landed."""
     warehouse = Warehouse.scratch(archive.spark)
-    backfill_vault(warehouse, archive.restored_drops(entities), entities)
+    with suppress(IngestFailed):
+        backfill_vault(warehouse, archive.restored_drops(entities), entities)
     return warehouse
 
 

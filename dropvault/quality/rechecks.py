@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from dropvault.operators.checks import Check, count_violations
 from dropvault.operators.joins import in_key_range, union_all
 from dropvault.quality.suites import Finding, findings, star_checks, vault_checks
-from dropvault.sources.folders import Journal
 from dropvault.sources.tables import Table
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.fact import FACT
+from dropvault.storage import Journal
 
 
 def vault_findings(warehouse: Warehouse) -> list[Finding]:

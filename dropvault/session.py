@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from dropvault.sources.folders import Folder
+from dropvault.storage import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
 from dropvault.session import scratch_folder
-from dropvault.sources.folders import Folder, reads_little
+from dropvault.storage import Folder, reads_little
 
 PIECE_LINES = 200_000
 

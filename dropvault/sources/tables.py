@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dropvault.session import Columns, ddl, no_rows
-from dropvault.sources.folders import Folder, Journal
+from dropvault.storage import Folder, Journal
 
 # In the path of a file, a table's name is followed by the random name of the write.
 TABLE_IN_PATH = ".*/([^/]+)/[0-9a-f]{32}/"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropvault.model import Entity, Model, sales_model
 from dropvault.session import scratch_folder
-from dropvault.sources.folders import Folder, Journal
 from dropvault.sources.tables import Table
+from dropvault.storage import Folder, Journal
 
 AUDIT_COLUMNS = {
     "audit_id": "bigint",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dropvault.session import Columns, ddl
-from dropvault.sources.folders import Folder
 from dropvault.sources.warehouse import Warehouse
+from dropvault.storage import Folder
 
 
 class Inbox:

@@ -14,7 +14,7 @@ from dropvault.model import VaultTable
 from dropvault.model.vault_tables import SATELLITE
 from dropvault.operators.history import ARRIVAL_ORDER, Timeline, first_rows
 from dropvault.operators.joins import near_keys
-from dropvault.sources.folders import reads_little
+from dropvault.storage import reads_little
 from dropvault.vault.staging import stage, staged_column, versions
 
 

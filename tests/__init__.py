@@ -1,0 +1 @@
+"""Tests of the library. They need TEST_DATA_DIR to name the folder of the archives."""

@@ -14,10 +14,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dropvault import storage
 from dropvault.model import Entity, sales_model
 from dropvault.operators import history
 from dropvault.session import ddl
-from dropvault.sources import folders
 from dropvault.sources.archive import CSV_LINE_COLUMNS
 from dropvault.sources.warehouse import AUDIT_COLUMNS
 
@@ -28,7 +28,7 @@ Row = Mapping[str, object]
 
 def treat_input_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the paths that large ones do."""
-    monkeypatch.setattr(folders, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(storage, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(history, "STRETCH_ROWS", 20)
 
 

@@ -96,6 +96,16 @@ def test_an_incomplete_drop_never_reaches_the_vault(spark, warehouse, tmp_path):
     assert not any(sizes(warehouse).values())
 
 
+def test_a_backfill_leaves_out_an_incomplete_load_and_says_so(warehouse, drops, tmp_path, capsys):
+    write_drop(tmp_path / "202511_in", {"customer": [{"c_custkey": 99}]})
+    root = ["--warehouse", str(warehouse.root)]
+    assert main(["backfill", *root, "--drops", drops, "--entity", "nation", "--entity", "customer"]) == 1
+    assert [sizes(warehouse)[name] for name in ("hub_customer", "sat_customer")] == [22, 25]
+
+    assert main(["unused", *root]) == 0
+    assert capsys.readouterr().out.count("/landing/customer/") == 2
+
+
 def test_a_failed_check_holds_back_the_star_or_only_the_tables_that_read_the_fault(spark, warehouse, drops):
     stateless = {"supplier": [{"s_suppkey": 1, "s_nationkey": 77}]}
     write_drop(Path(drops.format(load_id="202512")), stateless)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dropvault.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from dropvault.sources.counts import row_counts
-from dropvault.sources.folders import Journal
+from dropvault.storage import Journal
 from tests.comparing import rows
 
 

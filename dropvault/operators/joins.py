@@ -113,4 +113,5 @@ def _key_pairs(on: JoinKey) -> dict[str, str]:
 
 def _with_opaque_keys(rows: DataFrame, columns: Sequence[str], keys: Mapping[str, str]) -> DataFrame:
     """Select ``columns``, passing those in ``keys`` through an identity function to their new names."""
-    return rows.selectExpr(*(f"greatest(`{c}`, `{c}`) AS `{keys[c]}`" if c in keys else f"`{c}`" for c in columns))
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in columns}
+    return rows.selectExpr(*(f"greatest({q}, {q}) AS `{keys[c]}`" if c in keys else q for c, q in quoted.items()))

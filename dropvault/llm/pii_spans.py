@@ -17,7 +17,9 @@ from dropvault.llm.semi_crf import FEATURE_SLOTS, MAX_SPAN, Candidates
 from dropvault.llm.words import mixed, rabin_karp
 
 # Words that stand before a person's name, in English, German, French and Spanish.
-FORMS_OF_ADDRESS = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "name", "Name", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+FORMS_OF_ADDRESS = (
+    "Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "name", "Name", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"
+)
 
 TRIGGER = rf"[0-9@]+|[\[(](?:at|AT)[\])]|\b(?:dot|DOT|{'|'.join(FORMS_OF_ADDRESS)})\b"
 
@@ -25,7 +27,7 @@ CONTEXT_WORDS = 6
 TOKENS_AT_ONCE = 2048
 
 _TRIGGER = re.compile(rf"(?=[0-9@\[(dD{''.join(form[0] for form in FORMS_OF_ADDRESS)}])(?:{TRIGGER})")
-_TOKEN = re.compile(r"\w+|\S")
+_TOKEN = re.compile(r"\w+|[\[(](?:at|dot|\.)[\])]|\S", re.IGNORECASE)
 _CONTEXT = re.compile(rf"\S*+(?:\s++\S++){{0,{CONTEXT_WORDS}}}")
 
 
@@ -59,14 +61,19 @@ def candidates(text: str, tokens: np.ndarray, at_once: int = TOKENS_AT_ONCE) ->
         starts, ends = lead + lasts - lengths, lead + lasts + 1
         triggers = offsets_of(traits[:, -1])
         possible = (first + lasts >= lengths) & (triggers[ends] > triggers[starts - 2])
-        yield Candidates(count, lasts[possible], lengths[possible] + 1, _features(traits, starts[possible], ends[possible]))
+        yield Candidates(
+            count, lasts[possible], lengths[possible] + 1, _features(traits, starts[possible], ends[possible])
+        )
 
 
 def _traits(text: str, start: int, end: int) -> tuple[int, ...]:
     """Hashes of a token, of its rough and of its exact shape; its digits; whether it follows a space; and so on."""
     token = text[start:end]
     digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
-    if digits == len(token):
+    is_mail_sign = token.lower().strip("[]()") in ("@", "at", "dot")
+    if is_mail_sign or token == "[.]":
+        rough = exact = token.lower().replace("(", "[").replace(")", "]")
+    elif digits == len(token):
         rough, exact = "9", f"9x{min(digits, 20)}"
     elif digits:
         rough = exact = f"a9x{min(len(token) // 10, 2)}"
@@ -76,7 +83,6 @@ def _traits(text: str, start: int, end: int) -> tuple[int, ...]:
         rough = exact = token
     hashes = (xxhash.xxh3_64_intdigest(value.encode()) for value in (token.lower(), rough, exact))
     spaced = start == 0 or text[start - 1].isspace()
-    is_mail_sign = token.lower() in ("@", "at", "dot")
     return *hashes, digits, spaced, is_mail_sign, bool(digits) or is_mail_sign or token in FORMS_OF_ADDRESS
 
 
@@ -103,6 +109,8 @@ def _features(traits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         (exact[lasts], after),
         (word[starts],),
         (word[lasts],),
+        (word[lasts], rough[starts]),
+        (word[starts], rough[lasts]),
         (word[lasts - 1], np.minimum(length, 2)),
         (word[starts + 1], np.minimum(length, 2)),
         (before,),
@@ -113,5 +121,10 @@ def _features(traits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         (word[ends],),
         (outline, after),
     ]
-    keys = np.column_stack([parts[0] * np.uint64(2 * n + 3) + parts[-1] * np.uint64(2**20) + np.uint64(n << 40) for n, parts in enumerate(conjunctions)])
+    keys = np.column_stack(
+        [
+            parts[0] * np.uint64(2 * n + 3) + parts[-1] * np.uint64(2**20) + np.uint64(n << 40)
+            for n, parts in enumerate(conjunctions)
+        ]
+    )
     return (mixed(keys) % np.uint64(FEATURE_SLOTS)).astype(np.uint16)

@@ -27,6 +27,9 @@ STEP_SIZE = 0.05
 WEIGHT_DECAY = 1e-3
 SCORE_BINS = 1000
 
+# Most signals are shares of a text's words. This keeps one that hardly varies from being scaled up into noise.
+LEAST_SPREAD = 0.3
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -111,7 +114,7 @@ def _separation_gradient(good: np.ndarray, web: np.ndarray) -> tuple[np.ndarray,
 
 def _minimise(good: np.ndarray, web: np.ndarray, gradient: Callable) -> QualityModel:
     """Full-batch Adam with a falling step size, on standardised signals."""
-    centre, spread = web.mean(axis=0), web.std(axis=0) + 0.02
+    centre, spread = web.mean(axis=0), web.std(axis=0) + LEAST_SPREAD
     good, web = (np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (good, web))
     weights, momentum, energy = np.zeros((3, N_SIGNALS + 1))
     for step in range(1, STEPS + 1):

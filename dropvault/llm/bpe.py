@@ -47,7 +47,9 @@ class Splitter:
         self._pattern = regex.compile(pattern)
         letter = r"[\p{L}\p{N}]"
         ours = "".join(regex.findall(letter + "+", "".join(map(chr, range(0x40000)))))
-        probe = tiktoken.Encoding("", pat_str=letter, mergeable_ranks={bytes([n]): n for n in range(256)}, special_tokens={})
+        probe = tiktoken.Encoding(
+            "", pat_str=letter, mergeable_ranks={bytes([n]): n for n in range(256)}, special_tokens={}
+        )
         newer = "".join(sorted(set(ours) - set(probe.decode(probe.encode_ordinary(ours))))) + _SIGN
         self._newer, self._as_signs = f"[{newer}]", dict.fromkeys(map(ord, newer), _SIGN)
 

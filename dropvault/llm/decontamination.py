@@ -14,7 +14,11 @@ CONTAMINATED_PERCENT = 5
 
 
 def contamination(
-    index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT, slack: int = 0
+    index: PhraseIndex,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    percent: int = CONTAMINATED_PERCENT,
+    slack: int = 0,
 ) -> DataFrame:
     """Per indexed row: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``contaminated`` and ``text_hash``.
 
@@ -26,7 +30,9 @@ def contamination(
     repeated or null. Rows of one ``item_id`` are one item; a row without one causes hits but is not listed.
     """
     windows = _windows(benchmark, window)
-    phrases = stored(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+    phrases = stored(
+        windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases"
+    )
     sources = stored(windows.join(phrases, "terms").select("phrase", "item").distinct(), "sources")
     matches = index.search(phrases, slack).join(broadcast_if_small(sources), "phrase")
 
@@ -53,7 +59,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.transform(words_of(F.col("text")), term_of).alias("words"))
+    items = benchmark.select(
+        F.col("item_id").cast("string").alias("item"), F.transform(words_of(F.col("text")), term_of).alias("words")
+    )
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     placed = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
     return placed.select("item", F.slice("words", F.col("first"), window).alias("terms"))

@@ -23,7 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropvault.llm.frames import chosen_rows, identified_texts, releasing_shuffles, shuffle_partitions, stored, with_computed
+from dropvault.llm.frames import (
+    chosen_rows,
+    identified_texts,
+    releasing_shuffles,
+    shuffle_partitions,
+    stored,
+    with_computed,
+)
 from dropvault.llm.fuse_filter import FINGERPRINT, FuseFilter
 from dropvault.operators.joins import lookup, union_all
 from dropvault.session import no_rows, scratch_folder
@@ -67,7 +74,10 @@ class Snapshot:
         """``texts`` with its layout known to the optimizer, for which it passes through the catalog."""
         spark, name = self.folder.spark, _table_name()
         layout = f"USING parquet CLUSTERED BY (digest) INTO {self.buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({_TABLES['texts']}) {layout} LOCATION {{path}}", path=(self.folder / "texts").matches()[0])
+        spark.sql(
+            f"CREATE TABLE {name} ({_TABLES['texts']}) {layout} LOCATION {{path}}",
+            path=(self.folder / "texts").matches()[0],
+        )
         texts = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
         return texts
@@ -110,7 +120,9 @@ def screen(digests: DataFrame, n_digests: int, snapshot: Snapshot) -> DataFrame:
     No filter is broadcast: digests go to their shard. If they far outnumber the snapshot's, a shard is cut into slices.
     """
     slices = max(1, math.ceil(n_digests / snapshot.shards / KEYS_PER_FILTER))
-    probes = digests.withColumns({"shard": F.pmod("digest", snapshot.shards), "slice": F.pmod(F.hash("digest"), slices)})
+    probes = digests.withColumns(
+        {"shard": F.pmod("digest", snapshot.shards), "slice": F.pmod(F.hash("digest"), slices)}
+    )
     filters = snapshot.table("filters").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     together = probes.groupBy("shard", "slice").cogroup(filters.groupBy("shard", "slice"))
     return together.applyInArrow(_probe_filter, "digest long")
@@ -130,7 +142,9 @@ def verdicts(snapshots: Sequence[Snapshot]) -> DataFrame:
         )
         for snapshot in snapshots
     )
-    groups = members.groupBy("origin", "sha256").agg(F.max("standing").alias("keeper"), F.count("*").alias("group_size"))
+    groups = members.groupBy("origin", "sha256").agg(
+        F.max("standing").alias("keeper"), F.count("*").alias("group_size")
+    )
     return lookup(members, groups, ["origin", "sha256"], "inner").select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -175,7 +189,9 @@ def _write_texts(rows: DataFrame, folder: Folder, buckets: int) -> None:
     def distinct_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"body": pc.unique(_bodies(batch["text"]))}) for batch in batches)
 
-    bodies = rows.select("text").mapInArrow(distinct_in_task, "body binary").select(_digest("body").alias("digest"), "body")
+    bodies = rows.select("text").mapInArrow(distinct_in_task, "body binary").select(
+        _digest("body").alias("digest"), "body"
+    )
     texts = bodies.repartition(buckets, "digest").distinct().withColumn("sha256", F.unhex(F.sha2("body", 256)))
     name = _table_name()
     # Spark writes buckets only for a named table. Given a path it is external, so dropping the name keeps the files.
@@ -198,7 +214,9 @@ def _probe_filter(probes: pa.Table, filters: pa.Table) -> pa.Table:
     digests = probes["digest"].to_numpy()
     accepted = np.zeros(len(digests), bool)
     for row in filters.to_pylist():
-        accepted = FuseFilter(row["seed"], row["segment_length"], np.frombuffer(row["fingerprints"], FINGERPRINT)).may_contain(digests)
+        accepted = FuseFilter(
+            row["seed"], row["segment_length"], np.frombuffer(row["fingerprints"], FINGERPRINT)
+        ).may_contain(digests)
     return pa.table({"digest": digests[accepted]})
 
 

@@ -58,7 +58,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]
+) -> DataFrame:
     """Add the columns of ``schema``, replacing those of the same name. No other column leaves the JVM.
 
     ``compute`` gets an Arrow array per input and returns an array or list per new column. The first input is text
@@ -85,7 +87,9 @@ def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, comput
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a ``text_hash`` that tells apart the different texts of a repeated or null id."""
     text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")
+    )
 
 
 def chosen_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
@@ -94,9 +98,13 @@ def chosen_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataF
     With ``once``, rows that agree in both are reduced to one, before they are shuffled.
     """
     key, place = spare_name(), spare_name()
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    identity = F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    )
     keyed = docs.withColumn(key, identity)
     if once:
         rest = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
-        keyed = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*rest))).where(F.col(place) == 1)
+        keyed = keyed.withColumn(
+            place, F.row_number().over(Window.partitionBy(key).orderBy(*rest))
+        ).where(F.col(place) == 1)
     return keyed.join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi").drop(key, place)

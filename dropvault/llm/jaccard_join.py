@@ -82,7 +82,9 @@ def similarity_groups(
     columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"]
     if count_links:
         partners = found.groupBy("set_no").agg(F.sum("partners").alias("partners"))
-        result = lookup(result, sets.join(partners, "set_no", "left").select("digest", "copies", "partners"), ["digest"])
+        result = lookup(
+            result, sets.join(partners, "set_no", "left").select("digest", "copies", "partners"), ["digest"]
+        )
         columns.append((F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))).alias("n_links"))
     return result.select(*columns)
 
@@ -118,7 +120,9 @@ def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return sizes, digests, pa.ListArray.from_arrays(offsets.astype(np.int32), shingles)
 
     shared = recurring_hashes(texts, prefixes, spare_first=False)
-    counted = lookup(texts, shared.select("doc_id", (F.length("hashes") / 8).cast("long").alias("n_shared")), ["doc_id"])
+    counted = lookup(
+        texts, shared.select("doc_id", (F.length("hashes") / 8).cast("long").alias("n_shared")), ["doc_id"]
+    )
     schema = "n_shingles long, digest binary, shingles array<long>"
     screened = with_computed(counted, [F.col("text"), F.col("n_shared")], schema, screen)
     return stored(screened.drop("text", "n_shared"), "screened")
@@ -161,7 +165,9 @@ def _in_cells(sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
     best = postings.groupBy("shingle").agg(F.min("rank").alias("best"))
     choices = lookup(postings.select("shingle", "set_no"), best, ["shingle"], "inner")
     chosen = choices.groupBy("set_no").agg(F.min("best")["set_no"].alias("leader"))
-    leaders = sets.select("set_no", "first_id", "size", "shared").toDF("leader", "leader_id", "leader_size", "leader_shared")
+    leaders = sets.select("set_no", "first_id", "size", "shared").toDF(
+        "leader", "leader_id", "leader_size", "leader_shared"
+    )
     paired = lookup(sets.drop("rank").join(chosen, "set_no"), leaders, ["leader"], "inner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

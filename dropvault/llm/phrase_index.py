@@ -43,8 +43,14 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PhraseIndex:
         """Index every word of every ``text`` in the new folder ``path``."""
-        rows = identified_texts(docs).withColumns({"words": words_of(F.col("text")), "doc": F.monotonically_increasing_id()})
-        described = {"doc_id": F.col("doc_id"), "text_hash": F.col("text_hash"), "n_words": F.size("words").cast("long")}
+        rows = identified_texts(docs).withColumns(
+            {"words": words_of(F.col("text")), "doc": F.monotonically_increasing_id()}
+        )
+        described = {
+            "doc_id": F.col("doc_id"),
+            "text_hash": F.col("text_hash"),
+            "n_words": F.size("words").cast("long"),
+        }
         places = F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("place", "word")
         entries = rows.withColumns(described).select("doc", *described, places).select(
             term_of(F.col("word")).alias("term"),
@@ -78,7 +84,9 @@ class PhraseIndex:
         slots = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
         counted = lookup(slots, self.postings(slots).groupBy("term").count(), ["term"])
         rarest_first = Window.partitionBy("phrase").orderBy(F.col("count").asc_nulls_first(), "offset")
-        ranked = counted.withColumns({"rank": F.row_number().over(rarest_first), "least": F.first("count").over(rarest_first)})
+        ranked = counted.withColumns(
+            {"rank": F.row_number().over(rarest_first), "least": F.first("count").over(rarest_first)}
+        )
         slots = stored(ranked.where(F.col("least") > 0).drop("count", "least"), "slots")
 
         anchors = slots.where("rank = 1")
@@ -86,7 +94,9 @@ class PhraseIndex:
         starts = found.select("phrase", "length", "doc", (F.col("position") - F.col("offset")).alias("start"))
 
         seconds = slots.where("rank = 2")
-        starts = stored(_intersect(starts, seconds, self.postings(seconds), F.least(F.col("length") - 1, F.lit(1)), slack), "starts")
+        starts = stored(
+            _intersect(starts, seconds, self.postings(seconds), F.least(F.col("length") - 1, F.lit(1)), slack), "starts"
+        )
         others = slots.where("rank > 2")
         in_question = broadcast_if_small(stored(starts.where("length > 2").select("doc").distinct(), "documents"))
         nearby = self.postings(others).join(in_question, "doc", "left_semi")
@@ -95,7 +105,9 @@ class PhraseIndex:
 
 def _intersect(starts: DataFrame, slots: DataFrame, postings: DataFrame, needed: Column, slack: int) -> DataFrame:
     """The ``starts`` for which all the ``needed`` slots of their phrase have a posting in place."""
-    shifted = slots.select("phrase", "term", "offset", F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("shift"))
+    shifted = slots.select(
+        "phrase", "term", "offset", F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("shift")
+    )
     probes = starts.join(broadcast_if_small(shifted), "phrase").withColumn("position", F.expr("start + offset + shift"))
     present = probes.join(postings, ["doc", "position", "term"], "left_semi")
     filled = present.groupBy(*starts.columns).agg((F.count_distinct if slack else F.count)("offset").alias("filled"))

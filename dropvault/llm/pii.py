@@ -63,7 +63,7 @@ class SpanModel:
 
 
 def fit_span_model(docs: DataFrame, examples: int = TRAINING_EXAMPLES) -> SpanModel:
-    """Train on ``examples`` invented sentences, set in snippets from at most as many texts, which are chosen by hash."""
+    """Train on ``examples`` invented sentences, set in snippets from at most as many texts, chosen by hash."""
     texts = docs.select(F.col("text").cast("string")).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)))
     # The filter keeps each task from offering ``examples`` rows of its own.
     drawn = texts.where(F.col("draw") / 2**52 * docs.count() < 1.2 * examples + 100)
@@ -85,7 +85,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         for span in certain:
             taken[span.start : span.end] = True
         added = [(*span, False) for span in model.spans(text) if not taken[span.start : span.end].any()]
-        return sorted([*((*span, True) for span in certain), *added], key=lambda span: (model.kinds.index(span[0]), span[1]))
+        return sorted(
+            [*((*span, True) for span in certain), *added], key=lambda span: (model.kinds.index(span[0]), span[1])
+        )
 
     def compute(texts: pa.Array) -> list:
         triggered = pc.match_substring_regex(texts, TRIGGER).to_pylist()

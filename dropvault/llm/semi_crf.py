@@ -96,7 +96,9 @@ class SemiCrf:
                 before = label
         features = np.concatenate([run.features for run, _ in examples])
         by_span = np.concatenate([surplus[run.lasts, run.lengths - 1, n, 1:] for n, (run, _) in enumerate(examples)])
-        on_weights = [np.bincount(features.ravel(), np.repeat(column, features.shape[1]), FEATURE_SLOTS) for column in by_span.T]
+        on_weights = [
+            np.bincount(features.ravel(), np.repeat(column, features.shape[1]), FEATURE_SLOTS) for column in by_span.T
+        ]
         return loss, np.column_stack(on_weights), on_transitions
 
     def _scores(self, run: Candidates) -> np.ndarray:

@@ -90,7 +90,9 @@ def links(left: Sequence[ShingleSet], right: Sequence[ShingleSet], threshold: Fr
     rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
     if len(rows):
         overlaps = _overlaps([left[row].shared for row in rows], [right[column].shared for column in columns])
-        passed[np.ix_(rows, columns)] &= is_similar(overlaps, _sizes(left)[rows, None], _sizes(right)[columns], threshold)
+        passed[np.ix_(rows, columns)] &= is_similar(
+            overlaps, _sizes(left)[rows, None], _sizes(right)[columns], threshold
+        )
     return passed
 
 

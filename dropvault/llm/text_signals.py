@@ -29,7 +29,9 @@ def text_signals(texts: pa.Array) -> np.ndarray:
     # Sorting leaves each word within the run of its own text, so ``rows`` still applies.
     in_text = rows * len(words.dictionary) + kinds
     new_word = run_starts(np.sort(in_text))
-    new_pair = run_starts(np.sort(in_text * len(words.dictionary) + np.where(run_starts(rows), kinds, np.roll(kinds, 1))))
+    new_pair = run_starts(
+        np.sort(in_text * len(words.dictionary) + np.where(run_starts(rows), kinds, np.roll(kinds, 1)))
+    )
     counts = np.diff(np.append(np.flatnonzero(new_word), len(rows)))
     lines = pc.count_substring(texts.fill_null(""), "\n").to_numpy()
 

@@ -39,10 +39,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     page, host, layout, wrapper = (spare_name() for _ in range(4))
-    keyed = _parsed(pages, page).withColumns({host: host_of(F.col("url").cast("string")), layout: F.col(page)["layout"]})
+    keyed = _parsed(pages, page).withColumns(
+        {host: host_of(F.col("url").cast("string")), layout: F.col(page)["layout"]}
+    )
     known = wrappers.select("host", "layout", F.struct("exemplar", "template")).toDF(host, layout, wrapper)
-    inputs = [F.array_join(F.col(page)["texts"], "\n"), F.col(page)["skeleton"], *(F.col(wrapper)[name] for name in ("exemplar", "template"))]
-    extracted = with_computed(lookup(keyed, known, [host, layout]), inputs, "text string, n_template_blocks long", _extract)
+    inputs = [
+        F.array_join(F.col(page)["texts"], "\n"),
+        F.col(page)["skeleton"],
+        *(F.col(wrapper)[name] for name in ("exemplar", "template")),
+    ]
+    extracted = with_computed(
+        lookup(keyed, known, [host, layout]), inputs, "text string, n_template_blocks long", _extract
+    )
     return extracted.drop(page, host, layout, wrapper)
 
 
@@ -52,14 +60,20 @@ def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) ->
     A node is constant if at least two pages, and ``constant_share`` of all, have its text. Copies count as one page.
     """
     hosted = pages.select(host_of(F.col("url").cast("string")).alias("host"), "html").where(F.col("host") != "")
-    skeletons = _parsed(hosted, "page").groupBy("host", "page.layout", "page.content").agg(F.min("page.skeleton").alias("skeleton"))
+    skeletons = _parsed(hosted, "page").groupBy("host", "page.layout", "page.content").agg(
+        F.min("page.skeleton").alias("skeleton")
+    )
     skeletons = stored(skeletons, "skeletons")
     simplest = F.min_by("skeleton", F.struct(F.length("skeleton"), "content"))
-    exemplars = stored(skeletons.groupBy("host", "layout").agg(simplest.alias("exemplar"), F.count("*").alias("n_pages")), "exemplars")
+    exemplars = stored(
+        skeletons.groupBy("host", "layout").agg(simplest.alias("exemplar"), F.count("*").alias("n_pages")), "exemplars"
+    )
 
     paired = lookup(skeletons, exemplars.where(F.col("n_pages") > 1), ["host", "layout"], "inner")
     votes = with_computed(paired, [F.col("skeleton"), F.col("exemplar")], "repeated array<int>", _vote)
-    tallies = votes.select("host", "layout", "n_pages", F.explode("repeated").alias("node")).groupBy("host", "layout", "n_pages", "node").count()
+    tallies = votes.select(
+        "host", "layout", "n_pages", F.explode("repeated").alias("node")
+    ).groupBy("host", "layout", "n_pages", "node").count()
     constant = tallies.where(F.col("count") >= F.greatest(F.col("n_pages") * constant_share, F.lit(2)))
     templates = constant.groupBy("host", "layout").agg(F.sort_array(F.collect_list("node")).alias("template"))
     return stored(exemplars.join(templates, ["host", "layout"]), "wrappers")
@@ -69,7 +83,12 @@ def _parsed(pages: DataFrame, name: str) -> DataFrame:
     def flatten_all(markup: pa.Array) -> list:
         return [[_flattened(parse(page or "")) for page in markup.to_pylist()]]
 
-    return with_computed(pages, [F.col("html").cast("string")], f"{name} struct<{_PARSED.replace(' ', ': ').replace(',:', ',')}>", flatten_all)
+    return with_computed(
+        pages,
+        [F.col("html").cast("string")],
+        f"{name} struct<{_PARSED.replace(' ', ': ').replace(',:', ',')}>",
+        flatten_all,
+    )
 
 
 def _flattened(root: Node) -> tuple:
@@ -88,7 +107,9 @@ def _flattened(root: Node) -> tuple:
     def visit(node: Node, parent: int, path: tuple[str, ...], furniture: bool, zone: int) -> None:
         chars, titled = sizes[node]
         # A frame around the whole article is no furniture, even if it is a form or is called "has-sidebar".
-        furniture |= node.furniture and not (titled and 2 * chars > sizes[root][0] and node.tag in ("article", "div", "form", "main", "section"))
+        furniture |= node.furniture and not (
+            titled and 2 * chars > sizes[root][0] and node.tag in ("article", "div", "form", "main", "section")
+        )
         zone = max(zone, {"main": 1, "article": 2}.get(node.tag, 0))
         furniture |= zone < 2 and 2 * node.linked_chars > chars
         if node.tag and node.label not in PROSE and len(path) <= LAYOUT_DEPTH:
@@ -121,7 +142,9 @@ def _vote(skeletons: pa.Array, exemplars: pa.Array) -> list:
 
 def _extract(texts: pa.Array, skeletons: pa.Array, exemplars: pa.Array, templates: pa.Array) -> tuple:
     articles, counts = [], []
-    for lines, page, exemplar, template in zip(texts.to_pylist(), _skeletons(skeletons), _skeletons(exemplars), templates.to_pylist()):
+    for lines, page, exemplar, template in zip(
+        texts.to_pylist(), _skeletons(skeletons), _skeletons(exemplars), templates.to_pylist()
+    ):
         constant = set(template or ())
         fixed = {node for node, other in align(page, exemplar) if other in constant} if constant else set()
         blocks = lines.split("\n")
@@ -136,7 +159,9 @@ def _running_prose(page: Skeleton, nodes: list[int], fixed: set[int]) -> set[int
 
     These are bare paragraphs and headings beside varying ones, or all bare ones if nothing on the page varies.
     """
-    containers = {node: page.parents[page.parents[node]] for node in nodes if page.labels[page.parents[node]] in _PLAIN_PROSE}
+    containers = {
+        node: page.parents[page.parents[node]] for node in nodes if page.labels[page.parents[node]] in _PLAIN_PROSE
+    }
     varying = {container for node, container in containers.items() if node not in fixed}
     nothing_varies = fixed.issuperset(nodes)
     return {node for node, container in containers.items() if container in varying or nothing_varies}

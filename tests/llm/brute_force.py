@@ -55,7 +55,9 @@ def exact_duplicates(rows) -> Counter:
     groups = defaultdict(list)
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0), reverse=True):
         groups[lowered(text)].append(doc_id)
-    return Counter((doc_id, ids[0], len(ids), n == 0, sha256(text)) for text, ids in groups.items() for n, doc_id in enumerate(ids))
+    return Counter(
+        (doc_id, ids[0], len(ids), n == 0, sha256(text)) for text, ids in groups.items() for n, doc_id in enumerate(ids)
+    )
 
 
 def repeated_passages(rows, window: int) -> Counter:
@@ -97,7 +99,9 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(values):
-        return sum(value if n % 2 == 0 else sum(map(int, str(2 * value))) for n, value in enumerate(values[::-1])) % 10 == 0
+        return sum(
+            value if n % 2 == 0 else sum(map(int, str(2 * value))) for n, value in enumerate(values[::-1])
+        ) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -105,4 +109,9 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (form, valid) in kinds.items() for match in re.finditer(form, text) if valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (form, valid) in kinds.items()
+        for match in re.finditer(form, text)
+        if valid(match[0])
+    ]

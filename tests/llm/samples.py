@@ -17,7 +17,9 @@ CLASHING = ("count", "digest", "doc", "hashes", "n_tokens", "n_words", "score",
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     chance = random.Random(seed)
-    return " ".join(str(chance.randrange(vocabulary)).translate(str.maketrans(string.digits, "etaoinshrd")) for _ in range(n_words))
+    return " ".join(
+        str(chance.randrange(vocabulary)).translate(str.maketrans(string.digits, "etaoinshrd")) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:
@@ -38,7 +40,11 @@ def awkward_texts() -> list[tuple[int | None, str | None]]:
         (5, "one"),
         (6, "ÄÖ İ \u212a ß"),
         (7, "äö İ k ß"),
-        (8, "no\xa0break\u2003space\x1cfile\x85next \x00 \U0001f600 <|endoftext|> <|ENDOFTEXT|> e\u0301 \u0301 ΟΔΟΣ it's 'LL"),
+        (
+            8,
+            "no\xa0break\u2003space\x1cfile\x85next \x00 \U0001f600 "
+            "<|endoftext|> <|ENDOFTEXT|> e\u0301 \u0301 ΟΔΟΣ it's 'LL",
+        ),
         (9, long),
         (10, f"  {long}\n\ntail "),
         (11, other),

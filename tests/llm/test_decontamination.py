@@ -28,7 +28,17 @@ def test_the_corpus_is_judged_as_by_brute_force(spark, corpus, corpus_texts):
 
 def test_awkward_documents_and_items(spark):
     question = prose(20, 15)
-    items = [(10, question), (9, question), (9, question), (9, "ONE"), (3, None), (4, "?!"), (None, prose(3, 20)), (5, "ha " * 13), (6, "äö İ K")]
+    items = [
+        (10, question),
+        (9, question),
+        (9, question),
+        (9, "ONE"),
+        (3, None),
+        (4, "?!"),
+        (None, prose(3, 20)),
+        (5, "ha " * 13),
+        (6, "äö İ K"),
+    ]
     rows = [
         *awkward_texts(),
         (20, question.upper().replace(" ", "_,")),
@@ -45,7 +55,12 @@ def test_awkward_documents_and_items(spark):
 
 
 def test_proximity_search_allows_words_to_move(spark, tmp_path):
-    texts = ["the quick zebra runs", "the very quick zebra never runs", "the quick zebra sits and waits and runs", "the quick runs"]
+    texts = [
+        "the quick zebra runs",
+        "the very quick zebra never runs",
+        "the quick zebra sits and waits and runs",
+        "the quick runs",
+    ]
     PhraseIndex.build(documents(spark, list(enumerate(texts))), str(tmp_path / "index"))
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
     phrases = small_table(spark, [(0, texts[0].split())], {"phrase": "bigint", "terms": "array<string>"})

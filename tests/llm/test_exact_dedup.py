@@ -20,7 +20,9 @@ from tests.llm.samples import awkward_texts, bag, documents
 def test_the_corpus_is_grouped_as_its_sql_states(spark, corpus):
     connection = duckdb.connect()
     connection.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
-    assert bag(queries.exact_duplicate_groups(spark, corpus)) == Counter(connection.sql(EXACT_DUPLICATE_GROUPS).fetchall())
+    assert bag(queries.exact_duplicate_groups(spark, corpus)) == Counter(
+        connection.sql(EXACT_DUPLICATE_GROUPS).fetchall()
+    )
 
 
 def test_exactly_one_row_of_each_awkward_text_is_kept(spark):

@@ -33,13 +33,17 @@ def without_links(expected: Counter) -> Counter:
 
 
 def test_the_corpus_is_grouped_as_by_brute_force(spark, corpus, corpus_texts):
-    assert bag(queries.near_duplicate_groups(spark, corpus)) == without_links(brute_force.similarity_groups(corpus_texts, 4, 85))
+    assert bag(queries.near_duplicate_groups(spark, corpus)) == without_links(
+        brute_force.similarity_groups(corpus_texts, 4, 85)
+    )
 
 
 def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1024)
     found = similarity_groups(documents(spark, hard_rows()), 4, 0.85, count_links=True)
-    assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force.similarity_groups(hard_rows(), 4, 85)
+    assert bag(
+        found, "doc_id", "n_shingles", "component_id", "n_links"
+    ) == brute_force.similarity_groups(hard_rows(), 4, 85)
 
 
 def test_skipping_connected_pairs_leaves_the_groups_as_they_are(spark):

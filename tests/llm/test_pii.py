@@ -30,7 +30,9 @@ def test_the_corpus_keeps_all_pattern_spans_and_clean_texts_get_none(spark, corp
     for doc_id, text in corpus_texts:
         row, spans = found[doc_id], ["{}:{}:{}".format(*span) for span in brute_force.pattern_spans(text)]
         assert row.base_sha256 == brute_force.sha256(",".join(spans))
-        assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [sum(span.startswith(kind) for span in spans) for kind in PATTERN_KINDS]
+        assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [
+            sum(span.startswith(kind) for span in spans) for kind in PATTERN_KINDS
+        ]
         assert [span for span in row.spans.split(",") if span in spans] == spans
         assert bool(row.spans) == bool(re.search(r"@|\d{4}|\d\.\d+\.\d|[0-9a-fA-F]{32}", text)), text
 
@@ -53,7 +55,8 @@ def test_unseen_examples_are_labelled_exactly(model, corpus_texts):
 def test_the_model_adds_what_no_pattern_finds(spark, model):
     text = (
         "\U0001f600 Please write to jo.sample@mail.example or to jo [at] sample [dot] org, ask for Dr. Jo Sample, who "
-        'lives at 12 Sample Street, or call (202) 555-0143 today. Set token = "0123456789abcdef0123456789abcdef" first. '
+        "lives at 12 Sample Street, or call (202) 555-0143 today. "
+        'Set token = "0123456789abcdef0123456789abcdef" first. '
         "Version 2.0.1 was released on 2021-03-14 and has 350 pages."
     )
     rows = [(0, text), *awkward_texts(), (99, "7, " * 6000 + "and then call (202) 555-0143")]

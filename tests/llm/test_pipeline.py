@@ -13,7 +13,9 @@ from tests.llm.samples import documents, edited, with_clashes
 
 def test_each_stage_keeps_what_its_definition_keeps(spark, corpus, corpus_texts):
     clean = [text for _, text in corpus_texts if text.count(",") > 20 and len(set(text.split())) > 300]
-    long = " ".join(word[::-1].strip(".,") + "." * word.endswith(".") for text in clean[:60] for word in text.lower().split())
+    long = " ".join(
+        word[::-1].strip(".,") + "." * word.endswith(".") for text in clean[:60] for word in text.lower().split()
+    )
     odd = [(5000, None), (5001, ""), (None, long), (5002, clean[0]), (5002, clean[0]), (5003, edited(clean[1], 1, 2))]
     docs = with_clashes(read_table(spark, corpus, "documents").select("doc_id", "text")).union(documents(spark, odd))
     items = [tuple(row) for row in read_table(spark, corpus, "benchmark").collect()]

@@ -27,8 +27,12 @@ def test_held_out_documents_are_classified_well(spark, test_data):
 
 def test_held_out_and_bad_labels_have_no_influence(spark, corpus):
     docs, labels = read_table(spark, corpus, "documents"), read_table(spark, corpus, "labels")
-    altered = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - F.col("quality")).when(F.col("quality") == 1, 1))
-    assert np.array_equal(queries.quality_model(docs, labels).weights, queries.quality_model(docs.repartition(3), altered).weights)
+    altered = labels.withColumn(
+        "quality", F.when(queries.is_held_out(), 1 - F.col("quality")).when(F.col("quality") == 1, 1)
+    )
+    assert np.array_equal(
+        queries.quality_model(docs, labels).weights, queries.quality_model(docs.repartition(3), altered).weights
+    )
 
 
 def test_a_known_mixture_is_recovered_and_awkward_rows_are_scored(spark):
@@ -37,7 +41,9 @@ def test_a_known_mixture_is_recovered_and_awkward_rows_are_scored(spark):
     trusted = documents(spark, [*good[::2], *good[:10], (None, None), (10**9, None)])
     model = fit_quality_model(documents(spark, good + junk), trusted, sample_rows=1500)
     assert model.prior == pytest.approx(0.7, abs=0.03)
-    assert {row.doc_id for row in score_quality(documents(spark, good + junk), model).collect() if row.predicted} == set(range(1400))
+    assert {
+        row.doc_id for row in score_quality(documents(spark, good + junk), model).collect() if row.predicted
+    } == set(range(1400))
 
     scored = score_quality(documents(spark, awkward_texts()), model).collect()
     assert len(scored) == len(awkward_texts()) and all(0 <= row.score <= 1 for row in scored)

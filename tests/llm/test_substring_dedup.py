@@ -18,17 +18,24 @@ def test_the_corpus_is_cut_as_by_brute_force(spark, corpus, corpus_texts):
 
 @pytest.mark.parametrize("window", [6, 50])
 def test_awkward_rows_and_a_passage_that_most_documents_share(spark, window):
-    rows = [*awkward_texts(), *((500 - n, f"{prose(n, 30, vocabulary=3)} {prose(7, 49 + n % 3)} end{n}") for n in range(200))]
+    rows = [
+        *awkward_texts(),
+        *((500 - n, f"{prose(n, 30, vocabulary=3)} {prose(7, 49 + n % 3)} end{n}") for n in range(200)),
+    ]
     found = remove_repeated_passages(documents(spark, rows), window).collect()
     digests = [brute_force.sha256(" ".join(brute_force.words(row.kept_text))) for row in found]
-    assert Counter((row.doc_id, row.n_words, row.n_removed, digest) for row, digest in zip(found, digests)) == brute_force.repeated_passages(rows, window)
+    assert Counter(
+        (row.doc_id, row.n_words, row.n_removed, digest) for row, digest in zip(found, digests)
+    ) == brute_force.repeated_passages(rows, window)
     assert {row.hashes for row in found} == {"mine"}
 
 
 def test_touching_windows_make_one_interval_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, "x\n\na b c d e f y\tz  a b c"), (4, "p q r p q r")]
     found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 3).collect()}
-    assert ([tuple(interval) for interval in found[3].removed], found[3].kept_text) == ([(1, 7), (9, 12)], "x\n\ny\tz  ")
+    assert (
+        [tuple(interval) for interval in found[3].removed], found[3].kept_text
+    ) == ([(1, 7), (9, 12)], "x\n\ny\tz  ")
     assert found[4].kept_text == "p q r p q r"
 
 

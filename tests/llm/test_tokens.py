@@ -42,7 +42,9 @@ def library_count():
 
 
 def test_the_corpus_is_encoded_as_by_the_library_and_decoded_again(spark, corpus, corpus_texts, library_ids):
-    expected = [(doc_id, len(ids := library_ids(text)), sha256(ids.tobytes()), sha256(text)) for doc_id, text in corpus_texts]
+    expected = [
+        (doc_id, len(ids := library_ids(text)), sha256(ids.tobytes()), sha256(text)) for doc_id, text in corpus_texts
+    ]
     assert bag(queries.encoding_round_trip(spark, corpus)) == Counter(expected)
 
 
@@ -79,7 +81,9 @@ def test_rows_survive_encoding_and_decoding(spark, vocabulary, library_ids, rows
 
 
 def test_the_corpus_is_counted_as_by_the_library(spark, corpus, corpus_texts, library_count):
-    expected = [(doc_id, len(text.encode()), count := library_count(text), count > 2048) for doc_id, text in corpus_texts]
+    expected = [
+        (doc_id, len(text.encode()), count := library_count(text), count > 2048) for doc_id, text in corpus_texts
+    ]
     assert bag(queries.token_counts(spark, corpus)) == Counter(expected)
 
 
@@ -89,13 +93,19 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, library_
     sizes = []
     for rows in (awkward_texts(), [(1, "One\n"), (2, "brand new"), (3, " brand \t new")], [(4, "brand new")]):
         expected = [(doc_id, len((text or "").encode()), library_count(text)) for doc_id, text in rows]
-        assert bag(count_tokens(documents(spark, rows), counter, cache), "doc_id", "n_bytes", "n_tokens") == Counter(expected)
+        assert bag(
+            count_tokens(documents(spark, rows), counter, cache), "doc_id", "n_bytes", "n_tokens"
+        ) == Counter(expected)
         sizes.append(cached_counts(spark, counter, cache).count())
     assert sizes == [11, 12, 12]
 
 
 def test_another_tokenizer_does_not_see_the_cached_counts(spark, tmp_path):
-    rows, path = [(1, "Some  spaced\ntext."), (2, "Some spaced text."), (3, None)], tokenizer_file("piece_bpe_32k.model")
+    rows, path = [
+        (1, "Some  spaced\ntext."),
+        (2, "Some spaced text."),
+        (3, None),
+    ], tokenizer_file("piece_bpe_32k.model")
     count_tokens(documents(spark, rows), TokenCounter(tokenizer_file(COUNTING_TOKENIZER)), str(tmp_path))
     found = count_tokens(documents(spark, rows), TokenCounter(path), str(tmp_path))
     model = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -37,7 +37,9 @@ def test_rules_apply_as_their_sql_states(spark, corpus, tmp_path):
     for folder, files in ((corpus, "pages.parquet"), (str(tmp_path), "pages.parquet/*.parquet")):
         connection = duckdb.connect()
         connection.read_parquet(f"{folder}/{files}").create_view("pages")
-        assert bag(queries.url_verdicts(spark, folder).drop("blocked_alias")) == Counter(connection.sql(RULE_VERDICTS).fetchall())
+        assert bag(queries.url_verdicts(spark, folder).drop("blocked_alias")) == Counter(
+            connection.sql(RULE_VERDICTS).fetchall()
+        )
 
 
 def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(spark):
@@ -49,13 +51,19 @@ def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(spark):
             (3, "http://example.net/en/z", '<link rel=canonical href="http://a.test/x">'),
             (4, "http://hop0.test", None),
             (5, "http://b.test/", '<link rel=canonical href="http://b.org/fr/"><link rel=canonical href="http://[">'),
-            (6, "http://c.test/", '<!-- <link rel=canonical href="http://spam.net/"> --><a href="http://spam.net/">x</a>'),
+            (
+                6,
+                "http://c.test/",
+                '<!-- <link rel=canonical href="http://spam.net/"> --><a href="http://spam.net/">x</a>',
+            ),
             (7, "http://d.net/", '<link rel=canonical href="http://d.org/fr/">'),
             (8, "http://e.test/", '<base href="http://spam.net/"><link rel=canonical href="q">'),
         ],
     )
     hops = [(f"http://hop{n}.test/", f"https://HOP{(n + 1) % 40}.test:443/") for n in range(40)]
-    log = small_table(spark, [*hops, ("http://hop30.test/", "http://a.test/x"), (None, "x")], {"source": "string", "target": "string"})
+    log = small_table(
+        spark, [*hops, ("http://hop30.test/", "http://a.test/x"), (None, "x")], {"source": "string", "target": "string"}
+    )
     found = judge_urls(table, rule_table(spark, queries.URL_RULES), page_links(table).union(log))
     cause = "http://spam.net/p?a=1&copy=2"
     assert {row.page_id: (row.verdict, row.rule or row.blocked_alias) for row in found.collect()} == {

@@ -27,7 +27,8 @@ def unmarked_page(number: int) -> str:
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
         f'<div class="a"><div>Welcome to our site</div><div>Open daily</div></div><div class="b" id="post-{number}">'
-        f'<h2>{title}</h2>{body}<div class="c">Thanks for reading</div></div><div class="d"><p>All rights reserved</div>'
+        f'<h2>{title}</h2>{body}<div class="c">Thanks for reading</div></div>'
+        '<div class="d"><p>All rights reserved</div>'
     )
 
 
@@ -35,7 +36,9 @@ def test_the_corpus_pages_give_their_articles(spark, corpus):
     expected = Counter()
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
+        text = "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks))
+        )
         expected[page["page_id"], page["url"], text, len(text)] += 1
     assert bag(queries.main_texts(spark, corpus)) == expected
 
@@ -49,8 +52,18 @@ def test_a_template_is_found_by_alignment_alone_and_only_for_its_host(spark):
 
 
 def test_copies_and_near_copies_do_not_make_their_article_a_template(spark):
-    blocks = {1: ["a", "b", "c"], 2: ["a", "b", "c"], 3: ["a", "b", "c"], 4: ["a", "x", "c"], 5: ["a", "b"], 6: ["a", "b", "c"]}
-    rows = [(n, f"http://h{(n + 1) // 2}.test/", "<div><h1>{}</h1><p>{}".format(own[0], "<p>".join(own[1:]))) for n, own in blocks.items()]
+    blocks = {
+        1: ["a", "b", "c"],
+        2: ["a", "b", "c"],
+        3: ["a", "b", "c"],
+        4: ["a", "x", "c"],
+        5: ["a", "b"],
+        6: ["a", "b", "c"],
+    }
+    rows = [
+        (n, f"http://h{(n + 1) // 2}.test/", "<div><h1>{}</h1><p>{}".format(own[0], "<p>".join(own[1:])))
+        for n, own in blocks.items()
+    ]
     assert texts_of(extract_main_text(pages(spark, rows))) == {n: "\n\n".join(own) for n, own in blocks.items()}
 
 
@@ -60,19 +73,27 @@ def test_awkward_pages(spark):
         None: "",
         "": "",
         "just text": "just text",
-        "<p>a &lt;b&gt; &amp;amp; &#x41;&eacute; 1 < 2\n\t<b>x</b>y<br>z&#" + "9" * 5000: "a <b> &amp; Aé 1 < 2 xy z\ufffd",
+        "<p>a &lt;b&gt; &amp;amp; &#x41;&eacute; 1 < 2\n\t<b>x</b>y<br>z": "a <b> &amp; Aé 1 < 2 xy z",
+        "&#" + "9" * 5000: "\ufffd",
         '<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept<script>lost': "kept",
         "<header>Site</header><nav>Menu</nav><article><header><h1>Head</h1></header><p>Body <button>Like</button>"
-        '<span class="ad">Buy</span>on<div class="ad-slot">Buy</div><form>Mail</form><p hidden>x</article><aside>More</aside>'
+        '<span class="ad">Buy</span>on<div class="ad-slot">Buy</div><form>Mail</form>'
+        "<p hidden>x</article><aside>More</aside>"
         '<section id="comments"><article>First!</article></section><div>Loose</div><footer>Legal': "Head\n\nBody on",
-        '<form><div class="has-sidebar"><h1>Head</h1><p>Long enough</p><div class="sidebar">x</div></div></form>': "Head\n\nLong enough",
-        '<ul><li><a href="/">Home</a></ul><ul><li>one<li>two</ul><table><tr><td>3<td>4<tr><td>5</table></div>': "one\n\ntwo\n\n3\n\n4\n\n5",
+        '<form><div class="has-sidebar"><h1>Head</h1><p>Long enough</p>'
+        '<div class="sidebar">x</div></div></form>': "Head\n\nLong enough",
+        '<ul><li><a href="/">Home</a></ul><ul><li>one<li>two</ul>'
+        "<table><tr><td>3<td>4<tr><td>5</table></div>": "one\n\ntwo\n\n3\n\n4\n\n5",
         "<div>" * 5000 + "deep": "deep",
         "<a " * 50_000: "",
         "<p>".join(long): "\n\n".join(long),
         "<p>".join(long[1:]): "\n\n".join(long[1:]),
     }
-    rows = [(n or None, url, page) for n, page in enumerate(cases) for url in (None, "http://a.test/", "http://a.test/")]
+    rows = [
+        (n or None, url, page) for n, page in enumerate(cases) for url in (None, "http://a.test/", "http://a.test/")
+    ]
     found = extract_main_text(pages(spark, rows).withColumnRenamed("size", "text"))
-    assert bag(found, "page_id", "text", "digest") == Counter((page_id, cases[page], "mine") for page_id, _, page in rows)
+    assert bag(found, "page_id", "text", "digest") == Counter(
+        (page_id, cases[page], "mine") for page_id, _, page in rows
+    )
     assert extract_main_text(pages(spark, [])).collect() == []

@@ -15,7 +15,7 @@ from dropvault.landing import audit
 from dropvault.landing.parsing import IS_BAD, IS_GOOD, explained_faults, landing_rows, parse_lines
 from dropvault.model import Entity
 from dropvault.session import as_finished, small_table
-from dropvault.sources.csv_drops import DropFolder, MissingDelivery, require_load_id
+from dropvault.sources.csv_drops import DropFolder, MissingDelivery, require_load_id, steady_splits
 from dropvault.sources.tables import Contents
 from dropvault.sources.warehouse import QUARANTINE_COLUMNS, Warehouse
 
@@ -138,15 +138,16 @@ def ingest_series(
             attempt.error = error
             return attempt, None
 
-    written = as_finished(warehouse.spark, write, attempts)
-    for load_id in loads:
-        finished = [_finish(warehouse, *outcome) for outcome in islice(written, len(deliveries[load_id]))]
-        rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in finished]
-        audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
-        for attempt in finished:
-            if attempt.error and not isinstance(attempt.error, (MissingDelivery, BadDelivery)):
-                raise attempt.error
-        yield finished
+    with steady_splits(warehouse.spark):
+        written = as_finished(warehouse.spark, write, attempts)
+        for load_id in loads:
+            finished = [_finish(warehouse, *outcome) for outcome in islice(written, len(deliveries[load_id]))]
+            rows = [[getattr(attempt, name) for name in audit.ATTEMPT_COLUMNS] for attempt in finished]
+            audit.record(warehouse, small_table(warehouse.spark, rows, audit.ATTEMPT_COLUMNS))
+            for attempt in finished:
+                if attempt.error and not isinstance(attempt.error, (MissingDelivery, BadDelivery)):
+                    raise attempt.error
+            yield finished
 
 
 def _require_landed(series: Iterable[list[Attempt]]) -> list[Attempt]:

@@ -66,11 +66,6 @@ class VaultTable:
         hidden = {*self.business_key, "load_id", "source_file", "load_row"} - set(self.own_key)
         return [name for name in self.columns if name not in hidden]
 
-    def column_for(self, owner: Entity) -> str | None:
-        """The table's column for the first key column of another entity's hub, or of its own, if it has one."""
-        columns = owner.key if owner is self.entity else self.entity.references.get(owner.hub, [None])
-        return columns[0] if columns[0] in self.business_key else None
-
 
 def vault_tables(entity: Entity) -> list[VaultTable]:
     """The tables that an entity feeds: its own hub or link, its other links, and its satellite."""

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.storage import reads_little
-
 # An order starts with a column that tells the load and one that numbers the rows within it.
 # LOAD_ORDER goes by business month. ARRIVAL_ORDER goes by landing time, which differs only if a month is
 # landed again after later ones.
@@ -18,9 +17,8 @@ ARRIVAL_ORDER = ("load_dts", "load_row")
 
 STRETCH_ROWS = 50_000
 
-# Keys are counted in this many hash slots. A slot is crowded if it has this many times its share of the rows.
+# Keys are counted in this many hash slots.
 _SLOTS = 16_384
-_CROWDED = 8
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
@@ -60,8 +58,8 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> Timeline:
-        """Look for heavy keys, which takes one pass over the key columns unless the input is small."""
-        is_heavy = None if reads_little(rows) else _heavy_keys(rows, key, STRETCH_ROWS)
+        """Look for heavy keys, which takes one pass over the key columns."""
+        is_heavy = _heavy_keys(rows, key, STRETCH_ROWS)
         if is_heavy is None:
             return cls(rows, key, order, None)
         load, row_number = order[:2]
@@ -142,13 +140,14 @@ def _over(key: Sequence[str], order: Sequence[str]) -> str:
 
 
 def _heavy_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column | None:
-    """A condition that holds for every key with an outsized share of the rows; None if there is no such key.
+    """A condition that holds for every key with well over ``min_rows`` rows; None if there is no such key.
 
-    Counting by hash slot instead of by key keeps both the shuffle and the answer at a fixed size. The few light
-    keys that share a crowded slot are treated as heavy, which does no harm.
+    Counting by hash slot instead of by key keeps both the shuffle and the answer at a fixed size. A slot is crowded
+    if it exceeds the median slot by ``min_rows``, however large the table is. The light keys that share it are treated
+    as heavy, which does no harm.
     """
     slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
     counts = dict(rows.groupBy(slot).count().where(F.col("count") > min_rows).collect())
-    limit = _CROWDED * sum(counts.values()) / _SLOTS
-    crowded = [number for number, count in counts.items() if count > limit]
+    usual = median(counts.get(number, 0) for number in range(_SLOTS))
+    crowded = [number for number, count in counts.items() if count > usual + min_rows]
     return slot.isin(crowded) if crowded else None

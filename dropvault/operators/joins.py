@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropvault.session import checkpointed
-from dropvault.storage import reads_little
 
 BROADCAST_ROW_LIMIT = 500_000
 
+# Any number of keys is summed up in at most this many ranges, and in a bitmap of at most this many 64-bit words.
+KEY_RANGES = 32
+BITMAP_WORDS = 2**21
+
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
 
@@ -49,32 +54,27 @@ def in_period(at: str, since: str, until: str) -> str:
     return f"{since} <= {at} AND ({until} IS NULL OR {at} < {until})"
 
 
-def in_key_range(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """At least the stored rows whose ``column`` is null or within the range of the first column of ``keys``.
-
-    The bounds are literals that reach the Parquet scan. Where keys are issued in rising order, as those of orders
-    are, a new month then skips the files of all but the last few months.
-    """
-    if reads_little(stored):
-        return stored
-    return _null_or_between(stored, column, *keys.agg(F.min(keys[0]), F.max(keys[0])).first())
-
-
 def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """At least the stored rows whose ``column`` is null or among the ``keys``, chosen without shuffling ``stored``.
+    """The stored rows whose ``column`` is null or among the ``keys``, and few others, without shuffling ``stored``.
 
-    Keys above the greatest stored one can't match, and in a new month those are nearly all. If the others are few
-    enough to broadcast, exactly their rows are left. Otherwise the rows within their range are.
+    Keys beyond the stored ones can't match, and in a new month those are nearly all. The others are summed up twice,
+    at a fixed size. Their range within each block of the key space reaches the Parquet scan, which skips the rest.
+    A bitmap of their hashes then thins out what was read, however widely the keys are scattered.
     """
-    if reads_little(stored):
+    low, high = stored.agg(F.min(column), F.max(column)).first()
+    key = F.col("_key")
+    recurring = keys.toDF("_key").select(key.cast(stored.schema[column].dataType)).where(key.between(low, high))
+    block = F.floor((key.cast("double") - low) / float(high - low + 1) * KEY_RANGES) if isinstance(low, int) else F.lit(0)
+    ranges = recurring.groupBy(block.alias("block")).agg(F.min(key), F.max(key)).collect()
+    stored = stored.where(reduce(or_, (F.col(column).between(*ends) for _, *ends in sorted(ranges)), F.isnull(column)))
+    if all(first == last for _, first, last in ranges):
         return stored
-    recurring = checkpointed(keys.toDF("_key").where(F.col("_key") <= stored.agg(F.max(column)).scalar()).distinct())
-    count, low, high = recurring.agg(F.count("*"), F.min("_key"), F.max("_key")).first()
-    stored = _null_or_between(stored, column, low, high)
-    if count > BROADCAST_ROW_LIMIT:
-        return stored
-    matched = stored.join(F.broadcast(recurring), F.col(column) == F.col("_key"), "left")
-    return matched.where(F.equal_null(column, "_key")).drop("_key")
+
+    word, bit = _bitmap_place(key)
+    bitmap = recurring.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _bitmap_place(F.col(column))
+    probed = stored.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return probed.where(F.isnull(column) | (F.col("_bits").bitwiseAND(bit) != 0)).drop("_word", "_bits")
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -101,8 +101,9 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def _null_or_between(rows: DataFrame, column: str, low: object, high: object) -> DataFrame:
-    return rows.where(F.isnull(column) | F.col(column).between(low, high))
+def _bitmap_place(key: Column) -> tuple[Column, Column]:
+    """The word of the bitmap that stands for a key, and its one bit in that word."""
+    return F.pmod(F.xxhash64(key), BITMAP_WORDS), F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
 
 
 def _key_pairs(on: JoinKey) -> dict[str, str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
 from dropvault.session import scratch_folder
-from dropvault.storage import Folder, reads_little
+from dropvault.storage import Folder
 
 PIECE_LINES = 200_000
 
@@ -31,6 +33,22 @@ def require_load_id(load_id: str) -> str:
     return load_id
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Within this block files are split alike in every pass, even if executors come and go.
+
+    Spark otherwise sizes splits by the cores that it has at the moment.
+    """
+    if spark.conf.get(_SPLIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SPLIT_SETTING)
+
+
 class DropFolder:
     """Drops as they are delivered: a folder per load, holding one or more files per entity.
 
@@ -72,14 +90,10 @@ class DropFolder:
 
         ``load_row`` runs on through the files of a load by name. Files are read in parallel splits, and the lines
         stay where they are read: a first pass counts the lines of each split, and running sums over those counts
-        tell the number of each split's first line.
+        tell the number of each split's first line. If the second pass sees other splits, it fails; see
+        ``steady_splits``.
         """
         text = text.selectExpr("*", "monotonically_increasing_id() AS id")
-        if reads_little(text, share=0.25):
-            lines = self._first_line_numbers(text.selectExpr("*", "1L AS size"))
-            return lines.selectExpr("load_id", "file_name", "line_no", "load_row", "line")
-
-        _pin_split_size(self.spark)
         splits = text.groupBy("path", "split_start").agg(F.min("id").alias("id"), F.count("*").alias("size"))
         splits = broadcast_if_small(self._first_line_numbers(splits).withColumnRenamed("id", "first_id"))
         was_counted = "id - first_id BETWEEN 0 AND size - 1"
@@ -89,7 +103,7 @@ class DropFolder:
         )
 
     def _first_line_numbers(self, runs: DataFrame) -> DataFrame:
-        """Where runs of ``size`` consecutive lines start. There is one per split, or the input is small."""
+        """Where runs of ``size`` consecutive lines start. There is one row per split."""
         origin = {
             "load_id": F.regexp_extract(F.expr(_unescaped("path")), self._load_pattern, 1),
             "file_name": F.expr(self._file_name()),
@@ -152,10 +166,3 @@ class RestoredDrops(DropFolder):
 
 def _unescaped(path: str) -> str:
     return f"url_decode(replace({path}, '+', '%2B'))"
-
-
-def _pin_split_size(spark: SparkSession) -> None:
-    # Spark sizes splits by the cores that it has at the moment. Both passes that number lines must see the same
-    # splits, even if an executor is lost or added between them.
-    if spark.conf.get(_SPLIT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)

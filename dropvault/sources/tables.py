@@ -9,7 +9,7 @@ stored file is ever changed or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,10 +72,16 @@ class Table:
         """Swap all rows for new ones, once those are completely written."""
         self.commit(self.draft(rows, part), drop=self.parts())
 
+    def rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], name: str | None = None) -> None:
+        """Swap some parts for one that ``change`` makes of their rows. Parts that are added meanwhile stay."""
+        self.commit(self.draft(change(self.read(parts)), name), drop=parts)
+
     def replace_parts(self, rows: DataFrame, part: Column, drop: Collection[str] = ()) -> None:
         """Write one part per value of the expression ``part``, drop the parts in ``drop`` and keep all others."""
         batch = uuid.uuid4().hex
-        self._writer(rows.withColumn("part", part)).partitionBy("part").parquet(f"{self.folder}/{batch}")
+        # Gathering each part first makes the files follow its size, and not the number of tasks.
+        gathered = rows.withColumn("part", part).hint("rebalance", "part")
+        self._writer(gathered).partitionBy("part").parquet(f"{self.folder}/{batch}")
         parts = {name.removeprefix("part="): f"{batch}/{name}" for name in (self.folder / batch).names("part=*")}
         self.commit(Contents(dict(rows.dtypes), parts), drop)
 

@@ -1,34 +1,74 @@
-"""Merging a batch of changes into a stored table."""
+"""Merging batches of changes into a stored table, at a cost that follows the batch and not the table.
+
+Corrections are scattered over all of history, so however a table is cut, rewriting the pieces that they touch means
+rewriting most of it. A merge therefore only adds a part: the new rows of the keys that it mentions, and a marker for
+each of those keys that had rows before. ``live_rows`` leaves out what the markers retire. As parts pile up they are
+folded together, which removes the retired rows for good.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dropvault.operators.joins import broadcast_if_small, in_key_range, lookup
+from dropvault.operators.joins import broadcast_if_small, lookup, near_keys
+from dropvault.session import checkpointed
 from dropvault.sources.tables import Table
 
+PARTS_PER_FOLD = 8
+
 
-def upsert(
-    table: Table, arrivals: DataFrame, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame], part: Column
-) -> None:
-    """Replace the stored rows of ``keys`` by what ``resolve`` makes of those rows and the ``arrivals`` together.
+def upsert(table: Table, arrivals: DataFrame, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the live rows of ``keys`` by what ``resolve`` makes of those rows and the ``arrivals`` together.
 
-    ``resolve`` gets rows with the columns of ``arrivals``. The table is stored in parts by the expression ``part``,
-    which has a bounded number of values, and only parts that lose or gain a row are rewritten, in one commit. Where
-    the keys are few enough to broadcast, the other rows of those parts are copied without a shuffle.
+    ``resolve`` gets rows with the columns of ``arrivals``. Rows of other keys are neither shuffled nor rewritten.
     """
-    if not table.exists():
-        table.replace_parts(resolve(arrivals), part)
-        return
+    key, number = keys.columns, 1 + max((int(part.rstrip("+")) for part in table.parts()), default=0)
+    known = arrivals.limit(0)
+    if table.exists():
+        nearby = live_rows(near_keys(table.read(), key[0], keys.select(key[0])))
+        known = checkpointed(lookup(nearby, keys.distinct(), key, "semi").select(arrivals.columns))
+    markers = known.select(key).distinct().withColumn("_retired", F.struct(*key))
+    rows = resolve(known.union(arrivals)).unionByName(markers, allowMissingColumns=True)
+    table.append(in_key_order(rows.withColumn("_merge", F.lit(number)), key[0]), f"{number:012d}")
+    fold_parts(table, key[0], without_retired_rows)
+
+
+def live_rows(stored: DataFrame) -> DataFrame:
+    """The rows of a table that count. Unless it is kept by ``upsert``, those are all."""
+    return without_retired_rows(stored, whole=True).drop("_retired", "_merge")
+
 
-    keys, key = broadcast_if_small(keys.distinct()), keys.columns
+def without_retired_rows(stored: DataFrame, whole: bool) -> DataFrame:
+    """The rows of some parts that no marker among them retires. The markers stay unless the table is ``whole``."""
+    if "_retired" not in stored.columns:
+        return stored
+    key, is_marker = stored.schema["_retired"].dataType.names, F.isnotnull("_retired")
+    markers = broadcast_if_small(stored.where(is_marker).groupBy(key).agg(F.max("_merge").alias("_since")))
+    live = lookup(stored.where(~is_marker), markers, key, "anti", where="_merge < _since")
+    if whole:
+        return live
+    kept = markers.select(*key, F.struct(*key).alias("_retired"), F.col("_since").alias("_merge"))
+    return live.unionByName(kept, allowMissingColumns=True)
+
+
+def fold_parts(table: Table, column: str, condense: Callable[[DataFrame, bool], DataFrame]) -> None:
+    """Fold every ``PARTS_PER_FOLD`` parts that were folded equally often into one, named as their last with a "+".
+
+    So the number of parts, and of times that a row is rewritten, grows with the logarithm of the number of batches.
+    ``condense`` gets the parts' rows and whether they are the whole table.
+    """
+    for folds in count():
+        parts = [part for part in table.parts() if part.count("+") == folds]
+        if len(parts) < PARTS_PER_FOLD:
+            return
+        whole = parts == table.parts()
+        table.rewrite(parts, lambda rows: in_key_order(condense(rows, whole), column), parts[-1] + "+")
 
-    def affected(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys, key, "semi").select(arrivals.columns).union(arrivals)
 
-    touched = affected(in_key_range(table.read(), key[0], keys)).select(part.cast("string")).distinct()
-    parts = [name for (name,) in touched.collect()]
-    stored = table.read(parts)
-    table.replace_parts(resolve(affected(stored)).unionByName(lookup(stored, keys, key, "anti")), part, drop=parts)
+def in_key_order(rows: DataFrame, column: str) -> DataFrame:
+    """Rows laid out for writing: in as many files as their size calls for, each sorted so that scans can skip pages."""
+    return rows.hint("rebalance").sortWithinPartitions(column)

@@ -77,15 +77,9 @@ class Warehouse:
         """A dimension, fact or summary for analysts."""
         return Table(self.root / "mart" / name)
 
-    def passed_checks(self, layer: str) -> Journal:
-        """What the vault or the star held when it last passed all its checks."""
-        return Journal(self.root / "control" / "passed_checks" / layer)
-
-    def forget_passed_checks(self) -> None:
-        """Have the next checks look at all rows. That is needed once any table has lost some."""
-        for passes in map(self.passed_checks, ("vault", "star")):
-            if passes.latest():
-                passes.add({})
+    def inputs_seen(self, name: str) -> Journal:
+        """Which vault files a star table has taken in."""
+        return Journal(self.root / "control" / "inputs_seen" / name)
 
     def stream_progress(self, name: str) -> str:
         """Where a stream records which input it has applied to this warehouse."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dropvault.functions.measures import charge, net_revenue
 from dropvault.functions.text import none_null
 from dropvault.operators.history import last_rows
-from dropvault.operators.joins import in_key_range, lookup
-from dropvault.sources.upserts import upsert
+from dropvault.operators.joins import lookup, near_keys
+from dropvault.sources.upserts import fold_parts, in_key_order, upsert
 from dropvault.sources.warehouse import Warehouse
 
 CURRENT_FACT = "fct_order_line_current"
@@ -19,9 +19,9 @@ def merge_load(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> Non
     """Merge landed orders and lines into the current fact. The row of the later load wins; nothing is deleted.
 
     A late or corrected order updates lines that were stored before it, and order headers are kept in a table of
-    their own for lines that come after them. The fact is stored in parts by the load of each line's last row,
-    so a load that mentions no old order leaves old parts alone. Merging a load twice changes nothing, and a
-    merge that stopped is finished by running it again.
+    their own for lines that come after them. Only the lines of the orders that the load mentions are shuffled
+    and written; read the fact through ``live_rows``. Merging a load twice changes nothing, and a merge that stopped
+    is finished by running it again.
     """
     line_key = warehouse.model["lineitem"].key
     new_orders = orders.where(F.isnotnull("o_orderkey")).selectExpr(
@@ -37,12 +37,18 @@ def merge_load(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> Non
     )
     mentioned = new_lines.select("l_orderkey").union(new_orders.select("o_orderkey"))
     header_log = warehouse.business_vault("order_headers")
-    header_log.append(new_orders)
-    headers = in_key_range(header_log.read(), "o_orderkey", mentioned)
-    headers = last_rows(headers, ["o_orderkey"], ["order_load_id", "order_row"]).drop("order_row")
+    known = near_keys(header_log.read(), "o_orderkey", mentioned) if header_log.exists() else new_orders.limit(0)
+    unlogged = _last_headers(new_orders).join(known, ["o_orderkey", "order_load_id", "order_row"], "anti")
+    header_log.append(in_key_order(unlogged.select(new_orders.columns), "o_orderkey"))
+    fold_parts(header_log, "o_orderkey", lambda rows, _: _last_headers(rows))
+    headers = _last_headers(known.union(new_orders)).drop("order_row")
 
     def current_rows(candidates: DataFrame) -> DataFrame:
         last_lines = last_rows(candidates, line_key, ["line_load_id", "line_row"])
         return lookup(last_lines, headers, {"l_orderkey": "o_orderkey"})
 
-    upsert(warehouse.mart(CURRENT_FACT), new_lines, mentioned, current_rows, F.col("line_load_id"))
+    upsert(warehouse.mart(CURRENT_FACT), new_lines, mentioned, current_rows)
+
+
+def _last_headers(headers: DataFrame) -> DataFrame:
+    return last_rows(headers, ["o_orderkey"], ["order_load_id", "order_row"])

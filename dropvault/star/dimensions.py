@@ -19,8 +19,10 @@ _SATURDAY = 5
 def dim_customer(vault: Tables) -> DataFrame:
     """One row per customer version, with its validity times. All versions show the customer's present nation."""
     customers = _with_geography(vault, "customer", "c_custkey", "c_nationkey")
-    versions = Timeline.of(vault["sat_customer"].drop("hk_customer"), ["c_custkey"], ARRIVAL_ORDER).numbered()
-    return lookup(versions, customers, "c_custkey", "inner").selectExpr(
+    versions = Timeline.of(vault["sat_customer"].drop("hk_customer"), ["c_custkey"], ARRIVAL_ORDER)
+    # Without a heavy key the versions already lie by customer, and a plain join leaves them there.
+    join = DataFrame.join if versions.stretch is None else lookup
+    return join(versions.numbered(), customers, "c_custkey", "inner").selectExpr(
         "hk_customer AS id_customer",
         "int(sequence_no) AS qt_version",
         "c_custkey AS co_customer",
@@ -70,14 +72,18 @@ def dim_part(vault: Tables) -> DataFrame:
 
 def dim_date(vault: Tables) -> DataFrame:
     """One row per day that occurs as an order, ship, commit or receipt date in any version."""
-    return calendar_of(vault["sat_order"], vault["sat_lineitem"])
+    return calendar_of(days_in(vault))
 
 
-def calendar_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The calendar of the dates in any rows of orders and of lines."""
-    order_days = orders.select("o_orderdate")
-    line_days = lines.select(F.explode(F.array("l_shipdate", "l_commitdate", "l_receiptdate")))
-    days = order_days.union(line_days).toDF("day").where(F.isnotnull("day")).distinct()
+def days_in(vault: Tables) -> DataFrame:
+    """All dates of the order and line satellites, in one column."""
+    line_days = vault["sat_lineitem"].select(F.explode(F.array("l_shipdate", "l_commitdate", "l_receiptdate")))
+    return vault["sat_order"].select("o_orderdate").union(line_days)
+
+
+def calendar_of(dates: DataFrame) -> DataFrame:
+    """The calendar of the days in a table of one column."""
+    days = dates.toDF("day").where(F.isnotnull("day")).distinct()
     return days.select(
         date_key("day").alias("id_date"),
         F.col("day").alias("dt_full_date"),
@@ -96,16 +102,24 @@ def latest(rows: DataFrame, key: str) -> DataFrame:
     return last_rows(rows, [key], ARRIVAL_ORDER)
 
 
-def _with_geography(vault: Tables, subject: str, key: str, nation_key: str) -> DataFrame:
-    """A hub's keys with the names of their nation and region.
+def with_nation(vault: Tables, subject: str, key: str, nation_key: str, nations: DataFrame) -> DataFrame:
+    """A hub's keys with the columns of their row in ``nations``.
 
     Links are insert-only, so the present partner is taken to be the one that was first seen latest.
     """
-    nations = latest(vault["sat_nation"], "n_nationkey").selectExpr("n_nationkey", "n_name AS ds_nation")
-    regions = latest(vault["sat_region"], "r_regionkey").selectExpr("r_regionkey", "r_name AS ds_region")
-    in_region = latest(vault["lnk_nation_region"], "n_nationkey").select("n_nationkey", "n_regionkey")
     in_nation = latest(vault[f"lnk_{subject}_nation"], key).selectExpr(key, f"{nation_key} AS n_nationkey")
-
     placed = vault[f"hub_{subject}"].select(f"hk_{subject}", key).join(in_nation, key, "left")
-    placed = lookup(lookup(placed, nations, "n_nationkey"), in_region, "n_nationkey")
-    return lookup(placed, regions, {"n_regionkey": "r_regionkey"})
+    return lookup(placed, nations, "n_nationkey")
+
+
+def nation_names(vault: Tables) -> DataFrame:
+    """Each ``n_nationkey`` with its present name, ``ds_nation``."""
+    return latest(vault["sat_nation"], "n_nationkey").selectExpr("n_nationkey", "n_name AS ds_nation")
+
+
+def _with_geography(vault: Tables, subject: str, key: str, nation_key: str) -> DataFrame:
+    """A hub's keys with the names of their nation and region, which are put together first."""
+    regions = latest(vault["sat_region"], "r_regionkey").selectExpr("r_regionkey", "r_name AS ds_region")
+    in_region = latest(vault["lnk_nation_region"], "n_nationkey").select("n_nationkey", "n_regionkey")
+    nations = lookup(nation_names(vault).join(in_region, "n_nationkey", "left"), regions, {"n_regionkey": "r_regionkey"})
+    return with_nation(vault, subject, key, nation_key, nations)

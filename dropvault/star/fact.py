@@ -9,14 +9,15 @@ from dropvault.functions.calendar import date_key
 from dropvault.functions.hashing import hash_key
 from dropvault.functions.measures import charge, net_revenue, total
 from dropvault.functions.text import none_null
-from dropvault.operators.history import ARRIVAL_ORDER, last_rows
+from dropvault.operators.history import ARRIVAL_ORDER
 from dropvault.operators.joins import in_period, lookup
-from dropvault.star.dimensions import Tables, latest
+from dropvault.star.dimensions import Tables, calendar_of, latest, nation_names, with_nation
 
 FACT = "fct_order_line"
 
 # What every form of the fact reads.
 FACT_INPUTS = ("lnk_order_customer", "sat_order", "sat_lineitem")
+REVENUE_INPUTS = (*FACT_INPUTS, "hub_customer", "lnk_customer_nation", "sat_nation")
 
 _LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
@@ -32,8 +33,8 @@ def fct_order_line(vault: Tables) -> DataFrame:
 def fact_of_satellites(vault: Tables) -> DataFrame:
     """As ``fct_order_line`` without reading the line link, which in a fully loaded vault has every whole key."""
     headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", *_ORDER_HEADER)
-    customers = vault["lnk_order_customer"].select("o_orderkey", "o_custkey")
-    return _fact_rows(vault["sat_lineitem"], lookup(headers, customers, "o_orderkey"))
+    customers = vault["lnk_order_customer"].groupBy("o_orderkey").agg(F.min("o_custkey").alias("o_custkey"))
+    return _fact_rows(vault, headers.join(customers, "o_orderkey", "left"))
 
 
 def fact_as_loaded(vault: Tables) -> DataFrame:
@@ -42,7 +43,7 @@ def fact_as_loaded(vault: Tables) -> DataFrame:
     These are the rows that appending month by month gives, however many months are appended at once.
     """
     in_force = in_period("load_id", "known_from", "known_until")
-    return _fact_rows(vault["sat_lineitem"], _order_periods(vault), where=in_force)
+    return _fact_rows(vault, _order_periods(vault), in_force, is_linked="linked_from <= known_from")
 
 
 def revenue_by_nation_and_month(star: Tables) -> DataFrame:
@@ -62,28 +63,66 @@ def revenue_by_nation_and_month(star: Tables) -> DataFrame:
     )
 
 
+def revenue_of_whole_history(vault: Tables) -> DataFrame:
+    """``revenue_by_nation_and_month`` of a star built in full, without multiplying its fact out.
+
+    That fact is each order's line versions times its customers. So the lines are summed up by order first, the
+    customers' present nations and the calendar are joined at that grain, and no key is ever hashed.
+    """
+    per_line = vault["sat_lineitem"].where(none_null(_LINE_KEY)).groupBy(*_LINE_KEY)
+    per_line = per_line.agg(F.sum(net_revenue()).alias("revenue"))
+    sales = per_line.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        F.count("*").alias("lines"), F.sum("revenue").cast("decimal(27,4)").alias("revenue")
+    )
+    customers = with_nation(vault, "customer", "c_custkey", "c_nationkey", nation_names(vault))
+    buyers = lookup(vault["lnk_order_customer"].select("o_orderkey", "o_custkey"), customers, {"o_custkey": "c_custkey"}, "inner")
+    nations = buyers.groupBy("o_orderkey", "ds_nation").agg(F.count("*").alias("customers"))
+    headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", "o_orderdate")
+    # The calendar has at most one row per day, however many orders there are.
+    days = F.broadcast(calendar_of(headers.select("o_orderdate")))
+    return (
+        sales.join(headers, "o_orderkey")
+        .join(nations, "o_orderkey")
+        .join(days, F.col("o_orderdate") == F.col("dt_full_date"))
+        .groupBy("ds_nation", "qt_year", "qt_month")
+        .agg(
+            F.sum("lines").alias("qt_order_lines"),
+            total(F.col("revenue") * F.col("customers")).alias("vl_total_net_revenue"),
+        )
+        .orderBy("ds_nation", "qt_year", "qt_month")
+    )
+
+
 def _order_periods(vault: Tables) -> DataFrame:
-    """Each order's header and customers from one load in which either changed until the next such load."""
-    link = vault["lnk_order_customer"]
-    header = F.struct(*_ORDER_HEADER).alias("header")
-    headers = vault["sat_order"].select("o_orderkey", "load_id", *ARRIVAL_ORDER, header)
-    events = headers.unionByName(link.select("o_orderkey", "load_id"), allowMissingColumns=True)
+    """Each order's header and least customer from one load that changed the order until the next such load."""
+    header, arrival = F.struct(*_ORDER_HEADER).alias("header"), F.struct(*ARRIVAL_ORDER).alias("arrival")
+    headers = vault["sat_order"].select("o_orderkey", "load_id", header, arrival)
+    links = vault["lnk_order_customer"].select("o_orderkey", "load_id", "o_custkey")
+    events = headers.unionByName(links, allowMissingColumns=True).groupBy("o_orderkey", "load_id")
     # Reduced to one event per order and load, an order's window is no longer than the list of loads.
     by_load = Window.partitionBy("o_orderkey").orderBy("load_id")
-    periods = last_rows(events, ["o_orderkey", "load_id"], ARRIVAL_ORDER).select(
+    periods = events.agg(F.max_by("header", "arrival").alias("header"), F.min("o_custkey").alias("least")).select(
         "o_orderkey",
         F.col("load_id").alias("known_from"),
         F.lead("load_id").over(by_load).alias("known_until"),
+        F.min("least").over(by_load).alias("o_custkey"),
         F.last("header", ignorenulls=True).over(by_load).alias("header"),
     )
-    customers = link.selectExpr("o_orderkey", "o_custkey", "load_id AS linked_from")
-    return lookup(periods.select("*", "header.*"), customers, "o_orderkey", where="linked_from <= known_from")
+    return periods.select("*", "header.*").drop("header")
+
 
+def _fact_rows(vault: Tables, orders: DataFrame, in_force: str = "true", is_linked: str = "true") -> DataFrame:
+    """The versions of whole line keys with their ``orders``. The dimension keys are hashed after the last shuffle.
 
-def _fact_rows(versions: DataFrame, orders: DataFrame, where: str = "true") -> DataFrame:
-    """The versions of whole line keys with their ``orders``. The dimension keys are hashed after the last shuffle."""
+    ``orders`` name one customer each, because Spark can split a left join only on its left side. Any further
+    customers come through inner joins, which it splits on both sides, over the same shuffle of the lines.
+    """
+    versions, on_order = vault["sat_lineitem"].where(none_null([*_LINE_KEY, "load_id"])), {"l_orderkey": "o_orderkey"}
     orders = orders.selectExpr("*", "o_orderkey AS co_order")
-    lines = lookup(versions.where(none_null(_LINE_KEY)), orders, {"l_orderkey": "o_orderkey"}, where=where)
+    links = vault["lnk_order_customer"].selectExpr("o_orderkey", "o_custkey AS further", "load_id AS linked_from")
+    further = lookup(links, orders, "o_orderkey", "inner", f"further IS DISTINCT FROM o_custkey AND {is_linked}")
+    further = further.withColumn("o_custkey", F.col("further")).select(orders.columns)
+    lines = lookup(versions, orders, on_order, "left", in_force).union(lookup(versions, further, on_order, "inner", in_force))
     derived = {
         "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),
         "fk_customer": hash_key({"o_custkey": "bigint"}),

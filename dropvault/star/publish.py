@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
-from dropvault.operators.joins import in_key_range
+from dropvault.operators.joins import near_keys
 from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
-from dropvault.star.dimensions import Tables, dim_customer, dim_date, dim_part, dim_supplier
+from dropvault.star.dimensions import Tables, calendar_of, days_in, dim_customer, dim_date, dim_part, dim_supplier
 from dropvault.star.fact import FACT, FACT_INPUTS, fact_as_loaded, fct_order_line
 
 log = logging.getLogger(__name__)
@@ -43,11 +43,13 @@ def inputs_of(tables: Iterable[str]) -> list[str]:
 
 
 def publish_star(warehouse: Warehouse, tables: Iterable[str] = STAR, full_refresh: bool = False) -> None:
-    """From the stored vault, replace the dimensions and append to the fact; ``full_refresh`` rebuilds the fact too."""
+    """From the stored vault, extend fact and calendar and replace the rest; ``full_refresh`` rebuilds all."""
 
     def publish(name: str) -> None:
         if name == FACT and not full_refresh:
             append_to_fact(warehouse)
+        elif name == "dim_date":
+            _extend_calendar(warehouse, full_refresh)
         else:
             rebuild(warehouse, name, warehouse.read_vault(STAR[name].inputs))
         log.info("%s published", name)
@@ -67,7 +69,23 @@ def append_to_fact(warehouse: Warehouse) -> None:
     newest = fact.read().agg(F.max("load_dts")).first()[0] if fact.exists() else None
     if newest:
         # As a literal, the mark reaches the Parquet scan, which then skips the files of earlier loads.
-        lines = vault.pop("sat_lineitem").where(F.col("load_dts") > timestamp(newest))
-        vault = {name: in_key_range(rows, "o_orderkey", lines.select("l_orderkey")) for name, rows in vault.items()}
-        vault["sat_lineitem"] = lines
+        is_new = F.col("load_dts") > timestamp(newest)
+        lines = vault.pop("sat_lineitem").where(is_new)
+
+        def of_these_orders(rows: DataFrame) -> DataFrame:
+            return rows.where(is_new).union(near_keys(rows.where(~is_new), "o_orderkey", lines.select("l_orderkey")))
+
+        vault = dict(zip(vault, concurrently(warehouse.spark, of_these_orders, vault.values())), sat_lineitem=lines)
     fact.append(fact_as_loaded(vault))
+
+
+def _extend_calendar(warehouse: Warehouse, full_refresh: bool) -> None:
+    """Add the days in the satellites' new parts. If a part that was seen before is gone, start afresh."""
+    calendar, journal = warehouse.mart("dim_date"), warehouse.inputs_seen("dim_date")
+    parts = {name: warehouse.vault(name).parts() for name in STAR["dim_date"].inputs}
+    seen = journal.latest()
+    if full_refresh or not seen or any(set(seen[name]) - set(parts[name]) for name in parts):
+        seen = {}
+    days = days_in({name: warehouse.vault(name).read(set(parts[name]) - set(seen.get(name, ()))) for name in parts})
+    calendar.replace(calendar_of(days.union(calendar.read().select("dt_full_date")) if seen else days))
+    journal.add(parts)

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive
+from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.current_fact import CURRENT_FACT, merge_load
-from dropvault.star.dimensions import calendar_of, dim_customer
-from dropvault.star.fact import FACT, FACT_INPUTS, fact_of_satellites, revenue_by_nation_and_month
+from dropvault.star.fact import FACT, FACT_INPUTS, REVENUE_INPUTS, fact_of_satellites, revenue_of_whole_history
 from dropvault.star.publish import append_to_fact, inputs_of, rebuild
 from dropvault.vault.load import load_vault, vault_views
 
 
 def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension: one row per version with validity times, a current flag, nation and region."""
-    return published(Archive(spark, folder), "dim_customer")["dim_customer"]
+    vault = vault_views(Archive(spark, folder), inputs_of(["dim_customer"]), by_hashdiff=True)
+    return rebuild(Warehouse.scratch(spark), "dim_customer", vault)
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,9 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_order_line_build(spark: SparkSession, folder: str) -> DataFrame:
     """The order-line fact, built in full from the vault of all loads."""
-    return published(Archive(spark, folder), FACT)[FACT]
+    fact = Warehouse.scratch(spark).mart(FACT)
+    fact.replace(fact_of_satellites(vault_views(Archive(spark, folder), FACT_INPUTS)))
+    return fact.read()
 
 
 def fct_order_line_incremental(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
@@ -59,18 +62,13 @@ def fct_order_line_upsert(spark: SparkSession, folder: str, load_id: str = DEFAU
     for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
         merge_load(warehouse, archive.landed("orders").where(loads), archive.landed("lineitem").where(loads))
     columns = ["o_custkey", "o_orderstatus", "o_orderdate", "l_quantity", "vl_net_revenue", "vl_charge"]
-    fact = warehouse.mart(CURRENT_FACT).read()
+    fact = live_rows(warehouse.mart(CURRENT_FACT).read())
     return fact.select(*archive.model["lineitem"].key, *columns, "line_load_id", "order_load_id")
 
 
 def revenue_by_nation_month(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines and net revenue by customer nation and order month, from the star of all loads."""
-    archive = Archive(spark, folder)
-    vault = vault_views(archive, [*FACT_INPUTS, *inputs_of(["dim_customer"])])
-    # Rows that are no version bring no new date, so the calendar needn't wait for the satellites.
-    calendar = calendar_of(archive.keyed("orders"), archive.keyed("lineitem"))
-    star = {FACT: fact_of_satellites(vault), "dim_customer": dim_customer(vault), "dim_date": calendar}
-    return revenue_by_nation_and_month(star)
+    return revenue_of_whole_history(vault_views(Archive(spark, folder), REVENUE_INPUTS))
 
 
 def published(archive: Archive, *tables: str) -> dict[str, DataFrame]:

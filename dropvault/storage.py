@@ -1,6 +1,6 @@
-"""Folders on any file system that Spark can reach (HDFS, object stores, local disk), and the size of inputs.
+"""Folders on any file system that Spark can reach (HDFS, object stores, local disk).
 
-PySpark has no API for either, so this is the one module that calls into the JVM.
+PySpark has no API for them, so this is the one module that calls into the JVM.
 """
 
 from __future__ import annotations
@@ -9,9 +9,7 @@ import json
 import uuid
 from functools import cached_property, lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
-
-SMALL_INPUT_BYTES = 16 * 2**20
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -94,15 +92,6 @@ class Journal:
         self.folder.publish_text(f"{self._last_read + 1:012d}.json", json.dumps(state, indent=1))
 
 
-def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether Spark, going by the sizes of the files, puts ``rows`` at no more than ``share`` of ``SMALL_INPUT_BYTES``.
-
-    Some steps take an extra pass over their input to spread or narrow the work. That doesn't pay for input that a
-    single task handles with ease. The answer never changes a result, and is no for input of unknown size.
-    """
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= share * SMALL_INPUT_BYTES
-
-
 @lru_cache(maxsize=4)
 def _hadoop(spark: SparkSession):
     """Hadoop's path class, and the settings under which Spark itself opens files."""

@@ -14,14 +14,9 @@ from dropvault.sources.upserts import upsert
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
 
-# Runs of this many neighbouring keys are dealt out to the table's parts. Deliveries tend to be sorted by key, so a
-# small batch rewrites only a few parts.
-KEYS_PER_RUN = 65_536
-PARTS = 128
-
 
 def current_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The table that ``keep_current`` maintains."""
+    """The table that ``keep_current`` maintains, to be read through ``live_rows``."""
     return warehouse.mart(f"current_{entity.name}")
 
 
@@ -31,7 +26,6 @@ def keep_current(warehouse: Warehouse, entity: Entity, rows: DataFrame, every: s
     Stored and arriving rows compete alike, so a late old row overwrites nothing and a repeated batch changes nothing.
     """
     values = [name for name in (*entity.columns, "load_id", "source_row", "load_row") if name not in entity.key]
-    part = F.expr(f"pmod(`{entity.key[0]}` DIV {KEYS_PER_RUN}, {PARTS})")
 
     def newest(candidates: DataFrame) -> DataFrame:
         return (
@@ -41,7 +35,7 @@ def keep_current(warehouse: Warehouse, entity: Entity, rows: DataFrame, every: s
         )
 
     def merge(arrivals: DataFrame, _: str) -> None:
-        upsert(current_table(warehouse, entity), arrivals, arrivals.select(*entity.key), newest, part)
+        upsert(current_table(warehouse, entity), arrivals, arrivals.select(*entity.key), newest)
 
     keyed = rows.where(none_null(entity.key)).select(*entity.key, *values, F.col("load_id").alias("first_load_id"))
     return start(keyed, warehouse, f"current_{entity.name}", merge, every)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dropvault.functions.measures import net_revenue, total
 from dropvault.functions.text import none_null
 from dropvault.operators.history import LOAD_ORDER, last_rows
-from dropvault.operators.joins import broadcast_if_small, in_key_range, lookup, union_all
+from dropvault.operators.joins import lookup, near_keys, union_all
 from dropvault.session import checkpointed
+from dropvault.sources.upserts import fold_parts, in_key_order
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
 
@@ -32,7 +33,8 @@ def keep_daily_revenue(
 
     A correction has to take back what it replaces, which a stream-stream join can't do. So events are logged,
     and for the orders that a batch mentions, the daily table loses what they gave before the batch and gains
-    what they give after it. Other orders aren't recomputed.
+    what they give after it. Other orders' events aren't shuffled, and as batches pile up the log is folded
+    down to each key's last event.
     """
     log, daily = warehouse.business_vault("revenue_events"), warehouse.mart(DAILY_REVENUE)
 
@@ -40,16 +42,17 @@ def keep_daily_revenue(
         # The daily table is committed last, under the batch's name, so that name tells that all is done.
         if batch in daily.parts():
             return
-        log.append(events, batch)
+        log.append(in_key_order(events, "l_orderkey"), batch)
         events, earlier = log.read([batch]), [part for part in log.parts() if part < batch]
         if not earlier:
             daily.replace(_by_day(_contributions(events)), batch)
             return
-        mentioned = broadcast_if_small(events.select("l_orderkey").distinct())
-        nearby = in_key_range(log.read(earlier), "l_orderkey", mentioned)
-        known = checkpointed(lookup(nearby, mentioned, "l_orderkey", "semi"))
+        mentioned = events.select("l_orderkey")
+        nearby = near_keys(log.read(earlier), "l_orderkey", mentioned)
+        known = checkpointed(lookup(nearby, mentioned.distinct(), "l_orderkey", "semi"))
         taken_back = _contributions(known).withColumns({name: -F.col(name) for name in (*_COUNTS, "net_revenue")})
         daily.replace(_by_day(union_all([daily.read(), taken_back, _contributions(known.union(events))])), batch)
+        fold_parts(log, "l_orderkey", lambda rows, _: last_rows(rows, _EVENT_KEY))
 
     headers = orders.where(F.isnotnull("o_orderkey")).selectExpr("o_orderkey AS l_orderkey", "o_orderdate", *LOAD_ORDER)
     amounts = lines.where(none_null(_EVENT_KEY)).select(*_EVENT_KEY, net_revenue().alias("revenue"), *LOAD_ORDER)

@@ -11,7 +11,7 @@ from dropvault.landing import audit
 from dropvault.landing.parsing import IS_BAD, IS_GOOD, landing_rows, parse_lines
 from dropvault.model import Entity
 from dropvault.operators.joins import broadcast_if_small
-from dropvault.sources.csv_drops import DropFolder
+from dropvault.sources.csv_drops import DropFolder, steady_splits
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
 
@@ -28,8 +28,11 @@ def land_files(
         raise ValueError(f"{entity.name} is replaced whole by each delivery, so it can't be landed file by file")
 
     def land(text: DataFrame, batch: str) -> None:
+        with steady_splits(text.sparkSession):
+            land_parsed(parse_lines(drops.numbered(text), entity), batch)
+
+    def land_parsed(parsed: DataFrame, batch: str) -> None:
         started = audit.utc_now()
-        parsed = parse_lines(drops.numbered(text), entity)
         files = broadcast_if_small(
             parsed.groupBy("load_id", "file_name").agg(
                 F.expr(f"count_if({IS_GOOD}) AS good_lines"), F.expr(f"count_if({IS_BAD}) AS rows_rejected")

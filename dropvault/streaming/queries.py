@@ -18,6 +18,7 @@ from dropvault.operators.joins import lookup
 from dropvault.session import concurrently, scratch_folder
 from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.csv_drops import RestoredDrops
+from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.current_rows import current_table, keep_current
 from dropvault.streaming.daily_revenue import DAILY_REVENUE, LINE_COLUMNS, ORDER_COLUMNS, keep_daily_revenue
@@ -66,7 +67,7 @@ def stream_current_offers_upsert(spark: SparkSession, folder: str, split_at: str
     """Keep and return the current stock and cost of every offer."""
     warehouse, offers = Warehouse.scratch(spark), Archive(spark, folder).landed("partsupp")
     _replay([offers], _newest_first(split_at), partial(keep_current, warehouse, warehouse.model["partsupp"]))
-    return current_table(warehouse, warehouse.model["partsupp"]).read().drop("load_row")
+    return live_rows(current_table(warehouse, warehouse.model["partsupp"]).read()).drop("load_row")
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, split_at: str = DEFAULT_LOAD) -> DataFrame:

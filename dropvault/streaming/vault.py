@@ -22,6 +22,6 @@ def feed_vault(
     """
 
     def load(batch: DataFrame, _: str) -> None:
-        load_vault(warehouse, {entity: batch}, tables=tables)
+        load_vault(warehouse, {entity: batch}, tables=tables, partial=True)
 
     return start(rows, warehouse, f"vault_{entity}", load, every)

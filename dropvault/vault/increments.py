@@ -14,16 +14,18 @@ from dropvault.model import VaultTable
 from dropvault.model.vault_tables import SATELLITE
 from dropvault.operators.history import ARRIVAL_ORDER, Timeline, first_rows
 from dropvault.operators.joins import near_keys
-from dropvault.storage import reads_little
 from dropvault.vault.staging import stage, staged_column, versions
 
 
-def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows to append to ``stored`` so that it covers ``landed``; without ``stored``, the whole table."""
+def new_rows(table: VaultTable, landed: DataFrame, stored: DataFrame | None = None, partial: bool = False) -> DataFrame:
+    """The rows to append to ``stored`` so that it covers ``landed``; without ``stored``, the whole table.
+
+    ``partial`` says that ``landed`` may be a mere piece of a delivery, as in a stream. It changes only the cost.
+    """
     entity = table.entity
     arriving = stage(landed.where(has_keys(*table.required_keys)), entity, set(table.identity) - set(entity.columns))
     # A whole delivery of a full entity brings nearly every stored key, so there is nothing to leave out for it.
-    if stored is not None and (entity.load_type == "append" or reads_little(landed, share=0.25)):
+    if stored is not None and (entity.load_type == "append" or partial):
         stored = near_keys(stored, table.identity[0], arriving.select(table.identity[0]))
     find_new = _new_versions if table.kind == SATELLITE else _new_keys
     return _laid_out(table, find_new(table, arriving, stored))

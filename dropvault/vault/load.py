@@ -23,19 +23,19 @@ def load_vault(
     load_id: str | None = None,
     tables: Iterable[str] | None = None,
     full_refresh: bool = False,
+    partial: bool = False,
 ) -> None:
     """Append what is new in ``landing`` (rows by entity name) to all vault tables that it feeds, or the named ones.
 
     With ``load_id`` only that load is staged. Without it, all loads are taken in one pass, which gives the same
-    history as month by month. ``full_refresh`` replaces the tables instead, ignoring what they held.
+    history as month by month. ``full_refresh`` replaces the tables instead, ignoring what they held. ``partial``
+    is for pieces of a delivery, which are compared with only the stored rows near their keys.
 
     Each table is compared only with itself and committed on its own, so the tables load side by side, and a run
     that stopped half way is finished by running it again.
     """
     model = warehouse.model
     targets = model.vault_tables(landing) if tables is None else [model.vault_table(name) for name in tables]
-    if full_refresh:
-        warehouse.forget_passed_checks()
 
     def load(target: VaultTable) -> None:
         table, landed = warehouse.vault(target.name), landing[target.entity.name]
@@ -44,16 +44,21 @@ def load_vault(
         if full_refresh or not table.exists():
             table.replace(new_rows(target, landed))
         else:
-            table.append(new_rows(target, landed, table.read()))
+            table.append(new_rows(target, landed, table.read(), partial))
         log.info("%s loaded", target.name)
 
     # Dependents are the largest entities and satellites their widest tables, so those start first.
     concurrently(warehouse.spark, load, reversed(targets))
 
 
-def vault_views(archive: Archive, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """The named vault tables as all of an archive's loads would fill them, without storing them."""
+def vault_views(archive: Archive, tables: Sequence[str], by_hashdiff: bool = False) -> dict[str, DataFrame]:
+    """The named vault tables as all of an archive's loads would fill them, without storing them.
+
+    Attributes are compared one by one, which is cheaper than the hashdiff by which stored satellites go. The two differ
+    only where a text is '^^' or a '||' moves between columns; ``by_hashdiff`` gives the stored rule even there.
+    """
+    rows_of = new_rows if by_hashdiff else view
     landing = archive.landing(archive.model.feeding(tables))
     targets = [archive.model.vault_table(name) for name in tables]
-    views = concurrently(archive.spark, lambda target: view(target, landing[target.entity.name]), targets)
+    views = concurrently(archive.spark, lambda target: rows_of(target, landing[target.entity.name]), targets)
     return dict(zip(tables, views))

@@ -14,7 +14,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from dropvault import storage
 from dropvault.model import Entity, sales_model
 from dropvault.operators import history
 from dropvault.session import ddl
@@ -26,9 +25,8 @@ MODEL = sales_model()
 Row = Mapping[str, object]
 
 
-def treat_input_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small inputs take the paths that large ones do."""
-    monkeypatch.setattr(storage, "SMALL_INPUT_BYTES", 0)
+def shorten_stretches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a key count as heavy from a few dozen rows on."""
     monkeypatch.setattr(history, "STRETCH_ROWS", 20)
 
 

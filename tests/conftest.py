@@ -10,7 +10,7 @@ import pytest
 from dropvault.session import CHECKPOINT_SETTING, build_session
 from dropvault.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_archive
-from tests.building import treat_input_as_large
+from tests.building import shorten_stretches
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +51,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    treat_input_as_large(monkeypatch)
+def short_stretches(monkeypatch):
+    shorten_stretches(monkeypatch)
 
 
 @pytest.fixture

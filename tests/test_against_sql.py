@@ -12,7 +12,7 @@ import pytest
 
 from dropvault.jobs import PACKAGES, archive_jobs
 from dropvault.landing import sql as landing_sql
-from tests.building import treat_input_as_large
+from tests.building import shorten_stretches
 from tests.comparing import assert_same
 
 JOBS = archive_jobs()
@@ -45,7 +45,7 @@ def results(request, spark, test_data, awkward_archive):
 
     with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(5) as pool:
         if request.param == "awkward":
-            treat_input_as_large(monkeypatch)
+            shorten_stretches(monkeypatch)
         yield Results(archive, {name: pool.submit(run, name) for name in JOBS if name in selected})
 
 

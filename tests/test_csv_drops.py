@@ -15,10 +15,9 @@ from tests.comparing import rows
 PART = MODEL["part"]
 
 
-@pytest.fixture(params=["in one task", "in many splits"], autouse=True)
+@pytest.fixture(params=["in one split", "in many splits"], autouse=True)
 def reading(request, configure):
     if request.param == "in many splits":
-        request.getfixturevalue("as_if_large")
         configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
 
 

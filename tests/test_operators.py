@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from dropvault.operators import history
 from dropvault.operators.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, count_violations
 from dropvault.operators.components import connected_components
 from dropvault.operators.history import Timeline
@@ -39,7 +40,7 @@ def archive(request, test_data, awkward_archive) -> str:
     return awkward_archive if request.param == "awkward" else str(test_data / request.param)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("short_stretches")
 def test_a_heavy_key_is_cut_into_stretches_without_changing_its_history(spark):
     random = Random(1)
     events = [(random.choice([None, 1, 1, n]), n // 150, n % 150, random.randrange(2)) for n in range(450)]
@@ -56,7 +57,7 @@ def test_a_heavy_key_is_cut_into_stretches_without_changing_its_history(spark):
     assert (set(actual), len(actual)) == (expected, len(expected))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("short_stretches")
 def test_no_task_gets_much_more_than_its_share_of_a_heavy_key(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     events = spark.range(12_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS load", "id AS row")
@@ -65,6 +66,14 @@ def test_no_task_gets_much_more_than_its_share_of_a_heavy_key(spark, configure):
     assert sum(sizes) == 12_000 and max(sizes) < 1.25 * 12_000 / 8
 
 
+@pytest.mark.usefixtures("short_stretches")
+def test_a_heavy_key_is_found_even_where_every_slot_is_large(spark, monkeypatch):
+    monkeypatch.setattr(history, "_SLOTS", 16)
+    events = spark.range(16_000).selectExpr("if(id < 300, 0, id) AS key", "1 AS load", "id AS row")
+    stretch = Timeline.of(events, ["key"], ["load", "row"]).stretch
+    assert events.where("key = 0").select(stretch).distinct().count() == 15
+
+
 def test_an_as_of_lookup_keeps_every_row_once(spark):
     asked = numbers(spark, [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (2, 30), (None, 30)], "key", "day")
     versions = numbers(spark, [(1, 10), (1, 20), (None, 10)], "key", "since")

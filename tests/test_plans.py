@@ -6,15 +6,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dropvault.operators import joins
 from dropvault.operators.history import last_rows
 from dropvault.operators.joins import broadcast_if_small, lookup
 from dropvault.sources.archive import Archive
+from dropvault.star.fact import FACT_INPUTS, fact_as_loaded, fact_of_satellites
+from dropvault.star.queries import revenue_by_nation_month
 from dropvault.vault.increments import new_rows
-from dropvault.vault.load import load_vault
+from dropvault.vault.load import load_vault, vault_views
 from dropvault.vault.queries import stage_lineitem
 from tests.building import MODEL, landed
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -64,7 +68,6 @@ def test_a_vault_table_takes_one_shuffle_and_is_hashed_after_it(spark, awkward_a
     assert "md5" in after and "md5" not in before
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_a_new_month_reads_no_stored_attributes_and_only_its_range_of_keys(spark, warehouse, plan_of):
     loads = {"202512": [{"o_orderkey": 1}, {"o_orderkey": 50}], "202601": [{"o_orderkey": 50}, {"o_orderkey": 60}]}
     orders = landed(spark, MODEL["orders"], loads)
@@ -75,14 +78,50 @@ def test_a_new_month_reads_no_stored_attributes_and_only_its_range_of_keys(spark
     assert "GreaterThanOrEqual(o_orderkey,50)" in scan and "o_comment" not in scan
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("broadcast_limit", "left"), [(2, [2, 5]), (1, [2, 3, 4, 5])], ids=["few", "many"])
-def test_history_is_narrowed_to_recurring_keys_without_a_shuffle(spark, plan_of, monkeypatch, broadcast_limit, left):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
-    stored = spark.range(9).selectExpr("nullif(id, 0) AS key")
-    narrowed = joins.near_keys(stored, "key", spark.sql("SELECT explode(array(2L, 5, 5, NULL, 20, 21))"))
-    assert "Exchange hashpartitioning" not in plan_of(narrowed)
-    assert [row.key for row in narrowed.orderBy("key").collect()] == [None, *left]
+@pytest.mark.parametrize("step", [3, 700], ids=["many", "few"])
+def test_history_is_narrowed_to_recurring_keys_without_being_shuffled(spark, plan_of, step):
+    stored, recurring = spark.range(0, 2000, 1, 5).selectExpr("nullif(id, 0) AS key"), range(2, 2000, step)
+    narrowed = joins.near_keys(stored, "key", spark.range(2, 5000, step))
+    assert not re.search(r"hashpartitioning\(key", plan_of(narrowed))
+    assert rows(narrowed.select("key", F.spark_partition_id())) == [(None, 0), *((key, key // 400) for key in recurring)]
+
+
+def line_shuffles(plan: str) -> list[str]:
+    """The keys of the shuffles that are as large as the lines."""
+    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((l_orderkey.*?), \d+\)", plan)]
+
+
+def test_the_revenue_report_scans_the_lines_once_and_hashes_nothing(spark, awkward_archive, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(revenue_by_nation_month(spark, awkward_archive))
+    assert plan.count("lineitem_drop") == 1 and "md5" not in plan
+    assert line_shuffles(plan) == ["l_orderkey", "l_orderkey, l_partkey, l_suppkey, l_linenumber"]
+
+
+def test_the_fact_shuffles_the_lines_once_by_line_and_once_by_order(spark, awkward_archive, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(fact_of_satellites(vault_views(Archive(spark, awkward_archive), FACT_INPUTS)))
+    assert plan.count("lineitem_drop") == 1
+    assert line_shuffles(plan) == ["l_orderkey", "l_orderkey, l_partkey, l_suppkey, l_linenumber"]
+
+
+@pytest.mark.parametrize("fact", [fact_of_satellites, fact_as_loaded])
+def test_an_order_with_very_many_customers_is_spread_over_tasks(spark, warehouse, configure, fact):
+    orders = [{"o_orderkey": n if n % 3 else 0, "o_custkey": n * 2_654_435_761} for n in range(18_000)]
+    lines = [dict(zip(MODEL["lineitem"].key, (n, 1, 1, 1))) for n in range(50)]
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    landing = {name: landed(spark, MODEL[name], {"202601": new}) for name, new in (("orders", orders), ("lineitem", lines))}
+    load_vault(warehouse, landing, tables=FACT_INPUTS)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
+    sizes = [size for _, size in rows(fact(warehouse.read_vault(FACT_INPUTS)).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 6_049 and max(sizes) < 2_000
 
 
 def test_only_a_side_that_was_counted_to_be_small_is_marked_for_broadcast(spark, plan_of, configure):

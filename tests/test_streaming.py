@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropvault.session import scratch_folder
+from dropvault.sources import upserts
 from dropvault.sources.archive import Archive
 from dropvault.sources.csv_drops import DropFolder
 from dropvault.sources.tables import Table
+from dropvault.sources.upserts import live_rows
 from dropvault.streaming import sql
 from dropvault.streaming.current_rows import current_table, keep_current
 from dropvault.streaming.daily_revenue import DAILY_REVENUE, keep_daily_revenue
@@ -65,6 +67,7 @@ def run_with_crashes(monkeypatch):
         start().awaitTermination()
 
     monkeypatch.setattr(Table, "commit", commit_and_crash)
+    monkeypatch.setattr(upserts, "PARTS_PER_FOLD", 2)
     return run
 
 
@@ -79,7 +82,7 @@ def test_the_vault_is_fed_as_in_one_batch(spark, warehouse, awkward_archive, str
 def test_an_old_row_that_comes_late_overwrites_nothing(warehouse, awkward_archive, stream, run_with_crashes):
     offers = stream("partsupp", SHUFFLED)
     run_with_crashes(lambda: keep_current(warehouse, MODEL["partsupp"], offers))
-    current = current_table(warehouse, MODEL["partsupp"]).read().drop("load_row")
+    current = live_rows(current_table(warehouse, MODEL["partsupp"]).read()).drop("load_row")
     assert_same(current, sql.STREAM_CURRENT_OFFERS_UPSERT, awkward_archive)
 
 

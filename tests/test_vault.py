@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from unittest.mock import Mock
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
 from dropvault.model import Model, parse_entity
-from dropvault.quality import rechecks
 from dropvault.quality.suites import check_vault, findings
+from dropvault.sources import upserts
 from dropvault.sources.archive import Archive
+from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star import sql
 from dropvault.star.current_fact import CURRENT_FACT, merge_load
 from dropvault.star.fact import FACT
 from dropvault.star.publish import append_to_fact
+from dropvault.star.queries import dim_customer_scd2
 from dropvault.vault.business import append_new_loads
 from dropvault.vault.load import load_vault, vault_views
 from tests.awkward import LOADS
-from tests.building import MODEL, landed
+from tests.building import MODEL, landed, stamped, write_archive
 from tests.comparing import assert_same, database, rows
 
 
@@ -74,7 +76,7 @@ def test_text_keys_match_whatever_their_spelling_in_hubs_links_and_satellites(sp
     assert findings(check_vault(hotel)) == []
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("short_stretches")
 def test_month_by_month_with_repeats_gives_the_vault_and_the_fact_of_one_pass(spark, warehouse, awkward_archive):
     archive = Archive(spark, awkward_archive)
     for load_id in [*LOADS, LOADS[-1], LOADS[1]]:
@@ -88,8 +90,7 @@ def test_month_by_month_with_repeats_gives_the_vault_and_the_fact_of_one_pass(sp
     assert_same(warehouse.mart(FACT).read().select(columns), sql.FCT_ORDER_LINE_INCREMENTAL, awkward_archive)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_rechecking_what_came_since_the_last_pass_finds_what_a_full_check_does(spark, warehouse, monkeypatch):
+def test_a_late_parent_mends_an_orphan_while_other_violations_stay(spark, warehouse):
     def line(order: int | None, quantity: int = 1) -> dict:
         return {"l_orderkey": order, "l_partkey": 1, "l_suppkey": 1, "l_linenumber": 1, "l_quantity": quantity}
 
@@ -98,26 +99,51 @@ def test_rechecking_what_came_since_the_last_pass_finds_what_a_full_check_does(s
 
     orders = [{"o_orderkey": key} for key in range(10)]
     load("202510", part=[{"p_partkey": 1}], supplier=[{"s_suppkey": 1}], orders=orders, lineitem=map(line, range(10)))
-    assert rechecks.vault_findings(warehouse) == []
+    assert findings(check_vault(warehouse)) == []
 
-    counting = Mock(wraps=rechecks.count_violations)
-    monkeypatch.setattr(rechecks, "count_violations", counting)
     load("202511", lineitem=[line(7, 2), line(7, 3), line(20), line(None)])
-    assert rechecks.vault_findings(warehouse) == findings(check_vault(warehouse))
+    assert ("lnk_lineitem", "relationships", "hk_order", 1) in findings(check_vault(warehouse))
     load("202512", orders=[{"o_orderkey": 20}])
-    assert rechecks.vault_findings(warehouse) == [
+    assert findings(check_vault(warehouse)) == [
         ("sat_lineitem", "relationships", "hk_lineitem", 1),
         ("sat_lineitem", "unique_per_load", "hk_lineitem", 1),
     ]
-    assert rows(counting.call_args.args[0]["hub_order"], "o_orderkey") == [(7,), (8,), (9,), (20,)]
 
 
-def test_the_current_fact_does_not_depend_on_the_order_or_repeats_of_merges(spark, warehouse, awkward_archive):
+def test_the_current_fact_does_not_depend_on_the_order_or_repeats_of_merges(spark, warehouse, awkward_archive, monkeypatch):
+    monkeypatch.setattr(upserts, "PARTS_PER_FOLD", 2)
     archive = Archive(spark, awkward_archive)
     for load_id in [*LOADS[2:], *LOADS[:3]]:
         merge_load(warehouse, *archive.landing(["orders", "lineitem"], where=F.col("load_id") == load_id).values())
     columns = database(awkward_archive).sql(sql.FCT_ORDER_LINE_UPSERT).columns
-    assert_same(warehouse.mart(CURRENT_FACT).read().select(columns), sql.FCT_ORDER_LINE_UPSERT, awkward_archive)
+    fact = warehouse.mart(CURRENT_FACT)
+    assert_same(live_rows(fact.read()).select(columns), sql.FCT_ORDER_LINE_UPSERT, awkward_archive)
+    assert len(fact.parts()) == 2
+
+
+def test_a_month_with_one_very_old_order_writes_only_that_order_and_its_own(spark, warehouse):
+    def merge(load_id: str, keys: list[int]) -> None:
+        lines = [dict(zip(MODEL["lineitem"].key, (key, 1, 1, 1))) for key in keys]
+        orders = [{"o_orderkey": key} for key in keys]
+        merge_load(warehouse, landed(spark, MODEL["orders"], {load_id: orders}), landed(spark, MODEL["lineitem"], {load_id: lines}))
+
+    fact = warehouse.mart(CURRENT_FACT)
+    merge("202512", range(1000))
+    (history,) = fact.folders()
+    merge("202601", [3, 1000, 1001])
+    assert fact.folders()[0] == history and len(list(Path(fact.folders()[1]).glob("*.parquet"))) == 1
+    assert rows(live_rows(fact.read(fact.parts()[1:])), "l_orderkey") == [(3,), (1000,), (1001,)]
+    merge("202601", [3, 1000, 1001])
+    assert (live_rows(fact.read()).count(), warehouse.business_vault("order_headers").read().count()) == (1002, 1003)
+
+
+def test_stored_satellites_go_by_the_hashdiff_and_views_by_each_attribute(spark, warehouse, tmp_path):
+    texts = [("^^", "x"), (None, "x"), ("a||b", "c"), ("a", "b||c")]
+    delivered = [{"c_custkey": 1, "c_name": name, "c_phone": phone} for name, phone in texts]
+    archive = Archive(spark, write_archive(tmp_path, {"customer_drop": stamped({"202512": delivered})}))
+    load_vault(warehouse, archive.landing(["customer"]), tables=["sat_customer"])
+    assert warehouse.vault("sat_customer").read().count() == dim_customer_scd2(spark, archive.folder).count() == 2
+    assert vault_views(archive, ["sat_customer"])["sat_customer"].count() == 4
 
 
 def test_an_insert_only_table_takes_only_the_loads_that_it_lacks(spark, warehouse):

@@ -19,9 +19,6 @@ FACTORS = ("supplier", "ship_mode", "priority")
 # A factor's level starts out with this many average lines, so that a few slow ones don't brand a small supplier.
 PRIOR_LINES = 10
 
-# Longer spans are taken for mistyped dates and count as this many days.
-LONGEST_SPAN = 180
-
 _FEATURES = ("promised_days", "extra_days")
 
 
@@ -59,7 +56,7 @@ def fit_lateness(lines: DataFrame) -> LatenessModel:
         return broadcast_if_small(examples.groupBy(factor).agg(extra_days.alias(f"{factor}_days")))
 
     effects = dict(zip(FACTORS, concurrently(lines.sparkSession, effect, FACTORS)))
-    # The features take a bounded number of values, so the regression iterates over their counts and not over lines.
+    # The features are days and tenths of days, so the regression iterates over their counts and not over lines.
     cases = checkpointed(_with_extra_days(examples, effects).groupBy(*_FEATURES, "label").count())
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
     fitted = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases))
@@ -86,4 +83,4 @@ def _with_extra_days(lines: DataFrame, effects: dict[str, DataFrame]) -> DataFra
 
 
 def _days_until(day: str) -> Column:
-    return F.least(F.greatest(F.datediff(day, "o_orderdate"), F.lit(0)), F.lit(LONGEST_SPAN))
+    return F.datediff(day, "o_orderdate")

@@ -10,12 +10,17 @@ from dropvault.operators.joins import broadcast_if_small, lookup, lookup_as_of
 
 LINE = ("load_id", "source_row", "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 
-# A measure's usual range holds all but this share of past lines at either end, and is learned from at least
-# this many. A line is flagged if it lies outside by more than the tolerance, as a share of the range's width.
+# A measure's usual range holds all but this share of past lines at either end. A line is flagged if it lies outside
+# by more than the tolerance, as a share of the range's width.
 TAIL = 0.01
-MIN_LINES = 100
 TOLERANCE = 0.25
 
+# A peer group with fewer past lines, or a new one, is judged by the measure's range over all groups.
+MIN_PEERS = 100
+
+# The measures that are 1 for a fault and else 0. With no past lines at all, their usual value is 0.
+FAULTS = ("not_a_sale", "missing_amount", "unlisted_article", "not_offered")
+
 
 def measure_lines(lines: DataFrame, article_snapshots: DataFrame, offer_snapshots: DataFrame) -> DataFrame:
     """One row per landed line and ``measure``, with its ``value`` and the ``peers`` that it is compared with.
@@ -52,12 +57,13 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     """The ``low`` and ``high`` end of each measure's usual values. Quantiles aren't moved by past outliers.
 
     A yes-or-no measure that was rarely true has the range 0 to 0, so the same rule flags rare conditions.
+    The row with null ``peers`` has the range over all groups.
     """
     ends = F.percentile_approx("value", [TAIL, 1 - TAIL], 1_000)
     return (
-        measured.groupBy("measure", "peers")
+        measured.groupingSets([["measure", "peers"], ["measure"]], "measure", "peers")
         .agg(ends[0].alias("low"), ends[1].alias("high"), F.count("*").alias("lines"))
-        .where(F.col("lines") >= MIN_LINES)
+        .where(F.isnull("peers") | (F.col("lines") >= MIN_PEERS))
         .drop("lines")
     )
 
@@ -67,8 +73,12 @@ def alerts(measured: DataFrame, ranges: DataFrame) -> DataFrame:
     width = F.coalesce(F.nullifzero(F.col("high") - F.col("low")), F.lit(1.0))
     excess = F.greatest(F.col("low") - F.col("value"), F.col("value") - F.col("high")) / width
     detail = F.format_string("%s is %.2f, usually %.2f to %.2f", "measure", "value", "low", "high")
+    ranges = broadcast_if_small(ranges)
+    overall = ranges.where(F.isnull("peers")).selectExpr("measure", "low AS overall_low", "high AS overall_high")
+    untrained = F.when(F.col("measure").isin(*FAULTS), 0.0)
     return (
-        lookup(measured, broadcast_if_small(ranges), ["measure", "peers"], "inner")
+        lookup(lookup(measured, ranges, ["measure", "peers"]), overall, "measure")
+        .withColumns({end: F.coalesce(end, f"overall_{end}", untrained) for end in ("low", "high")})
         .where(excess > TOLERANCE)
         .groupBy(*LINE)
         .agg(

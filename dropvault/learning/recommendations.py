@@ -1,8 +1,8 @@
-"""Article recommendations: what else is bought by those who like the same things.
+"""Article recommendations: what else is bought by the customers who have the same taste.
 
-A customer's taste is described by its favourites, the articles that it orders most. Every purchase then counts
-towards the favourites of its buyer, so the work is linear in the purchases: a customer's articles are never paired
-with each other, and nobody is scored against the whole catalogue.
+Tastes are communities in the graph of all purchases, found by label propagation that raises bipartite modularity
+(Barber and Clark, 2009). Their number follows from the data. Each step is linear in the purchases: a customer's
+articles are never paired with each other, and nobody is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -15,66 +15,64 @@ from dropvault.operators.joins import lookup
 from dropvault.operators.running import with_running_total
 from dropvault.session import checkpointed
 
-# The size of the model: the favourites that describe a customer, and the companions that describe a favourite.
-FAVOURITES = 8
-COMPANIONS = 30
-
-# Each favourite starts out with this many lines that lead nowhere, so that one fan's habits count for little.
-PRIOR_LINES = 3
+PROPAGATIONS = 3
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """For each ``o_custkey`` in the lines, ``count`` articles that it hasn't bought, by ``position``.
 
-    Companions of its favourites come first, and then all other articles by their number of buyers. So the list is
-    shorter only if the customer has bought nearly everything.
+    The bestsellers of its taste come first, and then those of all customers. So the list is shorter only if the
+    customer has bought nearly everything.
     """
     purchases = checkpointed(
         lines.where(F.isnotnull("o_custkey")).groupBy("o_custkey", "l_partkey").agg(F.count("*").alias("lines"))
     )
-    customers = purchases.groupBy("o_custkey").agg(F.count("*").alias("articles"), F.sum("lines").alias("all_lines"))
-    # Ties are broken by a hash, since breaking them by key would give everyone the same favourites.
-    favourites = top_rows(purchases, ["o_custkey"], ["lines DESC", "xxhash64(o_custkey, l_partkey)"], FAVOURITES)
-    favourites = favourites.selectExpr("o_custkey", "l_partkey AS favourite", "lines AS liking")
-    liked = (
-        lookup(favourites, _companions(purchases, favourites.join(customers, "o_custkey")), "favourite", "inner")
-        .groupBy("o_custkey", "l_partkey")
-        .agg(F.sum(F.col("liking") * F.col("share")).alias("score"))
-    )
+    tastes = learn_tastes(purchases)
+    customers = purchases.groupBy("o_custkey").agg(F.count("*").alias("articles")).join(tastes, "o_custkey")
+    liked = _bestsellers(lookup(purchases, tastes, "o_custkey", "inner"), customers, count)
     best = checkpointed(_best_unbought(liked, purchases, count))
 
     wanting = checkpointed(customers.join(best.where(F.col("position") == count), "o_custkey", "anti"))
     if not wanting.isEmpty():
-        candidates = best.unionByName(_best_unbought(_bestsellers(purchases, wanting, count), purchases, count))
-        best = _best(candidates.groupBy("o_custkey", "l_partkey").agg(F.max("score").alias("score")), count)
-    return best.select("o_custkey", "position", "l_partkey")
+        popular = _bestsellers(*(rows.withColumn("taste", F.lit(0)) for rows in (purchases, wanting)), count)
+        further = _best_unbought(popular, purchases, count).withColumn("position", F.col("position") + count)
+        best = _best(best.union(further).groupBy("o_custkey", "l_partkey").agg(F.min("position").alias("rank")), count)
+    return best
 
 
-def _companions(purchases: DataFrame, favourites: DataFrame) -> DataFrame:
-    """For each favourite, the articles that make up the greatest ``share`` of what its fans buy.
+def learn_tastes(purchases: DataFrame) -> DataFrame:
+    """The ``taste`` of each ``o_custkey``. At first it is the article that the customer orders most."""
+    all_lines = purchases.agg(F.sum("lines")).first()[0] or 1
+    tastes = _strongest(purchases.selectExpr("o_custkey", "l_partkey AS taste", "lines AS pull"), "o_custkey")
+    for _ in range(PROPAGATIONS):
+        for voter, taker in (("o_custkey", "l_partkey"), ("l_partkey", "o_custkey")):
+            tastes = _adopted(lookup(purchases, tastes, voter, "inner"), taker, all_lines)
+    return tastes
 
-    Shares are whole millionths, so their sums and the ranking don't depend on the order in which tasks finish.
-    """
-    fans = favourites.groupBy("favourite").agg((F.sum("liking") + PRIOR_LINES).alias("support"))
-    bought_by_fans = (
-        lookup(purchases, favourites, "o_custkey", "inner")
-        .groupBy("favourite", "l_partkey")
-        .agg(F.expr("sum(bigint(1e6 * liking * lines / all_lines)) AS weight"))
-    )
-    strongest = top_rows(bought_by_fans, ["favourite"], ["weight DESC", "xxhash64(favourite, l_partkey)"], COMPANIONS)
-    return strongest.join(fans, "favourite").selectExpr("favourite", "l_partkey", "weight DIV support AS share")
 
+def _adopted(purchases: DataFrame, node: str, all_lines: int) -> DataFrame:
+    """Each customer or article takes the taste with which it has the most lines beyond what chance would give."""
+    votes = purchases.groupBy(node, "taste").agg(F.sum("lines").alias("lines"))
+    weighed = lookup(votes, votes.groupBy("taste").agg(F.sum("lines").alias("of_taste")), "taste", "inner")
+    weighed = lookup(weighed, votes.groupBy(node).agg(F.sum("lines").alias("of_node")), node, "inner")
+    return _strongest(weighed.withColumn("pull", F.expr(f"lines - of_taste / {all_lines} * of_node")), node)
 
-def _bestsellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the most widely bought articles that ``count`` of them must be new to it.
 
-    Their scores are negative, so they rank after every personal recommendation.
-    """
-    buyers = purchases.groupBy("l_partkey").count()
-    ranked = with_running_total(buyers, [F.desc("count"), "l_partkey"], "count")
-    pages = ranked.selectExpr("l_partkey", "-position AS score", f"ceil(position / {count}) AS page")
-    needed = customers.selectExpr("o_custkey", f"explode(sequence(1, ceil(articles / {count}) + 1)) AS page")
-    return lookup(needed, pages, "page", "inner").drop("page")
+def _strongest(pulls: DataFrame, node: str) -> DataFrame:
+    strength = F.struct("pull", F.xxhash64("taste"))
+    return checkpointed(pulls.groupBy(node).agg(F.max_by("taste", strength).alias("taste")))
+
+
+def _bestsellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough pages of its taste's ranking that ``count`` articles must be new to it, if any are."""
+    sales = purchases.groupBy("taste", "l_partkey").agg(F.sum("lines").alias("lines"))
+    ranked = with_running_total(sales, ["taste", F.desc("lines"), "l_partkey"], "lines")
+    pages = ranked.selectExpr("taste", "l_partkey", "position AS rank", f"position DIV {count} AS page")
+    extents = pages.groupBy("taste").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    needed = lookup(customers, extents, "taste", "inner").selectExpr(
+        "o_custkey", "taste", f"explode(sequence(first, least(last, first + ceil(articles / {count}) + 1))) AS page"
+    )
+    return lookup(needed, pages, ["taste", "page"], "inner")
 
 
 def _best_unbought(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
@@ -82,4 +80,4 @@ def _best_unbought(candidates: DataFrame, purchases: DataFrame, count: int) -> D
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
-    return top_rows(candidates, ["o_custkey"], ["score DESC", "l_partkey"], count)
+    return top_rows(candidates, ["o_custkey"], ["rank"], count).select("o_custkey", "position", "l_partkey")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
 
@@ -12,7 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from dropvault.learning import queries
+from dropvault.learning.late_delivery import fit_lateness
+from dropvault.learning.recommendations import recommend
 from dropvault.reports.sql import DATED_LINES
+from dropvault.session import small_table
 from dropvault.sources.sql import LINE_KEY, current, normalized
 from tests.building import MODEL, stamped, write_archive
 from tests.comparing import assert_same, database, fetch, rows
@@ -116,7 +119,8 @@ def test_models_do_not_look_at_what_became_of_the_new_month(spark, awkward_archi
         assert before.size and np.allclose(before, after)
 
 
-def test_planted_oddities_are_flagged_with_their_reasons_and_ordinary_lines_are_not(spark, tmp_path):
+@pytest.mark.parametrize("past", [99, 400])
+def test_planted_oddities_are_flagged_with_their_reasons_and_ordinary_lines_are_not(spark, tmp_path, past):
     def line(order: int, **odd: object) -> dict:
         amounts = {"l_quantity": 1 + order % 9, "l_extendedprice": (1 + order % 9) * (19 + order % 3), "l_discount": 0}
         return dict(zip(MODEL["lineitem"].key, (order, 1, 1, 1))) | amounts | {"l_tax": Decimal(order % 2) / 10} | odd
@@ -125,8 +129,52 @@ def test_planted_oddities_are_flagged_with_their_reasons_and_ordinary_lines_are_
     tables = {
         "part_drop": stamped({"202512": [{"p_partkey": 1, "p_retailprice": 20}]}),
         "partsupp_drop": stamped({"202512": [{"ps_partkey": 1, "ps_suppkey": 1, "ps_supplycost": 12}]}),
-        "lineitem_drop": stamped({"202512": map(line, range(400)), "202601": [*map(line, range(400, 450)), *planted]}),
+        "lineitem_drop": stamped({"202512": map(line, range(past)), "202601": [*map(line, range(400, 450)), *planted]}),
     }
     flagged = rows(queries.unusual_line_alerts(spark, str(write_archive(tmp_path, tables))), "l_orderkey", "reasons")
     reasons = {901: "price_to_cost,price_to_list", 902: "not_offered", 903: "missing_amount", 904: "tax"}
     assert flagged == list(reasons.items())
+
+
+def test_a_new_ship_mode_is_judged_by_the_range_of_all_modes(spark, tmp_path):
+    def line(order: int, mode: str, days: int) -> dict:
+        shipped = date(2025, 12, 1)
+        return {
+            "l_orderkey": order,
+            "l_shipmode": mode,
+            "l_shipdate": shipped,
+            "l_receiptdate": shipped + timedelta(days),
+        }
+
+    past = [line(n, *(("AIR", 1 + n % 3) if n % 2 else ("SHIP", 20 + n % 9))) for n in range(300)]
+    new = [line(901, "DRONE", 1095), line(902, "DRONE", 25), line(903, "AIR", 25)]
+    archive = str(write_archive(tmp_path, {"lineitem_drop": stamped({"202512": past, "202601": new})}))
+    flagged = rows(queries.unusual_line_alerts(spark, archive), "l_orderkey", "reasons")
+    assert flagged == [(901, "transit_days"), (903, "transit_days")]
+
+
+def test_a_promise_of_400_days_is_safer_than_one_of_180(spark):
+    def lines(count: int, promised: str):
+        return spark.range(count).selectExpr(
+            "1L AS l_suppkey",
+            "'SHIP' AS l_shipmode",
+            "'LOW' AS o_orderpriority",
+            "DATE '2024-01-01' AS o_orderdate",
+            f"date_add(o_orderdate, int({promised})) AS l_commitdate",
+            "date_add(o_orderdate, int(250 + id * 37 % 100)) AS l_receiptdate",
+        )
+
+    scored = fit_lateness(lines(400, "100 + id")).predict(lines(2, "180 + 220 * id"))
+    (_, soon), (_, far) = rows(scored, "l_commitdate", "late_probability")
+    assert soon > 0.9 and far < 0.1
+
+
+def test_the_articles_beyond_a_customers_eight_favourites_count_too(spark):
+    tools, toys = range(100, 112), range(200, 230)
+    bought = [(customer, article) for customer in range(20) for article in (tools if customer % 2 else toys)]
+    bought += [(customer, (tools if customer % 2 else toys)[0]) for customer in range(20)]
+    bought += [(customer, article) for customer in (98, 99) for article in tools[:8]] * 2
+    bought += [(99, article) for article in toys[:-1]] + [(1, article) for article in tools] * 20
+    lines = small_table(spark, bought, {"o_custkey": "bigint", "l_partkey": "bigint"})
+    first = dict(rows(recommend(lines, count=1), "o_custkey", "l_partkey"))
+    assert first[98] in tools and first[99] == toys[-1]

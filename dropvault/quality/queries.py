@@ -8,28 +8,35 @@ from pyspark.sql import functions as F
 from dropvault.operators.checks import violating_values
 from dropvault.operators.joins import union_all, union_labelled
 from dropvault.quality import drops, verification
+from dropvault.quality.reconciliation import reconcile
 from dropvault.quality.suites import check_star, check_vault, vault_checks
 from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
 from dropvault.sources.warehouse import Warehouse
-from dropvault.star.fact import FACT, fact_as_loaded
+from dropvault.star.fact import FACT
 from dropvault.star.publish import STAR
-from dropvault.star.queries import published
+from dropvault.star.queries import published, with_appended_fact
 from dropvault.vault.load import load_vault, vault_views
 
 
 def dq_vault_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole vault, then count the violations of each of its checks."""
-    warehouse = Warehouse.scratch(spark)
-    load_vault(warehouse, Archive(spark, folder).landing())
-    return check_vault(warehouse)
+    return check_vault(_loaded(Archive(spark, folder)))
 
 
 def dq_vault_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """The hash keys behind the violations of the vault's checks, each with its number of rows."""
-    archive = Archive(spark, folder)
-    tables = archive.model.vault_tables()
-    return violating_values(vault_views(archive, [table.name for table in tables]), vault_checks(tables))
+    warehouse = _loaded(Archive(spark, folder))
+    return violating_values(warehouse.read_vault(), vault_checks(warehouse.model.vault_tables()))
+
+
+def vault_reconciliation(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
+    """What the stored vault lacks of each landed load, before and after it takes the loads from ``load_id`` on."""
+    archive, warehouse, reports = Archive(spark, folder), Warehouse.scratch(spark), {}
+    for phase, loads in (("BEFORE", F.col("load_id") < load_id), ("AFTER", F.col("load_id") >= load_id)):
+        load_vault(warehouse, archive.landing(where=loads))
+        reports[phase] = reconcile(warehouse, archive.landing())
+    return union_labelled("phase", reports)
 
 
 def dq_star_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,5 +118,11 @@ def verify_fact_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_stale_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """By load, the rows of the appended fact that show no order or an outdated one, which tells when to rebuild it."""
-    vault = vault_views(Archive(spark, folder), STAR[FACT].inputs)
-    return verification.stale_fact_rows(fact_as_loaded(vault), vault)
+    warehouse = with_appended_fact(Archive(spark, folder), DEFAULT_LOAD, STAR[FACT].inputs)
+    return verification.stale_fact_rows(warehouse.mart(FACT).read(), warehouse.read_vault(STAR[FACT].inputs))
+
+
+def _loaded(archive: Archive) -> Warehouse:
+    warehouse = Warehouse.scratch(archive.spark)
+    load_vault(warehouse, archive.landing())
+    return warehouse

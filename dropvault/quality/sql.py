@@ -9,6 +9,7 @@ from dropvault.sources.sql import (
     compared,
     current,
     hash_key,
+    hashdiff,
     key_text,
     none_null,
     union,
@@ -197,11 +198,44 @@ WHERE fact_rows > 1 GROUP BY ALL
 """
 
 VERIFY_STALE_FACT_ROWS = f"""
-WITH rebuilt AS (SELECT DISTINCT id_order_line, co_order, co_order_status, fk_order_date FROM ({FCT_ORDER_LINE_BUILD}))
+WITH rebuilt AS (
+    SELECT id_order_line, co_order, co_order_status, co_order_priority, fk_order_date,
+        count(DISTINCT fk_customer) AS customers
+    FROM ({FCT_ORDER_LINE_BUILD}) GROUP BY ALL),
+appended AS (
+    SELECT *, count(DISTINCT fk_customer) OVER (PARTITION BY id_order_line, load_dts) AS customers
+    FROM ({FCT_ORDER_LINE_INCREMENTAL}))
 SELECT load_dts, count(*) AS fact_rows,
     count(*) FILTER (a.co_order IS NULL AND b.co_order IS NOT NULL) AS rows_before_their_order,
     count(a.co_order) FILTER (a.co_order_status IS DISTINCT FROM b.co_order_status) AS rows_with_old_status,
+    count(a.co_order) FILTER (a.co_order_priority IS DISTINCT FROM b.co_order_priority) AS rows_with_old_priority,
     count(a.co_order) FILTER (a.fk_order_date IS DISTINCT FROM b.fk_order_date) AS rows_with_old_date,
+    count(a.co_order) FILTER (a.customers <> b.customers) AS rows_with_old_customers,
     coalesce(sum(vl_net_revenue) FILTER (a.fk_order_date IS DISTINCT FROM b.fk_order_date), 0) AS misdated_revenue
-FROM ({FCT_ORDER_LINE_INCREMENTAL}) a JOIN rebuilt b USING (id_order_line) GROUP BY ALL
+FROM appended a JOIN rebuilt b USING (id_order_line) GROUP BY ALL
 """
+
+
+def _reconciled(name: str, phase: str, held: str) -> str:
+    entity = MODEL[name]
+    linked = list(dict.fromkeys([*entity.key, *entity.reference_columns]))
+
+    def is_lacking(*columns: str) -> str:
+        return f"NOT bool_or({held}) OVER (PARTITION BY {', '.join(columns)})"
+
+    return f"""SELECT '{phase}' AS phase, '{name}' AS entity, load_id, count(*) AS landed_rows,
+        count(*) FILTER (NOT keyed) AS keyless_rows, count(*) FILTER (keyed AND NOT linkable) AS unlinkable_rows,
+        count(*) FILTER (keyed AND no_key AND {bool(entity.hub)}) AS missing_keys,
+        count(*) FILTER (linkable AND no_link AND {bool(entity.references)}) AS missing_links,
+        count(*) FILTER (keyed AND no_version) AS missing_attributes,
+        missing_keys + missing_links + missing_attributes = 0 AS reconciled
+    FROM (SELECT load_id, {hash_key(*entity.key)} IS NOT NULL AS keyed, {none_null(linked)} AS linkable,
+            {is_lacking(*entity.key)} AS no_key, {is_lacking(*linked)} AS no_link,
+            {is_lacking(*entity.key, hashdiff(name))} AS no_version
+        FROM {name}_drop)
+    GROUP BY load_id"""
+
+
+VAULT_RECONCILIATION = union(
+    _reconciled(name, *phase) for name in ENTITIES for phase in (("BEFORE", "load_id < '202601'"), ("AFTER", "true"))
+)

@@ -152,22 +152,39 @@ def fact_drift(orders: DataFrame, lines: DataFrame, lineitem: Entity) -> DataFra
 
 
 def stale_fact_rows(fact: DataFrame, vault: Mapping[str, DataFrame]) -> DataFrame:
-    """By load, the appended fact rows whose order came or changed afterwards, which only a rebuild would bring in.
+    """By load, the stored fact's rows whose order came or changed afterwards, which only a rebuild would bring in.
 
+    A row has old customers if its order has since been given one that the line version doesn't show.
     ``misdated_revenue`` is what reports by order date miss or put on the wrong day.
     """
+    shown = fact.groupBy(
+        "id_order_line", "load_dts", "co_order", "co_order_status", "co_order_priority", "fk_order_date"
+    )
+    shown = shown.agg(
+        F.count("*").alias("rows"), F.count_distinct("fk_customer").alias("shown"), F.sum("vl_net_revenue").alias(
+            "revenue"
+        )
+    )
     lines = vault["lnk_lineitem"].select("hk_lineitem", "l_orderkey").hint("merge")
+    customers = vault["lnk_order_customer"].groupBy("o_orderkey").agg(F.count("*").alias("customers"))
     headers = latest(vault["sat_order"], "o_orderkey").select(
-        "o_orderkey", "o_orderstatus", date_key("o_orderdate").alias("order_date"), F.lit(True).alias("is_known")
+        "o_orderkey", "o_orderstatus", "o_orderpriority", date_key("o_orderdate").alias("order_date")
     )
-    traced = lookup(lookup(fact, lines, {"id_order_line": "hk_lineitem"}), headers, {"l_orderkey": "o_orderkey"})
+    orders = headers.join(customers, "o_orderkey", "left").withColumn("is_known", F.lit(True))
+    traced = lookup(lookup(shown, lines, {"id_order_line": "hk_lineitem"}), orders, {"l_orderkey": "o_orderkey"})
+
     was_known, is_misdated = F.isnotnull("co_order"), ~F.equal_null("fk_order_date", "order_date")
+    stale = {
+        "rows_before_their_order": F.col("is_known") & ~was_known,
+        "rows_with_old_status": was_known & ~F.equal_null("co_order_status", "o_orderstatus"),
+        "rows_with_old_priority": was_known & ~F.equal_null("co_order_priority", "o_orderpriority"),
+        "rows_with_old_date": was_known & is_misdated,
+        "rows_with_old_customers": was_known & (F.col("shown") < F.col("customers")),
+    }
     return traced.groupBy("load_dts").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(F.col("is_known") & ~was_known).alias("rows_before_their_order"),
-        F.count_if(was_known & ~F.equal_null("co_order_status", "o_orderstatus")).alias("rows_with_old_status"),
-        F.count_if(was_known & is_misdated).alias("rows_with_old_date"),
-        total_or_zero(F.when(is_misdated, F.col("vl_net_revenue"))).alias("misdated_revenue"),
+        F.sum("rows").alias("fact_rows"),
+        *(F.sum(F.when(is_stale, F.col("rows")).otherwise(0)).alias(name) for name, is_stale in stale.items()),
+        total_or_zero(F.when(is_misdated, F.col("revenue"))).alias("misdated_revenue"),
     )
 
 

@@ -65,9 +65,9 @@ def snapshots(entity: str) -> str:
     return last_rows(f"{entity}_drop", [*MODEL[entity].key, "load_id"])
 
 
-def versions(entity: str, table: str | None = None) -> str:
+def versions(entity: str, table: str | None = None, by_hashdiff: bool = False) -> str:
     """Each key's first row and the rows whose attributes differ from those of the row before."""
-    key, values = MODEL[entity].key, compared(MODEL[entity].compared_attributes)
+    key, values = MODEL[entity].key, hashdiff(entity) if by_hashdiff else compared(MODEL[entity].compared_attributes)
     return f"""(FROM {table or f"{entity}_drop"} WHERE {hash_key(*key)} IS NOT NULL
         QUALIFY {values} IS DISTINCT
             FROM lag({values}) OVER (PARTITION BY {compared(key)} ORDER BY load_id, source_row))"""
@@ -81,7 +81,7 @@ def vault_rows(name: str) -> str:
     """The landed rows that give a vault table a row."""
     table = MODEL.vault_table(name)
     if name.startswith("sat_"):
-        return versions(table.entity.name)
+        return versions(table.entity.name, by_hashdiff=True)
     return first_rows(f"{table.entity.name}_drop", table.entity.hash_keys[table.hash_key])
 
 

@@ -13,12 +13,13 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropvault.session import Columns, ddl, no_rows
 from dropvault.storage import Folder, Journal
 
 # In the path of a file, a table's name is followed by the random name of the write.
-TABLE_IN_PATH = ".*/([^/]+)/[0-9a-f]{32}/"
+TABLE_IN_PATH = ".*/([^/]+)/([0-9a-f]{32})/"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,12 @@ class Table:
         """The sorted names of the table's parts, or of those that start with ``prefix``."""
         return sorted(name for name in self._contents().parts if name.startswith(prefix))
 
+    def parts_where(self, condition: Column) -> list[str]:
+        """The parts that have a row for which ``condition`` holds, with any others that were written with them."""
+        write = F.regexp_extract(F.input_file_name(), TABLE_IN_PATH, 2)
+        writes = {name for (name,) in self.read().where(condition).select(write).distinct().collect()}
+        return [name for name, path in self._contents().parts.items() if path.split("/")[0] in writes]
+
     def folders(self) -> list[str]:
         """The folders of Parquet files that make up the table now, which any other tool can read."""
         return [f"{self.folder}/{path}" for path in self._contents().parts.values()]
@@ -72,7 +79,9 @@ class Table:
         """Swap all rows for new ones, once those are completely written."""
         self.commit(self.draft(rows, part), drop=self.parts())
 
-    def rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], name: str | None = None) -> None:
+    def rewrite(
+        self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], name: str | None = None
+    ) -> None:
         """Swap some parts for one that ``change`` makes of their rows. Parts that are added meanwhile stay."""
         self.commit(self.draft(change(self.read(parts)), name), drop=parts)
 
@@ -91,6 +100,12 @@ class Table:
         self._writer(rows).parquet(f"{self.folder}/{batch}")
         return Contents(dict(rows.dtypes), {part or batch: batch})
 
+    def read_draft(self, draft: Contents) -> DataFrame:
+        """The rows of a draft, committed or not."""
+        return read_folders(
+            self.folder.spark, [f"{self.folder}/{path}" for path in draft.parts.values()], draft.columns
+        )
+
     def commit(self, draft: Contents, drop: Collection[str] = ()) -> None:
         """In one step, make a draft visible and take the parts in ``drop`` out of the table."""
         journal = Journal(self._commits)

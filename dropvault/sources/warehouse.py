@@ -34,6 +34,8 @@ QUARANTINE_COLUMNS = {
     "column_name": "string",
 }
 
+PARKING_COLUMNS = {"reason": "string", "column_name": "string", "released_load_id": "string", "superseded": "boolean"}
+
 
 class Warehouse:
     """All tables under one root folder, one subfolder per layer. It keeps no state outside storage."""
@@ -57,6 +59,14 @@ class Warehouse:
         """An entity's typed rows as delivered. The name of each part starts with the id of its load."""
         return Table(self.root / "landing" / entity.name, entity.landing_columns)
 
+    def landed_loads(self, entity: Entity) -> list[str]:
+        """The loads that an entity's landing table holds, even if without rows, oldest first."""
+        return sorted({part.partition("-")[0] for part in self.landing(entity).parts()})
+
+    def parked(self, entity: Entity) -> Table:
+        """An entity's rows that were not admitted to the vault in their own load."""
+        return Table(self.root / "parked" / entity.name, entity.landing_columns | PARKING_COLUMNS)
+
     def quarantine(self, entity: Entity) -> Table:
         """Bad lines that were set aside, with one part per load."""
         return Table(self.root / "quarantine" / entity.name, QUARANTINE_COLUMNS)
@@ -104,5 +114,6 @@ class Warehouse:
         tables = {}
         for commits in (self.root / "*" / "*" / "_commits").matches():
             layer, name = commits.split("/")[-3:-1]
-            tables[f"{layer}_{name}" if layer in ("landing", "quarantine") else name] = Table(self.root / layer / name)
+            by_entity = layer in ("landing", "quarantine", "parked")
+            tables[f"{layer}_{name}" if by_entity else name] = Table(self.root / layer / name)
         return {name: table for name, table in tables.items() if table.exists()}

@@ -121,5 +121,7 @@ def _with_geography(vault: Tables, subject: str, key: str, nation_key: str) -> D
     """A hub's keys with the names of their nation and region, which are put together first."""
     regions = latest(vault["sat_region"], "r_regionkey").selectExpr("r_regionkey", "r_name AS ds_region")
     in_region = latest(vault["lnk_nation_region"], "n_nationkey").select("n_nationkey", "n_regionkey")
-    nations = lookup(nation_names(vault).join(in_region, "n_nationkey", "left"), regions, {"n_regionkey": "r_regionkey"})
+    nations = lookup(
+        nation_names(vault).join(in_region, "n_nationkey", "left"), regions, {"n_regionkey": "r_regionkey"}
+    )
     return with_nation(vault, subject, key, nation_key, nations)

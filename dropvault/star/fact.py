@@ -19,6 +19,18 @@ FACT = "fct_order_line"
 FACT_INPUTS = ("lnk_order_customer", "sat_order", "sat_lineitem")
 REVENUE_INPUTS = (*FACT_INPUTS, "hub_customer", "lnk_customer_nation", "sat_nation")
 
+# The columns that tell a line version and what it shows of its order.
+LINE_AND_ORDER = (
+    "id_order_line",
+    "fk_customer",
+    "co_order",
+    "co_order_status",
+    "co_order_priority",
+    "fk_order_date",
+    "vl_net_revenue",
+    "load_dts",
+)
+
 _LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 _ORDER_HEADER = ("o_orderstatus", "o_orderpriority", "o_orderdate")
 
@@ -75,7 +87,9 @@ def revenue_of_whole_history(vault: Tables) -> DataFrame:
         F.count("*").alias("lines"), F.sum("revenue").cast("decimal(27,4)").alias("revenue")
     )
     customers = with_nation(vault, "customer", "c_custkey", "c_nationkey", nation_names(vault))
-    buyers = lookup(vault["lnk_order_customer"].select("o_orderkey", "o_custkey"), customers, {"o_custkey": "c_custkey"}, "inner")
+    buyers = lookup(
+        vault["lnk_order_customer"].select("o_orderkey", "o_custkey"), customers, {"o_custkey": "c_custkey"}, "inner"
+    )
     nations = buyers.groupBy("o_orderkey", "ds_nation").agg(F.count("*").alias("customers"))
     headers = latest(vault["sat_order"], "o_orderkey").select("o_orderkey", "o_orderdate")
     # The calendar has at most one row per day, however many orders there are.
@@ -122,7 +136,9 @@ def _fact_rows(vault: Tables, orders: DataFrame, in_force: str = "true", is_link
     links = vault["lnk_order_customer"].selectExpr("o_orderkey", "o_custkey AS further", "load_id AS linked_from")
     further = lookup(links, orders, "o_orderkey", "inner", f"further IS DISTINCT FROM o_custkey AND {is_linked}")
     further = further.withColumn("o_custkey", F.col("further")).select(orders.columns)
-    lines = lookup(versions, orders, on_order, "left", in_force).union(lookup(versions, further, on_order, "inner", in_force))
+    lines = lookup(versions, orders, on_order, "left", in_force).union(
+        lookup(versions, further, on_order, "inner", in_force)
+    )
     derived = {
         "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),
         "fk_customer": hash_key({"o_custkey": "bigint"}),

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
-from dropvault.operators.joins import near_keys
+from dropvault.operators.joins import near_keys, union_labelled
 from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.dimensions import Tables, calendar_of, days_in, dim_customer, dim_date, dim_part, dim_supplier
-from dropvault.star.fact import FACT, FACT_INPUTS, fact_as_loaded, fct_order_line
+from dropvault.star.fact import FACT, FACT_INPUTS, LINE_AND_ORDER, fact_as_loaded, fct_order_line
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,19 @@ def rebuild(warehouse: Warehouse, name: str, vault: Tables) -> DataFrame:
     return warehouse.mart(name).read()
 
 
+def rebuild_fact(warehouse: Warehouse) -> DataFrame:
+    """Replace the fact alone from the stored vault, so that its old rows catch up with late and corrected orders.
+
+    Returns what changed: the values that concern a line's order, with the ``rows_before`` and ``rows_after`` that
+    have them. The vault is only read, and the next month is appended as usual.
+    """
+    before = warehouse.mart(FACT).read() if warehouse.mart(FACT).exists() else None
+    after = rebuild(warehouse, FACT, warehouse.read_vault(STAR[FACT].inputs))
+    both = union_labelled("state", {"before": after.limit(0) if before is None else before, "after": after})
+    counts = [F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in ("before", "after")]
+    return both.groupBy(*LINE_AND_ORDER).agg(*counts).where("rows_before != rows_after")
+
+
 def append_to_fact(warehouse: Warehouse) -> None:
     """Append the line versions that were landed after the fact's newest row. Stored rows are never refreshed."""
     fact, vault = warehouse.mart(FACT), warehouse.read_vault(FACT_INPUTS)

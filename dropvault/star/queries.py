@@ -5,6 +5,8 @@ Those that build a table once read the vault as views, so that Spark computes on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,15 @@ from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.current_fact import CURRENT_FACT, merge_load
-from dropvault.star.fact import FACT, FACT_INPUTS, REVENUE_INPUTS, fact_of_satellites, revenue_of_whole_history
-from dropvault.star.publish import append_to_fact, inputs_of, rebuild
+from dropvault.star.fact import (
+    FACT,
+    FACT_INPUTS,
+    LINE_AND_ORDER,
+    REVENUE_INPUTS,
+    fact_of_satellites,
+    revenue_of_whole_history,
+)
+from dropvault.star.publish import append_to_fact, inputs_of, rebuild, rebuild_fact
 from dropvault.vault.load import load_vault, vault_views
 
 
@@ -48,12 +57,12 @@ def fct_order_line_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_order_line_incremental(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
     """The fact as appending grows it: caught up with the months before ``load_id``, and then given the rest."""
-    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
-        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads), tables=FACT_INPUTS)
-        append_to_fact(warehouse)
-    order_columns = ["fk_customer", "co_order", "co_order_status", "co_order_priority", "fk_order_date"]
-    return warehouse.mart(FACT).read().select("id_order_line", *order_columns, "vl_net_revenue", "load_dts")
+    return with_appended_fact(Archive(spark, folder), load_id, FACT_INPUTS).mart(FACT).read().select(*LINE_AND_ORDER)
+
+
+def fct_order_line_rebuild(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
+    """Rebuild an appended fact alone from the stored vault, and return the rows that went and came."""
+    return rebuild_fact(with_appended_fact(Archive(spark, folder), load_id, inputs_of([FACT])))
 
 
 def fct_order_line_upsert(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
@@ -75,3 +84,12 @@ def published(archive: Archive, *tables: str) -> dict[str, DataFrame]:
     """The named star tables as stored, built once from the vault of all the archive's loads."""
     warehouse, vault = Warehouse.scratch(archive.spark), vault_views(archive, inputs_of(tables))
     return dict(zip(tables, concurrently(archive.spark, lambda name: rebuild(warehouse, name, vault), tables)))
+
+
+def with_appended_fact(archive: Archive, load_id: str, tables: Sequence[str]) -> Warehouse:
+    """A warehouse with the named vault tables and a fact that took the months before ``load_id``, then the rest."""
+    warehouse = Warehouse.scratch(archive.spark)
+    for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
+        load_vault(warehouse, archive.landing(["orders", "lineitem"], where=loads), tables=tables)
+        append_to_fact(warehouse)
+    return warehouse

@@ -30,7 +30,8 @@ SELECT {hash_key("c_custkey")} AS id_customer, (row_number() OVER history)::INT
     c_name AS ds_customer_name, c_address AS ds_customer_address, c_phone AS co_customer_phone,
     c_acctbal AS vl_account_balance, c_mktsegment AS co_market_segment, ds_nation, ds_region,
     load_dts AS dt_valid_from, lead(load_dts) OVER history AS dt_valid_to, dt_valid_to IS NULL AS fl_is_current
-FROM {versions("customer")} LEFT JOIN {_geography("customer", "c_custkey", "c_nationkey")} USING (c_custkey)
+FROM {versions("customer", by_hashdiff=True)}
+LEFT JOIN {_geography("customer", "c_custkey", "c_nationkey")} USING (c_custkey)
 WINDOW history AS (PARTITION BY c_custkey ORDER BY load_id, source_row)
 """
 
@@ -98,3 +99,13 @@ SELECT ds_nation, fk_order_date // 10000 AS qt_year, fk_order_date // 100 % 100
 FROM ({FCT_ORDER_LINE_BUILD}) JOIN ({DIM_CUSTOMER_SCD2}) ON id_customer = fk_customer AND fl_is_current
 WHERE fk_order_date IS NOT NULL GROUP BY ALL
 """
+
+_LINE_AND_ORDER = """id_order_line, fk_customer, co_order, co_order_status, co_order_priority, fk_order_date,
+    vl_net_revenue, load_dts"""
+
+FCT_ORDER_LINE_REBUILD = f"""
+SELECT {_LINE_AND_ORDER}, count(*) FILTER (NOT rebuilt) AS rows_before, count(*) FILTER (rebuilt) AS rows_after
+FROM (SELECT {_LINE_AND_ORDER}, false AS rebuilt FROM ({FCT_ORDER_LINE_INCREMENTAL})
+    UNION ALL SELECT {_LINE_AND_ORDER}, true FROM ({FCT_ORDER_LINE_BUILD}))
+GROUP BY ALL HAVING rows_before <> rows_after
+"""

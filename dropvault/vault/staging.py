@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import load_month
 from dropvault.functions.hashing import fingerprint, has_keys, hash_key, hashdiff
@@ -30,6 +31,13 @@ def staged_column(entity: Entity, name: str) -> Column:
     return hash_key(entity.typed(entity.hash_keys[name]))
 
 
+def matching_key(entity: Entity, name: str) -> Column:
+    """A value that is equal wherever the hash key ``name`` is, in any entity or vault table, but is cheaper to move."""
+    if entity.identity(name) != entity.hash_keys[name]:
+        return staged_column(entity, name)
+    return F.struct(*(F.col(column).alias(f"_{place}") for place, column in enumerate(entity.hash_keys[name])))
+
+
 def timeline(landed: DataFrame, entity: Entity) -> Timeline:
     """The landed rows that have a key, month by month, with the ``fingerprint`` of their compared attributes.
 

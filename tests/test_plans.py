@@ -83,12 +83,17 @@ def test_history_is_narrowed_to_recurring_keys_without_being_shuffled(spark, pla
     stored, recurring = spark.range(0, 2000, 1, 5).selectExpr("nullif(id, 0) AS key"), range(2, 2000, step)
     narrowed = joins.near_keys(stored, "key", spark.range(2, 5000, step))
     assert not re.search(r"hashpartitioning\(key", plan_of(narrowed))
-    assert rows(narrowed.select("key", F.spark_partition_id())) == [(None, 0), *((key, key // 400) for key in recurring)]
+    assert rows(narrowed.select("key", F.spark_partition_id())) == [
+        (None, 0),
+        *((key, key // 400) for key in recurring),
+    ]
 
 
 def line_shuffles(plan: str) -> list[str]:
     """The keys of the shuffles that are as large as the lines."""
-    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((l_orderkey.*?), \d+\)", plan)]
+    return [
+        re.sub(r"#\w+", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((l_orderkey.*?), \d+\)", plan)
+    ]
 
 
 def test_the_revenue_report_scans_the_lines_once_and_hashes_nothing(spark, awkward_archive, plan_of, configure):
@@ -110,7 +115,9 @@ def test_an_order_with_very_many_customers_is_spread_over_tasks(spark, warehouse
     orders = [{"o_orderkey": n if n % 3 else 0, "o_custkey": n * 2_654_435_761} for n in range(18_000)]
     lines = [dict(zip(MODEL["lineitem"].key, (n, 1, 1, 1))) for n in range(50)]
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    landing = {name: landed(spark, MODEL[name], {"202601": new}) for name, new in (("orders", orders), ("lineitem", lines))}
+    landing = {
+        name: landed(spark, MODEL[name], {"202601": new}) for name, new in (("orders", orders), ("lineitem", lines))
+    }
     load_vault(warehouse, landing, tables=FACT_INPUTS)
     configure(
         {
@@ -120,7 +127,8 @@ def test_an_order_with_very_many_customers_is_spread_over_tasks(spark, warehouse
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         }
     )
-    sizes = [size for _, size in rows(fact(warehouse.read_vault(FACT_INPUTS)).groupBy(F.spark_partition_id()).count())]
+    by_task = fact(warehouse.read_vault(FACT_INPUTS)).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in rows(by_task.agg(F.count("fk_customer")))]
     assert sum(sizes) == 6_049 and max(sizes) < 2_000
 
 

@@ -42,6 +42,21 @@ def test_writing_a_part_again_replaces_only_that_part(spark, table):
     assert rows(table.read(["0"])) == [(0,), (2,)]
 
 
+def test_rows_that_are_appended_during_a_compaction_stay(spark, table):
+    def with_an_append_in_between(stored):
+        table.append(spark.range(3, 5))
+        return stored
+
+    table.append(spark.range(3))
+    table.rewrite(table.parts(), with_an_append_in_between)
+    assert rows(table.read()) == [(n,) for n in range(5)]
+
+
+def test_a_small_part_is_one_file_however_many_tasks_have_its_rows(spark, table):
+    table.replace_parts(spark.range(0, 100, 1, 10), F.col("id") % 2)
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in table.folders()] == [1, 1]
+
+
 def test_tables_are_counted_as_they_are_when_asked(spark, warehouse, table):
     table.replace_parts(spark.range(5), F.col("id") % 2)
     counts = row_counts([table, warehouse.mart("absent")])

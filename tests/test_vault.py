@@ -110,7 +110,9 @@ def test_a_late_parent_mends_an_orphan_while_other_violations_stay(spark, wareho
     ]
 
 
-def test_the_current_fact_does_not_depend_on_the_order_or_repeats_of_merges(spark, warehouse, awkward_archive, monkeypatch):
+def test_the_current_fact_does_not_depend_on_the_order_or_repeats_of_merges(
+    spark, warehouse, awkward_archive, monkeypatch
+):
     monkeypatch.setattr(upserts, "PARTS_PER_FOLD", 2)
     archive = Archive(spark, awkward_archive)
     for load_id in [*LOADS[2:], *LOADS[:3]]:
@@ -125,7 +127,11 @@ def test_a_month_with_one_very_old_order_writes_only_that_order_and_its_own(spar
     def merge(load_id: str, keys: list[int]) -> None:
         lines = [dict(zip(MODEL["lineitem"].key, (key, 1, 1, 1))) for key in keys]
         orders = [{"o_orderkey": key} for key in keys]
-        merge_load(warehouse, landed(spark, MODEL["orders"], {load_id: orders}), landed(spark, MODEL["lineitem"], {load_id: lines}))
+        merge_load(
+            warehouse,
+            landed(spark, MODEL["orders"], {load_id: orders}),
+            landed(spark, MODEL["lineitem"], {load_id: lines}),
+        )
 
     fact = warehouse.mart(CURRENT_FACT)
     merge("202512", range(1000))

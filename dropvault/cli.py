@@ -15,20 +15,26 @@ from dropvault.jobs import archive_jobs
 from dropvault.landing import audit
 from dropvault.landing.ingest import IngestFailed, catch_up, ingest
 from dropvault.model import DeclarationError, Model, read_model, sales_model
-from dropvault.plans.monthly import GATES, ChecksFailed, RunFailed, backfill_vault, build, run_month
+from dropvault.plans.monthly import GATES, ChecksFailed, NotLanded, RunFailed, backfill_vault, build_landed, run_month
+from dropvault.plans.repair import replace_load
+from dropvault.quality import sign_off
+from dropvault.quality.reconciliation import NotReconciled, reconcile, require_reconciled
 from dropvault.quality.suites import check_star, check_vault, findings
-from dropvault.quality.verification import REPORT_INPUTS, load_report
-from dropvault.session import build_session
+from dropvault.quality.verification import stale_fact_rows
+from dropvault.session import build_session, checkpointed
 from dropvault.sources.csv_drops import DropFolder, require_load_id
+from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
-from dropvault.star.fact import revenue_by_nation_and_month
-from dropvault.star.publish import STAR
+from dropvault.star.fact import FACT, revenue_by_nation_and_month
+from dropvault.star.publish import STAR, rebuild_fact
 from dropvault.vault.staging import stage
 
 log = logging.getLogger("dropvault")
 
 SHOWN_ROWS = 100
 
+_FAILURES = (DeclarationError, IngestFailed, NotLanded, ChecksFailed, NotReconciled, RunFailed, audit.AuditGateFailed)
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse's tables"},
     "--drops": {"required": True, "help": "folder with a subfolder per load, or a path with {load_id} in it"},
@@ -40,6 +46,8 @@ _OPTIONS = {
     "--quarantine": {"action": "store_true", "help": "set bad lines aside instead of failing their delivery"},
     "--full-refresh": {"action": "store_true", "help": "rebuild vault and star from this load alone"},
     "--gate": {"choices": GATES, "default": GATES[0], "help": "what a failed vault check holds back"},
+    "--withdraw": {"action": "store_true", "help": "take the load out without putting anything in its place"},
+    "--report": {"action": "append", "choices": sign_off.REPORTS, "help": "only this report; may be repeated"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
     "--output": {"help": f"new folder for the whole result as Parquet (default: print {SHOWN_ROWS} rows)"},
@@ -63,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     try:
         args.command(args)
-    except (DeclarationError, IngestFailed, ChecksFailed, RunFailed, audit.AuditGateFailed) as failure:
+    except _FAILURES as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -97,9 +105,34 @@ def _backfill(args: Namespace) -> None:
 
 
 def _build(args: Namespace) -> None:
-    """Take a landed load into the vault, check it, and publish the star."""
+    """Take a landed load into the vault, check it, and publish the star. An incomplete load is refused."""
+    build_landed(_warehouse(args), args.load_id, args.full_refresh, args.gate)
+
+
+def _replace_load(args: Namespace) -> None:
+    """Put a mended drop in place of its load throughout the warehouse, or withdraw the load. Other months stay."""
+    warehouse = _warehouse(args)
+    replace_load(warehouse, DropFolder(warehouse.spark, args.drops), args.load_id, args.withdraw, args.gate)
+
+
+def _stale(args: Namespace) -> None:
+    """Count the fact's rows whose order came or changed after they were appended."""
     warehouse = _warehouse(args)
-    build(warehouse, warehouse.read_landing(args.load_id), args.load_id, args.full_refresh, args.gate)
+    _deliver(stale_fact_rows(warehouse.mart(FACT).read(), warehouse.read_vault(STAR[FACT].inputs)), args)
+
+
+def _rebuild_fact(args: Namespace) -> None:
+    """Rebuild the fact alone from the stored vault, and list what changed."""
+    _deliver(rebuild_fact(_warehouse(args)), args)
+
+
+def _reconcile(args: Namespace) -> None:
+    """Look for every landed row in the vault, and fail if anything is missing."""
+    warehouse = _warehouse(args)
+    landing = {entity.name: warehouse.landing(entity).read() for entity in warehouse.model.entities(args.entity)}
+    report = checkpointed(reconcile(warehouse, landing))
+    _deliver(report, args)
+    require_reconciled(report)
 
 
 def _check(args: Namespace) -> None:
@@ -120,9 +153,18 @@ def _gate(args: Namespace) -> None:
 
 def _verify(args: Namespace) -> None:
     """Give the sign-off figures of a load."""
-    warehouse = _warehouse(args)
-    orders = warehouse.read_landing(args.load_id, ["orders"])["orders"]
-    _deliver(load_report(warehouse.read_vault(REPORT_INPUTS), orders, args.load_id), args)
+    _deliver(sign_off.summary(_warehouse(args), args.load_id), args)
+
+
+def _sign_off(args: Namespace) -> None:
+    """Give a load's sign-off pack: figures, changed customers, their validity, overlap, audit and offenders."""
+    warehouse, names = _warehouse(args), args.report or sign_off.REPORTS
+    if args.output:
+        sign_off.write_pack(warehouse, args.load_id, args.output, names)
+        return
+    for name in names:
+        print(name)
+        _deliver(sign_off.REPORTS[name](warehouse, args.load_id), args)
 
 
 def _revenue(args: Namespace) -> None:
@@ -134,16 +176,16 @@ def _sql(args: Namespace) -> None:
     """Query the stored tables by name. stg_<entity> is a landing table with its hashes."""
     warehouse = _warehouse(args)
     for name, table in warehouse.stored_tables().items():
-        table.read().createOrReplaceTempView(name)
+        live_rows(table.read()).createOrReplaceTempView(name)
     for entity in warehouse.model.declared:
         stage(warehouse.landing(entity).read(), entity).createOrReplaceTempView(f"stg_{entity.name}")
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def _compact(args: Namespace) -> None:
-    """Merge the many small files that streams leave in vault tables."""
+    """Merge the many small files that streams leave in vault tables. Rows that are appended meanwhile stay."""
     for table in _warehouse(args).vault_tables(args.entity):
-        table.replace(table.read())
+        table.rewrite(table.parts(), lambda rows: rows)
 
 
 def _unused(args: Namespace) -> None:
@@ -202,9 +244,14 @@ _COMMANDS = {
     "catch-up": (_catch_up, "--warehouse --drops --entity --run-id --quarantine --model"),
     "backfill": (_backfill, "--warehouse --drops --entity --model"),
     "build": (_build, "--warehouse --load-id --full-refresh --gate --model"),
+    "replace-load": (_replace_load, "--warehouse --drops --load-id --withdraw --gate --model"),
+    "stale": (_stale, "--warehouse --output --model"),
+    "rebuild-fact": (_rebuild_fact, "--warehouse --output --model"),
+    "reconcile": (_reconcile, "--warehouse --entity --output --model"),
     "check": (_check, "--warehouse --model"),
     "gate": (_gate, "--warehouse --load-id --run-id --model"),
     "verify": (_verify, "--warehouse --load-id --output --model"),
+    "sign-off": (_sign_off, "--warehouse --load-id --report --output --model"),
     "revenue": (_revenue, "--warehouse --output --model"),
     "sql": (_sql, "statement --warehouse --output --model"),
     "compact": (_compact, "--warehouse --entity --model"),

@@ -11,12 +11,13 @@ from itertools import chain, islice
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from dropvault.functions.calendar import timestamp
 from dropvault.landing import audit
 from dropvault.landing.parsing import IS_BAD, IS_GOOD, explained_faults, landing_rows, parse_lines
 from dropvault.model import Entity
 from dropvault.session import as_finished, small_table
 from dropvault.sources.csv_drops import DropFolder, MissingDelivery, require_load_id, steady_splits
-from dropvault.sources.tables import Contents
+from dropvault.sources.tables import Contents, Table
 from dropvault.sources.warehouse import QUARANTINE_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,9 +61,9 @@ class IngestFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class _Draft:
-    """A delivery that has been checked and written, but isn't visible yet."""
+    """A delivery that has been checked and written, but isn't visible yet. No ``landing`` means it is there already."""
 
-    landing: Contents
+    landing: Contents | None
     quarantine: Contents
     rows_loaded: int
     rows_rejected: int
@@ -82,6 +83,9 @@ def ingest(
     A full entity's delivery replaces its whole landing table, an append entity's only the rows of the same
     load, so ingesting again doubles nothing. One bad line fails its delivery, unless ``quarantine`` is set:
     then bad lines are set aside. A failure doesn't stop other entities; ``IngestFailed`` is raised at the end.
+
+    The delivery that an entity landed last keeps its landing time if it comes again unchanged, so the vault takes it
+    for the same arrival and adds nothing, even where the delivery contradicts itself.
     """
     deliveries = {load_id: warehouse.model.entities(entities)}
     return _require_landed(ingest_series(warehouse, drops, deliveries, run_id, quarantine))
@@ -133,7 +137,7 @@ def ingest_series(
 
     def write(attempt: Attempt) -> tuple[Attempt, _Draft | None]:
         try:
-            return attempt, _write(warehouse, drops, attempt, quarantine)
+            return attempt, _write(warehouse, drops, attempt, quarantine, may_repeat=attempt.load_id == loads[0])
         except Exception as error:
             attempt.error = error
             return attempt, None
@@ -157,7 +161,7 @@ def _require_landed(series: Iterable[list[Attempt]]) -> list[Attempt]:
     return attempts
 
 
-def _write(warehouse: Warehouse, drops: DropFolder, attempt: Attempt, quarantine: bool) -> _Draft:
+def _write(warehouse: Warehouse, drops: DropFolder, attempt: Attempt, quarantine: bool, may_repeat: bool) -> _Draft:
     """Parse, count and write a delivery in one pass over its lines."""
     entity, tally = warehouse.model[attempt.entity], Observation()
     parsed = parse_lines(drops.lines(entity, attempt.load_id), entity)
@@ -169,9 +173,27 @@ def _write(warehouse: Warehouse, drops: DropFolder, attempt: Attempt, quarantine
     if counts["bad"]:
         bad_lines = explained_faults(parsed).select(*QUARANTINE_COLUMNS)
         set_aside = warehouse.quarantine(entity).draft(bad_lines, attempt.load_id)
+    if may_repeat and _repeats_last_delivery(warehouse.landing(entity), attempt.load_id, landing):
+        landing = None
     return _Draft(landing, set_aside, counts["good"], counts["bad"], counts["first_file"] or "")
 
 
+def _repeats_last_delivery(table: Table, load_id: str, draft: Contents) -> bool:
+    """Whether the table holds this load, has landed nothing since, and has the draft's rows but for their time."""
+    if table.parts(load_id) != [load_id]:
+        return False
+    # Every row has its own number, so equal rows can't cancel out in the digest.
+    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct(*(name for name in table.columns if name != "load_dts")))))
+    stored, drafted = (
+        rows.agg(F.max("load_dts"), F.count("*"), digest).first() for rows in (
+            table.read([load_id]), table.read_draft(draft)
+        )
+    )
+    if stored[0] is None or stored[1:] != drafted[1:]:
+        return False
+    return table.read().where(F.col("load_dts") > timestamp(stored[0])).isEmpty()
+
+
 def _finish(warehouse: Warehouse, attempt: Attempt, draft: _Draft | None) -> Attempt:
     """Make a written delivery visible, and fill in how the attempt ended."""
     entity = warehouse.model[attempt.entity]
@@ -197,4 +219,5 @@ def _publish(warehouse: Warehouse, entity: Entity, load_id: str, draft: _Draft)
     landing, quarantine = warehouse.landing(entity), warehouse.quarantine(entity)
     if draft.rows_rejected or load_id in quarantine.parts():
         quarantine.commit(draft.quarantine, drop=[load_id])
-    landing.commit(draft.landing, drop=landing.parts("" if entity.load_type == "full" else load_id))
+    if draft.landing:
+        landing.commit(draft.landing, drop=landing.parts("" if entity.load_type == "full" else load_id))

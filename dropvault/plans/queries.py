@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.functions.measures import total
-from dropvault.landing.ingest import IngestFailed
+from dropvault.landing.ingest import IngestFailed, ingest
 from dropvault.operators.joins import union_labelled
-from dropvault.plans.monthly import ChecksFailed, RunFailed, backfill_vault, build, run_month
-from dropvault.session import no_rows, small_table
+from dropvault.plans.monthly import ChecksFailed, NotLanded, RunFailed, backfill_vault, build, build_landed, run_month
+from dropvault.quality import sign_off
+from dropvault.session import Columns, no_rows, scratch_folder, small_table
 from dropvault.sources.archive import DEFAULT_LOAD, Archive
 from dropvault.sources.counts import row_counts
 from dropvault.sources.warehouse import Warehouse
@@ -25,19 +26,14 @@ _FIGURES = ("customers", "customer_versions", "orders", "order_lines")
 def monthly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly job for every delivered load, and return how each ended and what the warehouse held then."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    drops, statuses, contents = archive.restored_drops(), [], {}
+    drops, steps = archive.restored_drops(), []
     for load_id in drops.load_ids():
         try:
             run = run_month(warehouse, drops, load_id)
         except RunFailed as failure:
             run = failure.run
-        statuses.append((load_id, run.status))
-        contents[load_id] = _counted_rows(warehouse)
-
-    rows = union_labelled("load_id", contents or {"": _counted_rows(warehouse)})
-    counts = rows.groupBy("load_id").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in _FIGURES))
-    runs = small_table(spark, statuses, {"load_id": "string", "status": "string"})
-    return runs.join(counts, "load_id", "left").fillna(0)
+        steps.append(((load_id, run.status), _counted_rows(warehouse)))
+    return _with_figures(warehouse, {"load_id": "string", "status": "string"}, steps)
 
 
 def csv_to_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +88,50 @@ def warehouse_restart(spark: SparkSession, folder: str, load_id: str = DEFAULT_L
     return versions.join(facts, "load_dts", "left").drop("load_dts").fillna({"fact_rows": 0})
 
 
+def ingest_gated_build(spark: SparkSession, folder: str, repeated: str = "202512") -> DataFrame:
+    """A drill of ingest and build as separate jobs: which builds are refused, and what the hubs hold after each.
+
+    Each load is ingested and built. Then each is asked for as a full refresh, and one again after a new ingest.
+    """
+    drops, warehouse, steps = Archive(spark, folder).restored_drops(), Warehouse.scratch(spark), []
+    requests = [(number, load_id) for number in (1, 2) for load_id in drops.load_ids()] + [(3, repeated)]
+    for number, load_id in requests:
+        if number != 2:
+            with suppress(IngestFailed):
+                ingest(warehouse, drops, load_id)
+        outcome = ("ACCEPTED", "")
+        try:
+            with suppress(ChecksFailed):
+                build_landed(warehouse, load_id, full_refresh=number > 1)
+        except NotLanded as refusal:
+            outcome = ("REFUSED", ",".join(refusal.missing))
+        steps.append(((number, load_id, *outcome), _counted_rows(warehouse).where("figure IN ('customers', 'orders')")))
+    columns = {"round_no": "int", "load_id": "string", "status": "string", "missing": "string"}
+    return _with_figures(warehouse, columns, steps).select(*columns, "customers", "orders")
+
+
+def warehouse_sign_off(spark: SparkSession, folder: str, repeated: str = "202512") -> DataFrame:
+    """Run every month, one of them twice; write each one's sign-off pack from the warehouse, and return its figures."""
+    drops, warehouse = Archive(spark, folder).restored_drops(), Warehouse.scratch(spark)
+    loads, packs = drops.load_ids(), scratch_folder(spark, "sign-off")
+    for load_id in sorted([*loads, *{repeated}.intersection(loads)]):
+        with suppress(RunFailed):
+            run_month(warehouse, drops, load_id)
+    for load_id in loads:
+        sign_off.write_pack(warehouse, load_id, (packs / load_id).path)
+    return sign_off.load_figures(warehouse, max(loads, default=""))
+
+
+def _with_figures(warehouse: Warehouse, columns: Columns, steps: list[tuple[tuple, DataFrame]]) -> DataFrame:
+    """A row per step: its values for ``columns``, and the ``_FIGURES`` of the ``_counted_rows`` taken after it."""
+    rows = union_labelled("step", dict(enumerate([counted for _, counted in steps] or [_counted_rows(warehouse)])))
+    counts = rows.groupBy("step").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in _FIGURES))
+    outcomes = [(number, *values) for number, (values, _) in enumerate(steps)]
+    return small_table(
+        warehouse.spark, outcomes, {"step": "int", **columns}
+    ).join(counts, "step", "left").fillna(0).drop("step")
+
+
 def _vault_from_files(archive: Archive, entities: list[str] | None = None) -> Warehouse:
     """A warehouse whose vault took, in order, each load in which all the enabled or the named entities landed."""
     warehouse = Warehouse.scratch(archive.spark)

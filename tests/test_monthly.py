@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from dropvault.cli import main
 from dropvault.plans.monthly import CHECK_FAILED, INGEST_FAILED, ChecksFailed, RunFailed, build, run_month
+from dropvault.quality import sign_off
 from dropvault.sources.counts import row_counts
 from dropvault.sources.csv_drops import DropFolder
 from dropvault.sources.warehouse import Warehouse
@@ -78,14 +80,57 @@ def test_a_second_month_is_historised_a_rerun_adds_nothing_and_a_refresh_goes_ba
         WHERE NOT fl_is_current"""
     assert result("sql", replaced) == [(key,) for key in REALLY_CHANGED]
 
+    command("sign-off", "--load-id", "202601", "--output", str(tmp_path / "pack"))
+    pack = {folder.name: spark.read.parquet(str(folder)) for folder in (tmp_path / "pack").iterdir()}
+    balances = [(key, balance) for key in REALLY_CHANGED for balance in (99, Decimal("310.5"))]
+    assert rows(pack["changed_customers"], "c_custkey", "c_acctbal") == balances
+    flags = [(key, version, version == 2, True) for key in REALLY_CHANGED for version in (1, 2)]
+    assert rows(pack["validity"], "co_customer", "qt_version", "fl_is_current", "is_unbroken") == flags
+    assert rows(pack["order_overlap"]) == [("202512", "202601", 0, 0)] and rows(pack["offenders"]) == []
+    assert rows(pack["audit_summary"], "status", "attempts") == [("SUCCESS", 8)] * 2
+    assert {row[-1] for row in result("reconcile")} == {True}
+
     command("compact", "--entity", "customer")
     assert len(warehouse.vault("sat_customer").folders()) == 1
     command("run", "--drops", drops, "--load-id", "202601")
     assert sizes(warehouse) == second
 
+    for refused in (["202512"], ["202512", "--full-refresh"], ["202403", "--full-refresh"]):
+        assert main(["build", "--warehouse", str(warehouse.root), "--load-id", *refused]) == 1
+    assert sizes(warehouse) == second
+
     command("ingest", "--drops", drops, "--load-id", "202512")
     command("build", "--load-id", "202512", "--full-refresh")
     assert sizes(warehouse) == first
+    assert main(["reconcile", "--warehouse", str(warehouse.root), "--entity", "orders"]) == 1
+
+
+def test_a_contradicting_month_adds_nothing_twice_and_can_be_replaced_or_withdrawn(spark, warehouse, drops):
+    december, options = Path(drops.format(load_id="202512")), ["--warehouse", str(warehouse.root), "--drops", drops]
+    write_drop(december, {"customer": [*month(second=False)["customer"], {"c_custkey": 1, "c_acctbal": 5}]})
+    assert main(["run", *options, "--load-id", "202512"]) == 1
+    held = sizes(warehouse)
+    assert main(["run", *options, "--load-id", "202512"]) == 1
+    assert sizes(warehouse) == held and held["sat_customer"] == 21
+    assert rows(sign_off.offenders(warehouse, "202512"), "table_name", "row_count") == [("sat_customer", 2)]
+    assert main(["run", *options, "--load-id", "202601"]) == 1
+
+    headline = itemgetter("hub_customer", "sat_customer", "hub_order", "fct_order_line", "dim_date")
+    write_drop(december, month(second=False))
+    assert main(["replace-load", *options, "--load-id", "202512"]) == 0
+    assert headline(sizes(warehouse)) == (22, 25, 210, 210, 2)
+    for _ in range(2):
+        assert main(["replace-load", *options, "--load-id", "202512", "--withdraw"]) == 0
+        assert headline(sizes(warehouse)) == (22, 22, 110, 110, 1)
+
+
+def test_a_late_month_that_corrects_a_line_is_reported_by_the_checks_of_the_star(spark, warehouse, drops):
+    late = month(second=False)
+    late |= {"orders": [], "lineitem": [late["lineitem"][7] | {"l_extendedprice": 11}]}
+    write_drop(Path(drops.format(load_id="202511")), late)
+    run_month(warehouse, DropFolder(spark, drops), "202512")
+    with pytest.raises(RunFailed, match=r"unique\(fct_order_line.id_order_line\): 1 "):
+        run_month(warehouse, DropFolder(spark, drops), "202511")
 
 
 def test_an_incomplete_drop_never_reaches_the_vault(spark, warehouse, tmp_path):

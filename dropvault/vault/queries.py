@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropvault.model.vault_tables import HUB, LINK
+from dropvault.operators.checks import RELATIONSHIPS
 from dropvault.operators.joins import union_labelled
+from dropvault.plans.monthly import ChecksFailed
+from dropvault.quality.suites import check_vault, findings
 from dropvault.session import concurrently
 from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
 from dropvault.sources.counts import row_counts, rows_by_load
 from dropvault.sources.warehouse import Warehouse
 from dropvault.vault import business, changes
 from dropvault.vault.load import load_vault
+from dropvault.vault.parking import load_without_orphans
 from dropvault.vault.staging import stage
 
 _FIRST_ARRIVAL = ("load_dts", "record_source")
@@ -194,6 +198,18 @@ def customer_same_as_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def vault_park_and_release(spark: SparkSession, folder: str, load_id: str = DEFAULT_LOAD) -> DataFrame:
+    """Load the vault without orphans, and return the rows that were parked, why, and which load released them."""
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    for loads in (F.col("load_id") < load_id, F.col("load_id") >= load_id):
+        load_without_orphans(warehouse, archive.landing(where=loads))
+    if orphans := [finding for finding in findings(check_vault(warehouse)) if finding.check_name == RELATIONSHIPS]:
+        raise ChecksFailed(orphans, {})
+    columns = ["load_id", "source_row", "reason", "column_name", "released_load_id"]
+    parked = {entity.name: warehouse.parked(entity).read().select(columns) for entity in archive.model.entities()}
+    return union_labelled("entity", parked)
+
+
 def _staged(archive: Archive, entity: str, load_id: str) -> DataFrame:
     return stage(archive.landed(entity).where(F.col("load_id") == load_id), archive.model[entity])
 

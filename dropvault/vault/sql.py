@@ -171,3 +171,28 @@ FROM {current("orders")} LEFT JOIN (SELECT *, {LOAD_MONTH} AS effective_from FRO
     ON c_custkey = o_custkey AND effective_from <= o_orderdate
 QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY c.load_id DESC, c.source_row DESC) = 1
 """
+
+
+def _judged(name: str) -> str:
+    """An entity's rows with their first null key column, their first unresolved reference and the admitting load."""
+    entity = MODEL[name]
+    parents = {column: MODEL.hub_owner(hub) for hub, (column,) in entity.references.items()}
+    joins = (
+        f"""LEFT JOIN (SELECT {parent.key[0]} AS {column}, min(admitted) AS {column}_since
+            FROM {parent.name}_judged GROUP BY ALL) USING ({column})"""
+        for column, parent in parents.items()
+    )
+    since = {column: f"if({column} IS NULL, load_id, coalesce({column}_since, 'never'))" for column in parents}
+    null_keys = (f"if({column} IS NULL, '{column}', NULL)" for column in entity.key)
+    unresolved = (f"if({load} > load_id, '{column}', NULL)" for column, load in since.items())
+    return f"""{name}_judged AS (
+        SELECT *, coalesce({", ".join(null_keys)}) AS null_key, coalesce({", ".join([*unresolved, "NULL"])}) AS late,
+            if(null_key IS NULL, nullif(greatest({", ".join(["load_id", *since.values()])}), 'never'), NULL) AS admitted
+        FROM {name}_drop {" ".join(joins)})"""
+
+
+_PARKED = """SELECT '{0}' AS entity, load_id, source_row, if(null_key IS NULL, 'MISSING_PARENT', 'NULL_KEY') AS reason,
+    coalesce(null_key, late::VARCHAR) AS column_name, admitted AS released_load_id
+    FROM {0}_judged WHERE admitted IS DISTINCT FROM load_id"""
+
+VAULT_PARK_AND_RELEASE = f"WITH {', '.join(map(_judged, ENTITIES))} {union(map(_PARKED.format, ENTITIES))}"

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.reports import catalogue, estimates, orders, revenue, supply
-from dropvault.sources.archive import DEFAULT_LOAD, Archive
+from dropvault.reports.restatements import RESTATEMENT_INPUTS, RESTATEMENTS, restatements
+from dropvault.sources.archive import DEFAULT_LOAD, Archive, load_ids
 from dropvault.sources.warehouse import Warehouse
 from dropvault.vault.business import append_new_loads
+from dropvault.vault.load import vault_views
 
 
 def revenue_rollup_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +27,14 @@ def revenue_by_segment_then_and_now(spark: SparkSession, folder: str) -> DataFra
     return revenue.segment_shift(archive.current("lineitem"), archive.current("orders"), archive.snapshots("customer"))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return how each load restated every order month: by new lines, corrections and redated orders."""
+    archive, table = Archive(spark, folder), Warehouse.scratch(spark).mart(RESTATEMENTS)
+    loads = load_ids(archive.landed("orders").select("load_id").union(archive.landed("lineitem").select("load_id")))
+    append_new_loads(table, restatements(vault_views(archive, RESTATEMENT_INPUTS), loads))
+    return table.read()
+
+
 def top_customers_per_nation(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the most current net revenue in each nation."""
     return revenue.top_customers(*map(Archive(spark, folder).current, ["lineitem", "orders", "customer"]))

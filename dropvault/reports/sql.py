@@ -1,6 +1,16 @@
 """What the exact reports return, stated in SQL for the tests."""
 
-from dropvault.sources.sql import LINE_KEY, LOAD_MONTH, MODEL, REVENUE, current, none_null, normalized, snapshots
+from dropvault.sources.sql import (
+    LINE_KEY,
+    LOAD_MONTH,
+    MODEL,
+    REVENUE,
+    current,
+    last_rows,
+    none_null,
+    normalized,
+    snapshots,
+)
 
 DATED_LINES = f"""(
     SELECT l.*, o_custkey, o_orderdate, date_trunc('month', o_orderdate)::DATE AS order_month, {REVENUE} AS revenue
@@ -126,3 +136,28 @@ SELECT a.l_partkey AS partkey_a, b.l_partkey AS partkey_b, count(*) AS together,
 FROM baskets a JOIN baskets b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l_partkey
 GROUP BY partkey_a, partkey_b, orders_a, orders_b HAVING count(*) >= 3
 """
+
+REVENUE_RESTATEMENTS = f"""
+WITH loads AS (
+    SELECT load_id AS run, lead(load_id) OVER (ORDER BY load_id) AS next_run
+    FROM (SELECT load_id FROM orders_drop UNION SELECT load_id FROM lineitem_drop)),
+orders AS {last_rows("orders_drop JOIN loads ON load_id <= run", ["run", "o_orderkey"])},
+lines AS {last_rows("lineitem_drop JOIN loads ON load_id <= run", ["run", *MODEL["lineitem"].key])},
+states AS (
+    SELECT l.run, l.next_run, [{LINE_KEY}] AS line, date_trunc('month', o_orderdate)::DATE AS order_month,
+        coalesce({REVENUE}, 0) AS revenue
+    FROM lines l LEFT JOIN orders o ON o.run = l.run AND o_orderkey = l_orderkey),
+steps AS (
+    SELECT b.run, a.order_month AS old_month, b.order_month AS new_month, a.revenue AS was, b.revenue AS became,
+        old_month IS NOT DISTINCT FROM new_month AS stays
+    FROM states b LEFT JOIN states a ON a.next_run = b.run AND a.line = b.line),
+sides AS (
+    SELECT *, true AS is_new, new_month AS order_month FROM steps
+    UNION ALL SELECT *, false, old_month FROM steps WHERE was IS NOT NULL)
+SELECT run AS load_id, order_month, sum(if(is_new, 0, was)) AS opening_revenue,
+    sum(if(was IS NULL, became, 0)) AS added,
+    sum(if(is_new AND stays AND was IS NOT NULL, became - was, 0)) AS corrected,
+    sum(if(is_new AND NOT stays AND was IS NOT NULL, became, 0)) AS moved_in,
+    sum(if(is_new OR stays, 0, was)) AS moved_out, sum(if(is_new, became, 0)) AS closing_revenue
+FROM sides GROUP BY ALL
+"""

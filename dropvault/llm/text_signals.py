@@ -49,7 +49,7 @@ def text_signals(texts: pa.Array) -> np.ndarray:
 
 
 def _word_traits(words: pa.Array) -> list[np.ndarray]:
-    """Ten numbers for each distinct word."""
+    """Ten numbers from 0 to 1 for each distinct word."""
     content, offsets = unpacked(words, np.uint8)
 
     def has(characters: str, values: np.ndarray = content) -> np.ndarray:
@@ -60,7 +60,7 @@ def _word_traits(words: pa.Array) -> list[np.ndarray]:
 
     lengths, last = pc.utf8_length(words).to_numpy(), content[offsets[1:] - 1]
     return [
-        np.log(lengths),
+        np.minimum(lengths / 25, 1),
         lengths > 25,
         pc.utf8_is_upper(words).to_numpy(zero_copy_only=False) & (lengths > 2),
         pc.utf8_is_title(words).to_numpy(zero_copy_only=False),

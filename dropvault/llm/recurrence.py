@@ -53,7 +53,9 @@ def recurring_hashes(texts: DataFrame, hasher: Hasher, spare_first: bool) -> Dat
         found = pa.Table.from_batches([to_documents(hashes[recurs], ids[recurs])])
         return pa.concat_tables([found, blocks.filter(settled).cast(found.schema)])
 
-    counted = texts.mapInArrow(count_in_task, _BLOCKS).groupBy("bucket").applyInArrow(count_in_bucket, _BLOCKS)
+    # Where a pair is sent depends on its neighbours, so a task that is run again must see its rows in the same order.
+    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(count_in_task, _BLOCKS)
+    counted = sent.groupBy("bucket").applyInArrow(count_in_bucket, _BLOCKS)
     return stored(counted.groupBy("bucket").applyInArrow(_by_document, "doc_id long, hashes binary"), "recurring")
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.llm.frames import (
@@ -200,7 +200,7 @@ def _write_texts(rows: DataFrame, folder: Folder, buckets: int) -> None:
     folder.spark.sql(f"DROP TABLE {name}")
 
 
-def _digest(body: str):
+def _digest(body: str) -> Column:
     return F.xxhash64(body)
 
 

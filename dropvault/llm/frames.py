@@ -50,7 +50,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def spare_name() -> str:
     """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex.translate(str.maketrans(string.digits, 'ghijklmnop'))}"
+    return f"_{uuid.uuid4().int}"
 
 
 def ascii_lower(text: Column) -> Column:

@@ -26,7 +26,7 @@ from dropvault.operators.joins import lookup
 CONSTANT_SHARE = 0.9
 LAYOUT_DEPTH = 2
 
-_PARSED = "skeleton binary, texts array<string>, layout long, content long"
+_PARSED = "struct<skeleton: binary, texts: array<string>, layout: long, content: long>"
 _PLAIN_PROSE = frozenset(map(text_digest, PROSE))
 
 
@@ -83,12 +83,7 @@ def _parsed(pages: DataFrame, name: str) -> DataFrame:
     def flatten_all(markup: pa.Array) -> list:
         return [[_flattened(parse(page or "")) for page in markup.to_pylist()]]
 
-    return with_computed(
-        pages,
-        [F.col("html").cast("string")],
-        f"{name} struct<{_PARSED.replace(' ', ': ').replace(',:', ',')}>",
-        flatten_all,
-    )
+    return with_computed(pages, [F.col("html").cast("string")], f"{name} {_PARSED}", flatten_all)
 
 
 def _flattened(root: Node) -> tuple:

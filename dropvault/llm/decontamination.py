@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropvault.llm.frames import broadcast_if_small, chosen_rows, stored
+from dropvault.llm.frames import broadcast_if_small, stored, without_rows
 from dropvault.llm.phrase_index import PhraseIndex, term_of, words_of
 from dropvault.session import scratch_folder
 
@@ -55,7 +55,7 @@ def scratch_index(docs: DataFrame) -> PhraseIndex:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    return chosen_rows(docs, contamination(scratch_index(docs), benchmark).where(~F.col("contaminated")))
+    return without_rows(docs, contamination(scratch_index(docs), benchmark).where("contaminated"))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

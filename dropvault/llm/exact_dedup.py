@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.llm.frames import (
-    chosen_rows,
     identified_texts,
+    one_row_each,
     releasing_shuffles,
     shuffle_partitions,
     stored,
@@ -170,7 +170,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of each text that ``exact_duplicates`` keeps, with all its columns."""
-    return chosen_rows(docs, exact_duplicates(docs).where("kept"), once=True)
+    return one_row_each(docs, exact_duplicates(docs).where("kept"))
 
 
 def _read(folder: Folder, name: str) -> DataFrame:
@@ -189,9 +189,7 @@ def _write_texts(rows: DataFrame, folder: Folder, buckets: int) -> None:
     def distinct_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"body": pc.unique(_bodies(batch["text"]))}) for batch in batches)
 
-    bodies = rows.select("text").mapInArrow(distinct_in_task, "body binary").select(
-        _digest("body").alias("digest"), "body"
-    )
+    bodies = rows.select("text").mapInArrow(distinct_in_task, "body binary").withColumn("digest", _digest("body"))
     texts = bodies.repartition(buckets, "digest").distinct().withColumn("sha256", F.unhex(F.sha2("body", 256)))
     name = _table_name()
     # Spark writes buckets only for a named table. Given a path it is external, so dropping the name keeps the files.
@@ -214,9 +212,8 @@ def _probe_filter(probes: pa.Table, filters: pa.Table) -> pa.Table:
     digests = probes["digest"].to_numpy()
     accepted = np.zeros(len(digests), bool)
     for row in filters.to_pylist():
-        accepted = FuseFilter(
-            row["seed"], row["segment_length"], np.frombuffer(row["fingerprints"], FINGERPRINT)
-        ).may_contain(digests)
+        fingerprints = np.frombuffer(row["fingerprints"], FINGERPRINT)
+        accepted = FuseFilter(row["seed"], row["segment_length"], fingerprints).may_contain(digests)
     return pa.table({"digest": digests[accepted]})
 
 

@@ -86,25 +86,31 @@ def with_computed(
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a ``text_hash`` that tells apart the different texts of a repeated or null id."""
-    text = F.col("text").cast("string")
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")
-    )
+    return docs.select(*_identity(), F.col("text").cast("string"))
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``; a null id matches a null id.
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not in ``dropped``; a null id matches a null id.
 
-    With ``once``, rows that agree in both are reduced to one, before they are shuffled.
+    ``dropped`` is stored first, so that Spark knows its size and leaves the texts unshuffled if it is small.
     """
+    key = spare_name()
+    unwanted = stored(dropped.select(F.struct("doc_id", "text_hash").alias(key)).distinct(), "dropped")
+    return docs.join(unwanted, F.struct(*_identity()) == F.col(key), "left_anti")
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``chosen``: the first by its other columns."""
     key, place = spare_name(), spare_name()
-    identity = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
+    return (
+        docs.withColumn(key, F.struct(*_identity()))
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
+        .where(F.col(place) == 1)
+        .join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+        .drop(key, place)
     )
-    keyed = docs.withColumn(key, identity)
-    if once:
-        rest = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
-        keyed = keyed.withColumn(
-            place, F.row_number().over(Window.partitionBy(key).orderBy(*rest))
-        ).where(F.col(place) == 1)
-    return keyed.join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi").drop(key, place)
+
+
+def _identity() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]

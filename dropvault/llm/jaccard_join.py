@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.llm.batches import offsets_of, places_of, rows_of
-from dropvault.llm.frames import chosen_rows, identified_texts, shuffle_partitions, stored, with_computed
+from dropvault.llm.frames import identified_texts, shuffle_partitions, stored, with_computed, without_rows
 from dropvault.llm.recurrence import recurring_hashes
 from dropvault.llm.shingle_sets import ShingleSet, least_overlap, links, links_one, shingle_sets
 from dropvault.llm.words import mixed
@@ -62,7 +62,7 @@ def similarity_groups(
     if not 0 < threshold <= 1 or width < 1 or orders < 1:
         raise ValueError("similarity must be in (0, 1], and width and orders at least 1")
 
-    rows = _screened(identified_texts(docs), width, threshold)
+    rows = _screened(identified_texts(docs), width, threshold, count_links)
     hopeful = rows.where(F.col("digest").isNotNull())
     merged = hopeful.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
@@ -82,20 +82,19 @@ def similarity_groups(
     columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"]
     if count_links:
         partners = found.groupBy("set_no").agg(F.sum("partners").alias("partners"))
-        result = lookup(
-            result, sets.join(partners, "set_no", "left").select("digest", "copies", "partners"), ["digest"]
-        )
-        columns.append((F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))).alias("n_links"))
+        counts = sets.join(partners, "set_no", "left").select("digest", "copies", "partners")
+        result = lookup(result, counts, ["digest"])
+        columns.append((F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"))
     return result.select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that have the least id of their group, or no id, with all their columns."""
     groups = similarity_groups(docs, width, similarity)
-    return chosen_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return without_rows(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _screened(texts: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     """Every row's ``n_shingles``, and for the rows that may have a partner their ``shingles`` and a ``digest`` of them.
 
     Prefixes that are lengthened to hold the first k common shingles of a similar pair share at least k.
@@ -120,9 +119,12 @@ def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return sizes, digests, pa.ListArray.from_arrays(offsets.astype(np.int32), shingles)
 
     shared = recurring_hashes(texts, prefixes, spare_first=False)
-    counted = lookup(
-        texts, shared.select("doc_id", (F.length("hashes") / 8).cast("long").alias("n_shared")), ["doc_id"]
-    )
+    shared = shared.selectExpr("doc_id", "length(hashes) div 8 AS n_shared")
+    if count_links:
+        # Links between rows of one id change no group, but they do count, so such rows all pass.
+        repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(2**62))
+        shared = shared.union(repeated).groupBy("doc_id").agg(F.max("n_shared").alias("n_shared"))
+    counted = lookup(texts, shared, ["doc_id"])
     schema = "n_shingles long, digest binary, shingles array<long>"
     screened = with_computed(counted, [F.col("text"), F.col("n_shared")], schema, screen)
     return stored(screened.drop("text", "n_shared"), "screened")
@@ -165,8 +167,8 @@ def _in_cells(sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
     best = postings.groupBy("shingle").agg(F.min("rank").alias("best"))
     choices = lookup(postings.select("shingle", "set_no"), best, ["shingle"], "inner")
     chosen = choices.groupBy("set_no").agg(F.min("best")["set_no"].alias("leader"))
-    leaders = sets.select("set_no", "first_id", "size", "shared").toDF(
-        "leader", "leader_id", "leader_size", "leader_shared"
+    leaders = sets.selectExpr(
+        "set_no AS leader", "first_id AS leader_id", "size AS leader_size", "shared AS leader_shared"
     )
     paired = lookup(sets.drop("rank").join(chosen, "set_no"), leaders, ["leader"], "inner")
 
@@ -234,17 +236,22 @@ def _tile_links(a: pa.StructArray, b: pa.StructArray, threshold: Fraction, order
     )
     if numbers_a[0] == numbers_b[0]:
         linked = np.triu(linked, 1)
-    nowhere = np.iinfo(np.int64).max
-    least_a, least_b = None, ids_b
-    lowered = ids_a
-    while not np.array_equal(lowered, least_a):
-        least_a = lowered
-        least_b = np.minimum(least_b, np.where(linked, least_a[:, None], nowhere).min(axis=0))
-        lowered = np.minimum(least_a, np.where(linked, least_b, nowhere).min(axis=1))
+    least_a, least_b = _least_reached(linked, ids_a, ids_b)
     found = np.hstack(([numbers_a, ids_a, least_a, linked @ copies_b], [numbers_b, ids_b, least_b, copies_a @ linked]))
     return np.ascontiguousarray(found[:, found[3] > 0])
 
 
+def _least_reached(linked: np.ndarray, of_rows: np.ndarray, of_columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a matrix of links, the least id that its links lead to."""
+    nowhere = np.iinfo(np.int64).max
+    while True:
+        of_columns = np.minimum(of_columns, np.where(linked, of_rows[:, None], nowhere).min(axis=0))
+        lowered = np.minimum(of_rows, np.where(linked, of_columns, nowhere).min(axis=1))
+        if np.array_equal(lowered, of_rows):
+            return of_rows, of_columns
+        of_rows = lowered
+
+
 def _sets(sizes: pa.Array, shared: pa.ListArray) -> list[ShingleSet]:
     shingles = shared.flatten().to_numpy().view(np.uint64)
     bounds = pairwise(offsets_of(shared.value_lengths().to_numpy()).tolist())

@@ -97,9 +97,8 @@ def invented_examples(snippets: Sequence[str], count: int, seed: int = 0) -> lis
             text = f"{text} {lead}".lstrip()
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(rest[0])))
-            ending = "." if words[cut:] and words[cut][0].isupper() and kind in ("name", "address") else chance.choice(
-                ("", "", "", ",", ".", "!")
-            )
+            would_run_on = kind in ("name", "address") and cut < len(words) and words[cut][0].isupper()
+            ending = "." if would_run_on else chance.choice(("", "", "", ",", ".", "!"))
             text = " ".join([text + "".join(rest) + ending, *words[cut : cut + 3]])
             cut += 3
         examples.append((text, spans))

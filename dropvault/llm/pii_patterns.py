@@ -52,9 +52,8 @@ def _is_ip(match: str) -> bool:
 
 def _is_card(match: str) -> bool:
     digits = [int(character) for character in reversed(match) if character.isdigit()]
-    return 16 <= len(digits) <= 19 and (
-        sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    ) % 10 == 0
+    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 def _is_phone(match: str) -> bool:

@@ -74,9 +74,10 @@ def encoding_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | N
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(TRAINING_VOCABULARY, tokenizer_dir))
     return bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias(
-            "decoded_sha256"
-        )
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -85,9 +86,8 @@ def token_counts(
 ) -> DataFrame:
     """Count each document's tokens and flag those beyond the context length. Without a ``cache``, a new one is used."""
     counter = TokenCounter(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir), ignores_spacing=True)
-    counted = count_tokens(
-        read_table(spark, folder, "documents"), counter, cache or scratch_folder(spark, "counts").path
-    )
+    cache = cache or scratch_folder(spark, "counts").path
+    counted = count_tokens(read_table(spark, folder, "documents"), counter, cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
@@ -128,9 +128,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document. Counts and digest are of the patterns' spans; ``spans`` lists all."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def number_of(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -18,7 +18,11 @@ N_SIGNALS = 16
 
 
 def text_signals(texts: pa.Array) -> np.ndarray:
-    """A row of ``N_SIGNALS`` numbers for each whole text. The first, the log of its words, is 0 if it has none."""
+    """A row of ``N_SIGNALS`` numbers for each whole text. The first, the log of its words, is 0 if it has none.
+
+    Then come the means of the word traits; the shares of words that repeat the word before, an earlier word and an
+    earlier pair; how much a few words dominate; and line breaks per word.
+    """
     words, offsets = split_words(texts)
     n_words, rows, kinds = np.diff(offsets), rows_of(offsets), words.indices.to_numpy().astype(np.int64)
     per_word = 1 / np.maximum(n_words, 1)
@@ -29,9 +33,8 @@ def text_signals(texts: pa.Array) -> np.ndarray:
     # Sorting leaves each word within the run of its own text, so ``rows`` still applies.
     in_text = rows * len(words.dictionary) + kinds
     new_word = run_starts(np.sort(in_text))
-    new_pair = run_starts(
-        np.sort(in_text * len(words.dictionary) + np.where(run_starts(rows), kinds, np.roll(kinds, 1)))
-    )
+    kinds_before = np.where(run_starts(rows), kinds, np.roll(kinds, 1))
+    new_pair = run_starts(np.sort(in_text * len(words.dictionary) + kinds_before))
     counts = np.diff(np.append(np.flatnonzero(new_word), len(rows)))
     lines = pc.count_substring(texts.fill_null(""), "\n").to_numpy()
 

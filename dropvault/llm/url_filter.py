@@ -109,16 +109,12 @@ def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _alias_classes(links: DataFrame) -> DataFrame:
     """The ``class`` of each ``resource`` that has an alias: a number as text, which no resource can be equal to."""
-    edges = links.select(
-        resource_of(F.col("source")).alias("a"), resource_of(F.col("target")).alias("b")
-    ).where("a <> b")
+    edges = links.select(resource_of(F.col("source")), resource_of(F.col("target"))).toDF("a", "b").where("a <> b")
     resources = edges.select(F.explode(F.array("a", "b")).alias("resource")).distinct()
     nodes = stored(resources.withColumn("node", F.monotonically_increasing_id()), "resources")
     for end in "ab":
         edges = lookup(edges, nodes, {end: "resource"}, "inner").drop(end).withColumnRenamed("node", end)
-    return nodes.join(connected_components(edges), "node").select(
-        "resource", F.col("component").cast("string").alias("class")
-    )
+    return nodes.join(connected_components(edges), "node").selectExpr("resource", "string(component) AS class")
 
 
 def _targets(page: str, url: str) -> list[str]:

@@ -27,6 +27,7 @@ CONSTANT_SHARE = 0.9
 LAYOUT_DEPTH = 2
 
 _PARSED = "struct<skeleton: binary, texts: array<string>, layout: long, content: long>"
+_FRAMES = ("article", "div", "form", "main", "section")
 _PLAIN_PROSE = frozenset(map(text_digest, PROSE))
 
 
@@ -60,10 +61,8 @@ def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) ->
     A node is constant if at least two pages, and ``constant_share`` of all, have its text. Copies count as one page.
     """
     hosted = pages.select(host_of(F.col("url").cast("string")).alias("host"), "html").where(F.col("host") != "")
-    skeletons = _parsed(hosted, "page").groupBy("host", "page.layout", "page.content").agg(
-        F.min("page.skeleton").alias("skeleton")
-    )
-    skeletons = stored(skeletons, "skeletons")
+    copies = _parsed(hosted, "page").groupBy("host", "page.layout", "page.content")
+    skeletons = stored(copies.agg(F.min("page.skeleton").alias("skeleton")), "skeletons")
     simplest = F.min_by("skeleton", F.struct(F.length("skeleton"), "content"))
     exemplars = stored(
         skeletons.groupBy("host", "layout").agg(simplest.alias("exemplar"), F.count("*").alias("n_pages")), "exemplars"
@@ -71,9 +70,7 @@ def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) ->
 
     paired = lookup(skeletons, exemplars.where(F.col("n_pages") > 1), ["host", "layout"], "inner")
     votes = with_computed(paired, [F.col("skeleton"), F.col("exemplar")], "repeated array<int>", _vote)
-    tallies = votes.select(
-        "host", "layout", "n_pages", F.explode("repeated").alias("node")
-    ).groupBy("host", "layout", "n_pages", "node").count()
+    tallies = votes.withColumn("node", F.explode("repeated")).groupBy("host", "layout", "n_pages", "node").count()
     constant = tallies.where(F.col("count") >= F.greatest(F.col("n_pages") * constant_share, F.lit(2)))
     templates = constant.groupBy("host", "layout").agg(F.sort_array(F.collect_list("node")).alias("template"))
     return stored(exemplars.join(templates, ["host", "layout"]), "wrappers")
@@ -102,9 +99,8 @@ def _flattened(root: Node) -> tuple:
     def visit(node: Node, parent: int, path: tuple[str, ...], furniture: bool, zone: int) -> None:
         chars, titled = sizes[node]
         # A frame around the whole article is no furniture, even if it is a form or is called "has-sidebar".
-        furniture |= node.furniture and not (
-            titled and 2 * chars > sizes[root][0] and node.tag in ("article", "div", "form", "main", "section")
-        )
+        is_frame = node.tag in _FRAMES and titled and 2 * chars > sizes[root][0]
+        furniture |= node.furniture and not is_frame
         zone = max(zone, {"main": 1, "article": 2}.get(node.tag, 0))
         furniture |= zone < 2 and 2 * node.linked_chars > chars
         if node.tag and node.label not in PROSE and len(path) <= LAYOUT_DEPTH:

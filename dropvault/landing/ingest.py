@@ -184,11 +184,8 @@ def _repeats_last_delivery(table: Table, load_id: str, draft: Contents) -> bool:
         return False
     # Every row has its own number, so equal rows can't cancel out in the digest.
     digest = F.bit_xor(F.xxhash64(F.to_json(F.struct(*(name for name in table.columns if name != "load_dts")))))
-    stored, drafted = (
-        rows.agg(F.max("load_dts"), F.count("*"), digest).first() for rows in (
-            table.read([load_id]), table.read_draft(draft)
-        )
-    )
+    sides = table.read([load_id]), table.read_draft(draft)
+    stored, drafted = (rows.agg(F.max("load_dts"), F.count("*"), digest).first() for rows in sides)
     if stored[0] is None or stored[1:] != drafted[1:]:
         return False
     return table.read().where(F.col("load_dts") > timestamp(stored[0])).isEmpty()

@@ -64,10 +64,8 @@ def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     low, high = stored.agg(F.min(column), F.max(column)).first()
     key = F.col("_key")
     recurring = keys.toDF("_key").select(key.cast(stored.schema[column].dataType)).where(key.between(low, high))
-    block = F.floor(
-        (key.cast("double") - low) / float(high - low + 1) * KEY_RANGES
-    ) if isinstance(low, int) else F.lit(0)
-    ranges = recurring.groupBy(block.alias("block")).agg(F.min(key), F.max(key)).collect()
+    share = (key.cast("double") - low) / float(high - low + 1) if isinstance(low, int) else F.lit(0)
+    ranges = recurring.groupBy(F.floor(share * KEY_RANGES).alias("block")).agg(F.min(key), F.max(key)).collect()
     stored = stored.where(reduce(or_, (F.col(column).between(*ends) for _, *ends in sorted(ranges)), F.isnull(column)))
     if all(first == last for _, first, last in ranges):
         return stored

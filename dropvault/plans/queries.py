@@ -126,10 +126,9 @@ def _with_figures(warehouse: Warehouse, columns: Columns, steps: list[tuple[tupl
     """A row per step: its values for ``columns``, and the ``_FIGURES`` of the ``_counted_rows`` taken after it."""
     rows = union_labelled("step", dict(enumerate([counted for _, counted in steps] or [_counted_rows(warehouse)])))
     counts = rows.groupBy("step").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in _FIGURES))
-    outcomes = [(number, *values) for number, (values, _) in enumerate(steps)]
-    return small_table(
-        warehouse.spark, outcomes, {"step": "int", **columns}
-    ).join(counts, "step", "left").fillna(0).drop("step")
+    numbered = [(number, *values) for number, (values, _) in enumerate(steps)]
+    outcomes = small_table(warehouse.spark, numbered, {"step": "int", **columns})
+    return outcomes.join(counts, "step", "left").fillna(0).drop("step")
 
 
 def _vault_from_files(archive: Archive, entities: list[str] | None = None) -> Warehouse:

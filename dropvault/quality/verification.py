@@ -157,13 +157,11 @@ def stale_fact_rows(fact: DataFrame, vault: Mapping[str, DataFrame]) -> DataFram
     A row has old customers if its order has since been given one that the line version doesn't show.
     ``misdated_revenue`` is what reports by order date miss or put on the wrong day.
     """
-    shown = fact.groupBy(
-        "id_order_line", "load_dts", "co_order", "co_order_status", "co_order_priority", "fk_order_date"
-    )
-    shown = shown.agg(
-        F.count("*").alias("rows"), F.count_distinct("fk_customer").alias("shown"), F.sum("vl_net_revenue").alias(
-            "revenue"
-        )
+    header = ("co_order", "co_order_status", "co_order_priority", "fk_order_date")
+    shown = fact.groupBy("id_order_line", "load_dts", *header).agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("fk_customer").alias("shown"),
+        F.sum("vl_net_revenue").alias("revenue"),
     )
     lines = vault["lnk_lineitem"].select("hk_lineitem", "l_orderkey").hint("merge")
     customers = vault["lnk_order_customer"].groupBy("o_orderkey").agg(F.count("*").alias("customers"))

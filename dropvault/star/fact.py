@@ -136,9 +136,8 @@ def _fact_rows(vault: Tables, orders: DataFrame, in_force: str = "true", is_link
     links = vault["lnk_order_customer"].selectExpr("o_orderkey", "o_custkey AS further", "load_id AS linked_from")
     further = lookup(links, orders, "o_orderkey", "inner", f"further IS DISTINCT FROM o_custkey AND {is_linked}")
     further = further.withColumn("o_custkey", F.col("further")).select(orders.columns)
-    lines = lookup(versions, orders, on_order, "left", in_force).union(
-        lookup(versions, further, on_order, "inner", in_force)
-    )
+    lines = lookup(versions, orders, on_order, "left", in_force)
+    lines = lines.union(lookup(versions, further, on_order, "inner", in_force))
     derived = {
         "id_order_line": hash_key(dict.fromkeys(_LINE_KEY, "bigint")),
         "fk_customer": hash_key({"o_custkey": "bigint"}),

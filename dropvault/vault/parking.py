@@ -41,9 +41,8 @@ def load_without_orphans(warehouse: Warehouse, landing: Mapping[str, DataFrame])
 
     def settle(entity: Entity) -> None:
         parked = checkpointed(_with_superseded(judged[entity.name], entity))
-        punctual, released = judged[entity.name].where(F.isnull("reason")), parked.where(
-            F.isnotnull("released_load_id")
-        )
+        punctual = judged[entity.name].where(F.isnull("reason"))
+        released = parked.where(F.isnotnull("released_load_id"))
         *keys, satellite = (table.name for table in warehouse.model.vault_tables([entity.name]))
         load_vault(warehouse, {entity.name: punctual.unionByName(released)}, tables=keys)
         load_vault(warehouse, {entity.name: punctual.unionByName(released.where("NOT superseded"))}, tables=[satellite])

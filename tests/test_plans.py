@@ -128,7 +128,7 @@ def test_an_order_with_very_many_customers_is_spread_over_tasks(spark, warehouse
         }
     )
     by_task = fact(warehouse.read_vault(FACT_INPUTS)).groupBy(F.spark_partition_id())
-    sizes = [size for _, size in rows(by_task.agg(F.count("fk_customer")))]
+    sizes = [size for _, size, _ in rows(by_task.agg(F.count("*"), F.max("fk_customer")))]
     assert sum(sizes) == 6_049 and max(sizes) < 2_000
 
 

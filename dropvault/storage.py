@@ -18,6 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -65,6 +66,14 @@ class Folder:
             raise FileExistsError(self.path)
         self._file_system.mkdirs(path)
         self._file_system.deleteOnExit(path)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove this folder before the application ends. Only the object that created it can."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not created as a temporary folder")
+        self._file_system.delete(self._path("."), True)
+        self._is_temporary = False
 
     def _path(self, name: str):
         return _hadoop(self.spark)[0](f"{self.path}/{name}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dropvault.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from dropvault.sources.counts import row_counts
-from dropvault.storage import Journal
+from dropvault.storage import Folder, Journal
 from tests.comparing import rows
 
 
@@ -77,6 +77,15 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "test").path
 
 
+def test_only_its_maker_can_remove_a_scratch_folder(spark):
+    made = scratch_folder(spark, "test")
+    with pytest.raises(PermissionError):
+        Folder(spark, made.path).remove_temporary()
+    assert made.matches()
+    made.remove_temporary()
+    assert not made.matches()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None

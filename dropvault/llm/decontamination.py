@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropvault.llm.frames import broadcast_if_small, stored, without_rows
-from dropvault.llm.phrase_index import PhraseIndex, term_of, words_of
+from dropvault.llm.phrase_index import PhraseIndex, words_of
 from dropvault.session import scratch_folder
 
 WINDOW_WORDS = 13
@@ -31,9 +31,9 @@ def contamination(
     """
     windows = _windows(benchmark, window)
     phrases = stored(
-        windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases"
+        windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases"
     )
-    sources = stored(windows.join(phrases, "terms").select("phrase", "item").distinct(), "sources")
+    sources = stored(windows.join(phrases, "words").select("phrase", "item").distinct(), "sources")
     matches = index.search(phrases, slack).join(broadcast_if_small(sources), "phrase")
 
     # Taken in order, each match adds the words between the furthest end so far and its own end.
@@ -59,9 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select(
-        F.col("item_id").cast("string").alias("item"), F.transform(words_of(F.col("text")), term_of).alias("words")
-    )
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     placed = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
-    return placed.select("item", F.slice("words", F.col("first"), window).alias("terms"))
+    return placed.select("item", F.slice("words", F.col("first"), window).alias("words"))

@@ -7,7 +7,8 @@ A search starts from the postings of each phrase's rarest term, moved back by th
 candidate starts are intersected with the second rarest term's, and what is left with the other terms' postings in
 the few documents still in question. So the long lists of common words are only ever scanned, never shuffled whole.
 
-A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
+A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Its term is its 64-bit hash,
+which sorts, stores and joins several times faster than text does.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dropvault.llm.frames import ascii_lower, broadcast_if_small, identified_tex
 from dropvault.operators.joins import lookup
 
 _SEPARATORS = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_SCHEMA = "term string, doc long, position int, doc_id long, text_hash long, n_words long"
+_SCHEMA = "term long, doc long, position int, document struct<doc_id: long, text_hash: long, n_words: long>"
 
 
 def words_of(text: Column) -> Column:
@@ -31,32 +32,27 @@ def words_of(text: Column) -> Column:
 
 def term_of(word: Column) -> Column:
     """A word as it is indexed. ``lower`` is much the faster, but is right only for ASCII."""
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(ascii_lower(word))
+    return F.xxhash64(F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(ascii_lower(word)))
 
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """The stored index. Each indexed row has a number ``doc`` of its own, and is described under the empty term."""
+    """The stored index. Each indexed row has a number ``doc`` of its own, and is described under the empty word."""
 
     entries: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PhraseIndex:
         """Index every word of every ``text`` in the new folder ``path``."""
-        rows = identified_texts(docs).withColumns(
-            {"words": words_of(F.col("text")), "doc": F.monotonically_increasing_id()}
-        )
-        described = {
-            "doc_id": F.col("doc_id"),
-            "text_hash": F.col("text_hash"),
-            "n_words": F.size("words").cast("long"),
-        }
+        rows = identified_texts(docs).withColumn("words", words_of(F.col("text")))
+        document = F.struct("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
+        described = rows.select("words", F.monotonically_increasing_id().alias("doc"), document.alias("document"))
         places = F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("place", "word")
-        entries = rows.withColumns(described).select("doc", *described, places).select(
+        entries = described.select("doc", "document", places).select(
             term_of(F.col("word")).alias("term"),
             "doc",
             (F.col("place") - 1).alias("position"),
-            *(F.when(F.col("place") == 0, F.col(name)).alias(name) for name in described),
+            F.when(F.col("place") == 0, F.col("document")).alias("document"),
         )
         entries.sortWithinPartitions("term").write.parquet(path)
         return cls.open(docs.sparkSession, path)
@@ -68,7 +64,8 @@ class PhraseIndex:
 
     def documents(self) -> DataFrame:
         """Per indexed row: ``doc``, ``doc_id``, ``text_hash`` and ``n_words``."""
-        return self.entries.where(F.col("term") == "").select("doc", "doc_id", "text_hash", "n_words")
+        is_description = (F.col("term") == term_of(F.lit(""))) & (F.col("position") < 0)
+        return self.entries.where(is_description).select("doc", "document.*")
 
     def postings(self, terms: DataFrame) -> DataFrame:
         """``term``, ``doc`` and ``position`` (from 0) of each occurrence of a ``term`` of ``terms``."""
@@ -76,12 +73,13 @@ class PhraseIndex:
         return self.entries.select("term", "doc", "position").join(wanted, "term", "left_semi")
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
-        """``phrase``, ``doc``, ``start`` and ``length`` of every match of the ``terms`` of each distinct ``phrase``.
+        """``phrase``, ``doc``, ``start`` and ``length`` of every match of the ``words`` of each distinct ``phrase``.
 
         With a ``slack``, this is proximity search: taking the rarest term as fixed, each other one may stand that
-        many words before or after its place. A phrase without terms matches nothing.
+        many words before or after its place. A phrase without words matches nothing.
         """
-        slots = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        slots = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+        slots = slots.withColumn("term", term_of(F.col("word"))).drop("word")
         counted = lookup(slots, self.postings(slots).groupBy("term").count(), ["term"])
         rarest_first = Window.partitionBy("phrase").orderBy(F.col("count").asc_nulls_first(), "offset")
         ranked = counted.withColumns(
@@ -94,9 +92,8 @@ class PhraseIndex:
         starts = found.select("phrase", "length", "doc", (F.col("position") - F.col("offset")).alias("start"))
 
         seconds = slots.where("rank = 2")
-        starts = stored(
-            _intersect(starts, seconds, self.postings(seconds), F.least(F.col("length") - 1, F.lit(1)), slack), "starts"
-        )
+        has_second = F.least(F.col("length") - 1, F.lit(1))
+        starts = stored(_intersect(starts, seconds, self.postings(seconds), has_second, slack), "starts")
         others = slots.where("rank > 2")
         in_question = broadcast_if_small(stored(starts.where("length > 2").select("doc").distinct(), "documents"))
         nearby = self.postings(others).join(in_question, "doc", "left_semi")

@@ -63,6 +63,6 @@ def test_proximity_search_allows_words_to_move(spark, tmp_path):
     ]
     PhraseIndex.build(documents(spark, list(enumerate(texts))), str(tmp_path / "index"))
     index = PhraseIndex.open(spark, str(tmp_path / "index"))
-    phrases = small_table(spark, [(0, texts[0].split())], {"phrase": "bigint", "terms": "array<string>"})
+    phrases = small_table(spark, [(0, texts[0].split())], {"phrase": "bigint", "words": "array<string>"})
     for slack, expected in ((0, [(0, 0)]), (1, [(0, 0), (1, 1)])):
         assert bag(index.search(phrases, slack).join(index.documents(), "doc"), "doc_id", "start") == Counter(expected)

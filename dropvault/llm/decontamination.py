@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropvault.llm.frames import broadcast_if_small, stored, without_rows
+from dropvault.llm.frames import broadcast_if_small, distilled, identities, scratch_path, stored, without_rows
 from dropvault.llm.phrase_index import PhraseIndex, words_of
-from dropvault.session import scratch_folder
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -50,12 +49,16 @@ def contamination(
 
 def scratch_index(docs: DataFrame) -> PhraseIndex:
     """An index of ``docs`` in the shared folder, which lasts until the application ends."""
-    return PhraseIndex.build(docs, (scratch_folder(docs.sparkSession, "index") / "postings").path)
+    return PhraseIndex.build(docs, scratch_path(docs.sparkSession, "index"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    return without_rows(docs, contamination(scratch_index(docs), benchmark).where("contaminated"))
+
+    def contaminated() -> DataFrame:
+        return identities(contamination(scratch_index(docs), benchmark), "contaminated")
+
+    return without_rows(docs, distilled(contaminated, "contaminated"))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -24,16 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.llm.frames import (
+    distilled,
     identified_texts,
+    identities,
     one_row_each,
     releasing_shuffles,
+    scratch_path,
     shuffle_partitions,
     stored,
     with_computed,
 )
 from dropvault.llm.fuse_filter import FINGERPRINT, FuseFilter
 from dropvault.operators.joins import lookup, union_all
-from dropvault.session import no_rows, scratch_folder
+from dropvault.session import no_rows
 from dropvault.storage import Folder
 
 KEYS_PER_FILTER = 1_000_000
@@ -161,16 +164,16 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     Of equal texts exactly one row is kept, that with the largest ``doc_id``. A null text counts as empty, and a null
     id as the smallest. Rows that tie on the id count separately, and one of them is kept. Other columns are ignored.
     """
-    folder, snapshots = scratch_folder(docs.sparkSession, "snapshots"), []
+    snapshots: list[Snapshot] = []
     for number in range(batches):
         batch = docs.where(F.pmod(F.xxhash64("doc_id"), batches) == number)
-        snapshots.append(seal_batch(batch, (folder / f"batch-{number}").path, snapshots))
+        snapshots.append(seal_batch(batch, scratch_path(docs.sparkSession, "snapshot"), snapshots))
     return verdicts(snapshots)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of each text that ``exact_duplicates`` keeps, with all its columns."""
-    return one_row_each(docs, exact_duplicates(docs).where("kept"))
+    return one_row_each(docs, distilled(lambda: identities(exact_duplicates(docs), "kept"), "kept"))
 
 
 def _read(folder: Folder, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import string
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +16,12 @@ from pyspark.sql.types import StructType
 
 from dropvault.llm.batches import chunks
 from dropvault.session import scratch_folder, session_setting
+from dropvault.storage import Folder
 
 BROADCAST_BYTES = 32 * 2**20
 
+_SCRATCH_FOLDERS: ContextVar[list[Folder]] = ContextVar("scratch_folders")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -29,18 +33,39 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. What is written there lasts until the application or ``distilled`` ends."""
+    folder = scratch_folder(spark, label)
+    _SCRATCH_FOLDERS.get([]).append(folder)
+    return (folder / "table").path
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table is compressed, is read by column and has a size that the optimizer knows.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark, label) / "rows").path
+    path = scratch_path(spark, label)
     with releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def distilled(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the small result of ``compute``, and remove the large scratch tables that it made on the way."""
+    made: list[Folder] = []
+    scope = _SCRATCH_FOLDERS.set(made)
+    try:
+        rows = compute()
+    finally:
+        _SCRATCH_FOLDERS.reset(scope)
+    result = stored(rows, label)
+    for folder in made:
+        folder.remove_temporary()
+    return result
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stored ``rows``, marked for broadcast if they measure at most ``BROADCAST_BYTES``; else joins shuffle them."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
@@ -89,13 +114,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), F.col("text").cast("string"))
 
 
+def identities(report: DataFrame, condition: str) -> DataFrame:
+    """The distinct ``doc_id`` and ``text_hash`` of the rows of a report for which a condition holds."""
+    return report.where(condition).select("doc_id", "text_hash").distinct()
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not in ``dropped``; a null id matches a null id.
 
-    ``dropped`` is stored first, so that Spark knows its size and leaves the texts unshuffled if it is small.
+    If ``dropped`` is stored, Spark knows its size and leaves the texts unshuffled if it is small.
     """
     key = spare_name()
-    unwanted = stored(dropped.select(F.struct("doc_id", "text_hash").alias(key)).distinct(), "dropped")
+    unwanted = dropped.select(F.struct("doc_id", "text_hash").alias(key))
     return docs.join(unwanted, F.struct(*_identity()) == F.col(key), "left_anti")
 
 

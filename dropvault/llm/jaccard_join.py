@@ -26,7 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropvault.llm.batches import offsets_of, places_of, rows_of
-from dropvault.llm.frames import identified_texts, shuffle_partitions, stored, with_computed, without_rows
+from dropvault.llm.frames import (
+    distilled,
+    identified_texts,
+    identities,
+    shuffle_partitions,
+    stored,
+    with_computed,
+    without_rows,
+)
 from dropvault.llm.recurrence import recurring_hashes
 from dropvault.llm.shingle_sets import ShingleSet, least_overlap, links, links_one, shingle_sets
 from dropvault.llm.words import mixed
@@ -90,8 +98,11 @@ def similarity_groups(
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that have the least id of their group, or no id, with all their columns."""
-    groups = similarity_groups(docs, width, similarity)
-    return without_rows(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+
+    def losers() -> DataFrame:
+        return identities(similarity_groups(docs, width, similarity), "doc_id != component_id")
+
+    return without_rows(docs, distilled(losers, "near-duplicates"))
 
 
 def _screened(texts: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:

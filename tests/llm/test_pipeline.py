@@ -8,6 +8,8 @@ import corpus_pipeline
 from dropvault.llm.__main__ import main
 from dropvault.llm.frames import stored
 from dropvault.llm.queries import read_table
+from dropvault.session import shared_folder
+from dropvault.storage import Folder
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, with_clashes
 
@@ -37,10 +39,13 @@ def test_each_stage_keeps_what_its_definition_keeps(spark, corpus, corpus_texts)
     assert corpus_pipeline.tokenize(spark, docs, corpus).where(F.col("n_tokens") > 0).count() == len(uncontaminated)
 
 
-def test_empty_tables_give_an_empty_result(spark, corpus, tmp_path):
+def test_empty_tables_give_an_empty_result_and_no_large_scratch_table_is_left(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, corpus, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names("{snapshot,screened,index}-*")
     result = corpus_pipeline.run(spark, str(tmp_path))
+    assert shared.names("{snapshot,screened,index}-*") == before
     assert result.collect() == [] and result.columns[-2:] == ["n_tokens", "token_ids"]
 
 

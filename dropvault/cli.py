@@ -15,7 +15,17 @@ from dropvault.jobs import archive_jobs
 from dropvault.landing import audit
 from dropvault.landing.ingest import IngestFailed, catch_up, ingest
 from dropvault.model import DeclarationError, Model, read_model, sales_model
-from dropvault.plans.monthly import GATES, ChecksFailed, NotLanded, RunFailed, backfill_vault, build_landed, run_month
+from dropvault.plans.monthly import (
+    GATES,
+    ChecksFailed,
+    NotLanded,
+    RunFailed,
+    backfill_vault,
+    build_landed,
+    check_and_publish,
+    complete_landing,
+    run_month,
+)
 from dropvault.plans.repair import replace_load
 from dropvault.quality import sign_off
 from dropvault.quality.reconciliation import NotReconciled, reconcile, require_reconciled
@@ -27,6 +37,7 @@ from dropvault.sources.upserts import live_rows
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.fact import FACT, revenue_by_nation_and_month
 from dropvault.star.publish import STAR, rebuild_fact
+from dropvault.vault.parking import load_without_orphans
 from dropvault.vault.staging import stage
 
 log = logging.getLogger("dropvault")
@@ -109,6 +120,13 @@ def _build(args: Namespace) -> None:
     build_landed(_warehouse(args), args.load_id, args.full_refresh, args.gate)
 
 
+def _admit(args: Namespace) -> None:
+    """As build, but park the rows whose parents haven't come, and release those whose have. The star is rebuilt."""
+    warehouse = _warehouse(args)
+    load_without_orphans(warehouse, complete_landing(warehouse, args.load_id))
+    check_and_publish(warehouse, full_refresh=True, gate=args.gate)
+
+
 def _replace_load(args: Namespace) -> None:
     """Put a mended drop in place of its load throughout the warehouse, or withdraw the load. Other months stay."""
     warehouse = _warehouse(args)
@@ -244,6 +262,7 @@ _COMMANDS = {
     "catch-up": (_catch_up, "--warehouse --drops --entity --run-id --quarantine --model"),
     "backfill": (_backfill, "--warehouse --drops --entity --model"),
     "build": (_build, "--warehouse --load-id --full-refresh --gate --model"),
+    "admit": (_admit, "--warehouse --load-id --gate --model"),
     "replace-load": (_replace_load, "--warehouse --drops --load-id --withdraw --gate --model"),
     "stale": (_stale, "--warehouse --output --model"),
     "rebuild-fact": (_rebuild_fact, "--warehouse --output --model"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dropvault.sources.upserts import fold_parts
 from dropvault.sources.warehouse import Warehouse
 from dropvault.streaming.runner import start
 from dropvault.vault.load import load_vault
@@ -19,9 +20,13 @@ def feed_vault(
 
     The rows must arrive in delivery order, cut into batches anywhere. Each batch goes through the monthly
     loader, which compares it with the stored tables, so a key that comes again months later adds nothing.
+    The batches' small parts are folded together as they pile up.
     """
 
     def load(batch: DataFrame, _: str) -> None:
         load_vault(warehouse, {entity: batch}, tables=tables, partial=True)
+        for table in warehouse.model.vault_tables([entity]):
+            if tables is None or table.name in tables:
+                fold_parts(warehouse.vault(table.name), table.identity[0], lambda stored, _: stored)
 
     return start(rows, warehouse, f"vault_{entity}", load, every)

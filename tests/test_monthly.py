@@ -165,6 +165,14 @@ def test_a_failed_check_holds_back_the_star_or_only_the_tables_that_read_the_fau
     assert [name for name in STAR if not warehouse.mart(name).exists()] == ["dim_supplier"]
 
 
+def test_parking_an_orphan_lets_the_rest_of_its_month_be_published(warehouse, drops):
+    orders = month(second=False)["orders"]
+    write_drop(Path(drops.format(load_id="202512")), {"orders": [orders[0] | {"o_custkey": 77}, *orders[1:]]})
+    options = ["--warehouse", str(warehouse.root), "--load-id", "202512"]
+    assert (main(["ingest", *options, "--drops", drops]), main(["admit", *options])) == (0, 0)
+    assert warehouse.mart("fct_order_line").read().count() == 99
+
+
 def test_faulty_declarations_stop_a_command_before_it_writes(warehouse, drops, tmp_path):
     (tmp_path / "shop.toml").write_text('name = "shop"')
     options = ["--warehouse", str(warehouse.root), "--drops", drops, "--load-id", "202512", "--model", str(tmp_path)]

@@ -8,6 +8,7 @@ node looks beyond its neighbours, as far as the edges of its own partition lead,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +35,15 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     Which node names a component is arbitrary. No task holds much more than ``edges_in_memory`` edges at a time.
     """
     merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while not merges or not edges.isEmpty():
-        merges.append(_merges(edges, len(merges), edges_in_memory))
+    while True:
+        edges = _simplified(edges)
+        # Full tasks contract the most. Once the graph has shrunk to one task's share, this pass is the last.
+        tasks = max(1, math.ceil(edges.count() / edges_in_memory))
+        merges.append(_merges(edges.coalesce(tasks), len(merges), edges_in_memory))
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1], {end: "node"}, "inner").drop(end).withColumnRenamed("component", end)
-        edges = _simplified(edges)
 
     # Going back from the last pass, each join is only as large as the graph was then.
     components = merges.pop()

@@ -1,4 +1,4 @@
-"""A page as a tree of block elements whose leaves are texts, and the alignment of two such trees.
+"""A page as a tree of block elements whose leaves are texts.
 
 Inline markup such as ``b`` or ``span`` only flows into the text around it, and elements without text are left out.
 """
@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import xxhash
@@ -48,9 +47,6 @@ FURNITURE_WORDS = frozenset(
 # Deeper elements become siblings, as in browsers. Their text is kept.
 MAX_DEPTH = 200
 
-# Of a longer list of children, this many at each end are aligned. Those between are taken to be varying content.
-ALIGNED_ENDS = 48
-
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#\d{1000,};?")
@@ -68,23 +64,6 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-@dataclass(slots=True)
-class Skeleton:
-    """A tree without its texts, in document order. ``digests`` has a hash for each text and 0 for each element."""
-
-    parents: Sequence[int]
-    labels: Sequence[int]
-    digests: Sequence[int]
-    children: list[list[int]] = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.children = [[] for _ in self.parents]
-        for node, parent in enumerate(self.parents[1:], 1):
-            self.children[parent].append(node)
-        for nodes in self.children:
-            del nodes[ALIGNED_ENDS:-ALIGNED_ENDS]
-
-
 def parse(page: str) -> Node:
     """The tree of a page. Character references are decoded, and white space within a text becomes one space."""
     root = Node("body", "body")
@@ -145,33 +124,6 @@ def text_digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1 | 1
 
 
-def align(a: Skeleton, b: Skeleton) -> list[tuple[int, int]]:
-    """The pairs of equal texts in the best top-down, order-keeping matching of two trees.
-
-    This is simple tree matching (Yang, "Identifying syntactic differences between two programs", 1991): nodes match
-    if their labels and their parents do, and children are aligned by dynamic programming. Equal texts weigh extra.
-    """
-    return _match(a, 0, b, 0)[1]
-
-
-def _match(a: Skeleton, x: int, b: Skeleton, y: int) -> tuple[int, list[tuple[int, int]]]:
-    if a.digests[x]:
-        return (3, [(x, y)]) if a.digests[x] == b.digests[y] else (1, [])
-    others = b.children[y]
-    above = [(1, [])] * (len(others) + 1)
-    for child in a.children[x]:
-        row = [above[0]]
-        for place, other in enumerate(others):
-            best = row[place] if row[place][0] > above[place + 1][0] else above[place + 1]
-            if a.labels[child] == b.labels[other]:
-                weight, pairs = _match(a, child, b, other)
-                if above[place][0] + weight > best[0]:
-                    best = (above[place][0] + weight, above[place][1] + pairs)
-            row.append(best)
-        above = row
-    return above[-1]
-
-
 def _element(tag: str, attribute_text: str, ancestors: list[Node]) -> Node:
     values = attributes(attribute_text) if attribute_text else {}
     names = f"{values.get('class', '')} {values.get('id', '')}".strip()

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropvault.llm.alignment import Skeleton, align
 from dropvault.llm.batches import unpacked
 from dropvault.llm.frames import spare_name, stored, with_computed
-from dropvault.llm.page_tree import PROSE, Node, Skeleton, align, parse, text_digest
+from dropvault.llm.page_tree import PROSE, Node, parse, text_digest
 from dropvault.llm.url_filter import host_of
 from dropvault.operators.joins import lookup
 
@@ -128,7 +129,11 @@ def _skeletons(column: pa.Array) -> list[Skeleton]:
 
 
 def _vote(skeletons: pa.Array, exemplars: pa.Array) -> list:
-    return [[[node for _, node in align(*pair)] for pair in zip(_skeletons(skeletons), _skeletons(exemplars))]]
+    return [[[node for _, node in _equal_texts(*pair)] for pair in zip(_skeletons(skeletons), _skeletons(exemplars))]]
+
+
+def _equal_texts(page: Skeleton, exemplar: Skeleton) -> list[tuple[int, int]]:
+    return [(x, y) for x, y in align(page, exemplar).pairs if page.digests[x] == exemplar.digests[y] != 0]
 
 
 def _extract(texts: pa.Array, skeletons: pa.Array, exemplars: pa.Array, templates: pa.Array) -> tuple:
@@ -137,7 +142,7 @@ def _extract(texts: pa.Array, skeletons: pa.Array, exemplars: pa.Array, template
         texts.to_pylist(), _skeletons(skeletons), _skeletons(exemplars), templates.to_pylist()
     ):
         constant = set(template or ())
-        fixed = {node for node, other in align(page, exemplar) if other in constant} if constant else set()
+        fixed = {node for node, other in _equal_texts(page, exemplar) if other in constant} if constant else set()
         blocks = lines.split("\n")
         fixed -= _running_prose(page, [node for node, text in enumerate(blocks) if text], fixed)
         articles.append("\n\n".join(text for node, text in enumerate(blocks) if text and node not in fixed))

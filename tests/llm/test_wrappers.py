@@ -51,6 +51,17 @@ def test_a_template_is_found_by_alignment_alone_and_only_for_its_host(spark):
     assert found == {n: "\n\n".join(article(n)) for n in range(20, 25)}
 
 
+def test_a_template_is_found_in_the_middle_of_a_long_page(spark):
+    def halves(number: int) -> list[list[str]]:
+        return [[prose(1000 * number + n, 6) for n in range(first, first + 150 + number)] for first in (0, 500)]
+
+    def page(number: int) -> str:
+        return '<div class="c">Join our club</div>'.join("<p>" + "<p>".join(half) for half in halves(number))
+
+    found = texts_of(extract_main_text(pages(spark, [(n, "http://site.test/", page(n)) for n in range(4)])))
+    assert found == {n: "\n\n".join(sum(halves(n), [])) for n in range(4)}
+
+
 def test_copies_and_near_copies_do_not_make_their_article_a_template(spark):
     blocks = {
         1: ["a", "b", "c"],

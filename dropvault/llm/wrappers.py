@@ -1,15 +1,17 @@
 """The main text of web pages, by wrappers induced from the pages of each host.
 
 Pages of one host and layout are all aligned with one *exemplar*, the simplest of them. A text node of the exemplar
-that nearly all of them repeat in the same place is template. The exemplar with those nodes marked is the *wrapper*.
-To extract, a page is aligned with its wrapper: what falls on template nodes goes, and the rest fills varying slots.
-Not every slot holds the article, since adverts, menus and comments vary too. Those are told by their markup.
+that nearly all of them repeat in the same place is template, and the rest are varying slots. The innermost element
+that holds the bulk of the varying text on most pages is the *content slot*. The exemplar with these marks is the
+*wrapper*. To extract, a page is aligned with its wrapper: what falls in the content slot and on no template node is
+the article. Menus, adverts and comments that declare themselves by their markup are left out wherever they stand.
 
 Each alignment involves two pages and the votes are summed, so a host of any size spreads over all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import compress, pairwise
 
 import numpy as np
@@ -17,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.llm.alignment import Skeleton, align
+from dropvault.llm.alignment import align
 from dropvault.llm.batches import unpacked
+from dropvault.llm.content_slot import CONTAINER, ROLES, Outline, article_holders, slot_contents
 from dropvault.llm.frames import spare_name, stored, with_computed
 from dropvault.llm.page_tree import PROSE, Node, parse, text_digest
 from dropvault.llm.url_filter import host_of
@@ -28,6 +31,8 @@ CONSTANT_SHARE = 0.9
 LAYOUT_DEPTH = 2
 
 _PARSED = "struct<skeleton: binary, texts: array<string>, layout: long, content: long>"
+_WRAPPER = ("exemplar", "template", "slot")
+_VOTES = "votes array<struct<node: int, constant: boolean>>"
 _FRAMES = ("article", "div", "form", "main", "section")
 _PLAIN_PROSE = frozenset(map(text_digest, PROSE))
 
@@ -44,11 +49,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     keyed = _parsed(pages, page).withColumns(
         {host: host_of(F.col("url").cast("string")), layout: F.col(page)["layout"]}
     )
-    known = wrappers.select("host", "layout", F.struct("exemplar", "template")).toDF(host, layout, wrapper)
+    known = wrappers.select("host", "layout", F.struct(*_WRAPPER)).toDF(host, layout, wrapper)
     inputs = [
         F.array_join(F.col(page)["texts"], "\n"),
         F.col(page)["skeleton"],
-        *(F.col(wrapper)[name] for name in ("exemplar", "template")),
+        *(F.col(wrapper)[name] for name in _WRAPPER),
     ]
     extracted = with_computed(
         lookup(keyed, known, [host, layout]), inputs, "text string, n_template_blocks long", _extract
@@ -57,9 +62,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) -> DataFrame:
-    """Per ``host`` and ``layout`` with any constant text: ``n_pages``, the ``exemplar`` and its ``template`` nodes.
+    """Per ``host`` and ``layout``: ``n_pages``, the ``exemplar``, its ``template`` nodes and its content ``slot``.
 
-    A node is constant if at least two pages, and ``constant_share`` of all, have its text. Copies count as one page.
+    A node is constant if at least two pages, and ``constant_share`` of all, have its text. The slot needs a majority
+    of the pages other than the exemplar, and is null otherwise. Copies count as one page. A layout with neither
+    template nor slot has no row.
     """
     hosted = pages.select(host_of(F.col("url").cast("string")).alias("host"), "html").where(F.col("host") != "")
     copies = _parsed(hosted, "page").groupBy("host", "page.layout", "page.content")
@@ -70,11 +77,16 @@ def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) ->
     )
 
     paired = lookup(skeletons, exemplars.where(F.col("n_pages") > 1), ["host", "layout"], "inner")
-    votes = with_computed(paired, [F.col("skeleton"), F.col("exemplar")], "repeated array<int>", _vote)
-    tallies = votes.withColumn("node", F.explode("repeated")).groupBy("host", "layout", "n_pages", "node").count()
-    constant = tallies.where(F.col("count") >= F.greatest(F.col("n_pages") * constant_share, F.lit(2)))
-    templates = constant.groupBy("host", "layout").agg(F.sort_array(F.collect_list("node")).alias("template"))
-    return stored(exemplars.join(templates, ["host", "layout"]), "wrappers")
+    votes = with_computed(paired, [F.col("skeleton"), F.col("exemplar")], _VOTES, _vote)
+    ballots = votes.select("host", "layout", "n_pages", F.inline("votes"))
+    n_pages, constant = F.col("n_pages"), F.col("constant")
+    needed = F.when(constant, F.greatest(n_pages * constant_share, F.lit(2))).otherwise(n_pages / 2)
+    elected = ballots.groupBy(*ballots.columns).count().where(F.col("count") >= needed)
+    marks = elected.groupBy("host", "layout").agg(
+        F.sort_array(F.collect_list(F.when(constant, F.col("node")))).alias("template"),
+        F.max(F.when(~constant, F.col("node"))).alias("slot"),
+    )
+    return stored(exemplars.join(marks, ["host", "layout"]), "wrappers")
 
 
 def _parsed(pages: DataFrame, name: str) -> DataFrame:
@@ -106,7 +118,8 @@ def _flattened(root: Node) -> tuple:
         furniture |= zone < 2 and 2 * node.linked_chars > chars
         if node.tag and node.label not in PROSE and len(path) <= LAYOUT_DEPTH:
             paths.add(path := (*path, node.label))
-        rows.append((parent, text_digest(node.label), text_digest(node.text) if node.text else 0))
+        digest = text_digest(node.text) if node.text else 0
+        rows.append((parent, text_digest(node.label), digest, ROLES.get(node.tag, CONTAINER)))
         texts.append("" if furniture else node.text)
         zones.append(zone)
         number = len(rows) - 1
@@ -119,38 +132,56 @@ def _flattened(root: Node) -> tuple:
     # Where a page marks its article, or else its main part, whatever lies outside is furniture.
     innermost = max(compress(zones, texts), default=0)
     texts = [text if zone == innermost else "" for text, zone in zip(texts, zones)]
-    content = text_digest(repr([digest for _, _, digest in compress(rows, texts)]))
-    return np.array(rows, np.int64).tobytes(), texts, text_digest(repr(sorted(paths))), content
+    content = text_digest(repr([digest for _, _, digest, _ in compress(rows, texts)]))
+    skeleton = np.array([(*row, len(text)) for row, text in zip(rows, texts)], np.int64)
+    return skeleton.tobytes(), texts, text_digest(repr(sorted(paths))), content
 
 
-def _skeletons(column: pa.Array) -> list[Skeleton]:
-    values, offsets = unpacked(column, np.int64)
-    return [Skeleton(*values[start:end].reshape(-1, 3).T.tolist()) for start, end in pairwise(offsets.tolist())]
+def _outlines(skeletons: pa.Array) -> Iterator[Outline]:
+    values, offsets = unpacked(skeletons, np.int64)
+    return (Outline(*values[start:end].reshape(-1, 5).T.tolist()) for start, end in pairwise(offsets.tolist()))
 
 
-def _vote(skeletons: pa.Array, exemplars: pa.Array) -> list:
-    return [[[node for _, node in _equal_texts(*pair)] for pair in zip(_skeletons(skeletons), _skeletons(exemplars))]]
+def _aligned(page: Outline, exemplar: Outline) -> tuple[dict[int, int], set[int]]:
+    """The exemplar's node for each node of the page that has one, and the page's texts that equal their partner."""
+    partners = dict(align(page, exemplar).pairs)
+    return partners, {node for node, other in partners.items() if page.digests[node] == exemplar.digests[other] != 0}
 
 
-def _equal_texts(page: Skeleton, exemplar: Skeleton) -> list[tuple[int, int]]:
-    return [(x, y) for x, y in align(page, exemplar).pairs if page.digests[x] == exemplar.digests[y] != 0]
+def _vote(skeletons: pa.Array, exemplars: pa.Array) -> list:
+    """Per page, the exemplar's texts that it repeats and the exemplar's elements in which it has its article."""
+    ballots = []
+    for page, exemplar in zip(_outlines(skeletons), _outlines(exemplars)):
+        partners, equal = _aligned(page, exemplar)
+        named = [*equal, *article_holders(page, equal)]
+        ballots.append([(partners[node], node in equal) for node in named if node in partners])
+    return [ballots]
 
 
-def _extract(texts: pa.Array, skeletons: pa.Array, exemplars: pa.Array, templates: pa.Array) -> tuple:
+def _extract(texts: pa.Array, skeletons: pa.Array, exemplars: pa.Array, templates: pa.Array, slots: pa.Array) -> tuple:
     articles, counts = [], []
-    for lines, page, exemplar, template in zip(
-        texts.to_pylist(), _skeletons(skeletons), _skeletons(exemplars), templates.to_pylist()
-    ):
-        constant = set(template or ())
-        fixed = {node for node, other in _equal_texts(page, exemplar) if other in constant} if constant else set()
-        blocks = lines.split("\n")
-        fixed -= _running_prose(page, [node for node, text in enumerate(blocks) if text], fixed)
-        articles.append("\n\n".join(text for node, text in enumerate(blocks) if text and node not in fixed))
-        counts.append(len(fixed))
+    wrappers = zip(_outlines(exemplars), templates.to_pylist(), slots.to_pylist())
+    for lines, page, wrapper in zip(texts.to_pylist(), _outlines(skeletons), wrappers):
+        blocks, (nodes, n_fixed) = lines.split("\n"), _article_nodes(page, *wrapper)
+        articles.append("\n\n".join(blocks[node] for node in nodes))
+        counts.append(n_fixed)
     return articles, counts
 
 
-def _running_prose(page: Skeleton, nodes: list[int], fixed: set[int]) -> set[int]:
+def _article_nodes(page: Outline, exemplar: Outline, template: list[int] | None, slot: int | None) -> tuple[list, int]:
+    """The text nodes that a wrapper leaves of a page, and how many fell on its template."""
+    nodes = [node for node, chars in enumerate(page.chars) if chars]
+    if template is None:
+        return nodes, 0
+    partners, equal = _aligned(page, exemplar)
+    places = {other: node for node, other in partners.items()}
+    fixed = equal.intersection(map(places.get, template))
+    fixed -= _running_prose(page, nodes, fixed)
+    contents = slot_contents(page, fixed, places.get(slot, 0))
+    return [node for node in nodes if node in contents and node not in fixed], len(fixed)
+
+
+def _running_prose(page: Outline, nodes: list[int], fixed: set[int]) -> set[int]:
     """The texts that belong to the article although they are constant, as happens where a host has only near copies.
 
     These are bare paragraphs and headings beside varying ones, or all bare ones if nothing on the page varies.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 
@@ -32,17 +33,48 @@ def unmarked_page(number: int) -> str:
     )
 
 
+def marked_article(page: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
+
+
 def test_the_corpus_pages_give_their_articles(spark, corpus):
     expected = Counter()
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(
-            filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks))
-        )
+        text = marked_article(page["html"])
         expected[page["page_id"], page["url"], text, len(text)] += 1
     assert bag(queries.main_texts(spark, corpus)) == expected
 
 
+def test_wrappers_find_the_corpus_articles_once_no_tag_or_class_tells_them(spark, test_data):
+    def unmarked(page: str) -> str:
+        for tag, name in (("nav", "x"), ("article", "y"), ("footer", "z")):
+            page = page.replace(f"<{tag}>", f'<div class="{name}">').replace(f"</{tag}>", "</div>")
+        return page.replace('class="ad"', 'class="w"')
+
+    crawl = pq.read_table(test_data / "sf0.1" / "pages.parquet").to_pylist()
+    found = texts_of(extract_main_text(pages(spark, [(p["page_id"], p["url"], unmarked(p["html"])) for p in crawl])))
+    assert all(marked_article(page["html"]) in found[page["page_id"]] for page in crawl)
+    assert sum(marked_article(page["html"]) == found[page["page_id"]] for page in crawl) >= 0.98 * len(crawl)
+
+
+def test_the_content_slot_leaves_out_other_slots_but_never_cuts_the_article(spark):
+    layouts = [
+        "<h1>{title}</h1><p>{lead}<p>{body}",
+        '<div class="h"><h1>{title}</h1></div><div class="i"><p>{lead}<p>{body}</div>',
+        "<section><h1>{title}</h1><p>{body}</section><section><p>{lead}</section>",
+        '<div class="i"><h1>{title}</h1><p>{body}</div><p>{lead}',
+    ]
+    rows, expected = [], {}
+    for (host, layout), n in product(enumerate(layouts), range(5)):
+        # The last article of each host is shorter than the teaser beside it.
+        parts = {"title": f"Title {n}", "lead": prose(n, 3), "body": prose(10 + n, 200 if n < 4 else 2)}
+        page = f'<div class="t">{prose(20 + n, 15)}</div><div class="u">{layout.format(**parts)}</div>'
+        expected[len(rows)] = "\n\n".join(parts[name] for name in re.findall(r"{(\w+)}", layout))
+        rows.append((len(rows), f"http://h{host}.test/", page))
+    assert texts_of(extract_main_text(pages(spark, rows))) == expected
+
+
 def test_a_template_is_found_by_alignment_alone_and_only_for_its_host(spark):
     wrappers = induce_wrappers(pages(spark, [(n, f"http://site.test/{n}", unmarked_page(n)) for n in range(12)]))
     later = [(n, f"https://SITE.test/{n}", unmarked_page(n)) for n in range(20, 25)]

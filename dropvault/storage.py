@@ -97,8 +97,9 @@ class Journal:
         return json.loads(self.folder.read_text(name)) if name else None
 
     def add(self, state: dict) -> None:
-        """Follow up the state that ``latest`` gave. This fails if someone else has done so in the meantime."""
+        """Follow up the state that was last read or added here. This fails if someone else has done so meanwhile."""
         self.folder.publish_text(f"{self._last_read + 1:012d}.json", json.dumps(state, indent=1))
+        self._last_read += 1
 
 
 @lru_cache(maxsize=4)

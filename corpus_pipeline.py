@@ -7,6 +7,9 @@ in the second. Null ids, very long texts, empty input and further columns of any
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dropvault.llm import bpe
@@ -16,6 +19,8 @@ from dropvault.llm.frames import stored
 from dropvault.llm.jaccard_join import drop_near_duplicates
 from dropvault.llm.quality import drop_low_quality
 from dropvault.llm.queries import TRAINING_VOCABULARY, quality_model, read_table, tokenizer_file
+from dropvault.llm.stages import run_stages
+from dropvault.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages into a lasting folder and print what each kept. Run it again to finish a run that stopped."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for each stage's Parquet table")
+    args = parser.parse_args(arguments)
+    for stage, table, rows in run_stages(build_session("corpus-pipeline"), STAGES, args.corpus, args.output):
+        print(f"{stage}: {rows} documents in {args.output}/{table}")
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.llm.frames import with_computed
+from dropvault.llm.frames import spare_name, with_computed
 from dropvault.llm.pii_examples import invented_examples
 from dropvault.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from dropvault.llm.pii_spans import TRIGGER, candidates, regions, tokens_of
@@ -94,3 +95,26 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         return [[spans_of(text.as_py()) if has_trigger else [] for text, has_trigger in zip(texts, triggered)]]
 
     return with_computed(docs, [F.col("text").cast("string")], f"spans {_SPANS}", compute)
+
+
+def redact(found: DataFrame) -> DataFrame:
+    """Put a mark such as ``[EMAIL]`` in place of each of the ``spans`` in ``text``, and drop the ``spans``.
+
+    Spans that overlap give one mark, that of the first. A text without spans stays as it is, and so does a null.
+    """
+
+    def masked(text: str, spans: list[dict]) -> str:
+        pieces, position = [], 0
+        for span in sorted(spans, key=itemgetter("start")):
+            if span["start"] >= position:
+                pieces += [text[position : span["start"]], f"[{span['kind'].upper()}]"]
+            position = max(position, span["end"])
+        return "".join(pieces) + text[position:]
+
+    def compute(texts: pa.Array, spans: pa.Array) -> list:
+        return [[text and masked(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())]]
+
+    # Only the texts that have spans leave the JVM.
+    name, text = spare_name(), F.col("text").cast("string")
+    changed = with_computed(found, [F.when(F.size("spans") > 0, text), F.col("spans")], f"{name} string", compute)
+    return changed.withColumn("text", F.coalesce(name, text)).drop(name, "spans")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -11,13 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dropvault.llm import queries
-from dropvault.llm.pii import find_personal_data, fit_span_model
+from dropvault.llm.pii import find_personal_data, fit_span_model, redact
 from dropvault.llm.pii_examples import invented_examples
 from dropvault.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from dropvault.llm.pii_spans import TRIGGER, candidates, tokens_of
 from dropvault.llm.semi_crf import FEATURE_SLOTS, Candidates, SemiCrf
 from tests.llm import brute_force
-from tests.llm.samples import awkward_texts, documents
+from tests.llm.samples import awkward_texts, bag, documents
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,16 @@ def test_the_model_adds_what_no_pattern_finds(spark, model):
     assert not any(found.values())
 
 
+def test_redaction_masks_every_span_and_leaves_other_texts_alone(spark, model):
+    masked = {
+        "\U0001f600 Mail jo@mail.example or call (202) 555-0143.": "\U0001f600 Mail [EMAIL] or call [PHONE].",
+        "jo@192.0.2.1 has an address within an address": "[EMAIL] has an address within an address",
+    }
+    rows = [*awkward_texts(), *enumerate(masked)]
+    redacted = redact(find_personal_data(documents(spark, rows), model))
+    assert bag(redacted, "doc_id", "text") == Counter((doc_id, masked.get(text, text)) for doc_id, text in rows)
+
+
 def test_an_empty_table_gives_a_model_and_no_rows(spark):
     nothing = documents(spark, [])
     assert find_personal_data(nothing, fit_span_model(nothing, examples=20)).collect() == []

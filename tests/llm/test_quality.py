@@ -20,7 +20,7 @@ def test_held_out_documents_are_classified_well(spark, test_data):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
     scored = queries.quality_scores(spark, str(folder)).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
-    for label, least in ((1, 0.98), (0, 0.7)):
+    for label, least in ((1, 0.98), (0, 0.9)):
         right = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
         assert np.mean(right) >= least
 

@@ -1,9 +1,10 @@
-"""Run one corpus job over a folder of Parquet tables, and write its report."""
+"""Run one corpus job over a folder of Parquet tables, and write its result."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from inspect import signature
 
 from dropvault.llm import queries
 from dropvault.session import build_session
@@ -19,6 +20,8 @@ JOBS = {
     "benchmark-overlap": queries.benchmark_overlap,
     "repeated-passages": queries.repeated_passages,
     "personal-data": queries.personal_data,
+    "without-repeated-passages": queries.without_repeated_passages,
+    "without-personal-data": queries.without_personal_data,
 }
 
 
@@ -27,9 +30,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="dropvault.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--corpus", required=True, help="folder with documents.parquet and the other tables")
-    parser.add_argument("--output", required=True, help="new folder for the report, as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    for option, meaning in (("--set", "a parameter of the job"), ("--conf", "a Spark setting")):
+        parser.add_argument(option, action="append", default=[], type=assignment, metavar="NAME=VALUE", help=meaning)
     args = parser.parse_args(arguments)
-    JOBS[args.job](build_session(args.job), args.corpus).write.parquet(args.output)
+
+    job, parameters = JOBS[args.job], dict(args.set)
+    known = list(signature(job).parameters)[2:]
+    if not parameters.keys() <= set(known):
+        parser.error(f"the parameters of {args.job} are: {', '.join(known) or 'none'}")
+    job(build_session(args.job, dict(args.conf)), args.corpus, **parameters).write.parquet(args.output)
+
+
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of NAME=VALUE."""
+    name, value = text.split("=", 1)
+    return name, value
 
 
 if __name__ == "__main__":

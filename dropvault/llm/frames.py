@@ -83,6 +83,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space each. Only ASCII white space parts words."""
+    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+
+
 def with_computed(
     rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus operators as jobs over a folder of Parquet tables: ``documents``, ``pages``, ``benchmark`` and ``labels``.
 
-Each gives a report with one row per document or page, in which long outputs stand as their SHA-256.
+Each gives one row per document or page. Most are reports, in which long outputs stand as their SHA-256. The last two
+give the documents themselves, with cleaned texts.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from dropvault.llm import bpe
 from dropvault.llm.decontamination import contamination, scratch_index
 from dropvault.llm.exact_dedup import exact_duplicates
+from dropvault.llm.frames import single_spaced
 from dropvault.llm.jaccard_join import similarity_groups
-from dropvault.llm.pii import find_personal_data, fit_span_model
+from dropvault.llm.pii import find_personal_data, fit_span_model, redact
 from dropvault.llm.pii_patterns import PATTERN_KINDS
 from dropvault.llm.quality import QualityModel, fit_quality_model, score_quality
 from dropvault.llm.substring_dedup import remove_repeated_passages
@@ -64,10 +66,18 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by the rules on its address and on its aliases."""
+def url_verdicts(spark: SparkSession, folder: str, rules: str | None = None, redirects: str | None = None) -> DataFrame:
+    """Allow or block each page, by the rules on its address and on its aliases.
+
+    ``rules`` may name a Parquet table to use for ``URL_RULES``, and ``redirects`` one of the redirects that a crawler
+    met, which count beside the links in the pages. See ``rule_table`` and ``judge_urls`` for their columns.
+    """
     pages = read_table(spark, folder, "pages")
-    return judge_urls(pages.select("page_id", "url"), rule_table(spark, URL_RULES), page_links(pages)).drop("url")
+    links = page_links(pages)
+    if redirects:
+        links = links.union(spark.read.parquet(redirects).select("source", "target"))
+    in_force = spark.read.parquet(rules) if rules else rule_table(spark, URL_RULES)
+    return judge_urls(pages.select("page_id", "url"), in_force, links).drop("url")
 
 
 def encoding_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -119,7 +129,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages that an earlier one has, with a digest of those that stay."""
-    spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    spaced = single_spaced(F.col("kept_text"))
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
@@ -140,3 +150,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's ``doc_id`` and ``text``, less the passages that an earlier document has."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", F.col("kept_text").alias("text"))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's ``doc_id`` and ``text``, with a mark in place of all personal data that was found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return redact(find_personal_data(docs, fit_span_model(docs)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropvault.llm.batches import offsets_of
-from dropvault.llm.frames import spare_name, stored, with_computed
+from dropvault.llm.frames import single_spaced, spare_name, stored, with_computed
 from dropvault.llm.words import split_words
 from dropvault.operators.joins import lookup
 from dropvault.session import ddl, no_rows
@@ -61,7 +61,7 @@ class TokenCounter:
     def normalised(self, text: Column) -> Column:
         """A text with the same count. Case is kept, since it decides what is a special token."""
         text = F.coalesce(text.cast("string"), F.lit(""))
-        return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")) if self.ignores_spacing else text
+        return single_spaced(text) if self.ignores_spacing else text
 
     def count(self, texts: pa.Array) -> Sequence[int]:
         """The number of tokens of each text."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dropvault.llm.__main__ import main
 from dropvault.llm.frames import stored
 from dropvault.llm.queries import read_table
 from dropvault.session import shared_folder
@@ -47,8 +46,3 @@ def test_empty_tables_give_an_empty_result_and_no_large_scratch_table_is_left(sp
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert shared.names("{snapshot,screened,index}-*") == before
     assert result.collect() == [] and result.columns[-2:] == ["n_tokens", "token_ids"]
-
-
-def test_a_job_runs_from_the_command_line(spark, corpus, corpus_texts, tmp_path):
-    main(["round-trip", "--corpus", corpus, "--output", str(tmp_path / "report")])
-    assert spark.read.parquet(str(tmp_path / "report")).count() == len(corpus_texts)

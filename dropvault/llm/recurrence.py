@@ -1,17 +1,24 @@
 """Which hashes of a document also occur in other documents, when there is about one hash per word of the corpus.
 
-A Spark row per hash would weigh several times the text. So (hash, document) pairs travel packed, a row per bucket:
-first to a bucket chosen by the hash, where its documents are counted, and then to one chosen by the document. The
-number of buckets follows the size of the corpus, which keeps each small. A task counts its own pairs first and passes
-each hash on only once, so a passage that a third of all documents share makes no bucket large.
+A Spark row per hash would weigh several times the text. So (hash, document) pairs travel packed in blocks: first to a
+bucket chosen by the hash, where its documents are counted, and then to one chosen by the document. The number of
+buckets follows the size of the corpus, which keeps each small.
+
+As in a radix sort, one shuffle splits the pairs at most ``FAN_OUT`` ways, so blocks stay full however many buckets
+there are. Before each shuffle the pairs at hand are counted and each hash is passed on only once, so a passage that a
+third of all documents share makes no bucket large.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,48 +28,89 @@ from dropvault.llm.words import mixed
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 PAIRS_IN_MEMORY = 750_000
+FAN_OUT = 2**15
 
 # Given some texts: for each of their hashes its row, its value, and a second hash of the same thing to route it by.
 Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-_BLOCKS = "bucket long, recurring boolean, hashes binary, ids binary"
+_BLOCKS = "bucket long, recurring boolean, hashes binary, ids binary, targets binary"
+
+
+@dataclass(frozen=True)
+class Routing:
+    """The way to one of ``buckets``. Each shuffle brings a pair into a narrower range, whose widths are ``spans``."""
+
+    buckets: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to_at_least(cls, buckets: int) -> Routing:
+        """The routing with the fewest shuffles, all of which split equally many ways."""
+        shuffles = next(n for n in count(1) if FAN_OUT**n >= buckets)
+        ways = min(math.ceil(buckets ** (1 / shuffles)), FAN_OUT)
+        return cls(ways**shuffles, tuple(ways**n for n in reversed(range(shuffles))))
+
+    def by_hash(self, step: int, hashes: np.ndarray, ids: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+        """Pairs that are still to be counted, as blocks for shuffle number ``step``."""
+        return _blocks(routes % self.buckets, self.spans[step], False, hashes, ids)
+
+    def by_document(self, step: int, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Pairs that recur, as blocks for shuffle number ``step`` of the way back."""
+        return _blocks(mixed(ids.view(np.uint64)) % self.buckets, self.spans[step], True, hashes, ids)
 
 
 def recurring_hashes(texts: DataFrame, hasher: Hasher, spare_first: bool) -> DataFrame:
     """Per ``doc_id`` that has any, the sorted and packed ``hashes`` that it shares with another id.
 
-    With ``spare_first`` only smaller ids count. Rows without an id take no part.
+    With ``spare_first`` only smaller ids count. Rows without an id or a text take no part.
     """
-    texts = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    texts = texts.select("doc_id", "text").dropna()
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(texts.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
-
-    def to_documents(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        return _blocks(mixed(ids.view(np.uint64)) % buckets, True, hashes, ids)
+    routing = Routing.to_at_least(max(2 * shuffle_partitions(texts.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET))
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, routes in _pairs(batches, hasher):
-            recurs, stands_for_hash = _counted(hashes, ids, spare_first)
-            yield to_documents(hashes[recurs], ids[recurs])
-            yield _blocks(routes[stands_for_hash] % buckets, False, hashes[stands_for_hash], ids[stands_for_hash])
-
-    def count_in_bucket(blocks: pa.Table) -> pa.Table:
-        settled = blocks["recurring"].to_numpy()
-        hashes, ids = _contents(blocks.filter(~settled))
-        recurs, _ = _counted(hashes, ids, spare_first)
-        found = pa.Table.from_batches([to_documents(hashes[recurs], ids[recurs])])
-        return pa.concat_tables([found, blocks.filter(settled).cast(found.schema)])
+            recurs, passed_on = _counted(hashes, ids, spare_first)
+            yield routing.by_document(0, hashes[recurs], ids[recurs])
+            yield routing.by_hash(0, hashes[passed_on], ids[passed_on], routes[passed_on])
 
     # Where a pair is sent depends on its neighbours, so a task that is run again must see its rows in the same order.
-    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(count_in_task, _BLOCKS)
-    counted = sent.groupBy("bucket").applyInArrow(count_in_bucket, _BLOCKS)
-    return stored(counted.groupBy("bucket").applyInArrow(_by_document, "doc_id long, hashes binary"), "recurring")
+    blocks = texts.sortWithinPartitions("doc_id", "text").mapInArrow(count_in_task, _BLOCKS)
+    for step in range(1, len(routing.spans) + 1):
+        blocks = _count_in_buckets(blocks, routing, step, spare_first)
+    for step in range(1, len(routing.spans)):
+        blocks = _towards_documents(blocks, routing, step)
+    return stored(blocks.groupBy("bucket").applyInArrow(_per_document, "doc_id long, hashes binary"), "recurring")
+
+
+def _count_in_buckets(blocks: DataFrame, routing: Routing, step: int, spare_first: bool) -> DataFrame:
+    """Count the pairs of each bucket and, if there is a shuffle number ``step``, pass each hash on to it."""
+
+    def count_in_bucket(bucket: pa.Table) -> pa.Table:
+        uncounted = bucket.filter(~pc.field("recurring"))
+        hashes, ids = _contents(uncounted)
+        recurs, passed_on = _counted(hashes, ids, spare_first)
+        sent = [routing.by_document(0, hashes[recurs], ids[recurs])]
+        if step < len(routing.spans):
+            targets, _ = unpacked(uncounted["targets"], np.uint32)
+            sent.append(routing.by_hash(step, hashes[passed_on], ids[passed_on], targets[passed_on]))
+        settled = bucket.filter(pc.field("recurring")).cast(sent[0].schema)
+        return pa.Table.from_batches([*sent, *settled.to_batches()])
+
+    return blocks.groupBy("bucket").applyInArrow(count_in_bucket, _BLOCKS)
+
+
+def _towards_documents(blocks: DataFrame, routing: Routing, step: int) -> DataFrame:
+    def split_further(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([routing.by_document(step, *_distinct_pairs(bucket))])
+
+    return blocks.groupBy("bucket").applyInArrow(split_further, _BLOCKS)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], hasher: Hasher) -> Iterator[list[np.ndarray]]:
-    """Ids, hashes and routes, about ``PAIRS_IN_MEMORY`` at a time."""
+    """Ids, hashes and routes of sorted rows, about ``PAIRS_IN_MEMORY`` at a time."""
     held = []
-    for batch in batches:
+    for batch in map(_without_repeated_rows, batches):
         for chunk in chunks(batch["text"]):
             rows, hashes, routes = hasher(batch["text"][chunk])
             held.append((batch["doc_id"][chunk].to_numpy()[rows], hashes, routes))
@@ -73,6 +121,15 @@ def _pairs(batches: Iterator[pa.RecordBatch], hasher: Hasher) -> Iterator[list[n
         yield [np.concatenate(column) for column in zip(*held)]
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row that equals the one before tells nothing new, and all its pairs would go to the same bucket."""
+    is_new = run_starts(batch["doc_id"].to_numpy())
+    if is_new.all():
+        return batch
+    is_new[1:] |= pc.not_equal(batch["text"][1:], batch["text"][:-1]).to_numpy(zero_copy_only=False)
+    return batch.filter(is_new)
+
+
 def _counted(hashes: np.ndarray, ids: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs recur among those given, and one pair for each hash: that with its least id."""
     recurs, stands_for_hash = np.zeros((2, len(hashes)), bool)
@@ -85,17 +142,28 @@ def _counted(hashes: np.ndarray, ids: np.ndarray, spare_first: bool) -> tuple[np
     return recurs, stands_for_hash
 
 
-def _blocks(buckets: np.ndarray, recurring: bool, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    # A stable sort leaves the ids in runs, which the shuffle compresses well.
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(buckets[order]))
+def _blocks(targets: np.ndarray, span: int, recurring: bool, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A block for each range of ``span`` buckets that holds some of the ``targets``, sent to any bucket of it."""
+    ranges = targets // span
+    # A stable sort leaves the ids in runs, which the shuffle compresses well. Sixteen bits tell the ranges apart.
+    order = np.argsort(ranges.astype(np.uint16), kind="stable")
+    ranges, hashes, ids = ranges[order], hashes[order], ids[order]
+    starts = np.flatnonzero(run_starts(ranges))
     offsets = np.append(starts, len(order))
+    buckets, carried = ranges[starts].astype(np.int64) * span, pa.nulls(len(starts), pa.binary())
+    if span > 1:
+        # The choice ignores the order of the pairs, so a task that is run again makes the same one.
+        draws = np.minimum.reduceat(hashes ^ mixed(ids.view(np.uint64)), starts)
+        buckets += (mixed(draws) % span).view(np.int64)
+        if not recurring:
+            carried = packed(targets[order].astype(np.uint32), offsets)
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": buckets,
             "recurring": np.full(len(starts), recurring),
-            "hashes": packed(hashes[order], offsets),
-            "ids": packed(ids[order], offsets),
+            "hashes": packed(hashes, offsets),
+            "ids": packed(ids, offsets),
+            "targets": carried,
         }
     )
 
@@ -104,10 +172,16 @@ def _contents(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return unpacked(blocks["hashes"], np.uint64)[0], unpacked(blocks["ids"], np.int64)[0]
 
 
-def _by_document(blocks: pa.Table) -> pa.Table:
+def _distinct_pairs(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and ids, sorted by id and then by hash."""
     hashes, ids = _contents(blocks)
     order = np.argsort(hashes)
     order = order[np.argsort(ids[order], kind="stable")]
     order = order[run_starts(ids[order], hashes[order])]
-    starts = np.flatnonzero(run_starts(ids[order]))
-    return pa.table({"doc_id": ids[order[starts]], "hashes": packed(hashes[order], np.append(starts, len(order)))})
+    return hashes[order], ids[order]
+
+
+def _per_document(blocks: pa.Table) -> pa.Table:
+    hashes, ids = _distinct_pairs(blocks)
+    starts = np.flatnonzero(run_starts(ids))
+    return pa.table({"doc_id": ids[starts], "hashes": packed(hashes, np.append(starts, len(ids)))})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,13 @@ QUARANTINE_COLUMNS = {
 PARKING_COLUMNS = {"reason": "string", "column_name": "string", "released_load_id": "string", "superseded": "boolean"}
 
 
+class VaultNews(NamedTuple):
+    """The vault ``rows`` by table that a mart has yet to take in. Unless it ``continues``, those are all there are."""
+
+    rows: dict[str, DataFrame]
+    continues: bool
+
+
 class Warehouse:
     """All tables under one root folder, one subfolder per layer. It keeps no state outside storage."""
 
@@ -87,9 +96,19 @@ class Warehouse:
         """A dimension, fact or summary for analysts."""
         return Table(self.root / "mart" / name)
 
-    def inputs_seen(self, name: str) -> Journal:
-        """Which vault files a star table has taken in."""
-        return Journal(self.root / "control" / "inputs_seen" / name)
+    @contextmanager
+    def vault_news(self, mart: str, inputs: Iterable[str], afresh: bool = False) -> Iterator[VaultNews]:
+        """What the vault tables ``inputs`` have gained since such a block last ended well for this ``mart``.
+
+        If a part that was seen then is gone, as after a full refresh or a replaced load, the mart starts afresh.
+        """
+        journal = Journal(self.root / "control" / "inputs_seen" / mart)
+        parts, seen = {name: self.vault(name).parts() for name in inputs}, journal.latest()
+        if afresh or not seen or any(set(seen[name]) - set(parts[name]) for name in parts):
+            seen = {}
+        unseen = {name: self.vault(name).read(set(parts[name]) - set(seen.get(name, ()))) for name in parts}
+        yield VaultNews(unseen, continues=bool(seen))
+        journal.add(parts)
 
     def stream_progress(self, name: str) -> str:
         """Where a stream records which input it has applied to this warehouse."""

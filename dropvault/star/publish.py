@@ -93,12 +93,8 @@ def append_to_fact(warehouse: Warehouse) -> None:
 
 
 def _extend_calendar(warehouse: Warehouse, full_refresh: bool) -> None:
-    """Add the days in the satellites' new parts. If a part that was seen before is gone, start afresh."""
-    calendar, journal = warehouse.mart("dim_date"), warehouse.inputs_seen("dim_date")
-    parts = {name: warehouse.vault(name).parts() for name in STAR["dim_date"].inputs}
-    seen = journal.latest()
-    if full_refresh or not seen or any(set(seen[name]) - set(parts[name]) for name in parts):
-        seen = {}
-    days = days_in({name: warehouse.vault(name).read(set(parts[name]) - set(seen.get(name, ()))) for name in parts})
-    calendar.replace(calendar_of(days.union(calendar.read().select("dt_full_date")) if seen else days))
-    journal.add(parts)
+    """Add the days in the satellites' new parts."""
+    calendar = warehouse.mart("dim_date")
+    with warehouse.vault_news("dim_date", STAR["dim_date"].inputs, full_refresh) as news:
+        days = days_in(news.rows)
+        calendar.replace(calendar_of(days.union(calendar.read().select("dt_full_date")) if news.continues else days))

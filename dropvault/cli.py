@@ -31,6 +31,7 @@ from dropvault.quality import sign_off
 from dropvault.quality.reconciliation import NotReconciled, reconcile, require_reconciled
 from dropvault.quality.suites import check_star, check_vault, findings
 from dropvault.quality.verification import stale_fact_rows
+from dropvault.reports.restatements import publish_restatements
 from dropvault.session import build_session, checkpointed
 from dropvault.sources.csv_drops import DropFolder, require_load_id
 from dropvault.sources.upserts import live_rows
@@ -190,6 +191,11 @@ def _revenue(args: Namespace) -> None:
     _deliver(revenue_by_nation_and_month(_warehouse(args).read_mart(STAR)), args)
 
 
+def _restatements(args: Namespace) -> None:
+    """Report how each load restated every order month's revenue. Loads that were reported before are reused."""
+    _deliver(publish_restatements(_warehouse(args)).orderBy("load_id", "order_month"), args)
+
+
 def _sql(args: Namespace) -> None:
     """Query the stored tables by name. stg_<entity> is a landing table with its hashes."""
     warehouse = _warehouse(args)
@@ -272,6 +278,7 @@ _COMMANDS = {
     "verify": (_verify, "--warehouse --load-id --output --model"),
     "sign-off": (_sign_off, "--warehouse --load-id --report --output --model"),
     "revenue": (_revenue, "--warehouse --output --model"),
+    "restatements": (_restatements, "--warehouse --output --model"),
     "sql": (_sql, "statement --warehouse --output --model"),
     "compact": (_compact, "--warehouse --entity --model"),
     "unused": (_unused, "--warehouse --model"),

@@ -32,7 +32,7 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     archive, table = Archive(spark, folder), Warehouse.scratch(spark).mart(RESTATEMENTS)
     loads = load_ids(archive.landed("orders").select("load_id").union(archive.landed("lineitem").select("load_id")))
     append_new_loads(table, restatements(vault_views(archive, RESTATEMENT_INPUTS), loads))
-    return table.read()
+    return table.read().drop("closing_lines")
 
 
 def top_customers_per_nation(spark: SparkSession, folder: str) -> DataFrame:

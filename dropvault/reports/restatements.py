@@ -11,41 +11,96 @@ from dropvault.functions.calendar import month_start
 from dropvault.functions.measures import net_revenue
 from dropvault.functions.text import none_null
 from dropvault.operators.history import ARRIVAL_ORDER, last_rows
+from dropvault.operators.joins import near_keys, union_all
+from dropvault.sources.archive import load_ids
+from dropvault.sources.tables import Table
+from dropvault.sources.warehouse import Warehouse
 
 RESTATEMENTS = "sum_revenue_restatements"
 RESTATEMENT_INPUTS = ("sat_order", "sat_lineitem")
 
 _LINE_KEY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
+_ORDER_KEYS = {"sat_order": "o_orderkey", "sat_lineitem": "l_orderkey"}
 _CAUSES = ("added", "corrected", "moved_in", "moved_out")
 
 # Sums are kept a few digits short of the widest decimal, so that adding them up loses none of the four places.
 _AMOUNT = "decimal(33,4)"
 
 
-def restatements(vault: Mapping[str, DataFrame], loads: Sequence[str]) -> DataFrame:
+def restatements(vault: Mapping[str, DataFrame], loads: Sequence[str], previous: DataFrame | None = None) -> DataFrame:
     """For each of the ``loads`` and each ``order_month`` with lines before or after it: a bridge of its totals.
 
     ``added`` is the revenue of new lines, and ``corrected`` the change of old ones that stay in the month. Old lines
     whose order came late or was redated are ``moved_out`` at their old revenue and ``moved_in`` at their new one.
     Lines without a dated order have the month null, and a line without revenue counts as 0.
+
+    Given the bridges of the ``previous`` load, their ``closing_revenue`` and ``closing_lines`` are carried forward,
+    and ``vault`` need only hold the history of the orders that the ``loads`` touch.
     """
     moves = _moves(_order_changes(vault)).groupBy("order_month", "load_id").agg(
         *_sums(*_CAUSES), F.sum("lines").alias("lines")
     )
-    quiet = moves.select("order_month", F.explode(F.lit(list(loads)).cast("array<string>")).alias("load_id"))
-    bridges = moves.unionByName(quiet, allowMissingColumns=True).groupBy("order_month", "load_id")
-    so_far = Window.partitionBy("order_month").orderBy("load_id")
-    change = F.expr("added + corrected + moved_in - moved_out").cast(_AMOUNT)
-    amounts = ["opening_revenue", *_CAUSES, "closing_revenue"]
+    moves = moves.withColumn("change", F.expr("added + corrected + moved_in - moved_out").cast(_AMOUNT))
+    if previous is not None:
+        carried = previous.selectExpr(
+            "order_month", "load_id", f"CAST(closing_revenue AS {_AMOUNT}) AS change", "closing_lines AS lines"
+        )
+        moves = moves.where(F.col("load_id").isin(list(loads))).unionByName(carried, allowMissingColumns=True)
+
+    def amount(name: str, of_moves: str) -> Column:
+        return F.expr(f"zeroifnull(sum({name}) FILTER (WHERE {of_moves}))").cast("decimal(38,4)")
+
     return (
-        bridges.agg(*_sums(*_CAUSES), F.zeroifnull(F.sum("lines")).alias("lines"))
-        .withColumns({"closing_revenue": F.sum(change).over(so_far).cast(_AMOUNT), "held": F.sum("lines").over(so_far)})
-        .withColumn("opening_revenue", F.col("closing_revenue") - change)
-        .where("held > 0 OR held - lines > 0")
-        .select("load_id", "order_month", *(F.col(name).cast("decimal(38,4)") for name in amounts))
+        moves.withColumnRenamed("load_id", "moved_by")
+        .withColumn("load_id", F.explode(F.lit(list(loads)).cast("array<string>")))
+        .where("moved_by <= load_id")
+        .groupBy("load_id", "order_month")
+        .agg(
+            amount("change", "moved_by < load_id").alias("opening_revenue"),
+            *(amount(cause, "moved_by = load_id").alias(cause) for cause in _CAUSES),
+            amount("change", "true").alias("closing_revenue"),
+            F.expr("sum(lines) FILTER (WHERE moved_by < load_id)").alias("opening_lines"),
+            F.sum("lines").alias("closing_lines"),
+        )
+        .where("opening_lines > 0 OR closing_lines > 0")
+        .drop("opening_lines")
     )
 
 
+def publish_restatements(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored bridges up to date with the stored vault, and return them.
+
+    A new load adds its own rows, for which only the history of the orders that it touches is shuffled. A load that
+    comes after later ones changes what those started from, so they are bridged again.
+    """
+    table = warehouse.mart(RESTATEMENTS)
+    with warehouse.vault_news(RESTATEMENTS, RESTATEMENT_INPUTS) as news:
+        arrived = _loads_of(news.rows)
+        if not news.continues:
+            table.replace_parts(restatements(news.rows, arrived), F.col("load_id"), drop=table.parts())
+        elif arrived:
+            _bridge_from(arrived[0], table, warehouse.read_vault(RESTATEMENT_INPUTS))
+    return table.read()
+
+
+def _bridge_from(first: str, table: Table, vault: Mapping[str, DataFrame]) -> None:
+    """Write the bridges of the load ``first`` and all later ones, going on from the stored load before it."""
+    is_recent = F.col("load_id") >= first
+    recent = {name: rows.where(is_recent) for name, rows in vault.items()}
+    touched = union_all(recent[name].select(key).toDF("order") for name, key in _ORDER_KEYS.items())
+    history = {
+        name: recent[name].union(near_keys(vault[name].where(~is_recent), key, touched))
+        for name, key in _ORDER_KEYS.items()
+    }
+    settled = [load for load in table.parts() if load < first]
+    bridges = restatements(history, _loads_of(recent), table.read(settled[-1:]))
+    table.replace_parts(bridges, F.col("load_id"), drop=set(table.parts()) - set(settled))
+
+
+def _loads_of(vault: Mapping[str, DataFrame]) -> list[str]:
+    return load_ids(union_all(rows.select("load_id") for rows in vault.values()))
+
+
 def _order_changes(vault: Mapping[str, DataFrame]) -> DataFrame:
     """One row per order and load that touched it: new ``lines``, revenue ``added`` and ``corrected``, a new ``header``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dropvault.operators import joins
 from dropvault.operators.history import last_rows
 from dropvault.operators.joins import broadcast_if_small, lookup
+from dropvault.reports.restatements import RESTATEMENT_INPUTS, restatements
 from dropvault.sources.archive import Archive
 from dropvault.star.fact import FACT_INPUTS, fact_as_loaded, fact_of_satellites
 from dropvault.star.queries import revenue_by_nation_month
@@ -55,6 +56,11 @@ def test_last_rows_are_chosen_before_the_shuffle(spark, awkward_archive, plan_of
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_restatements_take_one_pass_over_the_lines(spark, test_data, plan_of):
+    vault = vault_views(Archive(spark, str(test_data / "sf0.001")), RESTATEMENT_INPUTS)
+    assert len(re.findall(r"FileScan.*lineitem_drop", plan_of(restatements(vault, ["202512", "202601"])))) == 1
+
+
 def test_staging_filters_at_the_scan_and_does_not_shuffle(spark, awkward_archive, plan_of):
     plan = plan_of(stage_lineitem(spark, awkward_archive).select("hk_order"))
     assert "EqualTo(load_id,202601)" in plan and "struct<l_orderkey:bigint,load_id:string>" in plan

@@ -85,7 +85,8 @@ def ascii_lower(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space each. Only ASCII white space parts words."""
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    # Lone spaces are left alone. Java scans for one character class much faster than for two alternatives.
+    return F.trim(F.regexp_replace(text, r"\s(?:\s++|(?<=[\t-\r]))", " "))
 
 
 def with_computed(

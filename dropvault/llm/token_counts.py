@@ -100,7 +100,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
     A null text counts as empty. Every row gives one row, whatever its other columns hold, and no text is truncated.
     """
     spark, text = docs.sparkSession, F.col("text").cast("string")
-    content = F.unhex(F.sha2(counter.normalised(text), 256))
+    # Unless Spark can see that the digest is never null, it computes it once more for a filter before each join.
+    content = F.coalesce(F.unhex(F.sha2(counter.normalised(text), 256)), F.lit(b""))
     keyed = docs.select(content.alias("content"), F.coalesce(text, F.lit("")).alias("text"))
 
     wanted = keyed.select("content").distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +15,10 @@ import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dropvault.llm import bpe, queries
+from dropvault.llm.frames import single_spaced
 from dropvault.llm.queries import COUNTING_TOKENIZER, TRAINING_VOCABULARY, tokenizer_file
 from dropvault.llm.token_counts import TokenCounter, cached_counts, count_tokens
 from tests.llm.brute_force import sha256
@@ -100,6 +103,12 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, library_
     assert sizes == [11, 12, 12]
 
 
+def test_every_run_of_ascii_white_space_becomes_one_space(spark):
+    rows = list(enumerate(map("".join, product("a \t\n\x0b\x0c\r\xa0", repeat=4))))
+    found = documents(spark, rows).select("doc_id", single_spaced(F.col("text")))
+    assert bag(found) == Counter((doc_id, b" ".join(text.encode().split()).decode()) for doc_id, text in rows)
+
+
 def test_another_tokenizer_does_not_see_the_cached_counts(spark, tmp_path):
     rows, path = [
         (1, "Some  spaced\ntext."),

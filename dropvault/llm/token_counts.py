@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import lru_cache
 from importlib.metadata import version
 from pathlib import Path
 
@@ -28,7 +28,10 @@ from dropvault.session import ddl, no_rows
 from dropvault.storage import Folder
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+
+# A worker remembers the counts of about this many words of at most this length. Others are encoded when they come.
 WORDS_REMEMBERED = 750_000
+LONGEST_REMEMBERED = 64
 
 _CACHE_COLUMNS = {"content": "binary", "n_tokens": "bigint"}
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 3\x0bgaps\x0c.\r\n"
@@ -38,7 +41,7 @@ class TokenCounter:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) file, applied without added tokens, truncation or padding.
 
     ``ignores_spacing`` declares that the tokenizer drops white space and makes no token across it. Texts that differ
-    only in spacing then share a cache entry, and a task encodes each distinct word once. The claim is tried on a probe.
+    only in spacing then share a cache entry, and a worker encodes each distinct word once. A probe tries the claim.
     """
 
     def __init__(self, path: str, ignores_spacing: bool = False):
@@ -46,9 +49,8 @@ class TokenCounter:
             raise ValueError(f"{path}: a tokenizer file ends in {' or '.join(LIBRARIES)}")
         self.library, self.definition = LIBRARIES[Path(path).suffix], Path(path).read_bytes()
         self.ignores_spacing = ignores_spacing
-        self._word_counts: dict[str, int] = {}
         if ignores_spacing:
-            whole, *words = self._load()([_SPACING_PROBE, *_SPACING_PROBE.split()])
+            whole, *words = _loaded(self.library, self.definition)([_SPACING_PROBE, *_SPACING_PROBE.split()])
             if whole != sum(words):
                 raise ValueError(f"{path} does not ignore spacing")
 
@@ -65,33 +67,20 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> Sequence[int]:
         """The number of tokens of each text."""
+        count_each = _loaded(self.library, self.definition)
         if not self.ignores_spacing:
-            return self._count_each(texts.to_pylist())
-        if len(self._word_counts) > WORDS_REMEMBERED:
-            self._word_counts.clear()
+            return count_each(texts.to_pylist())
+        remembered = _word_counts(self.definition)
+        if len(remembered) > WORDS_REMEMBERED:
+            remembered.clear()
         words, offsets = split_words(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        counts = np.array([self._word_counts.get(word, -1) for word in distinct], np.int64)
+        counts = np.array([remembered.get(word, -1) for word in distinct], np.int64)
         new_words = distinct[counts < 0].tolist()
-        counts[counts < 0] = new_counts = self._count_each(new_words)
-        self._word_counts.update(zip(new_words, new_counts))
+        counts[counts < 0] = new_counts = count_each(new_words)
+        remembered.update((word, n) for word, n in zip(new_words, new_counts) if len(word) <= LONGEST_REMEMBERED)
         return np.diff(offsets_of(counts[words.indices.to_numpy()])[offsets])
 
-    @cached_property
-    def _count_each(self) -> Callable[[list[str]], list[int]]:
-        return self._load()
-
-    def _load(self) -> Callable[[list[str]], list[int]]:
-        if self.library == "sentencepiece":
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
-            return lambda texts: [len(model.encode(text)) for text in texts]
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFrame:
     """Add or replace ``n_bytes`` (UTF-8) and ``n_tokens`` of ``text``.
@@ -126,5 +115,25 @@ def cached_counts(spark: SparkSession, counter: TokenCounter, cache: str) -> Dat
     return spark.read.schema(ddl(_CACHE_COLUMNS)).parquet(table.path)
 
 
+@lru_cache(maxsize=2)
+def _loaded(library: str, definition: bytes) -> Callable[[list[str]], list[int]]:
+    """The function that counts with a tokenizer. Spark reuses its Python workers, so tasks share one loading."""
+    if library == "sentencepiece":
+        model = sentencepiece.SentencePieceProcessor(model_proto=definition)
+        return lambda texts: [len(model.encode(text)) for text in texts]
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+
+@lru_cache(maxsize=2)
+def _word_counts(definition: bytes) -> dict[str, int]:
+    """What this worker has learnt of a tokenizer's counts for single words, in any of its tasks."""
+    return {}
+
+
 def _table(spark: SparkSession, counter: TokenCounter, cache: str) -> Folder:
     return Folder(spark, cache) / f"tokenizer={counter.digest}"

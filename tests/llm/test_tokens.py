@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import pickle
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -17,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dropvault.llm import bpe, queries
+from dropvault.llm import bpe, queries, token_counts
 from dropvault.llm.frames import single_spaced
 from dropvault.llm.queries import COUNTING_TOKENIZER, TRAINING_VOCABULARY, tokenizer_file
 from dropvault.llm.token_counts import TokenCounter, cached_counts, count_tokens
@@ -121,6 +122,21 @@ def test_another_tokenizer_does_not_see_the_cached_counts(spark, tmp_path):
     assert bag(found, "doc_id", "n_tokens") == Counter((doc_id, len(model.encode(text or ""))) for doc_id, text in rows)
 
 
+def test_a_later_task_of_a_worker_encodes_only_new_and_very_long_words(monkeypatch, library_count):
+    shipped = pickle.dumps(TokenCounter(tokenizer_file(COUNTING_TOKENIZER), ignores_spacing=True))
+    long, encoded = "ab" * token_counts.LONGEST_REMEMBERED, []
+    pickle.loads(shipped).count(pa.array([f"seen before {long}"]))
+
+    def count_each(words: list[str]) -> list[int]:
+        encoded.extend(words)
+        return list(map(library_count, words))
+
+    monkeypatch.setattr(token_counts, "_loaded", lambda *_: count_each)
+    text = f"unheardof {long} seen before"
+    assert list(pickle.loads(shipped).count(pa.array([text]))) == [library_count(text)]
+    assert encoded == ["unheardof", long]
+
+
 def test_a_tokenizer_that_keeps_spacing_cannot_be_declared_to_ignore_it():
     with pytest.raises(ValueError, match="does not ignore spacing"):
         TokenCounter(tokenizer_file("byte_bpe_50k.json"), ignores_spacing=True)

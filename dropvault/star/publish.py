@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dropvault.functions.calendar import timestamp
 from dropvault.operators.joins import near_keys, union_labelled
+from dropvault.operators.sieves import Sieve, sift
 from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
 from dropvault.star.dimensions import Tables, calendar_of, days_in, dim_customer, dim_date, dim_part, dim_supplier
@@ -73,7 +74,8 @@ def rebuild_fact(warehouse: Warehouse) -> DataFrame:
     after = rebuild(warehouse, FACT, warehouse.read_vault(STAR[FACT].inputs))
     both = union_labelled("state", {"before": after.limit(0) if before is None else before, "after": after})
     counts = [F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in ("before", "after")]
-    return both.groupBy(*LINE_AND_ORDER).agg(*counts).where("rows_before != rows_after")
+    changed = sift(both, Sieve.of(_changed_orders(both), F.col("co_order"))).caught
+    return changed.groupBy(*LINE_AND_ORDER).agg(*counts).where("rows_before != rows_after")
 
 
 def append_to_fact(warehouse: Warehouse) -> None:
@@ -92,6 +94,16 @@ def append_to_fact(warehouse: Warehouse) -> None:
     fact.append(fact_as_loaded(vault))
 
 
+def _changed_orders(both: DataFrame) -> DataFrame:
+    """Each ``co_order``, null included, whose rows' 64-bit digests don't add up to the same before and after."""
+    # The hash function passes over nulls, so their places are hashed as well.
+    digest = F.xxhash64(*LINE_AND_ORDER, *map(F.isnull, LINE_AND_ORDER))
+    sign = F.when(F.col("state") == "after", 1).otherwise(-1)
+    # Added by halves, the digests can't overflow.
+    high, low = F.sum(sign * F.shiftright(digest, 32)), F.sum(sign * F.shiftright(F.shiftleft(digest, 32), 32))
+    return both.groupBy("co_order").agg(high.alias("high"), low.alias("low")).where("high != 0 OR low != 0")
+
+
 def _extend_calendar(warehouse: Warehouse, full_refresh: bool) -> None:
     """Add the days in the satellites' new parts."""
     calendar = warehouse.mart("dim_date")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropvault.functions.hashing import has_keys
+from dropvault.functions.hashing import has_keys, key_text
 from dropvault.model import Entity, VaultTable
 from dropvault.model.vault_tables import HUB, LINK, SATELLITE, vault_tables
+from dropvault.operators.history import heavy_keys
 from dropvault.operators.joins import union_all, union_labelled
+from dropvault.session import concurrently
 from dropvault.sources.warehouse import Warehouse
-from dropvault.vault.staging import matching_key, staged_column
+from dropvault.vault.staging import matching_key, stage, staged_column
 
 _MISSING = {HUB: "missing_keys", LINK: "missing_links", SATELLITE: "missing_attributes"}
 _FIGURES = ("landed_rows", "keyless_rows", "unlinkable_rows", *_MISSING.values())
@@ -30,12 +32,15 @@ def reconcile(warehouse: Warehouse, landing: Mapping[str, DataFrame]) -> DataFra
     """
 
     def counts_of(entity: Entity) -> DataFrame:
+        landed = stage(landing[entity.name], entity, set(entity.identity()) - set(entity.columns))
+        is_heavy = heavy_keys(landed, entity.identity())
         missing = [
-            _missing(table, landing[entity.name], warehouse.vault(table.name).read()) for table in vault_tables(entity)
+            _missing(table, landed, warehouse.vault(table.name).read(), is_heavy) for table in vault_tables(entity)
         ]
-        return union_all([_unstorable(entity, landing[entity.name]), *missing])
+        return union_all([_unstorable(entity, landed), *missing])
 
-    counts = union_labelled("entity", {entity.name: counts_of(entity) for entity in warehouse.model.entities(landing)})
+    entities = {entity.name: entity for entity in warehouse.model.entities(landing)}
+    counts = union_labelled("entity", dict(zip(entities, concurrently(warehouse.spark, counts_of, entities.values()))))
     figures = [F.sum(F.when(F.col("figure") == name, F.col("count")).otherwise(0)).alias(name) for name in _FIGURES]
     return counts.groupBy("entity", "load_id").agg(*figures).withColumn(
         "reconciled", F.greatest(*_MISSING.values()) == 0
@@ -56,15 +61,24 @@ def _unstorable(entity: Entity, landed: DataFrame) -> DataFrame:
     return by_load.unpivot("load_id", None, "figure", "count")
 
 
-def _missing(table: VaultTable, landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Both sides are reduced before they are shuffled, so a key brings at most one row per load and hashdiff."""
-    entity, key = table.entity, matching_key(table.entity, table.hash_key).alias("key")
-    sought, held = [key], [key]
+def _missing(table: VaultTable, landed: DataFrame, stored: DataFrame, is_heavy: Column | None) -> DataFrame:
+    """Each side is shuffled once. Only a heavy key's rows are counted first, which leaves one per load and value."""
+    entity, landed = table.entity, landed.where(has_keys(*table.required_keys))
+    sought = held = matching_key(entity, table.hash_key)
     if table.kind == SATELLITE:
-        sought.append(F.unhex(staged_column(entity, entity.hashdiff)).alias("hashdiff"))
-        held.append(F.unhex(entity.hashdiff).alias("hashdiff"))
-    found = stored.select(held).distinct()
-    probes = landed.where(has_keys(*table.required_keys)).groupBy(*sought, "load_id").count()
-    return probes.join(found, found.columns, "anti").select(
-        "load_id", F.lit(_MISSING[table.kind]).alias("figure"), "count"
+        sought, held = _version(table, staged_column(entity, entity.hashdiff)), _version(table, F.col(entity.hashdiff))
+    probe = [sought.alias("sought"), "load_id"]
+    if is_heavy is None:
+        probes = landed.select(probe)
+    else:
+        counted = landed.where(is_heavy).groupBy(probe).count()
+        probes = landed.where(~is_heavy).select(*probe, F.lit(1).alias("count")).union(counted)
+    count = F.lit(1) if is_heavy is None else F.col("count")
+    return probes.join(stored.select(held.alias("sought")).distinct(), "sought", "anti").select(
+        "load_id", F.lit(_MISSING[table.kind]).alias("figure"), count.alias("count")
     )
+
+
+def _version(satellite: VaultTable, hashdiff: Column) -> Column:
+    """One MD5 of key and hashdiff, as 16 bytes, which tells versions apart as well as a hashdiff tells attributes."""
+    return F.unhex(F.md5(F.concat(hashdiff, key_text(satellite.business_key))))

@@ -15,7 +15,8 @@ from dropvault.functions.text import none_null
 from dropvault.model import Entity
 from dropvault.operators.history import ARRIVAL_ORDER
 from dropvault.operators.joins import lookup
-from dropvault.session import small_table
+from dropvault.operators.sieves import Sieve, sift
+from dropvault.session import checkpointed, small_table
 from dropvault.star.dimensions import latest
 from dropvault.vault.staging import versions
 
@@ -157,19 +158,12 @@ def stale_fact_rows(fact: DataFrame, vault: Mapping[str, DataFrame]) -> DataFram
     A row has old customers if its order has since been given one that the line version doesn't show.
     ``misdated_revenue`` is what reports by order date miss or put on the wrong day.
     """
-    header = ("co_order", "co_order_status", "co_order_priority", "fk_order_date")
-    shown = fact.groupBy("id_order_line", "load_dts", *header).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("fk_customer").alias("shown"),
-        F.sum("vl_net_revenue").alias("revenue"),
-    )
-    lines = vault["lnk_lineitem"].select("hk_lineitem", "l_orderkey").hint("merge")
     customers = vault["lnk_order_customer"].groupBy("o_orderkey").agg(F.count("*").alias("customers"))
     headers = latest(vault["sat_order"], "o_orderkey").select(
         "o_orderkey", "o_orderstatus", "o_orderpriority", date_key("o_orderdate").alias("order_date")
     )
     orders = headers.join(customers, "o_orderkey", "left").withColumn("is_known", F.lit(True))
-    traced = lookup(lookup(shown, lines, {"id_order_line": "hk_lineitem"}), orders, {"l_orderkey": "o_orderkey"})
+    traced = lookup(_shown_by_order(fact, vault["lnk_lineitem"]), orders, {"l_orderkey": "o_orderkey"})
 
     was_known, is_misdated = F.isnotnull("co_order"), ~F.equal_null("fk_order_date", "order_date")
     stale = {
@@ -186,6 +180,31 @@ def stale_fact_rows(fact: DataFrame, vault: Mapping[str, DataFrame]) -> DataFram
     )
 
 
+def _shown_by_order(fact: DataFrame, link: DataFrame) -> DataFrame:
+    """The fact's ``rows`` and ``revenue`` by ``l_orderkey``, load, header and the number of customers ``shown``.
+
+    Only lines with several rows are grouped to count their customers, and only rows that name no order are traced
+    through the link. All others are summed up by order where they are read.
+    """
+    version = ("load_dts", "co_order", "co_order_status", "co_order_priority", "fk_order_date")
+    line, repeated = Sieve.of_repeats(fact, F.col("id_order_line"))
+    several, single = sift(fact, Sieve(line, checkpointed(repeated)))
+    grouped = several.groupBy(line, *version).agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("fk_customer").alias("shown"),
+        F.sum("vl_net_revenue").alias("revenue"),
+    )
+    has_customer = F.isnotnull("fk_customer").cast("int")
+    shown = grouped.union(single.select(line, *version, F.lit(1), has_customer, "vl_net_revenue"))
+
+    lines = link.selectExpr("hk_lineitem AS id_order_line", "l_orderkey")
+    lines = sift(lines, Sieve.of(fact.where(F.isnull("co_order")), line)).caught.hint("merge")
+    early = lookup(shown.where(F.isnull("co_order")), lines, "id_order_line")
+    named = shown.where(F.isnotnull("co_order")).withColumn("l_orderkey", F.col("co_order"))
+    by_order = named.unionByName(early).groupBy("l_orderkey", *version, "shown")
+    return by_order.agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+
+
 def _side_by_side(figures: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row tables."""
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)
